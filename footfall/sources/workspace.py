@@ -1,0 +1,34 @@
+"""Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
+
+import re
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The session's folder on shared storage. Only a single-machine session may go without."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured is None and not re.fullmatch(r"local(\[.*])?", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="footfall-"))
+    return context.getCheckpointDir()
+
+
+def unique_name(label: str) -> str:
+    """A name for a folder or database that no other run uses."""
+    return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path on shared storage, for outputs whose place the caller leaves open."""
+    return f"{shared_folder(spark)}/{unique_name(label)}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep them on shared storage, where they outlive any executor."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
