@@ -5,6 +5,10 @@ from collections.abc import Callable
 from pathlib import Path
 
 
-def equivalent_sql(query: Callable) -> str:
-    """The text of ``<query name>.sql``, which lies beside the module that defines ``query``."""
-    return Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql").read_text("utf-8")
+def equivalent_sql(query: Callable) -> str | None:
+    """The text of ``<query name>.sql`` beside the query's module.
+
+    Estimates and learned results cannot be stated exactly and have none.
+    """
+    path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
+    return path.read_text("utf-8") if path.exists() else None

@@ -1,120 +1,124 @@
 """Telling crawlers, probes and shared kiosks from people.
 
-There are no labels, so the model learns what a busy person looks like: the median and spread of
-each signal over all busy addresses. Quartiles are used because the machines themselves would drag
-a mean and a variance towards them.
+There are no labels, so the model learns what a busy person looks like: the middle and the upper
+tail of each signal over all busy addresses. It goes by percentiles, because the machines
+themselves would drag a mean and a variance towards them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import or_zero, total
-from footfall.operators.merge import folded_history_columns
+from footfall.functions.numbers import total
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
 
-# The quartiles of a normal distribution lie this many standard deviations apart.
-_QUARTILE_SPAN = 1.349
+# The 90th percentile of a normal distribution lies this many standard deviations above its median.
+_DECILE_DISTANCE = 1.2816
 
 # Signals are logarithms. However alike people are, a difference of a fifth is never remarkable.
 _LEAST_SPREAD = 0.2
 
+# The variance that whole numbers have from being whole; it keeps equal counts off zero.
+_COUNTING_NOISE = 1 / 12
+
 
 def score_automation(
     views: DataFrame, history: DataFrame, min_views: int = 80, threshold: float = 4.5
 ) -> DataFrame:
-    """One row per user with an ``anomaly_score`` in standard deviations, and ``is_automated``.
+    """One row per user with an ``anomaly_score``, and ``is_automated`` if it exceeds ``threshold``.
 
-    ``main_signal`` says what gave a flagged address away:
+    The score is the distance, in standard deviations, by which the address overshoots busy people
+    on five signals. ``main_signal`` names the one that gave a flagged address away:
 
     - ``daily_volume``: far more views per active day than people manage;
-    - ``lifetime_volume``: the same, going by the stored history;
-    - ``scattered_pages``: no favourite pages, as with a crawler or a desk that many share;
+    - ``lifetime_volume``: a stored count that no person reaches;
+    - ``steady_pace``: the same number of views every day, where people come in bursts;
+    - ``scattered_pages``: no favourite pages, as with a crawler or an address that many share;
     - ``repeated_page``: the same page over and over, as with a probe.
 
     Addresses with under ``min_views`` views give too little evidence and score 0.
     """
     behaviour = checkpoint(_behaviour(views, history))
     is_busy = F.col("views") >= min_views
-    stored_days = F.greatest(F.datediff("last_active", "created_date") + 1, F.lit(1))
-    measures = {
-        "daily": F.log(F.col("views") / F.col("active_days")),
-        "lifetime": F.log(F.when(F.col("created_date") <= F.col("last_active"), F.col("page_view") / stored_days)),
-        "focus": F.log("same_page_chance"),
-    }
-    quartiles = (
-        behaviour.where(is_busy)
-        .agg(*[F.percentile_approx(value, [0.25, 0.5, 0.75]) for value in measures.values()])
-        .first()
-    )
-    daily, lifetime, focus = map(_deviation, measures.values(), quartiles)
     signals = {
-        "daily_volume": daily,
-        "lifetime_volume": lifetime,
-        "scattered_pages": -focus,
-        "repeated_page": focus,
+        "daily_volume": F.log(F.col("views") / F.col("active_days")),
+        "lifetime_volume": F.log("stored_views"),
+        "steady_pace": -F.log("burstiness"),
+        "scattered_pages": -F.log("same_page_chance"),
+        "repeated_page": F.log("same_page_chance"),
     }
-    strongest = F.greatest(
-        *[F.struct(value.alias("score"), F.lit(name).alias("name")) for name, value in signals.items()]
-    )
-    score = F.when(is_busy, F.col("strongest.score")).otherwise(0.0)
-    return behaviour.withColumn("strongest", strongest).select(
+    percentiles = [F.percentile_approx(value, [0.5, 0.9]) for value in signals.values()]
+    usual = behaviour.where(is_busy).agg(*percentiles).first()
+    excesses = dict(zip(signals, map(_excess, signals.values(), usual)))
+
+    score = F.when(is_busy, F.sqrt(sum(F.pow(name, 2) for name in signals))).otherwise(0.0)
+    ranked = [F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in signals]
+    return behaviour.withColumns(excesses).select(
         "email",
         "views",
         "active_days",
         "distinct_pages",
         score.alias("anomaly_score"),
         (score > threshold).alias("is_automated"),
-        F.when(score > threshold, F.col("strongest.name")).alias("main_signal"),
+        F.when(score > threshold, F.greatest(*ranked)["name"]).alias("main_signal"),
     )
 
 
 def split_traffic(views: DataFrame, scores: DataFrame) -> DataFrame:
-    """For each day, the users and views of people beside those of the addresses that are flagged."""
+    """For each day, the users and views of people beside those of flagged addresses."""
     flagged = scores.where("is_automated").select("email", "is_automated")
     is_person = F.col("is_automated").isNull()
     return (
-        views.dropna(subset="email")
-        .groupBy("email", "process_date")
-        .agg(F.count("*").alias("views"))
+        _count_by(views, "process_date")
         .join(flagged, "email", "left")
         .groupBy("process_date")
         .agg(
             F.count_if(is_person).alias("human_users"),
-            total(F.when(is_person, F.col("views"))).alias("human_views"),
+            total(F.when(is_person, F.col("count"))).alias("human_views"),
             F.count_if(~is_person).alias("automated_users"),
-            total(F.when(~is_person, F.col("views"))).alias("automated_views"),
+            total(F.when(~is_person, F.col("count"))).alias("automated_views"),
         )
     )
 
 
 def _behaviour(views: DataFrame, history: DataFrame) -> DataFrame:
-    """Each user's counts, stored history, and chance that two of their views are of one page."""
-    views = views.dropna(subset="email")
-    hits = F.col("hits").cast("double")
-    # One pair is added to both sides, so that never repeating a page still has a logarithm.
-    same_page_chance = (F.sum(hits * (hits - 1)) + 2) / (F.sum(hits) * (F.sum(hits) - 1) + 2)
-    by_page = (
-        views.groupBy("email", "pages")
-        .agg(F.count("*").alias("hits"))
+    """How each user's views spread over pages and days, with their stored count."""
+    count = F.col("count").cast("double")
+    # The chance that two of a user's views are of one page. One such pair is granted to everybody,
+    # so that never repeating a page still has a logarithm.
+    same_page_chance = (F.sum(count * (count - 1)) + 2) / (F.sum(count) * (F.sum(count) - 1) + 2)
+    over_pages = (
+        _count_by(views, "pages")
         .groupBy("email")
         .agg(
-            F.sum("hits").alias("views"),
+            F.sum("count").alias("views"),
             F.count("pages").alias("distinct_pages"),
             same_page_chance.alias("same_page_chance"),
         )
     )
-    by_day = views.groupBy("email").agg(F.count_distinct("process_date").alias("active_days"))
-    stored = history.groupBy("email").agg(*folded_history_columns())
-    return by_page.join(by_day, "email").join(stored, "email", "left")
+    over_days = (
+        _count_by(views, "process_date")
+        .groupBy("email")
+        .agg(
+            F.count("*").alias("active_days"),
+            ((F.var_pop(count) + _COUNTING_NOISE) / F.avg(count)).alias("burstiness"),
+        )
+    )
+    stored = history.groupBy("email").agg(F.sum("page_view").alias("stored_views"))
+    return over_pages.join(over_days, "email").join(stored, "email", "left")
+
+
+def _count_by(views: DataFrame, name: str) -> DataFrame:
+    return views.dropna(subset="email").groupBy("email", name).count()
 
 
-def _deviation(value: Column, quartiles: list[float] | None) -> Column:
-    """How many standard deviations above the median ``value`` lies; 0 if either is unknown."""
-    if quartiles is None:
+def _excess(value: Column, usual: list[float] | None) -> Column:
+    """How many standard deviations above the median ``value`` lies; 0 if below or unknown."""
+    if usual is None:
         return F.lit(0.0)
-    lower, median, upper = quartiles
-    return or_zero((value - median) / max((upper - lower) / _QUARTILE_SPAN, _LEAST_SPREAD))
+    median, decile = usual
+    spread = max((decile - median) / _DECILE_DISTANCE, _LEAST_SPREAD)
+    return F.greatest((value - median) / spread, F.lit(0.0))
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,10 +35,11 @@ def segment_users(views: DataFrame, segments: int = 5, seed: int = 0) -> DataFra
     """
     users = checkpoint(viewing_habits(views))
     habits = checkpoint(users.groupBy(*_HABITS).agg(F.count("*").alias("users")))
-    if habits.isEmpty():
+    k = min(segments, habits.count())
+    if k < 2:
         return users.withColumn("segment", F.lit(0))
     point = _standardized(habits, [F.log("views"), F.log("active_days"), F.col("idle_days")])
-    clustering = KMeans(k=segments, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
+    clustering = KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
     model = clustering.fit(habits.withColumn("features", point))
 
     centres = [tuple(centre) for centre in model.clusterCenters()]

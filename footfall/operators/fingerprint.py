@@ -7,6 +7,8 @@ from footfall.functions.columns import Names, column
 from footfall.functions.digests import digest
 from footfall.functions.numbers import total
 from footfall.operators.compare import comparable
+from footfall.operators.joins import broadcast_if_small
+from footfall.sources.workspace import checkpoint
 
 
 def fingerprint(rows: DataFrame, name: str, group: Column) -> DataFrame:
@@ -33,3 +35,20 @@ def compare_fingerprints(
         )
         .withColumn("is_equal", F.col("left_digest").eqNullSafe(F.col("right_digest")))
     )
+
+
+def recopy_differing_groups(
+    original: DataFrame, copy: DataFrame, group: Column, exclude: Names = None
+) -> DataFrame:
+    """The copy made equal to the original, by taking again only the groups whose digests differ.
+
+    ``recopied`` tells which rows those are.
+    """
+    original, copy = comparable(original, copy, exclude)
+    verdicts = compare_fingerprints(original, copy, "_group", group)
+    differing = checkpoint(verdicts.where(~F.col("is_equal")).select("_group"))
+    differing = broadcast_if_small(differing, differing.count())
+    in_group = group.eqNullSafe(F.col("_group"))
+    kept = copy.join(differing, in_group, "left_anti").withColumn("recopied", F.lit(False))
+    taken = original.join(differing, in_group, "left_semi").withColumn("recopied", F.lit(True))
+    return kept.unionByName(taken)

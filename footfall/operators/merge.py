@@ -9,7 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import Names, all_of, as_names, column
+from footfall.functions.columns import Names, as_names, column
 from footfall.functions.dates import Day, date_literal
 from footfall.functions.merge_rules import (
     Cell,
@@ -121,11 +121,11 @@ def align(history: DataFrame, summary: DataFrame, keys: Names, values: Names) ->
     stored = _side(history, keys, values, "stored_", "in_history")
     incoming = _side(summary, keys, values, "incoming_", "in_batch")
 
-    # Joining on an expression gives the summary a shuffle of its own right below the join.
-    # Adaptive execution splits a skewed partition only if both sides have one.
+    # Adaptive execution splits a skewed partition only if both sides are shuffled right below the
+    # join. ``greatest(key, key)`` is just the key, but hides that the summary is already
+    # partitioned by it. It also keeps Spark from giving this branch a filtered scan of its own.
     offered = {key: f"_offered_{place}" for place, key in enumerate(keys)}
-    is_complete = all_of(F.col(name).isNotNull() for name in offered.values())
-    matches = [column(key) == F.when(is_complete, F.col(name)) for key, name in offered.items()]
+    matches = [column(key) == F.greatest(name, name) for key, name in offered.items()]
     known = stored.join(incoming.withColumnsRenamed(offered), matches, "left")
 
     stored_keys = history.select(*map(column, keys)).distinct().withColumn("_found", F.lit(True))

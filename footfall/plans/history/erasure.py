@@ -32,7 +32,7 @@ def erase_users(
     )
     # Once written, the list has a measured size. Spark broadcasts it if that is small, and
     # otherwise shuffles both sides, which lets it split the partition of a hot address.
-    erased = write_snapshot(requests, f"{output_path}/erased_addresses")
+    erased = write_snapshot(requests, new_folder(account_changes.sparkSession, "erased_addresses"))
     address = tidy_address(F.col("email"))
 
     def write_remaining(name: str) -> None:

@@ -15,6 +15,7 @@ from footfall.operators.merge import (
     summarize_batch,
     summarize_views,
 )
+from footfall.plans.intake.monitoring import without_repeated_batches
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, last_day, load
 
 
@@ -110,6 +111,12 @@ def late_safe_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_late_views(history, views)
 
 
+def deduplicated_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The late-safe merge without the deliveries that merely repeat another under a new id."""
+    history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")
+    return merge_late_views(history, without_repeated_batches(views))
+
+
 def snapshot_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the nightly merge of the latest day's views changes in the history."""
     history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")

@@ -1,5 +1,7 @@
 """Deriving history tables from the kept views: the present state, and every past one."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -7,13 +9,18 @@ from footfall import schemas
 from footfall.functions.dates import Day, date_literal
 from footfall.functions.numbers import total
 from footfall.operators.merge import summarize_views
-from footfall.sources.catalog import private_table, save_table
-from footfall.sources.dataset import load
+from footfall.sources.catalog import Buckets, private_table, save_table
+from footfall.sources.dataset import last_day, load
+
 
+def rebuild_history(views: DataFrame, table: str, buckets: int | None = None) -> DataFrame:
+    """Create or replace the history ``table`` from nothing but the views, and return it.
 
-def rebuild_history(views: DataFrame, table: str) -> DataFrame:
-    """Create or replace the history ``table`` from nothing but the views, and return it."""
-    return save_table(summarize_views(views).to(schemas.HISTORY), table)
+    Stored in ``buckets`` by email, the table can be merged into without being shuffled. It has one
+    row per email, so the buckets come out even.
+    """
+    layout = Buckets(["email"], buckets) if buckets else None
+    return save_table(summarize_views(views).to(schemas.HISTORY), table, layout)
 
 
 def running_totals(history: DataFrame, views: DataFrame) -> DataFrame:
@@ -57,3 +64,10 @@ def history_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new table of every user's running total, in which any past day can be looked up."""
     history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")
     return save_table(running_totals(history, views), private_table(spark, "history_versions"))
+
+
+def history_as_of(spark: SparkSession, data_dir: str, day: Day | None = None) -> DataFrame:
+    """Every user's total as it stood on ``day``; by default, a week before the latest views."""
+    history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")
+    day = day or last_day(views) - datetime.timedelta(weeks=1)
+    return totals_as_of(running_totals(history, views), day)

@@ -1,20 +1,14 @@
-"""Keeping delivered batches, and spotting those that came twice."""
+"""Keeping every delivered batch by day, so that any day can be rerun."""
 
 import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.dates import Day, date_literal, days_late
-from footfall.functions.digests import digest
-from footfall.sources.catalog import (
-    private_table,
-    read_table,
-    register_external_table,
-    sql_name,
-)
+from footfall.sources.catalog import private_table, read_table, register_external_table, sql_name
 from footfall.sources.dataset import load
 from footfall.sources.workspace import new_folder
 
@@ -72,23 +66,6 @@ def describe_batches(views: DataFrame) -> DataFrame:
     )
 
 
-def find_repeated_batches(views: DataFrame) -> DataFrame:
-    """For each batch, the first-arrived batch with exactly the same views, as ``original_id``.
-
-    Batches are compared by a 128-bit digest of their emails and pages. The views are scanned once
-    and never shuffled, and no two batches are ever held against each other.
-    """
-    batches = views.groupBy("batch_id").agg(
-        F.count("*").alias("views"),
-        digest(schemas.BATCH).alias("content"),
-        F.min("arrived_at").alias("arrived_at"),
-    )
-    first = F.min(F.struct("arrived_at", "batch_id")).over(Window.partitionBy("content"))
-    return batches.select("batch_id", "views", first["batch_id"].alias("original_id")).withColumn(
-        "is_repeat", F.col("original_id") != F.col("batch_id")
-    )
-
-
 def _listed_partitions(spark: SparkSession, table: str) -> set[_Partition]:
     listed = set()
     for (folder,) in spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect():
@@ -107,8 +84,3 @@ def view_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:
     views = load(spark, data_dir, "page_views")
     table, path = private_table(spark, "view_archive"), new_folder(spark, "view_archive")
     return describe_batches(archive_batches(views, table, path))
-
-
-def repeated_batch_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of the dataset's batches repeat an earlier one under a new id."""
-    return find_repeated_batches(load(spark, data_dir, "page_views"))

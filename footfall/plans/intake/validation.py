@@ -4,6 +4,8 @@ The checks take numbered lines, as ``sources.lines.read_numbered_lines`` gives t
 reader, they take a file's first line that is not blank for its header, whatever it says.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,18 +43,21 @@ def data_lines(lines: DataFrame) -> DataFrame:
     return filled.join(headers, ["file_name", "line_no"], "left_anti")
 
 
-def quarantine_bad_lines(lines: DataFrame, accepted_path: str, quarantine_path: str) -> DataFrame:
+def quarantine_bad_lines(
+    lines: DataFrame, accepted_path: str, quarantine_path: str, protect: Sequence[str] = ()
+) -> DataFrame:
     """Write the good views to one folder and the other data lines, with a ``reason``, to another.
 
-    Both folders are replaced whole. Accepted views hold what the batch reader would have read.
-    The quarantine is returned.
+    Both folders are replaced whole, so neither may overlap the other or a path in ``protect``.
+    Accepted views hold what the batch reader would have read. The quarantine is returned.
     """
     checked = data_lines(lines).withColumn("reason", rejection_reason(F.col("line")))
     is_good = F.col("reason").isNull()
     view = F.from_csv("line", schemas.BATCH.simpleString(), BATCH_OPTIONS).alias("view")
+    accepted = checked.where(is_good).select(view).select("view.*")
     outputs = [
-        (checked.where(is_good).select(view).select("view.*"), accepted_path, [quarantine_path]),
-        (checked.where(~is_good), quarantine_path, [accepted_path]),
+        (accepted, accepted_path, [quarantine_path, *protect]),
+        (checked.where(~is_good), quarantine_path, [accepted_path, *protect]),
     ]
     _, quarantine = run_together(lines.sparkSession, lambda out: write_snapshot(*out), outputs)
     return quarantine
@@ -71,7 +76,7 @@ def audit_headers(lines: DataFrame) -> DataFrame:
         F.count_if(_is_filled(line)).alias("filled_lines"),
         F.count_if(line == _HEADER).alias("header_lines"),
     )
-    pieces = F.split(F.translate(header, '﻿"', ""), ",")
+    pieces = F.split(F.translate(header, '\N{BYTE ORDER MARK}"', ""), ",")
     names = F.transform(pieces, lambda piece: F.lower(F.trim(piece)))
     verdict = (
         F.when(header.isNull(), "empty")

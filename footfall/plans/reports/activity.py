@@ -77,12 +77,9 @@ def cohort_retention(views: DataFrame, history: DataFrame) -> DataFrame:
     New users are those that the history does not know. Weeks run from Monday to Sunday.
     """
     week = F.col("week")
-    # As above, stored users enter in a null week, which makes that their cohort.
     first_week = F.first(week).over(Window.partitionBy("email").orderBy(week.asc_nulls_first()))
     active = (
-        views.select("email", week_start("process_date").alias("week"))
-        .unionByName(history.select("email"), allowMissingColumns=True)
-        .distinct()
+        _user_weeks(views, history)
         .withColumn("cohort_week", F.when(F.col("email").isNotNull(), first_week))
         .groupBy("cohort_week", week)
         .agg(F.count("*").alias("users"))
@@ -105,6 +102,50 @@ def cohort_retention(views: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
+def growth_by_week(views: DataFrame, history: DataFrame) -> DataFrame:
+    """Why each week's active users differ from the week before.
+
+    They are ``new``, ``retained`` from the week before, or ``resurrected`` after a longer absence,
+    as are stored users when they first show up. ``churned`` users came the week before but not in
+    this one. A week that has no views and follows none gives no row.
+    """
+    week, by_week = F.col("week"), Window.partitionBy("email").orderBy(F.asc_nulls_first("week"))
+    kind = (
+        F.when(F.col("email").isNull(), None)
+        .when(F.row_number().over(by_week) == 1, "new")
+        .when(F.datediff(week, F.lag(week).over(by_week)) == 7, "retained")
+        .otherwise("resurrected")
+    )
+    # Each week's users are also carried into the next one, where those not retained have churned.
+    users, is_carried = F.col("users"), F.col("shift") > 0
+    counts = [
+        total(F.when(~is_carried & (F.col("kind") == name), users)).alias(f"{name}_users")
+        for name in ("new", "retained", "resurrected")
+    ]
+    return (
+        _user_weeks(views, history)
+        .withColumn("kind", kind)
+        .groupBy(week, "kind")
+        .agg(F.count("kind").alias("users"))
+        .withColumn("last_week", F.max(week).over(Window.partitionBy()))
+        .withColumn("shift", F.explode(F.lit([0, 7])))
+        .withColumn("week", F.date_add(week, "shift"))
+        .where(week <= F.col("last_week"))
+        .groupBy(week)
+        .agg(*counts, total(F.when(is_carried, users)).alias("churned_users"))
+        .withColumn("churned_users", F.col("churned_users") - F.col("retained_users"))
+    )
+
+
+def _user_weeks(views: DataFrame, history: DataFrame) -> DataFrame:
+    """Each email's distinct weeks. Stored emails also have a null week, which sorts before all."""
+    return (
+        views.select("email", week_start("process_date").alias("week"))
+        .unionByName(history.select("email"), allowMissingColumns=True)
+        .distinct()
+    )
+
+
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's views and its new, returning and known users, day by day."""
     views, history = load(spark, data_dir, "page_views"), load(spark, data_dir, "user_pageviews")
@@ -120,3 +161,9 @@ def weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the dataset's new users come back, week by week."""
     views, history = load(spark, data_dir, "page_views"), load(spark, data_dir, "user_pageviews")
     return cohort_retention(views, history)
+
+
+def weekly_growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's new, retained, resurrected and churned users, week by week."""
+    views, history = load(spark, data_dir, "page_views"), load(spark, data_dir, "user_pageviews")
+    return growth_by_week(views, history)

@@ -10,7 +10,7 @@ from footfall.operators.compare import (
     equality_checks,
     unpaired_rows_by_key,
 )
-from footfall.operators.fingerprint import compare_fingerprints
+from footfall.operators.fingerprint import compare_fingerprints, recopy_differing_groups
 from footfall.operators.ordering import number_rows
 from footfall.sources.dataset import load
 
@@ -44,6 +44,12 @@ def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_fingerprints(history, copy, "created_month", month_start("created_date"), _STAMP)
 
 
+def fingerprint_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The history's copy once the months with differing digests have been copied again."""
+    history, copy = _original_and_copy(spark, data_dir, "user_pageviews")
+    return recopy_differing_groups(history, copy, month_start("created_date"), _STAMP)
+
+
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the history and its copy hold unequally often."""
     return diff_tables(*_original_and_copy(spark, data_dir, "user_pageviews"), exclude=_STAMP)
