@@ -1,10 +1,11 @@
 """Segments of users by how much, how often and how recently they view."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
 
@@ -26,12 +27,13 @@ def viewing_habits(views: DataFrame) -> DataFrame:
     )
 
 
-def segment_users(views: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
+def segment_users(views: DataFrame, segments: int = 5, starts: int = 4) -> DataFrame:
     """:func:`viewing_habits` with a ``segment`` from k-means; segment 0 has the fewest views.
 
     Counts enter as logarithms, and all three habits are scaled to equal variance. Habits are whole
     numbers that many users share, so k-means iterates over the distinct ones, weighted by their
-    users. That table hardly grows with the audience.
+    users. That table hardly grows with the audience, which makes it cheap to keep the best of
+    several ``starts``; a single one can waste a segment on an outlier.
     """
     users = checkpoint(viewing_habits(views))
     habits = checkpoint(users.groupBy(*_HABITS).agg(F.count("*").alias("users")))
@@ -39,8 +41,13 @@ def segment_users(views: DataFrame, segments: int = 5, seed: int = 0) -> DataFra
     if k < 2:
         return users.withColumn("segment", F.lit(0))
     point = _standardized(habits, [F.log("views"), F.log("active_days"), F.col("idle_days")])
-    clustering = KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
-    model = clustering.fit(habits.withColumn("features", point))
+    points = habits.withColumn("features", point)
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed).fit(points)
+
+    models = run_together(views.sparkSession, fit, range(starts))
+    model = min(models, key=lambda model: model.summary.trainingCost)
 
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbering = F.lit([sorted(centres).index(centre) for centre in centres])
