@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
 from footfall.operators.compare import diff_tables
+from footfall.operators.profile import profile_tables
 from footfall.plans.history.nightly import catch_up, update_history
 from footfall.plans.history.run_log import apply_requests
 from footfall.plans.history.snapshot_job import run_snapshot_job, run_snapshot_job_today
-from footfall.plans.intake.imports import describe_tables
 from footfall.plans.intake.validation import audit_headers, quarantine_bad_lines
 from footfall.plans.verification.acceptance import check_acceptance
 from footfall.queries import QUERIES
@@ -29,13 +29,16 @@ Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 100
 
+# An option that takes two values and may be given any number of times.
+_PAIRS = {"nargs": 2, "action": "append", "default": [], "metavar": ("NAME", "VALUE")}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if a check or comparison finds differences."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("footfall").setLevel(logging.INFO)
-    spark = build_session(f"footfall {args.command}")
+    spark = build_session(f"footfall {args.command}", dict(args.conf))
     for table, path in args.register:
         register_external_table(spark, table, path)
     return args.run(spark, args) or 0
@@ -73,6 +76,11 @@ def _apply_requests(spark: SparkSession, args: Arguments) -> None:
     apply_requests(_history(spark, args), views, requests)
 
 
+def _roll_back(spark: SparkSession, args: Arguments) -> None:
+    """Point the history table at an earlier version, so that the runs since can be made again."""
+    PublishedTable(spark, args.table, args.root).roll_back(args.version)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a snapshot table current as CSV files land in a folder."""
     tables = (args.user_pageviews_tab, args.snapshot_table)
@@ -90,7 +98,7 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the files that a manifest lists into their tables."""
-    _show(describe_tables(spark, load_manifest(spark, _manifest(spark, args), dict(args.option))))
+    _show(profile_tables(spark, load_manifest(spark, _manifest(spark, args), dict(args.option))))
 
 
 def _unload(spark: SparkSession, args: Arguments) -> None:
@@ -145,12 +153,10 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="footfall", description=__doc__)
     parser.add_argument(
         "--register",
-        nargs=2,
-        action="append",
-        default=[],
-        metavar=("TABLE", "PATH"),
         help="first give a Parquet history folder a table name",
+        **_PAIRS | {"metavar": ("TABLE", "PATH")},
     )
+    parser.add_argument("--conf", help="a Spark setting", **_PAIRS)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
@@ -177,16 +183,19 @@ def _parser() -> argparse.ArgumentParser:
         updating.add_argument("--root", required=True, help="folder for its snapshots and records")
         updating.add_argument("--initial-path", help="Parquet folder to start a new table from")
 
+    roll_back = command("roll-back", _roll_back, "--table", "--root")
+    roll_back.add_argument("--version", required=True, type=int, help="0 is the initial snapshot")
+
     follow = command("follow", _follow, "--page-views-path", "--user-pageviews-tab")
     follow.add_argument("--snapshot-table", required=True, help="the table to publish")
     follow.add_argument("--root", required=True, help="folder for its snapshots and checkpoint")
     follow.add_argument("--process-date", help="by default, the day on which a file is picked up")
-    follow.add_argument("--every", help="such as '5 minutes'; by default, drain the folder and stop")
+    follow.add_argument("--every", help="such as '5 minutes'; by default, stop once drained")
 
     command("validate", _validate, "--page-views-path", "--accepted-path", "--quarantine-path")
 
     load = command("load", _load, "--manifest")
-    load.add_argument("--option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"))
+    load.add_argument("--option", help="a reader option for all entries", **_PAIRS)
     command("unload", _unload, "--manifest")
 
     check = command("check", _check, "--manifest")

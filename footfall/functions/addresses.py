@@ -1,8 +1,17 @@
 """Email addresses. Merges match them exactly; only audits, repairs and erasure tidy them."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Each accented letter of the Latin, Greek and Cyrillic blocks, with the letter that it is built on.
+_BASE_LETTERS = {
+    letter: parts[0]
+    for letter in map(chr, [*range(0xC0, 0x500), *range(0x1E00, 0x2000)])
+    if len(parts := unicodedata.normalize("NFD", letter)) > 1 and letter.islower()
+}
+
 
 def tidy_address(email: Column) -> Column:
     """The email in lower case, without leading and trailing spaces (U+0020 only)."""
@@ -14,6 +23,16 @@ def address_key(email: Column) -> Column:
     return F.nullif(tidy_address(email), F.lit(""))
 
 
+def spelling_key(email: Column) -> Column:
+    """What is left of an email after the usual slips: case, spaces, accents, a comma for a dot.
+
+    It is null if nothing is left. Different people can share a key, so it only suggests a match.
+    """
+    bare = F.regexp_replace(F.lower(email), r"[\s\p{Z}\p{M}]", "")
+    key = F.translate(bare, "," + "".join(_BASE_LETTERS), "." + "".join(_BASE_LETTERS.values()))
+    return F.nullif(key, F.lit(""))
+
+
 def is_well_formed(email: Column) -> Column:
     """Whether the trimmed email has exactly one ``@``, with text on both sides."""
     return F.trim(email).rlike(r"\A[^@]+@[^@]+\z")

@@ -1,4 +1,4 @@
-"""Order-independent digests of groups of rows."""
+"""Hashes of rows, and order-independent digests of groups of rows."""
 
 from collections.abc import Iterable
 
@@ -10,16 +10,30 @@ from footfall.functions.columns import column
 
 _HASHES = 2
 
+# Hashes are added up in three parts of this many bits, so that a 64-bit sum has room for eight
+# trillion equal rows. Decimal sums would have more, but take several times as long.
+_PART_BITS = 21
+
+
+def row_hash(fields: Iterable[StructField], seed: int = 0) -> Column:
+    """A 64-bit hash of the fields, of any types. The order of a map's entries does not matter."""
+    parts = [part for field in fields for part in _hashed(column(field.name), field.dataType)]
+    return F.xxhash64(F.lit(seed), *parts)
+
 
 def digest(fields: Iterable[StructField]) -> Column:
     """An aggregate: 32 hex digits that depend only on which rows a group holds and how often.
 
-    Two independent 64-bit hashes of each row are added up. Sums merge in any order and, unlike an
-    exclusive or, do not let two copies of a row cancel out. They guard against accidents, not
-    against an adversary.
+    Two independent hashes of each row, 126 bits in all, are added up. Sums merge in any order and,
+    unlike an exclusive or, do not let two copies of a row cancel out. They guard against
+    accidents, not against an adversary.
     """
-    parts = [part for field in fields for part in _hashed(column(field.name), field.dataType)]
-    sums = [F.sum(F.xxhash64(F.lit(seed), *parts).cast("decimal(28,0)")) for seed in range(_HASHES)]
+    hashes = [row_hash(list(fields), seed) for seed in range(_HASHES)]
+    sums = [
+        F.sum(F.shiftright(F.shiftleft(value, part * _PART_BITS), 64 - _PART_BITS))
+        for value in hashes
+        for part in range(64 // _PART_BITS)
+    ]
     return F.md5(F.concat_ws(":", F.count("*"), *sums))
 
 

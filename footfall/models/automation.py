@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import total
+from footfall.operators.joins import join_lookup, union_all
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
 
@@ -66,11 +67,13 @@ def score_automation(
 
 def split_traffic(views: DataFrame, scores: DataFrame) -> DataFrame:
     """For each day, the users and views of people beside those of flagged addresses."""
-    flagged = scores.where("is_automated").select("email", "is_automated")
+    flagged = checkpoint(scores.where("is_automated").select("email", "is_automated"))
+    visits = views.select("email", "process_date").dropna(subset="email")
     is_person = F.col("is_automated").isNull()
     return (
-        _count_by(views, "process_date")
-        .join(flagged, "email", "left")
+        join_lookup(visits, flagged, "email", "left", lookup_rows=flagged.count())
+        .groupBy("email", "is_automated", "process_date")
+        .count()
         .groupBy("process_date")
         .agg(
             F.count_if(is_person).alias("human_users"),
@@ -83,33 +86,28 @@ def split_traffic(views: DataFrame, scores: DataFrame) -> DataFrame:
 
 def _behaviour(views: DataFrame, history: DataFrame) -> DataFrame:
     """How each user's views spread over pages and days, with their stored count."""
-    count = F.col("count").cast("double")
+    by_page = views.groupBy("email", "pages").agg(F.count("*").alias("of_page"))
+    by_page = by_page.select("email", "of_page", F.col("pages").isNotNull().alias("is_page"))
+    by_day = views.groupBy("email", "process_date").agg(F.count("*").alias("of_day"))
+
     # The chance that two of a user's views are of one page. One such pair is granted to everybody,
     # so that never repeating a page still has a logarithm.
+    count = F.col("of_page").cast("double")
     same_page_chance = (F.sum(count * (count - 1)) + 2) / (F.sum(count) * (F.sum(count) - 1) + 2)
-    over_pages = (
-        _count_by(views, "pages")
+    return (
+        union_all([by_page, by_day, history.select("email", "page_view")])
+        .dropna(subset="email")
         .groupBy("email")
         .agg(
-            F.sum("count").alias("views"),
-            F.count("pages").alias("distinct_pages"),
+            F.sum("of_page").alias("views"),
+            F.count_if("is_page").alias("distinct_pages"),
             same_page_chance.alias("same_page_chance"),
+            F.count("of_day").alias("active_days"),
+            ((F.var_pop("of_day") + _COUNTING_NOISE) / F.avg("of_day")).alias("burstiness"),
+            F.sum("page_view").alias("stored_views"),
         )
+        .dropna(subset="views")
     )
-    over_days = (
-        _count_by(views, "process_date")
-        .groupBy("email")
-        .agg(
-            F.count("*").alias("active_days"),
-            ((F.var_pop(count) + _COUNTING_NOISE) / F.avg(count)).alias("burstiness"),
-        )
-    )
-    stored = history.groupBy("email").agg(F.sum("page_view").alias("stored_views"))
-    return over_pages.join(over_days, "email").join(stored, "email", "left")
-
-
-def _count_by(views: DataFrame, name: str) -> DataFrame:
-    return views.dropna(subset="email").groupBy("email", name).count()
 
 
 def _excess(value: Column, usual: list[float] | None) -> Column:

@@ -9,19 +9,23 @@ maximization. The work is linear in the views; no two users or pages are ever pa
 import datetime
 import math
 
+import numpy as np
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.ordering import number_rows
+from footfall.session import small_table
 from footfall.sources.dataset import last_day, load
-from footfall.sources.workspace import checkpoint
+from footfall.sources.workspace import checkpoint, materialize
 
 HELD_OUT_DAYS = 7
 
 _REASSIGNMENTS = 2
+_COMMON_TASTE = 0.25
 _RANKS_PER_ROW = 10_000
+_RANKINGS = "label double, ranking array<int>, names array<string>"
 
 
 def recommend_pages(
@@ -32,9 +36,8 @@ def recommend_pages(
     An audience ranks the ``modelled_pages`` most popular pages by its own liking, and all others
     after them by their number of users. A user gets the first unseen pages of that whole ranking.
     """
-    seen = checkpoint(
-        views.dropna(subset=["email", "pages"]).groupBy("email", "pages").agg(F.count("*").alias("views"))
-    )
+    pairs = views.select("email", "pages").dropna()
+    seen = materialize(pairs.groupBy("email", "pages").agg(F.count("*").alias("views")))
     pages = seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
     popular = pages.orderBy(F.desc("users"), "pages").take(modelled_pages)
     if not popular:
@@ -53,13 +56,11 @@ def recommend_pages(
 def _profiles(seen: DataFrame, popular: list[Row], audiences: int) -> DataFrame:
     """One row per user: the popular pages that they saw, by number, and their first audience."""
     # A view of a top page pulls towards its audience, the more so the less everybody views it.
-    numbered = seen.sparkSession.createDataFrame(
-        [
-            (page.pages, number, 1 / math.sqrt(page.views) if number < audiences else None)
-            for number, page in enumerate(popular)
-        ],
-        "pages string, page_no int, pull double",
-    )
+    pulls = [
+        (page.pages, number, 1 / math.sqrt(page.views) if number < audiences else None)
+        for number, page in enumerate(popular)
+    ]
+    numbered = small_table(seen.sparkSession, pulls, "pages string, page_no int, pull double")
     favourite = F.max(F.struct((F.col("views") * F.col("pull")).alias("pull"), "page_no"))
     # ``modelled_pages`` bounds both the broadcast and each user's list.
     return checkpoint(
@@ -74,8 +75,8 @@ def _profiles(seen: DataFrame, popular: list[Row], audiences: int) -> DataFrame:
 
 
 def _shortlists(profiles: DataFrame, popular: list[Row], places: int) -> DataFrame:
-    """Learn the audiences, and give each user their best ``unseen`` pages among the popular ones."""
-    page_nos = range(len(popular))
+    """Learn the audiences, and give each user their best ``unseen`` pages of the popular ones."""
+    page_nos, names = range(len(popular)), [page.pages for page in popular]
     members = CountVectorizerModel.from_vocabulary(
         [str(number) for number in page_nos], inputCol="page_nos", outputCol="features"
     ).transform(profiles)
@@ -83,14 +84,14 @@ def _shortlists(profiles: DataFrame, popular: list[Row], places: int) -> DataFra
         model = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(members)
         members = model.transform(members.drop("label")).withColumnRenamed("prediction", "label")
 
-    # One row per audience. Pages that it likes equally stay in order of popularity.
-    rankings = profiles.sparkSession.createDataFrame(
-        [
-            (float(audience), sorted(page_nos, key=lambda number: -liking[number]), [page.pages for page in popular])
-            for audience, liking in enumerate(model.theta.toArray())
-        ],
-        "label double, ranking array<int>, names array<string>",
-    )
+    # A small audience's likings are nearly flat, so the common taste mostly decides its ranking.
+    users = np.array([page.users for page in popular])
+    likings = np.exp(model.theta.toArray()) + _COMMON_TASTE * users / users.sum()
+    ranked = [
+        (float(audience), np.argsort(-liking, kind="stable").tolist(), names)
+        for audience, liking in enumerate(likings)
+    ]
+    rankings = small_table(profiles.sparkSession, ranked, _RANKINGS)
     own = F.col("page_nos").cast("array<int>")
     best = F.slice(F.array_except(F.slice("ranking", 1, F.size(own) + places), own), 1, places)
     unseen = F.transform(best, lambda number: F.col("names")[number])
@@ -109,13 +110,12 @@ def _from_long_tail(
     """
     ranked = number_rows(pages.select(-F.col("users"), "pages").toDF("rarity", "pages"), "rank")
     last_rank = F.col("other_pages") + modelled_pages + places
-    run_end = F.least(F.col("run") + _RANKS_PER_ROW - 1, last_rank)
+    run_starts = F.sequence(F.lit(modelled_pages + 1), last_rank, F.lit(_RANKS_PER_ROW))
+    ranks = F.sequence("run", F.least(F.col("run") + _RANKS_PER_ROW - 1, last_rank))
     candidates = (
-        users.withColumn(
-            "run", F.explode(F.sequence(F.lit(modelled_pages + 1), last_rank, F.lit(_RANKS_PER_ROW)))
-        )
+        users.withColumn("run", F.explode(run_starts))
         .repartition("email", "run")
-        .select("email", F.size("unseen").alias("filled"), F.explode(F.sequence("run", run_end)).alias("rank"))
+        .select("email", F.size("unseen").alias("filled"), F.explode(ranks).alias("rank"))
     )
     return (
         candidates.join(ranked, "rank")
@@ -128,7 +128,7 @@ def _from_long_tail(
 
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five suggestions per user, learned without the dataset's last week so that it can test them."""
+    """Five suggestions per user, learned without the dataset's last week, which can test them."""
     views = load(spark, data_dir, "page_views")
     last_training_day = last_day(views) - datetime.timedelta(HELD_OUT_DAYS)
     return recommend_pages(views.where(F.col("process_date") <= last_training_day))

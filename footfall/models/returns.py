@@ -12,16 +12,19 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.functions.dates import Day, date_literal
 from footfall.functions.numbers import or_zero
+from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.sources.dataset import last_day, load
 from footfall.sources.workspace import checkpoint
 
 HORIZON_DAYS = 7
 
-# Past visits are summed with weights that halve over each of these numbers of days.
-_HALF_LIVES = (3, 14)
+# A user's active days are counted over each of these spans before the cutoff. One 64-bit word holds
+# the days of the longest.
+_SPANS = (3, 7, 14, 28, 63)
 
 
 def predict_returns(views: DataFrame, history: DataFrame, as_of: Day) -> DataFrame:
@@ -47,45 +50,51 @@ def predict_returns(views: DataFrame, history: DataFrame, as_of: Day) -> DataFra
 
 
 def _examples(views: DataFrame, history: DataFrame, as_of: Column) -> DataFrame:
-    """Each user's features and outcome at two cutoffs: ``as_of``, and a week earlier for training."""
-    age = F.datediff("cutoff", "process_date")
-    past_age = F.when(age >= 0, age)
-    activity = (
-        views.dropna(subset="email")
-        .groupBy("email", "process_date")
-        .agg(F.count("*").alias("views"))
-        .repartition("email")
-        .withColumn("cutoff", F.explode(F.array(as_of, F.date_sub(as_of, HORIZON_DAYS))))
-        .groupBy("email", "cutoff")
-        .agg(
+    """Each user's features and outcome at ``as_of``, and a week earlier for training.
+
+    Both cutoffs and the stored history come out of one aggregation, so users are shuffled once.
+    """
+
+    def at_cutoff(days_back: int) -> Column:
+        age = F.col("age") - days_back
+        past_age = F.when(age >= 0, age)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), age)
+        return F.struct(
+            F.lit(days_back > 0).alias("is_training"),
             F.bool_or(age.between(-HORIZON_DAYS, -1)).alias("returned"),
-            F.count(past_age).alias("active_days"),
-            F.sum(F.when(age >= 0, F.col("views"))).alias("views"),
+            F.count(past_age).alias("views"),
             F.min(past_age).alias("idle_days"),
             F.max(past_age).alias("days_known"),
-            *[F.sum(F.pow(0.5, past_age / days)).alias(f"visits_{days}") for days in _HALF_LIVES],
+            F.bit_or(F.when(past_age < max(_SPANS), bit)).alias("active_days"),
+        )
+
+    dated = views.select("email", F.datediff(as_of, "process_date").alias("age"))
+    return (
+        union_all([dated, history.select(*schemas.HISTORY.names)])
+        .dropna(subset="email")
+        .groupBy("email")
+        .agg(F.array(at_cutoff(0), at_cutoff(HORIZON_DAYS)).alias("at"), *folded_history_columns())
+        .select("*", F.inline("at"))
+        .where(F.col("views") > 0)
+        .select(
+            "email",
+            "returned",
+            "is_training",
+            *[or_zero(value).cast("double").alias(name) for name, value in _features().items()],
         )
-        .where(F.col("active_days") > 0)
-    )
-    stored = history.groupBy("email").agg(*folded_history_columns())
-    return activity.join(stored, "email", "left").select(
-        "email",
-        "returned",
-        (F.col("cutoff") < as_of).alias("is_training"),
-        *[or_zero(value).cast("double").alias(name) for name, value in _features().items()],
     )
 
 
 def _features() -> dict[str, Column]:
     stored_days = F.greatest(F.datediff("last_active", "created_date"), F.lit(0)) + HORIZON_DAYS
     stored_views = F.greatest(F.col("page_view"), F.lit(0))
+    active = {span: F.bit_count(F.col("active_days").bitwiseAND(2**span - 1)) for span in _SPANS}
     return {
         "idle": F.log1p("idle_days"),
         "tenure": F.log1p("days_known"),
-        "frequency": F.log("active_days"),
         "volume": F.log("views"),
-        **{f"momentum_{days}": F.log1p(f"visits_{days}") for days in _HALF_LIVES},
-        "is_stored": F.col("page_view").isNotNull().cast("int"),
+        **{f"frequency_{span}d": F.log1p(days) for span, days in active.items()},
+        "is_stored": F.col("created_date").isNotNull().cast("int"),
         "stored_pace": F.log1p(F.log1p(stored_views / stored_days)),
     }
 

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.operators.timeline import collect_days, distinct_days
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
@@ -13,17 +14,17 @@ _HABITS = ["views", "active_days", "idle_days"]
 
 
 def viewing_habits(views: DataFrame) -> DataFrame:
-    """Each user's ``views``, ``active_days``, and ``idle_days`` up to the latest day of all views."""
-    latest = views.agg(F.max("process_date")).scalar()
+    """Each user's ``views``, ``active_days``, and ``idle_days`` up to the latest day of all."""
+    day, days = F.col("process_date"), distinct_days(views)
+    latest = F.lit(max(days, default=None)).cast("date")
     return (
         views.dropna(subset="email")
         .groupBy("email")
         .agg(
             F.count("*").alias("views"),
-            F.count_distinct("process_date").cast("int").alias("active_days"),
-            F.max("process_date").alias("last_active"),
+            F.size(collect_days(day, days)).alias("active_days"),
+            F.datediff(latest, F.max(day)).alias("idle_days"),
         )
-        .select("email", "views", "active_days", F.datediff(latest, "last_active").alias("idle_days"))
     )
 
 
@@ -44,7 +45,8 @@ def segment_users(views: DataFrame, segments: int = 5, starts: int = 4) -> DataF
     points = habits.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        return KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed).fit(points)
+        learner = KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
+        return learner.fit(points)
 
     models = run_together(views.sparkSession, fit, range(starts))
     model = min(models, key=lambda model: model.summary.trainingCost)

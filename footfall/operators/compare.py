@@ -5,15 +5,21 @@ compares exactly. Lists compare in order, maps regardless of it, and structs fie
 """
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from footfall.functions.columns import Names, all_of, as_names, column
+from footfall.functions.digests import row_hash
 from footfall.functions.numbers import is_close, nan_as_null, total
+from footfall.operators.joins import union_all
 from footfall.operators.ordering import number_rows_within
 
+# Two floats agree if they are apart by no more than the wider of these.
+RELATIVE_TOLERANCE = 1e-5
+ABSOLUTE_TOLERANCE = 1e-8
+
 _EXAMPLES_SHOWN = 10
 
 
@@ -51,13 +57,30 @@ def diff_tables(left: DataFrame, right: DataFrame, exclude: Names = None) -> Dat
     return counted.where(F.col("left_rows") != F.col("right_rows"))
 
 
-def assert_tables_equal(left: DataFrame, right: DataFrame, exclude: Names = None) -> None:
-    """Raise ``AssertionError``, with a few of the differing rows, unless the tables are equal."""
+def assert_tables_equal(
+    left: DataFrame,
+    right: DataFrame,
+    exclude: Names = None,
+    relative: float = RELATIVE_TOLERANCE,
+    absolute: float = ABSOLUTE_TOLERANCE,
+) -> None:
+    """Raise ``AssertionError``, with a few of the differing rows, unless the tables are equal.
+
+    Float columns need only agree within the tolerances, as in :func:`diff_floats`.
+    """
     try:
-        examples = diff_tables(left, right, exclude).take(_EXAMPLES_SHOWN)
+        left, right = comparable(left, right, exclude)
     except SchemaMismatch as mismatch:
         raise AssertionError(str(mismatch)) from None
-    if examples:
+    floats = [name for name, data_type in left.dtypes if data_type in ("float", "double")]
+    if floats:
+        others = [_sortable(field) for field in left.schema if field.name not in floats]
+        keyed = [F.struct(*others or [F.lit(0)]).alias("_others"), *map(column, floats)]
+        sides = (left.select(*keyed), right.select(*keyed))
+        differences = diff_floats(*sides, "_others", floats, relative, absolute)
+    else:
+        differences = diff_tables(left, right)
+    if examples := differences.take(_EXAMPLES_SHOWN):
         raise AssertionError("the tables differ, for example in\n" + "\n".join(map(str, examples)))
 
 
@@ -92,7 +115,7 @@ def equality_checks(left: DataFrame, right: DataFrame, checks: Mapping[str, Name
             )
         )
     is_equal = (F.col("left_only") + F.col("right_only")).eqNullSafe(0)
-    return reduce(DataFrame.unionByName, verdicts).withColumn("is_equal", is_equal)
+    return union_all(verdicts).withColumn("is_equal", is_equal)
 
 
 def unpaired_rows_by_key(
@@ -142,7 +165,7 @@ def diff_cells(left: DataFrame, right: DataFrame, keys: Names, exclude: Names =
     for place, name in enumerate(values):
         old, new = F.col(f"_left_{place}"), F.col(f"_right_{place}")
         same = old.eqNullSafe(new)
-        if "map<" in left.schema[name].dataType.simpleString():
+        if _holds_map(left.schema[name]):
             # Spark has no equality for maps. Grouping has sorted their entries, so text will do.
             same = F.to_json(old).eqNullSafe(F.to_json(new))
         findings.append(_finding(F.when(about_key.isNull() & ~same, name), old, new))
@@ -156,8 +179,8 @@ def diff_floats(
     right: DataFrame,
     keys: Names,
     floats: Names,
-    relative: float = 1e-5,
-    absolute: float = 1e-8,
+    relative: float = RELATIVE_TOLERANCE,
+    absolute: float = ABSOLUTE_TOLERANCE,
 ) -> DataFrame:
     """Compare float columns, reporting real changes but not numerical noise. NaN counts as null.
 
@@ -175,7 +198,7 @@ def diff_floats(
         for side, on_side in (("left", is_left), ("right", ~is_left))
     }
     pairs = (
-        number_rows_within(both, "pair_no", [*keys, "_is_left"], floats)
+        number_rows_within(both, "pair_no", keys, floats, subgroups="_is_left")
         .groupBy(*map(column, keys), "pair_no")
         .agg(
             F.bool_and(is_left).alias("_left_only"),
@@ -197,6 +220,15 @@ def diff_floats(
     ).where(F.col("finding").isNotNull())
 
 
+def _holds_map(field: StructField) -> bool:
+    return "map<" in field.dataType.simpleString()
+
+
+def _sortable(field: StructField) -> Column:
+    """The column, or its hash if it holds a map, which Spark cannot sort."""
+    return (row_hash([field]) if _holds_map(field) else column(field.name)).alias(field.name)
+
+
 def _stack(left: DataFrame, right: DataFrame) -> DataFrame:
     """The rows of both sides, told apart by ``_is_left``."""
     return left.withColumn("_is_left", F.lit(True)).unionByName(

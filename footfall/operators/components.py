@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import column
+from footfall.operators.joins import join_lookup
 from footfall.sources.workspace import checkpoint
 
 # A task holds about this many links in memory at a time, however many it is dealt.
@@ -46,11 +47,13 @@ def connected_components(
             break
         edges = edges.distinct()
 
+    # From the last step back, each hands its final centres down to the nodes of the one before.
     resolved = steps.pop()
     while steps:
         later = resolved.toDF("component", "final")
-        resolved = steps.pop().join(later, "component", "left")
-        resolved = resolved.select("node", F.coalesce("final", "component").alias("component"))
+        nodes = join_lookup(steps.pop(), later, "component", "left", lookup_rows=later.count())
+        component = F.coalesce("final", "component").alias("component")
+        resolved = checkpoint(nodes.select("node", component))
     return resolved
 
 

@@ -7,12 +7,12 @@ from footfall.functions.columns import Names, column
 from footfall.functions.digests import digest
 from footfall.functions.numbers import total
 from footfall.operators.compare import comparable
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import join_lookup
 from footfall.sources.workspace import checkpoint
 
 
 def fingerprint(rows: DataFrame, name: str, group: Column) -> DataFrame:
-    """For each value of ``group``, shown as ``name``: its number of ``rows`` and their ``digest``."""
+    """For each value of ``group``, shown as ``name``: how many ``rows``, and their ``digest``."""
     return rows.groupBy(group.alias(name)).agg(
         F.count("*").alias("rows"), digest(rows.schema).alias("digest")
     )
@@ -45,10 +45,16 @@ def recopy_differing_groups(
     ``recopied`` tells which rows those are.
     """
     original, copy = comparable(original, copy, exclude)
+    # Wrapped in a struct, a null group joins like any other.
+    group = F.struct(group.alias("value"))
     verdicts = compare_fingerprints(original, copy, "_group", group)
     differing = checkpoint(verdicts.where(~F.col("is_equal")).select("_group"))
-    differing = broadcast_if_small(differing, differing.count())
-    in_group = group.eqNullSafe(F.col("_group"))
-    kept = copy.join(differing, in_group, "left_anti").withColumn("recopied", F.lit(False))
-    taken = original.join(differing, in_group, "left_semi").withColumn("recopied", F.lit(True))
-    return kept.unionByName(taken)
+    size = differing.count()
+
+    def rows_of(side: DataFrame, recopied: bool) -> DataFrame:
+        how = "left_semi" if recopied else "left_anti"
+        grouped = side.withColumn("_group", group)
+        chosen = join_lookup(grouped, differing, "_group", how, lookup_rows=size)
+        return chosen.drop("_group").withColumn("recopied", F.lit(recopied))
+
+    return rows_of(copy, recopied=False).unionByName(rows_of(original, recopied=True))

@@ -1,11 +1,74 @@
-"""Join helpers."""
+"""Joining a large table, in which one key may hold any share of the rows, with a lookup table.
+
+The lookup has one row per key, or a few. Keys match by plain equality, so nulls match nothing, and
+``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+"""
+
+from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.columns import Names, all_of, as_names, column
+from footfall.functions.digests import row_hash
+from footfall.operators.skew import HotKeys
+
+# Lookups are narrow, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
-def broadcast_if_small(rows: DataFrame, at_most: int) -> DataFrame:
-    """Mark narrow ``rows`` for broadcast if their counted bound is low; else let the join shuffle."""
-    return F.broadcast(rows) if at_most <= BROADCAST_ROWS else rows
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, lookup_rows: int
+) -> DataFrame:
+    """Broadcast the lookup if ``lookup_rows``, its counted size or a bound on it, is small.
+
+    Otherwise both sides are shuffled by :func:`join_evenly`.
+    """
+    if fits_broadcast(lookup_rows):
+        return rows.join(F.broadcast(lookup), as_names(keys), how)
+    return join_evenly(rows, lookup, keys, how)
+
+
+def fits_broadcast(rows: int) -> bool:
+    """Whether every executor can be sent a narrow table of this many rows."""
+    return rows <= BROADCAST_ROWS
+
+
+def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> DataFrame:
+    """A join that shares the hot keys of ``rows`` between tasks; ``how`` may also be ``full``.
+
+    ``rows`` is checked for hot keys at once, so it should be stored rather than costly to compute.
+    Without any, this is Spark's plain join, which reuses what partitioning the sides have. With
+    some, their rows are salted into pieces and each piece gets a copy of the key's lookup rows.
+    """
+    keys = as_names(keys)
+    hot = HotKeys(rows, keys)
+    if not hot:
+        return rows.join(lookup, keys, how)
+
+    # A random salt could send a row elsewhere when its task is retried, and so lose or double it.
+    # This one stays the same; the input partition spreads rows that are equal throughout.
+    salt = F.pmod(F.xxhash64(row_hash(rows.schema), "_origin"), "_pieces")
+    pieces = hot.mark(rows.withColumn("_origin", F.spark_partition_id()), "_pieces")
+    pieces = pieces.withColumn("_piece", salt).drop("_origin")
+
+    can_match = all_of(column(key).isNotNull() for key in keys)
+    copies = (
+        hot.mark(lookup, "_copies")
+        .withColumn("_copies", F.when(can_match, F.col("_copies")).otherwise(1))
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+    )
+    joined = pieces.join(copies, [*keys, "_piece"], how)
+    if how == "full":
+        # A hot key was seen in ``rows``, so a copy that met an empty piece is no unmatched row.
+        joined = joined.where(F.col("_pieces").isNotNull() | (F.col("_copies") == 1))
+    return joined.drop("_piece", "_pieces", "_copies")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, by column name. A column that a table lacks is null there.
+
+    Grouping such a union does the work of a join, and shrinks hot keys before the shuffle.
+    """
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

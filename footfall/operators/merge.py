@@ -21,6 +21,7 @@ from footfall.functions.merge_rules import (
     take_latest,
 )
 from footfall.functions.numbers import total
+from footfall.operators.joins import join_evenly
 
 Rules = Mapping[str, Rule]
 
@@ -112,30 +113,14 @@ def align(history: DataFrame, summary: DataFrame, keys: Names, values: Names) ->
     Its columns are the keys, ``stored_<name>`` and ``incoming_<name>`` for each of ``values``, and
     the flags ``in_history`` and ``in_batch``.
 
-    Spark can neither broadcast a side of a full outer join nor split a skewed partition of one, so
-    a key that floods the history would fall to one task. A left join allows both. The keys that
-    it misses are found apart, against the history's distinct keys, and both branches read the
-    same shuffle of the batch.
+    The history is shuffled once, or not at all if it is bucketed by the keys, and the summary stays
+    where its aggregation left it. Only if a key floods the history is the join salted.
     """
     keys, values = as_names(keys), as_names(values)
     stored = _side(history, keys, values, "stored_", "in_history")
     incoming = _side(summary, keys, values, "incoming_", "in_batch")
-
-    # Adaptive execution splits a skewed partition only if both sides are shuffled right below the
-    # join. ``greatest(key, key)`` is just the key, but hides that the summary is already
-    # partitioned by it. It also keeps Spark from giving this branch a filtered scan of its own.
-    offered = {key: f"_offered_{place}" for place, key in enumerate(keys)}
-    matches = [column(key) == F.greatest(name, name) for key, name in offered.items()]
-    known = stored.join(incoming.withColumnsRenamed(offered), matches, "left")
-
-    stored_keys = history.select(*map(column, keys)).distinct().withColumn("_found", F.lit(True))
-    unknown = incoming.join(stored_keys, keys, "left").where(F.col("_found").isNull())
-
-    return (
-        known.drop(*offered.values())
-        .unionByName(unknown.drop("_found"), allowMissingColumns=True)
-        .withColumns({flag: F.col(flag).isNotNull() for flag in ("in_history", "in_batch")})
-    )
+    flags = {flag: F.col(flag).isNotNull() for flag in ("in_history", "in_batch")}
+    return join_evenly(stored, incoming, keys, "full").withColumns(flags)
 
 
 def _side(rows: DataFrame, keys: list[str], values: list[str], prefix: str, flag: str) -> DataFrame:

@@ -1,82 +1,88 @@
 """Sorting and numbering whole tables without passing them, or any one group, through one task."""
 
-from pyspark.sql import DataFrame, Window
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, as_names, column
-from footfall.functions.numbers import or_zero
+from footfall.operators import skew
+from footfall.session import shuffle_partitions
 from footfall.sources.workspace import checkpoint
 
+# Spark's rising ids hold the partition's number above this many bits, and the row's below.
+_ROW_BITS = 33
+
 
 def sort_canonically(rows: DataFrame) -> DataFrame:
     """The rows ascending on every column from left to right, nulls last, text by code point."""
-    return _sorted(rows, rows.columns)
+    return _with_origin(rows).orderBy(*_ascending(rows.columns), "_origin").drop("_origin")
 
 
 def number_rows(rows: DataFrame, name: str, order_by: Names = None) -> DataFrame:
     """Add each row's place, from 1 and without gaps, in the order of ``order_by``.
 
-    The order is that of :func:`sort_canonically`, on all columns unless some are named. Each slice
-    of the sorted table numbers its own rows and is then shifted by the size of those before it.
+    The order is that of :func:`sort_canonically`, on all columns unless some are named. The table
+    is sorted in slices of about equally many rows. Each slice numbers its own rows and is then
+    shifted by the size of those before it.
     """
-    sliced = _sorted_slices(rows, as_names(order_by) or rows.columns)
-    # There is one row here per shuffle partition, which bounds the window and the broadcast.
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_slice"))
-    shifts = (
-        sliced.groupBy("_slice")
-        .agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-        .select("_slice", (rows_so_far - F.col("_last")).alias("_shift"))
-    )
-    place = F.col("_position") + F.col("_shift")
-    return sliced.join(F.broadcast(shifts), "_slice").select(
-        place.alias(name), *map(column, rows.columns)
+    order = _ascending(as_names(order_by) or rows.columns)
+    slices = min(shuffle_partitions(rows.sparkSession), 2 + rows.count() // skew.FEW_ROWS)
+    # Range bounds come from a sample and may differ between evaluations, so the slices are fixed.
+    sliced = checkpoint(
+        _with_origin(rows)
+        .repartitionByRange(slices, *order, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
     )
+    slice_no = F.shiftright("_id", _ROW_BITS).cast("int")
+    sizes = dict(sliced.groupBy(slice_no).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(slices)), initial=1)
+    place = F.lit(list(starts))[slice_no] + F.col("_id") % 2**_ROW_BITS
+    return sliced.select(place.alias(name), *map(column, rows.columns))
 
 
-def number_rows_within(rows: DataFrame, name: str, groups: Names, order_by: Names) -> DataFrame:
-    """Like ``row_number`` over a window by ``groups``, but a huge group is shared between tasks.
+def number_rows_within(
+    rows: DataFrame, name: str, keys: Names, order_by: Names, subgroups: Names = None
+) -> DataFrame:
+    """Like ``row_number`` over a window by ``keys``, but a huge group is shared between tasks.
 
-    The sorted table is cut into even slices, and each numbers its part of a group. Only the last
-    group of a slice can run on into the next, so one count per slice is all that must be carried.
+    Numbering starts anew for each value of ``subgroups``, which must be columns with few values.
+    Without hot keys the result is partitioned by ``keys``, so grouping it takes no more shuffle.
     """
-    groups = as_names(groups)
-    sliced = _sorted_slices(rows, groups + as_names(order_by))
-    group = F.struct(*map(column, groups))
-
-    # ``tails`` and ``carried`` have one row per shuffle partition, which bounds the windows over
-    # them and the broadcasts.
-    tails = sliced.groupBy("_slice").agg(F.max_by(group, "_position").alias("_tail"))
-    carried = (
-        sliced.join(F.broadcast(tails), "_slice")
-        .where(group == F.col("_tail"))
-        .groupBy("_slice", "_tail")
-        .agg(F.count("*").alias("_rows"))
-        .select(
-            F.lead("_slice").over(Window.orderBy("_slice")).alias("_next"),
-            "_tail",
-            F.sum("_rows").over(Window.partitionBy("_tail").orderBy("_slice")).alias("_before"),
-        )
-        .withColumnRenamed("_next", "_slice")
+    keys, order_by = as_names(keys), as_names(order_by)
+    groups = keys + as_names(subgroups)
+    place = F.row_number().over(
+        Window.partitionBy(*map(column, groups)).orderBy(*_ascending(order_by))
     )
-    in_slice = Window.partitionBy("_slice", *map(column, groups)).orderBy("_position")
-    earlier = or_zero(F.when(group == F.col("_tail"), F.col("_before")))
-    return sliced.join(F.broadcast(carried), "_slice", "left").select(
-        *map(column, rows.columns), (F.row_number().over(in_slice) + earlier).alias(name)
+
+    def in_windows(ordinary: DataFrame) -> DataFrame:
+        return ordinary.repartition(*map(column, keys)).withColumn(name, place.cast("bigint"))
+
+    hot = skew.HotKeys(rows, keys)
+    if not hot:
+        return in_windows(rows)
+
+    # The hot groups are numbered as one table, and each is then shifted back to start at 1. They
+    # are few, which bounds the broadcast.
+    marked, is_hot = hot.mark(rows, "_pieces"), F.col("_pieces") > 1
+    numbered = number_rows(marked.where(is_hot), name, groups + order_by)
+    numbered = numbered.withColumn("_group", F.struct(*map(column, groups)))
+    starts = numbered.groupBy("_group").agg(F.min(column(name)).alias("_start"))
+    shifted = numbered.join(F.broadcast(starts), "_group").select(
+        *map(column, rows.columns), (column(name) - F.col("_start") + 1).alias(name)
     )
+    return in_windows(marked.where(~is_hot).drop("_pieces")).unionByName(shifted)
 
 
-def _sorted(rows: DataFrame, order_by: list[str]) -> DataFrame:
-    # Ties are broken by the partition a row comes from, so that a flood of equal rows is spread
-    # over many ranges. Unlike a random salt, this stays the same when a task is retried.
-    order = [column(name).asc_nulls_last() for name in order_by]
-    salted = rows.withColumn("_origin", F.spark_partition_id())
-    return salted.orderBy(*order, "_origin").drop("_origin")
+def _ascending(names: list[str]) -> list[Column]:
+    return [column(name).asc_nulls_last() for name in names]
 
 
-def _sorted_slices(rows: DataFrame, order_by: list[str]) -> DataFrame:
-    """The sorted rows with their ``_slice`` and a ``_position`` that rises by 1 within it.
+def _with_origin(rows: DataFrame) -> DataFrame:
+    """Add the partition that each row comes from, to spread a flood of equal rows over many ranges.
 
-    Range bounds come from a sample and may differ between evaluations, so the result is fixed.
+    Unlike a random salt, this stays the same when a task is retried.
     """
-    marks = {"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()}
-    return checkpoint(_sorted(rows, order_by).withColumns(marks))
+    return rows.withColumn("_origin", F.spark_partition_id())

@@ -1,22 +1,75 @@
-"""Column statistics of a table."""
+"""Exact column statistics of tables."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.columns import column
+from footfall.functions.columns import Names, column
+from footfall.functions.numbers import or_zero, total
+from footfall.operators.compare import comparable
+from footfall.operators.joins import union_all
+from footfall.session import small_table
+
+_LISTING = "table_name string, column_no int, column_name string, data_type string, table_no int"
+_COUNTS = ("row_count", "null_count", "distinct_count")
+
 
+def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each named table, with its type and its row, null and distinct counts.
 
-def profile_columns(rows: DataFrame) -> DataFrame:
-    """One row per column, with its place, name and type and exact row, null and distinct counts."""
-    profiles = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(column(name))).alias("null_count"),
-            F.count_distinct(column(name)).alias("distinct_count"),
+    The cells of all tables are counted in one aggregation, so the number of stages does not grow
+    with the number of tables or columns.
+    """
+    listed = [
+        (name, column_no, *described, table_no)
+        for table_no, (name, rows) in enumerate(tables.items())
+        for column_no, described in enumerate(rows.dtypes, start=1)
+    ]
+    listing = small_table(spark, listed, _LISTING)
+    if not listed:
+        return listing.drop("table_no").withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")))
+
+    cells = union_all(_cells(rows, table_no) for table_no, rows in enumerate(tables.values()))
+    is_null, place = F.col("is_null"), ["table_no", "column_no"]
+    counted = (
+        cells.groupBy(*map(column, cells.columns))
+        .count()
+        .groupBy(*place)
+        .agg(
+            F.sum("count").alias("row_count"),
+            total(F.when(is_null, F.col("count"))).alias("null_count"),
+            F.count_if(~is_null).alias("distinct_count"),
         )
-        for number, (name, data_type) in enumerate(rows.dtypes, start=1)
+    )
+    # ``counted`` has one row per listed column at most, and none for those of an empty table.
+    return listing.join(F.broadcast(counted), place, "left").select(
+        *listing.drop("table_no").columns, *[or_zero(name).alias(name) for name in _COUNTS]
+    )
+
+
+def compare_profiles(left: DataFrame, right: DataFrame, exclude: Names = None) -> DataFrame:
+    """For each column, both sides' rows, nulls and distinct values: where to look for damage."""
+    sides = dict(zip(("left", "right"), comparable(left, right, exclude)))
+    counts = [
+        total(F.when(F.col("table_name") == side, F.col(count))).alias(f"{side}_{name}")
+        for count, name in zip(_COUNTS, ("rows", "nulls", "distinct"))
+        for side in sides
     ]
-    return rows.select(F.inline(F.array(*profiles)))
+    return profile_tables(left.sparkSession, sides).groupBy("column_name").agg(*counts)
+
+
+def _cells(rows: DataFrame, table_no: int) -> DataFrame:
+    """One row per cell. Its value keeps its type, in a column that is named after that type."""
+    types = {field.dataType.simpleString(): field.dataType for field in rows.schema}
+
+    def cell(column_no: int, name: str, own_type: str) -> Column:
+        slots = [
+            (column(name) if slot == own_type else F.lit(None).cast(data_type)).alias(slot)
+            for slot, data_type in types.items()
+        ]
+        is_null = column(name).isNull().alias("is_null")
+        return F.struct(F.lit(column_no).alias("column_no"), is_null, *slots)
+
+    cells = [cell(number, *described) for number, described in enumerate(rows.dtypes, start=1)]
+    return rows.select(F.lit(table_no).alias("table_no"), F.inline(F.array(*cells)))

@@ -23,7 +23,7 @@ _KEYS_PER_BLOCK = 32
 
 
 def distinct_sketch(value: Column) -> Column:
-    """An aggregate: a HyperLogLog sketch of the non-null values, which can be stored and combined."""
+    """An aggregate: a HyperLogLog sketch of the non-null values, to be stored and combined."""
     # The value is hashed first, because the sketch itself would skip the empty text.
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_PRECISION)
 
@@ -36,7 +36,7 @@ def combined_distinct_estimate(sketch: Column | str) -> Column:
 def approximate_percentiles(
     rows: DataFrame, groups: Names, value: str, percents: Sequence[int], accuracy: int = 10_000
 ) -> DataFrame:
-    """For each group and ``pct``: its ``row_count`` of non-null values and the value at that percentile.
+    """For each group and ``pct``: its ``row_count`` of non-null values, and that percentile.
 
     The value's rank is off by at most ``row_count / accuracy``.
     """
@@ -96,12 +96,13 @@ def membership_filter(rows: DataFrame, key: str) -> DataFrame:
 
 
 def probe_membership(rows: DataFrame, key: str, membership: DataFrame, name: str) -> DataFrame:
-    """Add the filter's answer as ``name``: false if the key is surely absent, true if it may be in."""
+    """Add the filter's answer as ``name``: false if the key is surely absent, else true."""
     size = membership.select("blocks").first()
     blocks = F.lit(size.blocks if size else 1)
     bits = _filter_bits(column(key))
     is_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
-    return rows.join(membership, _filter_block(column(key), blocks) == F.col("block"), "left").select(
+    in_block = _filter_block(column(key), blocks) == F.col("block")
+    return rows.join(membership, in_block, "left").select(
         *map(column, rows.columns), (column(key).isNotNull() & is_set).eqNullSafe(True).alias(name)
     )
 

@@ -1,35 +1,60 @@
-"""Operators over days."""
+"""Operators over days. However large a table is, the calendar bounds the days that it holds."""
 
 import datetime
+from collections.abc import Sequence
+from itertools import groupby
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, as_names, column
+from footfall.functions.numbers import total
 
+_WORD_DAYS = 64
 
-def distinct_days(views: DataFrame) -> list[datetime.date]:
-    """The process dates that occur, ascending. The calendar bounds their number."""
-    return sorted(day for (day,) in views.select("process_date").dropna().distinct().collect())
+# Past this, a bitmap is so wide that shuffling each task's few days as a set is cheaper.
+MAX_BITMAP_WORDS = 12
 
 
-def fill_calendar(daily: DataFrame, day: str = "process_date") -> DataFrame:
-    """Add a row of zeros for each day that a one-row-per-day table skips between its ends.
+def distinct_days(views: DataFrame, day: Column | str = "process_date") -> list[datetime.date]:
+    """The non-null values of ``day`` that occur, ascending."""
+    return sorted(value for (value,) in views.select(day).dropna().distinct().collect())
 
-    A row without a day is passed on. The calendar bounds the window.
+
+def collect_days(day: Column, days: Sequence[datetime.date]) -> Column:
+    """An aggregate: a group's distinct values of ``day``, as an ascending array.
+
+    ``days`` are all that occur, from :func:`distinct_days`. Knowing them, each gets one bit. Unlike
+    a set, a bitmap has a fixed size, so Spark aggregates it by hashing and never sorts the input.
     """
-    date = column(day)
-    days_covered = F.coalesce(F.datediff(F.lead(date).over(Window.orderBy(date)), date), F.lit(1))
-    is_given = F.col("_offset") == 0
-    counts = [
-        F.when(is_given, column(name)).otherwise(0).alias(name)
-        for name in daily.columns
-        if name != day
-    ]
+    runs = [list(run) for _, run in groupby(days, lambda one: (one - days[0]).days // _WORD_DAYS)]
+    if not 0 < len(runs) <= MAX_BITMAP_WORDS:
+        return F.sort_array(F.collect_set(day))
+
+    def present(run: list[datetime.date]) -> Column:
+        start, end = F.lit(run[0]), F.lit(run[-1])
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(day, start))
+        word = F.bit_or(F.when(day.between(start, end), bit))
+        listed = F.split(F.lit(",".join(map(str, run))), ",").cast("array<date>")
+        return F.filter(listed, lambda one: F.bit_get(word, F.datediff(one, start)) == 1)
+
+    return F.concat(*map(present, runs))
+
+
+def fill_calendar(daily: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
+    """Add up the counts of each ``process_date``, with zeros for the days that have none.
+
+    The calendar runs from the first to the last of ``days``. Rows without a date are kept as one.
+    """
+    first, length = (days[0], (days[-1] - days[0]).days + 1) if days else (None, 0)
+    calendar = daily.sparkSession.range(length, numPartitions=1).select(
+        F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")).alias("process_date")
+    )
+    counts = [name for name in daily.columns if name != "process_date"]
     return (
-        daily.withColumn("_days", days_covered)
-        .withColumn("_offset", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
-        .select(F.date_add(date, "_offset").alias(day), *counts)
+        daily.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("process_date")
+        .agg(*[total(column(name)).alias(name) for name in counts])
     )
 
 

@@ -1,17 +1,16 @@
 """Removing users who asked to be forgotten, which no merge ever does."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import address_key, tidy_address
-from footfall.functions.numbers import or_zero
+from footfall.operators.joins import fits_broadcast, join_lookup, union_all
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import new_folder
+from footfall.sources.workspace import checkpoint, new_folder
 
 
 def erase_users(
@@ -23,38 +22,35 @@ def erase_users(
     returned has a row for each erased address: its ``requests``, and a column for each table with
     the number of rows removed. Retiring the old versions of the tables is left to the caller.
     """
-    requests = (
+    spark = account_changes.sparkSession
+    erased = checkpoint(
         account_changes.where(F.col("kind") == "erase")
-        .select(address_key(F.col("email")).alias("erased"))
+        .select(address_key(F.col("email")).alias("_address"))
         .dropna()
-        .groupBy("erased")
+        .groupBy("_address")
         .agg(F.count("*").alias("requests"))
     )
-    # Once written, the list has a measured size. Spark broadcasts it if that is small, and
-    # otherwise shuffles both sides, which lets it split the partition of a hot address.
-    erased = write_snapshot(requests, new_folder(account_changes.sparkSession, "erased_addresses"))
-    address = tidy_address(F.col("email"))
+    size = erased.count()
+    address = tidy_address(F.col("email")).alias("_address")
 
     def write_remaining(name: str) -> None:
-        remaining = tables[name].join(erased, address == F.col("erased"), "left_anti")
-        write_snapshot(remaining, f"{output_path}/{name}")
+        rows = tables[name].select("*", address)
+        remaining = join_lookup(rows, erased, "_address", "left_anti", lookup_rows=size)
+        write_snapshot(remaining.drop("_address"), f"{output_path}/{name}")
 
-    run_together(account_changes.sparkSession, write_remaining, tables)
+    run_together(spark, write_remaining, tables)
 
-    stacked = reduce(
-        DataFrame.unionByName,
-        [
-            rows.select(address.alias("erased"), F.lit(place).alias("table"))
-            for place, rows in enumerate(tables.values())
-        ],
-    )
-    found = stacked.groupBy("erased").agg(
-        *[F.count_if(F.col("table") == place).alias(name) for place, name in enumerate(tables)]
-    )
-    # When the list is small enough to broadcast, Spark moves this filter down to the scans.
-    found = found.join(erased, "erased", "left_semi")
-    return erased.join(found, "erased", "left").select(
-        F.col("erased").alias("email"), "requests", *[or_zero(name).alias(name) for name in tables]
+    # The receipt is a grouping, not a join, so that hot addresses shrink before the shuffle.
+    numbered = enumerate(tables.values())
+    found = union_all(rows.select(address, F.lit(place).alias("table")) for place, rows in numbered)
+    if fits_broadcast(size):
+        found = found.join(F.broadcast(erased), "_address", "left_semi")
+    removed = [F.count_if(F.col("table") == place).alias(name) for place, name in enumerate(tables)]
+    return (
+        found.unionByName(erased, allowMissingColumns=True)
+        .groupBy(F.col("_address").alias("email"))
+        .agg(F.sum("requests").alias("requests"), *removed)
+        .dropna(subset="requests")
     )
 
 

@@ -37,7 +37,7 @@ def update_history(history: PublishedTable, batch: DataFrame, process_date: Day)
 
 
 def catch_up(history: PublishedTable, views: DataFrame) -> DataFrame:
-    """Merge every day of ``views`` that the table lacks, as if by one run per day; return the table.
+    """Merge every day of ``views`` that the table lacks, as if day by day; return the table.
 
     However many days were missed, the history is joined and written once: for a user, a series of
     runs comes down to the sum of their views and their first and last day.

@@ -48,7 +48,7 @@ def running_totals(history: DataFrame, views: DataFrame) -> DataFrame:
 
 
 def totals_as_of(versions: DataFrame, day: Day) -> DataFrame:
-    """Each user's total at the end of ``day``, looked up in the result of :func:`running_totals`."""
+    """Each user's total at the end of ``day``, looked up in the :func:`running_totals`."""
     date, start, end = date_literal(day), F.col("valid_from"), F.col("valid_to")
     holds = (start.isNull() | (start <= date)) & (end.isNull() | (end > date))
     return versions.where(holds).select("email", "page_view")

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.functions.addresses import address_key, is_well_formed, tidy_address
 from footfall.functions.dates import Day, date_literal
-from footfall.functions.numbers import total
+from footfall.functions.numbers import or_zero, total
 from footfall.operators.components import connected_components
+from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import new_folder
+from footfall.sources.workspace import checkpoint, new_folder
 
 
 def audit_history(history: DataFrame, process_date: Day) -> DataFrame:
@@ -51,6 +52,30 @@ def audit_history(history: DataFrame, process_date: Day) -> DataFrame:
     return by_email.select(F.inline(F.array(*verdicts)))
 
 
+def reconcile_page_history(history: DataFrame, page_history: DataFrame) -> DataFrame:
+    """The users whose total in the history is not the sum of their counts per page.
+
+    The two are kept by separate runs and drift apart when one of those is lost or repeated.
+    ``finding`` is ``no_pages`` or ``no_user`` if one table lacks the user, else ``totals_differ``.
+    """
+    user_views, page_views = F.col("user_views"), F.col("page_views")
+    sides = {"user_views": history, "page_views": page_history}
+    count = or_zero("page_view")
+    finding = (
+        F.when(page_views.isNull(), "no_pages")
+        .when(user_views.isNull(), "no_user")
+        .otherwise("totals_differ")
+    )
+    return (
+        union_all(rows.select("email", count.alias(name)) for name, rows in sides.items())
+        .dropna(subset="email")
+        .groupBy("email")
+        .agg(*[F.sum(name).alias(name) for name in sides])
+        .where(~user_views.eqNullSafe(page_views))
+        .withColumns({"difference": or_zero(user_views) - or_zero(page_views), "finding": finding})
+    )
+
+
 def fold_address_variants(history: DataFrame) -> DataFrame:
     """One row per address, whatever its case and padding, with the number of its ``source_rows``.
 
@@ -67,7 +92,7 @@ def fold_address_variants(history: DataFrame) -> DataFrame:
 
 def consolidate_history(history: DataFrame, path: str) -> DataFrame:
     """Write the history with its variants folded to ``path``; return it with ``source_rows``."""
-    folded = fold_address_variants(history)
+    folded = checkpoint(fold_address_variants(history))
     write_snapshot(folded.select(*schemas.HISTORY.names), path)
     return folded
 
@@ -108,6 +133,12 @@ def history_quality_audit(
     return audit_history(load(spark, data_dir, "user_pageviews"), process_date)
 
 
+def page_history_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The users on whom the dataset's two histories disagree."""
+    history = load(spark, data_dir, "user_pageviews")
+    return reconcile_page_history(history, load(spark, data_dir, "user_page_history"))
+
+
 def history_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's history with one row per address, also written as a new snapshot."""
     history = load(spark, data_dir, "user_pageviews")

@@ -1,5 +1,5 @@
 WITH weights AS (
-    SELECT batch_id, count(*) AS times_run FROM job_runs WHERE status = 'succeeded' GROUP BY batch_id
+    SELECT batch_id, count(*) AS times_run FROM job_runs WHERE status = 'succeeded' GROUP BY 1
 ),
 users AS (
     SELECT email, count(*) AS true_views, coalesce(sum(times_run), 0)::BIGINT AS counted_views

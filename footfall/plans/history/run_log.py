@@ -1,4 +1,4 @@
-"""Working from the scheduler's log of runs: what they did, what they should have done, and the gap."""
+"""Working from the scheduler's log: what its runs did, what they should have done, and the gap."""
 
 import logging
 
@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 from footfall import schemas
 from footfall.functions.numbers import total
 from footfall.functions.parsing import parse_date, parse_loose_date
-from footfall.operators.joins import broadcast_if_small
+from footfall.operators.joins import join_lookup
 from footfall.operators.merge import merge_summary
 from footfall.operators.ordering import number_rows
 from footfall.plans.history.nightly import private_history
@@ -56,24 +56,22 @@ def apply_runs(history: DataFrame, views: DataFrame, runs: DataFrame) -> DataFra
     # Null emails never match, so each run adds a row of its own for them. They are counted per
     # batch and then repeated for each of its runs.
     is_anonymous = F.col("email").isNull()
-    summary = (
-        views.select("email", "batch_id")
-        .join(broadcast_if_small(batches, run_count), "batch_id")
+    run_views = views.select("email", "batch_id")
+    totals = (
+        join_lookup(run_views, batches, "batch_id", "inner", lookup_rows=run_count)
         .groupBy("email", F.when(is_anonymous, F.col("batch_id")).alias("batch_id"))
         .agg(
             F.sum(F.when(is_anonymous, 1).otherwise(F.col("times_run"))).alias("page_view"),
             F.min_by("first_date", "first_turn").alias("created_date"),
             F.max_by("last_date", "last_turn").alias("last_active"),
         )
-        .join(broadcast_if_small(runs, run_count), "batch_id", "left")
-        .withColumns(
-            {
-                name: F.when(is_anonymous, F.col("run_date")).otherwise(F.col(name))
-                for name in ("created_date", "last_active")
-            }
-        )
     )
-    return merge_summary(history, summary)
+    dates = {
+        name: F.when(is_anonymous, F.col("run_date")).otherwise(F.col(name))
+        for name in ("created_date", "last_active")
+    }
+    summary = join_lookup(totals, runs, "batch_id", "left", lookup_rows=run_count)
+    return merge_summary(history, summary.withColumns(dates))
 
 
 def replay_runs(history: DataFrame, views: DataFrame, run_log: DataFrame, path: str) -> DataFrame:
@@ -89,8 +87,9 @@ def replay_runs(history: DataFrame, views: DataFrame, run_log: DataFrame, path:
 def count_corrections(views: DataFrame, run_log: DataFrame) -> DataFrame:
     """Users whose count is off because batches were merged twice or never, and by how much."""
     weights = _succeeded(run_log).groupBy("batch_id").agg(F.count("*").alias("times_run"))
+    run_views = views.select("email", "batch_id")
     return (
-        views.join(broadcast_if_small(weights, run_log.count()), "batch_id", "left")
+        join_lookup(run_views, weights, "batch_id", "left", lookup_rows=run_log.count())
         .groupBy("email")
         .agg(F.count("*").alias("true_views"), total("times_run").alias("counted_views"))
         .withColumn("correction", F.col("true_views") - F.col("counted_views"))
@@ -98,6 +97,33 @@ def count_corrections(views: DataFrame, run_log: DataFrame) -> DataFrame:
     )
 
 
+def audit_runs(views: DataFrame, run_log: DataFrame) -> DataFrame:
+    """For each batch that was delivered or requested, whether it was merged once and as its day.
+
+    ``verdict`` is the first that applies of ``no_views``, ``never_submitted``, ``never_merged``,
+    ``merged_again``, ``misdated`` (the run's date is not the batch's latest) and ``ok``.
+    """
+    has_succeeded, day = F.col("status") == "succeeded", F.col("process_date")
+    delivered = views.groupBy("batch_id").agg(
+        F.max(day).alias("process_date"), F.count("*").alias("views")
+    )
+    requested = run_log.groupBy("batch_id").agg(
+        F.count("*").alias("submitted_runs"),
+        F.count_if(has_succeeded).alias("succeeded_runs"),
+        F.max(F.when(has_succeeded, parse_loose_date(F.col("date_arg")))).alias("run_date"),
+    )
+    verdict = (
+        F.when(F.col("views") == 0, "no_views")
+        .when(F.col("submitted_runs") == 0, "never_submitted")
+        .when(F.col("succeeded_runs") == 0, "never_merged")
+        .when(F.col("succeeded_runs") > 1, "merged_again")
+        .when(~day.eqNullSafe(F.col("run_date")), "misdated")
+        .otherwise("ok")
+    )
+    batches = delivered.join(requested, "batch_id", "full").fillna(0)
+    return batches.withColumn("verdict", verdict).drop("run_date")
+
+
 def read_ledger(history: PublishedTable) -> DataFrame:
     """What became of each request that :func:`apply_requests` has handled for this table."""
     return history.versions.read("ledger", LEDGER)
@@ -171,3 +197,8 @@ def restartable_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_count_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """What must be added to each user's count to make up for the dataset's double and lost runs."""
     return count_corrections(load(spark, data_dir, "page_views"), load(spark, data_dir, "job_runs"))
+
+
+def batch_run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of the dataset's batches were lost, merged again or merged under a wrong date."""
+    return audit_runs(load(spark, data_dir, "page_views"), load(spark, data_dir, "job_runs"))

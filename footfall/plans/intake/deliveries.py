@@ -17,6 +17,9 @@ _PARTITIONS = ["process_date", "batch_id"]
 # Spark lists a table's partition columns last.
 _ARCHIVE = StructType(sorted(schemas.VIEWS, key=lambda field: field.name in _PARTITIONS))
 
+# A load may write this many times the files that perfectly ordered input would give.
+_FILES_TOLERATED = 2
+
 _Partition = tuple[datetime.date, int]
 
 
@@ -30,14 +33,25 @@ def archive_batches(views: DataFrame, table: str, path: str) -> DataFrame:
     """
     spark = views.sparkSession
     # There is one of these per delivery and day, the same as in the catalog's own list.
-    loading = {tuple(row) for row in views.select(*_PARTITIONS).distinct().collect()}
+    spread = (
+        views.select(*_PARTITIONS, F.spark_partition_id().alias("task"))
+        .groupBy(*_PARTITIONS)
+        .agg(F.count_distinct("task").alias("files"), F.max("task").alias("last_task"))
+        .collect()
+    )
+    loading = {(part.process_date, part.batch_id) for part in spread}
     if any(None in partition for partition in loading):
         raise ValueError("every archived view needs a process_date and a batch_id")
     register_external_table(spark, table, path, _ARCHIVE, _PARTITIONS)
 
-    # Deliveries come one after another in the input, so they make large files without a shuffle.
-    writer = views.select(*_ARCHIVE.names).write.partitionBy(*_PARTITIONS)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # Deliveries that follow one another in the input make large files without a shuffle. Mixed
+    # ones would make a file per task and batch; rebalancing gathers them, and splits a huge batch.
+    rows = views.select(*_ARCHIVE.names)
+    tasks = 1 + max((part.last_task for part in spread), default=0)
+    if sum(part.files for part in spread) > _FILES_TOLERATED * (tasks + len(spread)):
+        rows = rows.hint("rebalance", *_PARTITIONS)
+    writer = rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
 
     batch_ids = {batch_id for _, batch_id in loading}
     listed = _listed_partitions(spark, table)

@@ -1,7 +1,6 @@
 """Bringing exported files in as tables, and reporting what they hold."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,11 +8,15 @@ from pyspark.sql.types import LongType
 
 from footfall import schemas
 from footfall.functions.parsing import parse_loose_date, parse_strict
-from footfall.operators.profile import profile_columns
-from footfall.session import run_together
-from footfall.sources.catalog import Namespace, database_of, read_table, table_exists
+from footfall.session import run_together, small_table
+from footfall.sources.catalog import Namespace, database_exists_for, read_table, table_exists
 from footfall.sources.files import Options, has_files, read_text_fields
-from footfall.sources.inference import infer_column_types
+from footfall.sources.inference import infer_columns
+
+_FOLDER_COLUMNS = (
+    "folder string, column_no int, column_name string, data_type string, filled_rows bigint"
+)
+_INVENTORY = "table_name string, table_exists boolean, database_exists boolean, row_count bigint"
 
 
 def import_loosely_dated_history(spark: SparkSession, path: str) -> DataFrame:
@@ -37,46 +40,33 @@ def describe_folders(
 ) -> DataFrame:
     """The columns and types that each named CSV ``folder`` turns out to have.
 
-    A folder without a header has no columns and gives no rows.
+    ``filled_rows`` counts the lines on which the column holds something. A folder without a header
+    has no columns and gives no rows.
     """
 
-    def columns_in(path: str) -> DataFrame | None:
-        text = read_text_fields(spark, path, options=options) if has_files(spark, path) else None
-        return infer_column_types(text) if text and text.columns else None
-
-    found = dict(zip(folders, run_together(spark, columns_in, folders.values())))
-    nothing = infer_column_types(spark.sql("SELECT '' AS text")).limit(0)
-    return _labelled("folder", found, nothing)
+    def text_in(path: str) -> DataFrame:
+        if has_files(spark, path):
+            return read_text_fields(spark, path, options=options)
+        return spark.range(0).select()
 
-
-def describe_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """A load report: one row per column of each table, with its row, null and distinct counts."""
-    found = {name: profile_columns(rows) for name, rows in tables.items()}
-    return _labelled("table_name", found, profile_columns(spark.range(0)).limit(0))
+    inferred = infer_columns(run_together(spark, text_in, folders.values()))
+    described = [
+        (folder, number, found.name, found.data_type.simpleString(), found.filled_rows)
+        for folder, columns in zip(folders, inferred)
+        for number, found in enumerate(columns, start=1)
+    ]
+    return small_table(spark, described, _FOLDER_COLUMNS)
 
 
 def take_inventory(
     spark: SparkSession, tables: Sequence[str], namespace: Namespace = Namespace()
 ) -> DataFrame:
-    """For each of one or more listed tables: whether it and its database exist, and its rows."""
+    """For each listed table: whether it and its database exist, and its number of rows."""
 
-    def status(listed: str) -> DataFrame:
+    def status(listed: str) -> tuple:
         table = namespace.resolve(listed)
-        database = database_of(table) or spark.catalog.currentDatabase()
         exists = table_exists(spark, table)
-        size = read_table(spark, table).agg(F.count("*")) if exists else spark.sql("SELECT NULL")
-        return size.toDF("row_count").select(
-            F.lit(listed).alias("table_name"),
-            F.lit(exists).alias("table_exists"),
-            F.lit(spark.catalog.databaseExists(database)).alias("database_exists"),
-            F.col("row_count").cast("bigint"),
-        )
-
-    return reduce(DataFrame.unionByName, map(status, tables))
-
-
-def _labelled(label: str, reports: Mapping[str, DataFrame | None], empty: DataFrame) -> DataFrame:
-    """The reports as one table, with their names in front. ``empty`` gives its shape if none exist."""
-    present = {name: rows for name, rows in reports.items() if rows is not None} or {"": empty}
-    named = [rows.select(F.lit(name).alias(label), "*") for name, rows in present.items()]
-    return reduce(DataFrame.unionByName, named)
+        size = read_table(spark, table).count() if exists else None
+        return (listed, exists, database_exists_for(spark, table), size)
+
+    return small_table(spark, run_together(spark, status, tables), _INVENTORY)

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.digests import digest
-from footfall.functions.numbers import or_zero
-from footfall.operators.joins import broadcast_if_small
-from footfall.operators.timeline import fill_calendar
+from footfall.functions.numbers import or_zero, total
+from footfall.operators.joins import join_lookup
+from footfall.operators.timeline import distinct_days, fill_calendar
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
 
@@ -15,7 +15,7 @@ from footfall.sources.workspace import checkpoint
 def find_repeated_batches(views: DataFrame) -> DataFrame:
     """For each batch, the first-arrived batch with exactly the same views, as ``original_id``.
 
-    Batches are compared by a 128-bit digest of their emails and pages. The views are scanned once
+    Batches are compared by a digest of their emails and pages. The views are scanned once
     and never shuffled, and no two batches are ever held against each other.
     """
     batches = views.groupBy("batch_id").agg(
@@ -32,30 +32,38 @@ def find_repeated_batches(views: DataFrame) -> DataFrame:
 def without_repeated_batches(views: DataFrame) -> DataFrame:
     """The views of every batch that is not an exact repeat of an earlier one."""
     repeats = checkpoint(find_repeated_batches(views).where("is_repeat").select("batch_id"))
-    return views.join(broadcast_if_small(repeats, repeats.count()), "batch_id", "left_anti")
+    kept = join_lookup(views, repeats, "batch_id", "left_anti", lookup_rows=repeats.count())
+    return kept.select(*views.columns)
 
 
 def measure_redelivery(views: DataFrame, suspect_share: float = 0.9) -> DataFrame:
     """For each batch, how many of its views an earlier batch of the same day had brought already.
 
     This catches resent batches that were cut off or altered, which no digest matches. Views have
-    no ids, so a few always coincide; a batch ``is_suspect`` if at least ``suspect_share`` do.
+    no ids, so a few always coincide; a batch ``is_suspect`` if at least ``suspect_share`` do. Only
+    the days that have several batches are shuffled.
     """
-    arrivals = checkpoint(views.groupBy("batch_id").agg(F.min("arrived_at").alias("arrived_at")))
-    same_view = ["process_date", "email", "pages"]
-    # A window holds one row for each of a day's batches at most.
-    earlier = (
-        Window.partitionBy(*same_view)
-        .orderBy("arrived_at", "batch_id")
-        .rowsBetween(Window.unboundedPreceding, -1)
+    deliveries = checkpoint(
+        views.groupBy("batch_id", "process_date").agg(
+            F.count("*").alias("views"), F.min("arrived_at").alias("arrived_at")
+        )
     )
+    shared_days = distinct_days(deliveries.groupBy("process_date").count().where("count > 1"))
+    arrivals = deliveries.groupBy("batch_id").agg(F.min("arrived_at").alias("first_arrival"))
+    contested = views.where(F.col("process_date").isin(shared_days))
+
+    # A window holds one row for each of a day's batches at most.
+    same_view, turn = ["process_date", "email", "pages"], ["first_arrival", "batch_id"]
+    earlier = Window.partitionBy(same_view).orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
+    old_copies = F.least("count", or_zero(F.max("count").over(earlier)))
     return (
-        views.groupBy(*same_view, "batch_id")
-        .agg(F.count("*").alias("copies"))
-        .join(broadcast_if_small(arrivals, arrivals.count()), "batch_id")
-        .withColumn("old_copies", F.least("copies", or_zero(F.max("copies").over(earlier))))
+        join_lookup(contested, arrivals, "batch_id", "inner", lookup_rows=deliveries.count())
+        .groupBy(*same_view, *turn)
+        .count()
+        .select("batch_id", old_copies.alias("redelivered"))
+        .unionByName(deliveries.select("batch_id", "views"), allowMissingColumns=True)
         .groupBy("batch_id")
-        .agg(F.sum("copies").alias("views"), F.sum("old_copies").alias("redelivered"))
+        .agg(total("views").alias("views"), total("redelivered").alias("redelivered"))
         .withColumn("is_suspect", F.col("redelivered") / F.col("views") >= suspect_share)
     )
 
@@ -66,12 +74,11 @@ def check_daily_volume(views: DataFrame, weeks: int = 4, tolerance: float = 1.5)
     ``verdict`` is ``missing`` without any view, ``unknown`` without a past to go by, ``low`` or
     ``high`` if the day is off by more than the factor ``tolerance``, and otherwise ``ok``.
     """
-    actual, expected = F.col("views"), F.col("expected_views")
-    same_weekday = (
-        Window.partitionBy(F.weekday("process_date")).orderBy("process_date").rowsBetween(-weeks, -1)
-    )
-    past, last = F.col("past"), F.size("past") - 1
-    middle = [F.get(past, half(last / 2).cast("int")) for half in (F.floor, F.ceil)]
+    day, actual, expected = F.col("process_date"), F.col("views"), F.col("expected_views")
+    same_weekday = Window.partitionBy(F.weekday(day)).orderBy(day).rowsBetween(-weeks, -1)
+    past = F.sort_array(F.array_remove(F.collect_list(actual).over(same_weekday), 0))
+    halfway = (F.size("past") - 1) / 2
+    middle = [F.get("past", rounded(halfway).cast("int")) for rounded in (F.floor, F.ceil)]
     verdict = (
         F.when(actual == 0, "missing")
         .when(expected.isNull(), "unknown")
@@ -80,10 +87,10 @@ def check_daily_volume(views: DataFrame, weeks: int = 4, tolerance: float = 1.5)
         .otherwise("ok")
     )
     return (
-        fill_calendar(views.groupBy("process_date").agg(F.count("*").alias("views")))
-        .withColumn("past", F.sort_array(F.array_remove(F.collect_list(actual).over(same_weekday), 0)))
+        fill_calendar(views.select(day, F.lit(1).alias("views")), distinct_days(views))
+        .withColumn("past", past)
         .withColumn("expected_views", sum(middle) / 2)
-        .select("process_date", actual, expected, verdict.alias("verdict"))
+        .select(day, actual, expected, verdict.alias("verdict"))
     )
 
 

@@ -10,37 +10,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.functions.addresses import is_well_formed
+from footfall.operators.joins import join_lookup
 from footfall.session import run_together
 from footfall.sources.dataset import load
-from footfall.sources.files import BATCH_OPTIONS, write_snapshot
-from footfall.sources.workspace import new_folder
+from footfall.sources.files import write_snapshot
+from footfall.sources.workspace import checkpoint, new_folder
 
 _HEADER = ",".join(schemas.BATCH.names)
+
+# A good line is an address and a page, each plain or wholly in quotes. Nearly all lines are good,
+# so this one match, which never backtracks, is all that they cost.
+_GOOD_LINE = (
+    r'\A(?:"( *+[^"@]++@ *+[^"@]++)"|( *+[^",@]++@ *+[^",@]++))'
+    r',(?:"([^"]*+)"|([^",]*+))\z'
+)
 _QUOTED_FIELD = r'(?<![^,])"[^"]*+"(?![^,])'
-_FIRST_FIELD = r'\A("[^"]*"|[^,]*)'
+_NO_ADDRESS = r'\A(?:" *+"| *+),'
 
 
 def rejection_reason(line: Column) -> Column:
-    """The first fault of a data line, or null if it is a good view. An empty page is no fault."""
+    """The first fault of a data line that is no good view. An empty page is no fault."""
     unquoted = F.regexp_replace(line, _QUOTED_FIELD, "")
     fields = F.regexp_count(unquoted, F.lit(",")) + 1
-    address = F.trim(F.replace(F.regexp_extract(line, _FIRST_FIELD, 1), F.lit('"')))
     return (
         F.when(unquoted.contains('"'), "stray_quote")
         .when(fields < len(schemas.BATCH), "too_few_fields")
         .when(fields > len(schemas.BATCH), "too_many_fields")
-        .when(address == "", "missing_email")
-        .when(~is_well_formed(address), "bad_email")
+        .when(line.rlike(_NO_ADDRESS), "missing_email")
+        .otherwise("bad_email")
     )
 
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor their file's header."""
     filled = lines.where(_is_filled(F.col("line")))
-    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    headers = checkpoint(filled.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
     # With the line number in the key, a huge file spreads evenly if this join has to shuffle.
-    return filled.join(headers, ["file_name", "line_no"], "left_anti")
+    return join_lookup(filled, headers, headers.columns, "left_anti", lookup_rows=headers.count())
 
 
 def quarantine_bad_lines(
@@ -51,13 +57,13 @@ def quarantine_bad_lines(
     Both folders are replaced whole, so neither may overlap the other or a path in ``protect``.
     Accepted views hold what the batch reader would have read. The quarantine is returned.
     """
-    checked = data_lines(lines).withColumn("reason", rejection_reason(F.col("line")))
-    is_good = F.col("reason").isNull()
-    view = F.from_csv("line", schemas.BATCH.simpleString(), BATCH_OPTIONS).alias("view")
-    accepted = checked.where(is_good).select(view).select("view.*")
+    data, line = data_lines(lines), F.col("line")
+    is_good = line.rlike(_GOOD_LINE)
+    accepted = data.where(is_good).select(*_fields_of_good_line(line)).toDF(*schemas.BATCH.names)
+    rejected = data.where(~is_good).withColumn("reason", rejection_reason(line))
     outputs = [
         (accepted, accepted_path, [quarantine_path, *protect]),
-        (checked.where(~is_good), quarantine_path, [accepted_path, *protect]),
+        (rejected, quarantine_path, [accepted_path, *protect]),
     ]
     _, quarantine = run_together(lines.sparkSession, lambda out: write_snapshot(*out), outputs)
     return quarantine
@@ -94,6 +100,18 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     )
 
 
+def _fields_of_good_line(line: Column) -> list[Column]:
+    """The email and the page. A line without quotes is simply cut at its one comma."""
+    has_quotes = line.contains('"')
+    email, page = (
+        F.when(has_quotes, F.regexp_replace(line, _GOOD_LINE, groups)).otherwise(
+            F.substring_index(line, ",", side)
+        )
+        for groups, side in (("$1$2", 1), ("$3$4", -1))
+    )
+    return [email, F.nullif(page, F.lit(""))]
+
+
 def _is_filled(line: Column) -> Column:
     return F.trim(line) != ""
 

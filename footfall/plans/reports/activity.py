@@ -1,74 +1,68 @@
 """Exact counts of active users over time.
 
-Views are first reduced to one row per user and day or week. The calendar then bounds every window,
-however many views one address has.
+Each report shuffles the users once, to list the days or weeks on which they came. The calendar
+bounds that list, however many views an address has, and every table that follows from it.
 """
 
+import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import week_start
 from footfall.functions.numbers import or_zero, total
-from footfall.operators.timeline import fill_calendar
+from footfall.operators.joins import union_all
+from footfall.operators.timeline import collect_days, distinct_days, fill_calendar
+from footfall.session import small_table
 from footfall.sources.dataset import load
 
 
 def activity_by_day(views: DataFrame, history: DataFrame) -> DataFrame:
-    """For every calendar day: its views, its new and returning users, and the users known by then."""
-    is_user = F.col("email").isNotNull()
-    # Stored users enter on a null day before all others, so they are never new on a real one.
-    user_days = (
-        views.select("email", "process_date")
-        .unionByName(history.select("email"), allowMissingColumns=True)
-        .groupBy("email", "process_date")
-        .agg(F.count("*").alias("views"))
-    )
-    by_day = Window.orderBy(F.asc_nulls_first("process_date"))
-    daily = (
-        user_days.withColumn("is_first", F.row_number().over(by_day.partitionBy("email")) == 1)
-        .groupBy("process_date")
+    """For each calendar day: its views, its new and returning users, and the users known so far."""
+    day, is_user = F.col("process_date"), F.col("email").isNotNull()
+    day_sizes = sorted(views.groupBy(day).count().dropna().collect())
+    days = [one for one, _ in day_sizes]
+    traffic = small_table(views.sparkSession, day_sizes, "process_date date, views bigint")
+    visitors = (
+        _visits(views, day, days, history)
+        .groupBy(F.col("visit").alias("process_date"))
         .agg(
-            total("views").alias("views"),
             total(F.when(~is_user, F.col("views"))).alias("anonymous_views"),
-            F.count_if(is_user & F.col("is_first")).alias("new_users"),
-            F.count_if(is_user & ~F.col("is_first")).alias("returning_users"),
+            F.count_if(is_user & (F.col("visit_no") == 0)).alias("new_users"),
+            F.count_if(is_user & (F.col("visit_no") > 0)).alias("returning_users"),
         )
     )
     return (
-        fill_calendar(daily)
-        .withColumn("known_users", F.sum("new_users").over(by_day))
-        .where(F.col("process_date").isNotNull())
+        fill_calendar(union_all([traffic, visitors]), days)
+        .withColumn("known_users", F.sum("new_users").over(Window.orderBy(day.asc_nulls_first())))
+        .where(day.isNotNull())
     )
 
 
 def rolling_users(views: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFrame:
-    """For every calendar day, the distinct users of the last ``n`` days as ``users_<n>d``.
+    """For each calendar day, the distinct users of the last ``n`` days as ``users_<n>d``.
 
     A user counts on a day through their latest visit up to it, so a visit stands for the days
-    until the next one. Visits are counted by day and by that distance before being spread over
-    those days. The spreading thus multiplies a few rows per day, not the users.
+    until the next one. Visits are counted by day and by that reach before being spread over those
+    days. The spreading thus multiplies a few rows per day, not the users.
     """
-    day, longest = F.col("process_date"), max(spans)
-    next_visit = F.lead(day).over(Window.partitionBy("email").orderBy(day))
-    visits = (
-        views.select("email", day)
-        .distinct()
-        .withColumn("days", F.least(F.datediff(next_visit, day), F.lit(longest)))
-        .groupBy(day, "days")
-        .agg(F.count("email").alias("users"))
-        .withColumn("days_left", F.datediff(F.max(day).over(Window.partitionBy()), day))
-    )
-    ages = F.sequence(F.lit(0), F.least(F.col("days") - 1, F.col("days_left")))
+    days = distinct_days(views)
+    until = F.coalesce(F.get("visits", F.col("visit_no") + 1), F.date_add(_last(days), 1))
+    reach = F.least(F.datediff(until, "visit"), F.lit(max(spans)))
     counts = [
-        total(F.when(F.col("age") < span, F.col("users"))).alias(f"users_{span}d") for span in spans
+        total(F.when(F.col("age") < span, F.col("count"))).alias(f"users_{span}d") for span in spans
     ]
-    return fill_calendar(
-        visits.withColumn("age", F.explode(ages))
-        .groupBy(F.date_add(day, "age").alias("process_date"))
+    daily = (
+        _visits(views, F.col("process_date"), days)
+        .dropna(subset="email")
+        .groupBy("visit", reach.alias("reach"))
+        .count()
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("reach") - 1)))
+        .groupBy(F.date_add("visit", "age").alias("process_date"))
         .agg(*counts)
     )
+    return fill_calendar(daily, days)
 
 
 def cohort_retention(views: DataFrame, history: DataFrame) -> DataFrame:
@@ -76,27 +70,25 @@ def cohort_retention(views: DataFrame, history: DataFrame) -> DataFrame:
 
     New users are those that the history does not know. Weeks run from Monday to Sunday.
     """
-    week = F.col("week")
-    first_week = F.first(week).over(Window.partitionBy("email").orderBy(week.asc_nulls_first()))
-    active = (
-        _user_weeks(views, history)
-        .withColumn("cohort_week", F.when(F.col("email").isNotNull(), first_week))
-        .groupBy("cohort_week", week)
-        .agg(F.count("*").alias("users"))
-        .withColumn("last_week", F.max(week).over(Window.partitionBy()))
+    week = week_start("process_date")
+    weeks = distinct_days(views, week)
+    cohorts = (
+        _visits(views, week, weeks, history)
+        .dropna(subset="email")
+        .groupBy(F.col("visits")[0].alias("cohort_week"), "visit")
+        .count()
         .dropna(subset="cohort_week")
+        .groupBy("cohort_week")
+        .agg(F.map_from_entries(F.collect_list(F.struct("visit", "count"))).alias("users"))
     )
-    cohorts = active.groupBy("cohort_week", "last_week").agg(
-        F.map_from_entries(F.collect_list(F.struct(week, "users"))).alias("users_by_week")
-    )
-    weeks = F.sequence("cohort_week", "last_week", F.expr("INTERVAL 7 DAYS"))
+    later_weeks = F.sequence("cohort_week", _last(weeks), F.expr("INTERVAL 7 DAYS"))
     return (
-        cohorts.select("*", F.posexplode(weeks).alias("week_no", "week"))
+        cohorts.select("*", F.posexplode(later_weeks).alias("week_no", "week"))
         .select(
             "cohort_week",
             "week_no",
-            F.try_element_at("users_by_week", "cohort_week").alias("cohort_users"),
-            or_zero(F.try_element_at("users_by_week", week)).alias("active_users"),
+            F.try_element_at("users", "cohort_week").alias("cohort_users"),
+            or_zero(F.try_element_at("users", "week")).alias("active_users"),
         )
         .withColumn("retention", F.col("active_users") / F.col("cohort_users"))
     )
@@ -109,11 +101,11 @@ def growth_by_week(views: DataFrame, history: DataFrame) -> DataFrame:
     as are stored users when they first show up. ``churned`` users came the week before but not in
     this one. A week that has no views and follows none gives no row.
     """
-    week, by_week = F.col("week"), Window.partitionBy("email").orderBy(F.asc_nulls_first("week"))
+    week = week_start("process_date")
+    weeks = distinct_days(views, week)
     kind = (
-        F.when(F.col("email").isNull(), None)
-        .when(F.row_number().over(by_week) == 1, "new")
-        .when(F.datediff(week, F.lag(week).over(by_week)) == 7, "retained")
+        F.when(F.col("visit_no") == 0, "new")
+        .when(F.datediff("visit", F.get("visits", F.col("visit_no") - 1)) == 7, "retained")
         .otherwise("resurrected")
     )
     # Each week's users are also carried into the next one, where those not retained have churned.
@@ -123,29 +115,46 @@ def growth_by_week(views: DataFrame, history: DataFrame) -> DataFrame:
         for name in ("new", "retained", "resurrected")
     ]
     return (
-        _user_weeks(views, history)
-        .withColumn("kind", kind)
-        .groupBy(week, "kind")
-        .agg(F.count("kind").alias("users"))
-        .withColumn("last_week", F.max(week).over(Window.partitionBy()))
+        _visits(views, week, weeks, history)
+        .groupBy("visit", kind.alias("kind"))
+        .agg(F.count("email").alias("users"))
         .withColumn("shift", F.explode(F.lit([0, 7])))
-        .withColumn("week", F.date_add(week, "shift"))
-        .where(week <= F.col("last_week"))
-        .groupBy(week)
+        .groupBy(F.date_add("visit", "shift").alias("week"))
         .agg(*counts, total(F.when(is_carried, users)).alias("churned_users"))
         .withColumn("churned_users", F.col("churned_users") - F.col("retained_users"))
+        .where(F.col("week") <= _last(weeks))
     )
 
 
-def _user_weeks(views: DataFrame, history: DataFrame) -> DataFrame:
-    """Each email's distinct weeks. Stored emails also have a null week, which sorts before all."""
+def _visits(
+    views: DataFrame,
+    period: Column,
+    periods: list[datetime.date],
+    history: DataFrame | None = None,
+) -> DataFrame:
+    """One row per ``email`` and ``visit``, the first day of a period in which it has views.
+
+    ``visits`` lists all of the user's in order, and ``visit_no`` is this one's place there, from 0.
+    For users whom the history knows, the list starts with a null visit that stands for their past.
+    Views without an email make a separate visitor in each period, so ``views`` is their number.
+    """
+    rows = views.select("email", period.alias("visit"))
+    if history is not None:
+        rows = union_all([rows, history.select("email")])
+    email, visit = F.col("email"), F.col("visit")
+    past = F.array_repeat(F.lit(None).cast("date"), F.max(visit.isNull().cast("int")))
+    visits = F.concat(past, collect_days(visit, periods))
     return (
-        views.select("email", week_start("process_date").alias("week"))
-        .unionByName(history.select("email"), allowMissingColumns=True)
-        .distinct()
+        rows.groupBy(email, F.when(email.isNull(), visit))
+        .agg(F.count(visit).alias("views"), visits.alias("visits"))
+        .select(email, "views", "visits", F.posexplode_outer("visits").alias("visit_no", "visit"))
     )
 
 
+def _last(days: list[datetime.date]) -> Column:
+    return F.lit(max(days, default=None)).cast("date")
+
+
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's views and its new, returning and known users, day by day."""
     views, history = load(spark, data_dir, "page_views"), load(spark, data_dir, "user_pageviews")

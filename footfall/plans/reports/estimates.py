@@ -54,7 +54,7 @@ def store_known_users(history: DataFrame, path: str) -> DataFrame:
 
 
 def screen_users(batch: DataFrame, known_users: DataFrame) -> DataFrame:
-    """Each user of the batch with their views, and whether they are ``maybe_known`` or surely new."""
+    """Each user of the batch with their views, and whether ``maybe_known`` or surely new."""
     users = batch.dropna(subset="email").groupBy("email").agg(F.count("*").alias("views"))
     return probe_membership(users, "email", known_users, "maybe_known")
 

@@ -7,7 +7,9 @@ WITH visits AS (
 members AS (SELECT *, min(monday) OVER (PARTITION BY email) AS cohort_week FROM visits),
 grid AS (
     SELECT cohort_week,
-           unnest(range(((SELECT max(process_date) FROM page_views) - cohort_week) // 7 + 1))::INTEGER
+           unnest(
+               range(((SELECT max(process_date) FROM page_views) - cohort_week) // 7 + 1)
+           )::INTEGER
                AS week_no,
            count(DISTINCT email) AS cohort_users
     FROM members

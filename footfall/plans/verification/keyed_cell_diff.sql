@@ -2,7 +2,9 @@ WITH original AS (FROM user_pageviews),
 migrated AS (SELECT * EXCLUDE copied_at FROM user_pageviews_copy),
 differing AS (
     SELECT DISTINCT email
-    FROM ((FROM original EXCEPT ALL FROM migrated) UNION ALL (FROM migrated EXCEPT ALL FROM original))
+    FROM (
+        (FROM original EXCEPT ALL FROM migrated) UNION ALL (FROM migrated EXCEPT ALL FROM original)
+    )
 ),
 sized AS (
     SELECT d.email, coalesce(l.n, 0) AS left_rows, coalesce(r.n, 0) AS right_rows

@@ -12,6 +12,7 @@ from footfall.operators.compare import (
 )
 from footfall.operators.fingerprint import compare_fingerprints, recopy_differing_groups
 from footfall.operators.ordering import number_rows
+from footfall.operators.profile import compare_profiles
 from footfall.sources.dataset import load
 
 # The migration stamps each row that it copies.
@@ -38,6 +39,11 @@ def tables_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     return control.unionByName(equality_checks(history, copy, _CHECKS))
 
 
+def column_profile_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows, nulls and distinct values of each column, in the history and in its copy."""
+    return compare_profiles(*_original_and_copy(spark, data_dir, "user_pageviews"), exclude=_STAMP)
+
+
 def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of the history and its copy per month of creation: which months to copy again."""
     history, copy = _original_and_copy(spark, data_dir, "user_pageviews")

@@ -2,9 +2,9 @@
 
 from footfall.models import automation, recommendations, returns, segments
 from footfall.plans.history import erasure, merges, nightly, rebuild, repair, run_log
-from footfall.plans.intake import deliveries, monitoring, validation
+from footfall.plans.intake import deliveries, monitoring, spelling, validation
 from footfall.plans.reports import activity, audience, estimates
-from footfall.plans.verification import migration
+from footfall.plans.verification import coverage, migration
 from footfall.streaming import history, traffic, users
 
 QUERIES = {
@@ -22,10 +22,12 @@ QUERIES = {
         run_log.run_log_replay,
         run_log.restartable_runs,
         run_log.run_count_corrections,
+        run_log.batch_run_audit,
         rebuild.history_rebuild,
         rebuild.history_versions,
         rebuild.history_as_of,
         repair.history_quality_audit,
+        repair.page_history_reconciliation,
         repair.history_consolidation,
         repair.linked_address_merge,
         erasure.user_erasure,
@@ -35,14 +37,17 @@ QUERIES = {
         monitoring.repeated_batch_detection,
         monitoring.redelivered_views,
         monitoring.daily_volume_alerts,
+        spelling.misspelt_address_matches,
         migration.canonical_sort,
         migration.tables_equal,
+        migration.column_profile_diff,
         migration.table_fingerprints,
         migration.fingerprint_repair,
         migration.table_diff,
         migration.keyed_cell_diff,
         migration.table_diff_float_tolerance,
         migration.table_diff_nested,
+        coverage.merge_case_coverage,
         activity.daily_user_activity,
         activity.rolling_active_users,
         activity.weekly_cohort_retention,

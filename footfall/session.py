@@ -4,18 +4,45 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 _Item = TypeVar("_Item")
 _Result = TypeVar("_Result")
 
 _CONCURRENT_ACTIONS = 8
 
+_DEFAULT_SETTINGS = {
+    # Scheduled jobs are looked into afterwards, through their event logs; they serve no web page.
+    "spark.ui.enabled": "false",
+    # Noting the Python line behind each column expression costs several calls to the JVM apiece.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get a session. Master, catalog and sizing come from ``spark-submit`` or ``settings``."""
-    return SparkSession.builder.appName(app_name).config(map=dict(settings or {})).getOrCreate()
+    """Get a session. Master, catalog and sizing come from ``spark-submit`` or ``settings``.
+
+    Nothing in the library depends on this function: every job runs in any session it is given.
+    """
+    settings = {**_DEFAULT_SETTINGS, **(settings or {})}
+    return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that a shuffle has before small ones are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few Python rows as a table inside the plan, which needs no Python worker to be read."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def run_together(

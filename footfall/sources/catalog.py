@@ -68,15 +68,23 @@ def sql_name(table: str) -> str:
 
 
 def database_of(table: str) -> str | None:
+    """The database that a table's name gives, if any."""
     return table.rpartition(".")[0] or None
 
 
+def database_exists_for(spark: SparkSession, table: str) -> bool:
+    """Whether the table's database exists. That of a name without a dot always does."""
+    database = database_of(table)
+    return database is None or spark.catalog.databaseExists(sql_name(database))
+
+
 def table_exists(spark: SparkSession, table: str) -> bool:
+    """Whether the catalog holds a table or view of this name."""
     return spark.catalog.tableExists(sql_name(table))
 
 
 def read_table(spark: SparkSession, table: str) -> DataFrame:
-    """The table's present rows. Its files are listed afresh, as another job may have changed them."""
+    """The table's present rows. Its files are listed afresh, in case another job changed them."""
     spark.catalog.refreshTable(sql_name(table))
     return spark.table(sql_name(table))
 
@@ -167,9 +175,9 @@ def drop_database_if_empty(spark: SparkSession, database: str) -> None:
 
 
 def _create_database_of(spark: SparkSession, table: str, warehouse: str | None = None) -> None:
-    database = database_of(table)
-    if database is None or spark.catalog.databaseExists(sql_name(database)):
+    if database_exists_for(spark, table):
         return
+    database = database_of(table)
     statement = f"CREATE DATABASE IF NOT EXISTS {sql_name(database)}"
     if warehouse:
         spark.sql(f"{statement} LOCATION :path", args={"path": f"{warehouse}/{database}.db"})

@@ -13,6 +13,9 @@ from footfall import schemas
 # The date that ready-made queries stamp on a batch unless they are given another.
 DEFAULT_PROCESS_DATE = "2020-07-21"
 
+# A stream works off a backlog in steps of this size, so that a stop costs one step at most.
+MICRO_BATCH_BYTES = 2**40
+
 TABLES = {
     "page_views": schemas.VIEWS,
     "user_pageviews": schemas.HISTORY,
@@ -29,6 +32,7 @@ TABLES = {
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where the dataset keeps a table."""
     return f"{data_dir}/{table}.parquet"
 
 
@@ -41,7 +45,8 @@ def load_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One table of the dataset as a stream of its files, with its declared schema."""
     # A stream's path must be a folder or a pattern. The braces make it a pattern, so that the
     # table may be a single file as well.
-    return spark.readStream.schema(TABLES[table]).parquet(table_path(data_dir, f"{{{table}}}"))
+    reader = spark.readStream.schema(TABLES[table]).option("maxBytesPerTrigger", MICRO_BATCH_BYTES)
+    return reader.parquet(table_path(data_dir, f"{{{table}}}"))
 
 
 def last_day(views: DataFrame) -> datetime.date:

@@ -113,14 +113,19 @@ def write_snapshot(rows: DataFrame, path: str, protect: Iterable[str] = ()) -> D
     refused. So is one that lies in or around a path in ``protect``.
     """
     spark = rows.sparkSession
+    if reads_from(rows, StoragePath(spark, path)):
+        raise OverlapError(f"refusing to overwrite {path}: the run is reading it")
+    refuse_overlap(spark, path, protect)
+    rows.write.mode("overwrite").parquet(path)
+    return read_snapshot(spark, path, rows.schema)
+
+
+def refuse_overlap(spark: SparkSession, path: str, protect: Iterable[str]) -> None:
+    """Raise :class:`OverlapError` if ``path`` is, holds or lies in one of the paths to protect."""
     target = StoragePath(spark, path)
-    if reads_from(rows, target):
-        raise OverlapError(f"refusing to overwrite {target}: the run is reading it")
     for protected in (StoragePath(spark, other) for other in protect):
         if target.contains(protected) or protected.contains(target):
             raise OverlapError(f"refusing to write {target}: it overlaps the input {protected}")
-    rows.write.mode("overwrite").parquet(path)
-    return read_snapshot(spark, path, rows.schema)
 
 
 def _resolve(options: Options | None) -> tuple[str, dict]:

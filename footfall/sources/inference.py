@@ -1,9 +1,18 @@
-"""Inferring column types from every value of a table of text."""
+"""Inferring column types from every value of a table of text.
+
+Spark's own inference takes ``2020`` beside real dates for a date and ``1d`` for a number, and its
+reader then stores values that the file never held. Here a column only gets a type if every value
+is written in that type's plain layout.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
+    DataType,
     DateType,
     DoubleType,
     IntegerType,
@@ -16,61 +25,75 @@ from pyspark.sql.types import (
 
 from footfall.functions.columns import column
 from footfall.functions.parsing import parse_strict
+from footfall.operators.joins import union_all
 
-# Candidate types in order of preference, and the wider types that their values fit as well.
+_INT, _BIGINT, _DOUBLE = IntegerType(), LongType(), DoubleType()
+_DATE, _TIMESTAMP = DateType(), TimestampType()
+
+# Candidate types in order of preference, each with the wider ones that its values fit as well.
 _CANDIDATES = {
-    "int": IntegerType(),
-    "bigint": LongType(),
-    "double": DoubleType(),
-    "date": DateType(),
-    "timestamp": TimestampType(),
-    "boolean": BooleanType(),
+    _INT: (_BIGINT, _DOUBLE),
+    _BIGINT: (_DOUBLE,),
+    _DOUBLE: (),
+    _DATE: (_TIMESTAMP,),
+    _TIMESTAMP: (),
+    BooleanType(): (),
 }
-_WIDER = {"int": ("bigint", "double"), "bigint": ("double",), "date": ("timestamp",)}
-_BIT = {name: 1 << place for place, name in enumerate(_CANDIDATES)}
+_BITS = {data_type: 1 << place for place, data_type in enumerate(_CANDIDATES)}
+
 
+class InferredColumn(NamedTuple):
+    """A column of text, the type that fits it, and the number of its non-null values."""
 
-def infer_column_types(text: DataFrame) -> DataFrame:
-    """One row per column: ``column_no``, ``column_name``, ``data_type`` and ``filled_rows``.
+    name: str
+    data_type: DataType
+    filled_rows: int
+
+
+def infer_columns(tables: Sequence[DataFrame]) -> list[list[InferredColumn]]:
+    """The columns of each table of text, in order.
 
     The type is the first of int, bigint, double, date, timestamp and boolean that fits every
     non-null value, or else string. Nothing is sampled, so loading with the result loses no value.
-    It takes one scan, and each task hands on two numbers per column.
+    All tables share one scan, from which each task hands on two numbers per column.
     """
-    findings = [
-        F.struct(
-            F.lit(number).alias("column_no"),
-            F.lit(name).alias("column_name"),
-            F.bit_and(_fitting_types(column(name))).alias("fits"),
-            F.count(column(name)).alias("filled_rows"),
-        )
-        for number, name in enumerate(text.columns, start=1)
+    cells = [
+        text.select(F.lit(number).alias("table"), F.posexplode(F.array(*map(column, text.columns))))
+        for number, text in enumerate(tables)
+        if text.columns
+    ]
+    found = {}
+    if cells:
+        by_column = union_all(cells).dropna(subset="col").groupBy("table", "pos")
+        findings = by_column.agg(F.bit_and(_fitting_types(F.col("col"))), F.count("*")).collect()
+        found = {(table, place): (_best(fits), filled) for table, place, fits, filled in findings}
+    return [
+        [
+            InferredColumn(name, *found.get((number, place), (StringType(), 0)))
+            for place, name in enumerate(text.columns)
+        ]
+        for number, text in enumerate(tables)
     ]
-    fitting = [F.when(F.col("fits").bitwiseAND(bit) != 0, name) for name, bit in _BIT.items()]
-    return text.select(F.inline(F.array(*findings))).select(
-        "column_no",
-        "column_name",
-        F.coalesce(*fitting, F.lit("string")).alias("data_type"),
-        "filled_rows",
-    )
 
 
 def infer_schema(text: DataFrame) -> StructType:
-    """The schema that :func:`infer_column_types` finds."""
-    if not text.columns:
-        return StructType()
-    return StructType(
-        [
-            StructField(found.column_name, _CANDIDATES.get(found.data_type, StringType()))
-            for found in sorted(infer_column_types(text).collect())
-        ]
-    )
+    """The schema that :func:`infer_columns` finds for one table."""
+    [columns] = infer_columns([text])
+    return StructType([StructField(found.name, found.data_type) for found in columns])
 
 
 def _fitting_types(value: Column) -> Column:
-    """The candidates that ``value`` fits, as bits. A null has no say."""
-    fits = F.when(value.isNull(), None)
-    for name, data_type in _CANDIDATES.items():
-        bits = sum(_BIT[fitting] for fitting in (name, *_WIDER.get(name, ())))
-        fits = fits.when(parse_strict(value, data_type).isNotNull(), bits)
+    """The candidates that ``value`` fits, as bits."""
+    # Two cheap tests spare most parsing: no number has dashes where a date has them, and the
+    # longest typed value that starts with a letter is ``Infinity``.
+    is_dated = (value.substr(5, 1) == "-") & (value.substr(8, 1) == "-")
+    fits = F.when((value >= "A") & (F.octet_length(value) > len("Infinity")), 0)
+    for data_type, wider in _CANDIDATES.items():
+        may_fit = is_dated == (data_type in (_DATE, _TIMESTAMP))
+        bits = sum(_BITS[fitting] for fitting in (data_type, *wider))
+        fits = fits.when(may_fit & parse_strict(value, data_type).isNotNull(), bits)
     return fits.otherwise(0)
+
+
+def _best(fits: int) -> DataType:
+    return next((data_type for data_type, bit in _BITS.items() if fits & bit), StringType())

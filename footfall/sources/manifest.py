@@ -23,7 +23,7 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Entry:
-    """The files at ``path`` belong in ``table``. ``schema_name`` is a key of ``schemas.DECLARED``."""
+    """The files at ``path`` belong in ``table``. ``schemas.DECLARED`` lists the schema names."""
 
     table: str
     path: str
@@ -49,7 +49,7 @@ class Manifest:
 
     @classmethod
     def from_document(cls, document: Mapping) -> "Manifest":
-        """From parsed JSON: ``{"data": {table: {"file": ..., "schema": ...}}, "config": {...}}``."""
+        """From JSON such as ``{"data": {table: {"file": ..., "schema": ...}}, "config": {}}``."""
         entries = [
             Entry(table, source["file"], source.get("schema"))
             for table, source in document["data"].items()

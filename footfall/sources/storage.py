@@ -22,6 +22,7 @@ class StoragePath:
         return StoragePath(self._spark, f"{self}/{name}")
 
     def exists(self) -> bool:
+        """Whether there is a file or folder at this path."""
         return self._store.exists(self._path)
 
     def contains(self, other: "StoragePath") -> bool:
@@ -39,9 +40,11 @@ class StoragePath:
         return self._store.getContentSummary(self._path).getLength()
 
     def make_folder(self) -> None:
+        """Create this folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
     def read_text(self) -> str:
+        """The whole of this small UTF-8 file."""
         stream = self._store.open(self._path)
         try:
             return bytes(stream.readAllBytes()).decode("utf-8")
@@ -83,6 +86,8 @@ class OwnFolders:
 
 def reads_from(rows: DataFrame, path: StoragePath) -> bool:
     """Whether any file behind ``rows`` is ``path`` or lies under it."""
+    if not path.exists():
+        return False
     prefix = str(path).rstrip("/") + "/"
     files = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
     return any(f"{file}/".startswith(prefix) for file in files)

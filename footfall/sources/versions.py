@@ -18,11 +18,14 @@ from footfall.sources.catalog import (
     table_exists,
     table_location,
 )
+from footfall.sources.files import refuse_overlap
 from footfall.sources.storage import OwnFolders, StoragePath
 
 # Earlier versions stay for a while, because queries that started on them may still be running.
 VERSIONS_KEPT = 3
 
+Parts = dict[str, list[str]]
+
 
 class Versions:
     """The numbered versions under ``root``.
@@ -37,10 +40,13 @@ class Versions:
         self._folders = OwnFolders(StoragePath(spark, f"{root}/data"))
         self._recent: list[set[str]] = []
         names = [name for name in self._records.names() if name.endswith(".json")]
-        latest = json.loads((self._records / max(names)).read_text()) if names else {}
-        self.number: int = latest.get("number", 0)
-        self.parts: dict[str, list[str]] = latest.get("parts", {})
-        self.notes: dict[str, Any] = latest.get("notes", {})
+        self.number = max((int(name.removesuffix(".json")) for name in names), default=0)
+        self.parts, self.notes = self.record(self.number) if self.number else ({}, {})
+
+    def record(self, number: int) -> tuple[Parts, dict[str, Any]]:
+        """The parts and the notes that a version was committed with."""
+        record = json.loads((self._records / f"{number:010d}.json").read_text())
+        return record["parts"], record["notes"]
 
     def read(self, part: str, schema: StructType) -> DataFrame:
         """The rows of a part of the latest version; none if there is no such part yet."""
@@ -52,13 +58,17 @@ class Versions:
         rows.write.parquet(folder)
         return folder
 
-    def commit(self, parts: dict[str, list[str]], **notes: Any) -> None:
-        """Make the next version. Parts and notes that are not given carry over.
+    def commit(self, parts: Parts, **notes: Any) -> None:
+        """Make the next version. Parts and notes that are not given carry over."""
+        self.commit_whole(self.parts | parts, self.notes | notes)
+
+    def commit_whole(self, parts: Parts, notes: dict[str, Any]) -> None:
+        """Make the next version, with exactly these parts and notes.
 
         Folders that this object staged are removed once no recent version names them. Folders of
         earlier runs are left alone.
         """
-        number, parts, notes = self.number + 1, self.parts | parts, self.notes | notes
+        number = self.number + 1
         record = json.dumps({"number": number, "parts": parts, "notes": notes}, indent=1)
         (self._records / f"{number:010d}.json").create_text(record)
         self.number, self.parts, self.notes = number, parts, notes
@@ -70,8 +80,9 @@ class PublishedTable:
     """An external catalog table that moves from one whole snapshot to the next.
 
     New snapshots are kept under ``root``. If the table does not exist yet and nothing has been
-    published, it is registered over ``initial_path``. Opening it finishes a publication that
-    stopped between its commit and the catalog.
+    published, it is registered over ``initial_path``. A ``root`` that would put new files into the
+    folder being read is refused. Opening the table finishes a publication that stopped between its
+    commit and the catalog.
     """
 
     def __init__(
@@ -90,6 +101,7 @@ class PublishedTable:
             current = shown or initial_path
             if current is None:
                 raise ValueError(f"{name} does not exist, and no initial snapshot is given")
+            refuse_overlap(spark, f"{root}/data", [current])
         else:
             [current] = self.versions.parts["snapshot"]
             if shown not in (None, current, self.versions.notes["replaces"]):
@@ -97,11 +109,10 @@ class PublishedTable:
         self._show(current)
 
     def read(self) -> DataFrame:
+        """The rows of the latest snapshot, as the catalog shows them."""
         return read_table(self._spark, self.name)
 
-    def publish(
-        self, snapshot: DataFrame, parts: dict[str, list[str]] | None = None, **notes: Any
-    ) -> None:
+    def publish(self, snapshot: DataFrame, parts: Parts | None = None, **notes: Any) -> None:
         """Make ``snapshot`` the table's content, in one commit with further parts and notes.
 
         The snapshot may be computed from the table itself: it goes to a new folder, and no folder
@@ -111,6 +122,25 @@ class PublishedTable:
         self.versions.commit({**(parts or {}), "snapshot": [folder]}, replaces=self._shown, **notes)
         self._show(folder)
 
+    def roll_back(self, number: int) -> None:
+        """Publish version ``number`` again; 0 is the snapshot that the table started from.
+
+        Its notes come back with it, so what was merged since then counts as not merged and can be
+        run again. No row is read or written.
+        """
+        if not 0 <= number < self.versions.number:
+            raise ValueError(f"{self.name} has no version {number} before its latest")
+        if number:
+            parts, notes = self.versions.record(number)
+        else:
+            _, first_notes = self.versions.record(1)
+            parts, notes = {"snapshot": [first_notes["replaces"]]}, {}
+        for folder in set().union(*parts.values()):
+            if not StoragePath(self._spark, folder).exists():
+                raise FileNotFoundError(f"version {number} of {self.name} was in {folder}")
+        self.versions.commit_whole(parts, notes | {"replaces": self._shown})
+        self._show(*parts["snapshot"])
+
     def _show(self, folder: str) -> None:
         register_external_table(self._spark, self.name, folder, self._schema)
         self._shown = str(StoragePath(self._spark, folder))

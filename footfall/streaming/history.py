@@ -9,7 +9,7 @@ from footfall.functions.dates import Day, as_process_date, date_literal, today
 from footfall.operators.merge import folded_history_columns, merge_summary
 from footfall.sources.catalog import read_table, table_location
 from footfall.sources.dataset import load, load_stream
-from footfall.sources.files import Options, stream_batches
+from footfall.sources.files import Options, has_files, stream_batches
 from footfall.sources.versions import PublishedTable
 from footfall.sources.workspace import new_folder
 from footfall.streaming.sinks import UpsertedTable, is_applied, start
@@ -35,17 +35,24 @@ def start_snapshot_stream(
     if snapshot_table.lower() == user_pageviews_tab.lower():
         raise ValueError("the snapshot table must not be the history table that it starts from")
     fixed_date = None if process_date is None else as_process_date(process_date)
-    snapshot = PublishedTable(spark, snapshot_table, root, table_location(spark, user_pageviews_tab))
+    initial_path = table_location(spark, user_pageviews_tab)
+    snapshot = PublishedTable(spark, snapshot_table, root, initial_path)
     totals = live_history(spark, f"{root}/totals")
 
-    def publish(batch: DataFrame, micro_batch: int) -> None:
+    def publish(**notes: int) -> None:
+        merged = merge_summary(read_table(spark, user_pageviews_tab), totals.read())
+        snapshot.publish(merged, **notes)
+
+    def take_in(batch: DataFrame, micro_batch: int) -> None:
         totals.upsert(_history_rows(batch, date_literal(fixed_date or today(spark))), micro_batch)
         if not is_applied(snapshot.versions, micro_batch):
-            merged = merge_summary(read_table(spark, user_pageviews_tab), totals.read())
-            snapshot.publish(merged, micro_batch=micro_batch)
+            publish(micro_batch=micro_batch)
 
+    # Spark runs no micro-batch until a file lands, but even a run over no views zeroes null counts.
+    if snapshot.versions.number == 0 and not has_files(spark, page_views_path):
+        publish()
     files = stream_batches(spark, page_views_path, options)
-    return start(files.writeStream.foreachBatch(publish), root, every)
+    return start(files.writeStream.foreachBatch(take_in), root, every)
 
 
 def live_history(spark: SparkSession, root: str, initial: DataFrame | None = None) -> UpsertedTable:
@@ -60,7 +67,7 @@ def live_history(spark: SparkSession, root: str, initial: DataFrame | None = Non
 def start_history_upsert(
     views: DataFrame, history: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Upsert a stream of views into the :func:`live_history` at ``root``, which starts as ``history``."""
+    """Upsert a stream of views into a :func:`live_history` that starts out as ``history``."""
     table = live_history(views.sparkSession, root, history.select(*schemas.HISTORY.names))
     changes = _history_rows(views, F.col("process_date"))
     return start(changes.writeStream.foreachBatch(table.upsert), root, every)
@@ -73,6 +80,7 @@ def _history_rows(views: DataFrame, day: Column) -> DataFrame:
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live history once all of the dataset's views have been streamed into it."""
-    history, root = load(spark, data_dir, "user_pageviews"), new_folder(spark, "live_history")
-    start_history_upsert(load_stream(spark, data_dir, "page_views"), history, root).awaitTermination()
+    views, root = load_stream(spark, data_dir, "page_views"), new_folder(spark, "live_history")
+    history = load(spark, data_dir, "user_pageviews")
+    start_history_upsert(views, history, root).awaitTermination()
     return live_history(spark, root, history).read()

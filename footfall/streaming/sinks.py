@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from footfall.sources.storage import StoragePath
 from footfall.sources.versions import Versions
 
-# A table's folders are gathered into one when there are this many.
+# A table's folders are gathered together when there are this many.
 MAX_FOLDERS = 100
 
 # An upserted table is also rewritten while it is under this size, or once the changes beside it
@@ -36,10 +36,11 @@ class AppendedTable:
     """A table that a stream adds rows to. It shows the latest commit that this object knows."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType | str):
+        self._spark, self._schema = spark, schema
         self._versions = Versions(spark, root)
-        self._schema = schema
 
     def read(self) -> DataFrame:
+        """All rows appended so far."""
         return self._versions.read("rows", self._schema)
 
     def append(self, rows: DataFrame, micro_batch: int) -> None:
@@ -48,7 +49,10 @@ class AppendedTable:
             return
         kept = self._versions.parts.get("rows", [])
         if len(kept) >= MAX_FOLDERS:
-            rows, kept = self.read().unionByName(rows), []
+            # Only the smaller half is gathered, so the bulk of the table is seldom written again.
+            by_size = sorted(kept, key=lambda folder: StoragePath(self._spark, folder).size())
+            small, kept = by_size[: MAX_FOLDERS // 2], by_size[MAX_FOLDERS // 2 :]
+            rows = self._spark.read.schema(self._schema).parquet(*small).unionByName(rows)
         folders = [*kept, self._versions.stage(rows)]
         self._versions.commit({"rows": folders}, micro_batch=micro_batch)
 
@@ -74,6 +78,7 @@ class UpsertedTable:
         self._versions = Versions(spark, root)
 
     def read(self) -> DataFrame:
+        """The table's rows, with all changes so far folded in."""
         return self._stored() if len(self._folders()) == 1 else self._combine(self._stored())
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> None:

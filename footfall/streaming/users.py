@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.operators.joins import fits_broadcast, union_all
 from footfall.operators.timeline import join_spells
 from footfall.sources.dataset import load, load_stream
 from footfall.sources.workspace import new_folder
@@ -16,25 +17,26 @@ _SPELLS = "email string, first_date date, last_date date, views bigint"
 
 
 def announced_users(spark: SparkSession, root: str) -> AppendedTable:
-    """Each new user once, with the ``micro_batch`` that first showed them, for readers to resume by."""
+    """Each new user once, with the ``micro_batch`` that showed them, for readers to resume by."""
     return AppendedTable(spark, root, "email string, micro_batch bigint")
 
 
 def start_new_user_announcements(
     views: DataFrame, history: DataFrame, root: str, every: str | None = None
 ) -> StreamingQuery:
-    """Append each user whom ``history`` does not know to :func:`announced_users` when first seen."""
+    """Append each user whom ``history`` lacks to :func:`announced_users` when first seen."""
     announced = announced_users(views.sparkSession, root)
 
     def announce(batch: DataFrame, micro_batch: int) -> None:
         known = history.select("email").union(announced.read().select("email"))
-        # A grouping, unlike a join, shrinks hot addresses of either side before the shuffle.
+        if fits_broadcast(batch.count()):
+            # The usual, small micro-batch thus costs a scan of the known users but no shuffle.
+            known = known.join(F.broadcast(batch.distinct()), "email", "left_semi")
         newcomers = (
-            known.withColumn("is_known", F.lit(True))
-            .union(batch.withColumn("is_known", F.lit(False)))
+            union_all([known.withColumn("is_known", F.lit(True)), batch])
             .groupBy("email")
-            .agg(F.bool_or("is_known").alias("is_known"))
-            .where(~F.col("is_known"))
+            .agg(F.max("is_known").alias("is_known"))
+            .where(F.col("is_known").isNull())
             .select("email", F.lit(micro_batch).cast("bigint").alias("micro_batch"))
         )
         announced.append(newcomers, micro_batch)
@@ -46,8 +48,8 @@ def activity_spells(spark: SparkSession, root: str) -> UpsertedTable:
     """Each user's stretches of days without a lapse, with the views in them."""
 
     def fold(rows: DataFrame) -> DataFrame:
-        counted = rows.groupBy("email", "first_date", "last_date").agg(F.sum("views").alias("views"))
-        return join_spells(counted, "email", LAPSE_DAYS)
+        alike = rows.groupBy("email", "first_date", "last_date")
+        return join_spells(alike.agg(F.sum("views").alias("views")), "email", LAPSE_DAYS)
 
     return UpsertedTable(spark, root, _SPELLS, fold)
 

@@ -56,7 +56,13 @@ _SCORES = [None, math.nan, math.inf, -math.inf, 0.0, 5e-9, 1.0, 1.000005, 1.0000
 _TAGS = [None, [], [None], ["a"], ["a", "b"], ["b", "a"], ["a", None]]
 _SETTINGS = [None, [], [("a", None)], [("a", "1"), ("b", "2")], [("b", "2"), ("a", "1")]]
 _DEVICES = [None, {"kind": None, "width": None}, {"kind": "phone", "width": 360}]
-_HEADERS = ["email,pages", "pages,email", '\N{BYTE ORDER MARK}"EMAIL", Pages', f"{HOT},home", "who,what,why"]
+_HEADERS = [
+    "email,pages",
+    "pages,email",
+    '\N{BYTE ORDER MARK}"EMAIL", Pages',
+    f"{HOT},home",
+    "who,what,why",
+]
 _LINES = [
     "",
     "   ",

@@ -1,4 +1,4 @@
-"""The merge, row by row in plain Python, for the Spark jobs to be compared with."""
+"""The merge and the line check in plain Python, for the Spark jobs to be compared with."""
 
 import datetime
 from collections import Counter
@@ -16,3 +16,29 @@ def merge(history: Iterable[tuple], emails: Iterable, date: datetime.date | None
         else:
             merged.append((email, page_view or 0, created_date, last_active))
     return merged + [(email, n, date, date) for email, n in counts.items() if email not in matched]
+
+
+def fields(line: str) -> list[str]:
+    """The line cut at the commas outside quotes, without the quotes that enclose a field."""
+    cut, is_quoted = [""], False
+    for char in line:
+        is_quoted ^= char == '"'
+        if char == "," and not is_quoted:
+            cut.append("")
+        else:
+            cut[-1] += char
+    return [text[1:-1] if len(text) > 1 and text[0] == text[-1] == '"' else text for text in cut]
+
+
+def fault(line: str) -> str | None:
+    """Why a data line is no good view, if it is not."""
+    address, *others = found = fields(line)
+    parts = address.strip(" ").split("@")
+    faults = {
+        "stray_quote": any('"' in field for field in found),
+        "too_few_fields": not others,
+        "too_many_fields": len(others) > 1,
+        "missing_email": parts == [""],
+        "bad_email": len(parts) != 2 or not all(parts),
+    }
+    return next((name for name, applies in faults.items() if applies), None)

@@ -17,7 +17,7 @@ MERGED = [("ada@x", 11, july(1), july(21)), ("cy", 1, july(21), july(21))]
 
 @pytest.fixture
 def run(spark, tmp_path, database):
-    """Runs a command line in which ``~`` is a folder with a batch and a history, ``db`` a database."""
+    """Runs a command line; ``~`` is a folder with a batch and a history, ``db`` a database."""
     write_file(tmp_path / "batch" / "1.csv", "pages,email", "ada@x,home", "cy,home")
     history_of(spark, HISTORY).write.parquet(f"{tmp_path}/history")
 
@@ -53,6 +53,14 @@ def test_updating_commands_can_be_repeated(spark, run, database, line):
     assert bag(read_table(spark, f"{database}.live")) == bag(MERGED)
 
 
+def test_a_nightly_run_can_be_rolled_back(spark, run, database):
+    table = "--table db.live --root ~/root"
+    batch = "--page-views-path ~/batch --process-date 2020-07-21"
+    run(f"nightly {table} --initial-path ~/history {batch}")
+    run(f"roll-back {table} --version 0")
+    assert bag(read_table(spark, f"{database}.live")) == bag(HISTORY)
+
+
 @pytest.mark.parametrize(
     "command, query", [("catch-up", "daily_catch_up"), ("apply-requests", "restartable_runs")]
 )
@@ -63,7 +71,8 @@ def test_backlogs_are_merged_from_kept_views(spark, run, database, command, quer
         tables["--run-log-path"] = "job_runs"
     paths = [f"{option}={table_path(data_dir, name)}" for option, name in tables.items()]
     run(f"{command} --table db.live --root ~/root", *paths)
-    assert_matches_sql(read_table(spark, f"{database}.live"), equivalent_sql(QUERIES[query]), data_dir)
+    sql = equivalent_sql(QUERIES[query])
+    assert_matches_sql(read_table(spark, f"{database}.live"), sql, data_dir)
 
 
 def test_validate(spark, run, tmp_path, capsys):

@@ -43,7 +43,9 @@ def test_excluded_columns_are_not_compared(spark, exclude):
     assert_tables_equal(rows, rows.withColumn("size", F.lit("other")), exclude)
 
 
-@pytest.mark.parametrize("other", ["size long, name string", "name string, size int", "name string"])
+@pytest.mark.parametrize(
+    "other", ["size long, name string", "name string, size int", "name string"]
+)
 def test_other_schemas_are_not_compared(spark, other):
     left, right = table(spark, [], PAIRS), table(spark, [], other)
     with pytest.raises(SchemaMismatch):
@@ -71,10 +73,21 @@ def test_several_float_columns_share_one_pairing(spark):
     )
 
 
+def test_equal_tables_may_differ_by_rounding_noise(spark):
+    def scores(*values: float | None):
+        rows = [({"a": 1, "b": number % 2}, value) for number, value in enumerate(values)]
+        return table(spark, rows, "labels map<string,int>, score double")
+
+    assert_tables_equal(scores(0.1 + 0.2, math.nan, 5.0), scores(5.0, None, 0.3))
+    assert_tables_equal(scores(1.0, 2.0), scores(2.0, 1.000001), exclude="labels")
+    for other in (scores(2.0, 1.0), scores(1.0, 2.001), scores(1.0)):
+        with pytest.raises(AssertionError, match="differ"):
+            assert_tables_equal(scores(1.0, 2.0), other)
+
+
 def digests(spark, groups: list[list[tuple]], schema: str) -> list[str]:
-    return [
-        fingerprint(table(spark, rows, schema), "all", F.lit("all")).first().digest for rows in groups
-    ]
+    tables = [table(spark, rows, schema) for rows in groups]
+    return [fingerprint(rows, "all", F.lit("all")).first().digest for rows in tables]
 
 
 def test_digests_tell_near_misses_apart(spark):

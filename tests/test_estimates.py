@@ -60,7 +60,8 @@ def test_view_quantiles(spark, data_dir):
         (year, pct, len(counts[year])) for year in counts for pct in (25, 50, 75, 90, 99)
     )
     for year, pct, size, value in found:
-        first, last = bisect.bisect_left(counts[year], value) + 1, bisect.bisect(counts[year], value)
+        first = bisect.bisect_left(counts[year], value) + 1
+        last = bisect.bisect_right(counts[year], value)
         slack = size / 1000 + 1
         assert first <= last
         assert first - slack <= size * pct / 100 <= last + slack

@@ -15,7 +15,8 @@ ROWS = [("a", 1, july(1), july(2)), ("", None, None, None), (None, -1, None, jul
 
 
 def test_batches_bind_by_position_and_tolerate_ragged_lines(spark, tmp_path):
-    write_file(tmp_path / "1.csv", "", "  ", "pages,email", " a ,x", "   ", "b", "c,x,y", "email,pages")
+    ragged = [" a ,x", "   ", "b", "c,x,y", "email,pages"]
+    write_file(tmp_path / "1.csv", "", "  ", "pages,email", *ragged)
     write_file(tmp_path / "2.csv", "lost,view", ",x", '"",""', '"d,e",null', '"f\\",#x', "#g,x")
     write_file(tmp_path / "3.csv", "\N{BYTE ORDER MARK}email,pages")
     assert bag(read_batch(spark, str(tmp_path))) == bag(
@@ -117,7 +118,8 @@ def test_describing_folders(spark, tmp_path):
 
 
 def test_loosely_dated_histories(spark, tmp_path):
-    folder = write_file(tmp_path / "1.csv", "header", " a, 3,2020, 2020-7-2 10:00", "b,x,soon, ", "c")
+    lines = ["header", " a, 3,2020, 2020-7-2 10:00", "b,x,soon, ", "c"]
+    folder = write_file(tmp_path / "1.csv", *lines)
     assert bag(import_loosely_dated_history(spark, folder)) == bag(
         [
             (" a", 3, day("2020-01-01"), july(2), 0),

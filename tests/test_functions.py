@@ -21,7 +21,7 @@ def check(spark, expression, cases: dict, data_type="string"):
     "data_type, readable, unreadable",
     [
         (LongType(), {"0042": 42, "+7": 7, "-1": -1}, ["12.5", "1 204", "7 ", "7\n", "9" * 20]),
-        (DoubleType(), {"1": 1.0, "-.5": -0.5, "1e3": 1e3, "-Inf": -math.inf}, ["1d", "0x1p3", "."]),
+        (DoubleType(), {"1": 1, "-.5": -0.5, "1e3": 1e3, "-Inf": -math.inf}, ["1d", "0x1p3", "."]),
         (DateType(), {"2020-02-29": day("2020-02-29")}, ["2021-02-29", "2020", "0000-01-01"]),
         (BooleanType(), {"TRUE": True, "false": False}, ["yes", "1", "t"]),
     ],
@@ -80,7 +80,8 @@ def test_closeness(spark):
         (math.inf, 1e308): False,
         (math.inf, -math.inf): False,
     }
-    check(spark, lambda pair: is_close(pair.a, pair.b, 1e-5, 1e-8), cases, "struct<a:double,b:double>")
+    pairs = "struct<a:double,b:double>"
+    check(spark, lambda pair: is_close(pair.a, pair.b, 1e-5, 1e-8), cases, pairs)
 
 
 def test_today_follows_the_session_time_zone(spark):

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans.history.nightly import catch_up, merged_days, update_history
-from footfall.plans.history.run_log import apply_requests, read_ledger, replay_runs
+from footfall.plans.history.run_log import apply_requests, audit_runs, read_ledger, replay_runs
 from footfall.sources.catalog import drop_table, read_table, register_external_table
-from footfall.sources.files import read_snapshot, write_snapshot
+from footfall.sources.files import OverlapError, read_snapshot, write_snapshot
 from footfall.sources.versions import VERSIONS_KEPT, PublishedTable, Versions
 from tests import brute_force
 from tests.support import bag, history_of, july, table, view, views_of
@@ -112,6 +112,31 @@ def test_a_second_writer_cannot_commit_over_the_first(reopen, views):
     assert bag(reopen().read()) == after_days(1)
 
 
+@pytest.mark.parametrize("version, kept", [(0, ()), (1, (1,))])
+def test_days_that_are_rolled_back_can_be_merged_again(reopen, views, version, kept):
+    update_history(reopen(), views.where("batch_id = 1"), july(1))
+    update_history(reopen(), views, july(2))
+    reopen().roll_back(version)
+    assert bag(reopen().read()) == (after_days(*kept) if kept else bag(HISTORY))
+    assert bag(catch_up(reopen(), views)) == after_days(1, 2, 4)
+
+
+def test_only_an_earlier_version_that_is_still_stored_is_rolled_back_to(reopen):
+    history = reopen()
+    for _ in range(VERSIONS_KEPT + 1):
+        history.publish(history.read())
+    with pytest.raises(FileNotFoundError):
+        history.roll_back(1)
+    with pytest.raises(ValueError, match="no version"):
+        history.roll_back(VERSIONS_KEPT + 1)
+    assert bag(reopen().read()) == bag(HISTORY)
+
+
+def test_snapshots_are_not_written_into_the_folder_being_read(spark, database, tmp_path):
+    with pytest.raises(OverlapError):
+        PublishedTable(spark, f"{database}.history", str(tmp_path), initial_path=str(tmp_path))
+
+
 def test_a_run_removes_only_its_own_superseded_folders(spark, tmp_path):
     earlier = Versions(spark, str(tmp_path))
     earlier.commit({"rows": [earlier.stage(spark.range(1))]})
@@ -145,6 +170,30 @@ def test_a_replay_repeats_the_mistakes_of_the_runs(spark, views, tmp_path):
     assert bag(replayed) == after_runs((2, None), (2, july(8)), (1, july(1)), (4, None))
 
 
+def test_the_audit_says_what_became_of_each_batch(spark):
+    delivered = views_of(spark, [view("a", on=number, batch_id=number) for number in range(1, 7)])
+    log = run_log(
+        spark,
+        (1, 1, "junk", 1, "failed"),
+        (2, 1, "2020-7-1", 2, "succeeded"),
+        (3, 2, "2020-07-02", 1, "succeeded"),
+        (4, 2, "2020-07-02", 2, "succeeded"),
+        (5, 3, "2020-07-03", 1, "killed"),
+        (6, 4, "2020-07-05", 1, "succeeded"),
+        (7, 5, None, 1, "succeeded"),
+        (8, 7, "2020-07-07", 1, "succeeded"),
+    )
+    assert dict(audit_runs(delivered, log).select("batch_id", "verdict").collect()) == {
+        1: "ok",
+        2: "merged_again",
+        3: "never_merged",
+        4: "misdated",
+        5: "misdated",
+        6: "never_submitted",
+        7: "no_views",
+    }
+
+
 REQUESTS = [
     (1, 2, "2020-7-2", 1, "succeeded"),
     (2, 2, "2020-07-02", 2, "failed"),

@@ -12,7 +12,8 @@ from tests.support import bag, history_of, july, table, view, views_of
 
 def test_consolidation_writes_a_history_that_needs_no_more(spark, tmp_path):
     copied = (" Ada ", 2, july(3), july(4))
-    stored = [copied, copied, ("ada", None, july(1), None), (" ", 1, None, None), (None, 4, None, None)]
+    nameless = [(" ", 1, None, None), (None, 4, None, None)]
+    stored = [copied, copied, ("ada", None, july(1), None), *nameless]
     folded = consolidate_history(history_of(spark, stored), f"{tmp_path}/once")
     assert bag(folded) == bag([("ada", 2, july(1), july(4), 3), (None, 5, None, None, 2)])
 
@@ -23,7 +24,7 @@ def test_consolidation_writes_a_history_that_needs_no_more(spark, tmp_path):
 
 
 def test_erasure_leaves_no_trace_in_its_output(spark, tmp_path):
-    asked = [("erase", " ÉVA "), ("erase", "éva"), ("erase", "ghost"), ("erase", " "), ("rename", "bo")]
+    asked = [*(("erase", email) for email in (" ÉVA ", "éva", "ghost", " ")), ("rename", "bo")]
     changes = [(n, *ask, "cy", datetime.datetime(2020, 7, 1)) for n, ask in enumerate(asked)]
     kept_history = [("bo", 1, None, None), ("", 1, None, None), (None, 1, None, None)]
     kept_views = [view("Bo "), view("Bo "), view(None)]

@@ -1,5 +1,7 @@
 """Validating and archiving deliveries. The CSV lines are made up, and broken on purpose."""
 
+import itertools
+
 import pytest
 
 from footfall import schemas
@@ -9,10 +11,12 @@ from footfall.plans.intake.monitoring import (
     find_repeated_batches,
     measure_redelivery,
 )
+from footfall.plans.intake.spelling import match_misspelt_addresses
 from footfall.plans.intake.validation import quarantine_bad_lines
 from footfall.sources.files import OverlapError
 from footfall.sources.lines import read_numbered_lines
-from tests.support import bag, july, table, view, views_of, write_file
+from tests import brute_force
+from tests.support import bag, history_of, july, table, view, views_of, write_file
 
 GOOD = {
     "a@x,home": ("a@x", "home"),
@@ -47,6 +51,22 @@ def test_every_data_line_is_accepted_or_quarantined(spark, tmp_path):
     assert bag(accepted) == bag(GOOD.values())
 
 
+def test_every_short_line_is_judged_as_by_a_plain_scan(spark, tmp_path):
+    texts = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a@ ,"', repeat=n)]
+    texts = [text for text in texts if text.strip()]
+    numbered = [("1.csv", number, text) for number, text in enumerate(["header", *texts])]
+    lines = table(spark, numbered, schemas.LINES)
+    quarantine = quarantine_bad_lines(lines, f"{tmp_path}/good", f"{tmp_path}/bad")
+
+    reasons = {text: brute_force.fault(text) for text in texts}
+    assert bag(quarantine.select("line", "reason")) == bag(
+        (text, reason) for text, reason in reasons.items() if reason
+    )
+    assert bag(spark.read.parquet(f"{tmp_path}/good")) == bag(
+        [field or None for field in brute_force.fields(text)] for text in texts if not reasons[text]
+    )
+
+
 def test_the_quarantine_may_not_lie_among_the_accepted_views(spark, tmp_path):
     with pytest.raises(OverlapError):
         quarantine_bad_lines(table(spark, [], schemas.LINES), str(tmp_path), f"{tmp_path}/bad")
@@ -69,6 +89,25 @@ def test_loading_a_batch_replaces_it_and_no_other(spark, database, tmp_path):
     assert bag(archived_day(spark, name, july(2)).select("email")) == bag([("b",), ("c",)])
 
 
+def test_deliveries_that_are_mixed_up_still_make_few_files(spark, database, tmp_path):
+    mixed = views_of(spark, [view("a", batch_id=number % 6) for number in range(600)])
+    archive = archive_batches(mixed.repartition(12), f"{database}.archive", str(tmp_path))
+    assert archive.count() == 600
+    assert len(list(tmp_path.rglob("*.parquet"))) == 6
+
+
+def test_misspelt_addresses_lead_to_the_busiest_stored_spelling(spark):
+    stored = {"éva.b@x.test": 9, "Éva.b@x.test": 2, "bo@x.test": None, "": 1, None: 1}
+    slips = ["e\N{COMBINING ACUTE ACCENT}va,b@x.test", " EVA.B@x.test\N{NO-BREAK SPACE}"]
+    others = ["Éva.b@x.test", "Bo@x.test", "Bo@x.test", "cy@x.test", " ", None]
+    matches = match_misspelt_addresses(
+        views_of(spark, map(view, slips + others)),
+        history_of(spark, [(email, count, None, None) for email, count in stored.items()]),
+    )
+    expected = [("Bo@x.test", 2, "bo@x.test"), *((slip, 1, "éva.b@x.test") for slip in slips)]
+    assert bag(matches) == bag(expected)
+
+
 def test_resent_batches_are_told_from_whole_repeats(spark):
     sent = [(f"user{n}", f"page{n}") for n in range(30)]
     batches = {

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 
 from footfall.operators.compare import SchemaMismatch
-from footfall.plans.intake.imports import describe_tables, take_inventory
+from footfall.operators.profile import profile_tables
+from footfall.plans.intake.imports import take_inventory
 from footfall.plans.verification.acceptance import check_acceptance
 from footfall.sources.catalog import Namespace, read_table, save_table, table_exists, table_location
 from footfall.sources.manifest import Entry, Manifest, load_manifest, unload_manifest
@@ -40,7 +41,7 @@ def test_loading_twice_equals_loading_once(spark, manifest):
         [("a", 1), ("a", None), ("b", 2)]
     )
     del tables["shared.mistyped"]
-    assert bag(describe_tables(spark, tables)) == bag(
+    assert bag(profile_tables(spark, tables)) == bag(
         [
             ("views", 1, "email", "string", 3, 0, 2),
             ("views", 2, "pages", "string", 3, 1, 2),

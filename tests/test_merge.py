@@ -74,13 +74,11 @@ def test_extra_history_columns_are_dropped(history, batch):
 
 EMAILS = st.sampled_from([None, "", "a", "A", "b"])
 DATES = st.none() | st.dates(july(1), july(60))
+STORED_ROWS = st.tuples(EMAILS, st.none() | st.integers(-9, 2**40), DATES, DATES)
 
 
 @search_settings(max_examples=12, deadline=None, database=None, derandomize=True)
-@given(
-    stored=st.lists(st.tuples(EMAILS, st.none() | st.integers(-9, 2**40), DATES, DATES), max_size=8),
-    emails=st.lists(EMAILS, max_size=8),
-)
+@given(stored=st.lists(STORED_ROWS, max_size=8), emails=st.lists(EMAILS, max_size=8))
 def test_agrees_with_a_row_by_row_merge(spark, stored, emails):
     batch = table(spark, [(email, "home") for email in emails], schemas.BATCH)
     merged = merge_batch(history_of(spark, stored), batch, D)
@@ -101,7 +99,8 @@ def test_keys_and_measures_are_parameters(spark):
     stored = table(
         spark,
         [(1, "buy", 2, 1.5, july(1), july(2)), (1, None, 1, None, july(1), july(1))],
-        "`shop.id` int, kind string, orders long, revenue double, created_date date, last_active date",
+        "`shop.id` int, kind string, orders long, revenue double, "
+        "created_date date, last_active date",
     )
     orders = table(
         spark,

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import BROADCAST_ROWS, broadcast_if_small
+from footfall.models.segments import viewing_habits
 from footfall.operators.merge import merge_batch
 from footfall.plans.history import merges
 from footfall.plans.history.rebuild import rebuild_history
@@ -17,8 +17,9 @@ from tests.support import dataset, final_plan, july, settings
 
 
 @pytest.fixture(autouse=True)
-def nothing_is_small(spark):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+def plans_for_large_tables(spark):
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    with settings(spark, large):
         yield
 
 
@@ -42,60 +43,59 @@ def scans(plan: str, table: str) -> list[str]:
     ],
 )
 def test_the_views_are_scanned_once_for_only_the_columns_needed(spark, query, columns):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = final_plan(query(spark, dataset("sf0.001")))
+    plan = final_plan(query(spark, dataset("sf0.001")))
     assert scans(plan, "page_views") == [columns]
     assert not re.search("Python|NestedLoop|Cartesian", plan)
 
 
+def test_a_merge_reads_and_shuffles_each_side_once(spark):
+    plan = final_plan(merges.incremental_merge(spark, dataset("sf0.001")))
+    assert len(scans(plan, "user_pageviews")) == 1
+    assert plan.count("- Exchange ") == 2
+
+
+def test_the_nightly_batch_is_picked_by_a_pushed_filter(spark):
+    plan = final_plan(merges.snapshot_change_feed(spark, dataset("sf0.001")))
+    assert "EqualTo(process_date,2020-07-21)" in plan
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        activity.daily_user_activity,
+        activity.rolling_active_users,
+        activity.weekly_cohort_retention,
+        activity.weekly_growth_accounting,
+        lambda spark, data_dir: viewing_habits(load(spark, data_dir, "page_views")),
+    ],
+)
+def test_activity_takes_one_hashed_shuffle_of_the_users(spark, query):
+    plan = final_plan(query(spark, dataset("sf0.001")))
+    assert plan.count("- Exchange hashpartitioning(email") == 1
+    assert not re.search(r"(Sort \[|(Sort|ObjectHash)Aggregate\(keys?=\[)email", plan)
+
+
 def test_any_number_of_runs_takes_one_scan_of_the_views(spark):
     tables = ("user_pageviews", "page_views", "job_runs")
     history, views, runs = (load(spark, dataset("sf0.001"), name) for name in tables)
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = final_plan(apply_runs(history, views, runs.withColumn("process_date", F.lit(july(1)))))
+    plan = final_plan(apply_runs(history, views, runs.withColumn("process_date", F.lit(july(1)))))
     assert scans(plan, "page_views") == ["email,batch_id"]
     assert "SortAggregate" not in plan
 
 
-@pytest.mark.parametrize("hot", ["hot", None])
-def test_a_key_that_floods_the_history_is_split_between_tasks(spark, hot):
-    number = F.col("id")
-    email = F.when(number % 3 == 0, F.lit(hot)).otherwise(number.cast("string")).alias("email")
-    history = spark.range(0, 30_000, numPartitions=10).select(
-        email,
-        F.xxhash64(number).alias("page_view") % 10**15,
-        F.lit(july(1)),
-        F.lit(july(1)),
-    ).toDF("email", "page_view", "created_date", "last_active")
-    scaled_down = {
-        "spark.sql.shuffle.partitions": 40,
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    }
-    with settings(spark, scaled_down):
-        merged = merge_batch(history, spark.range(3000).select(email), july(2))
-        assert "skew=true" in final_plan(merged)
-
-
 def test_a_bucketed_history_is_not_shuffled(spark, database):
     views = load(spark, dataset("sf0.001"), "page_views")
     history = rebuild_history(views, f"{database}.history", buckets=8)
     plan = final_plan(merge_batch(history, views, july(22)))
-    assert plan.count("Bucketed: true") == 2
-    assert len(re.findall("- Exchange ", plan)) == 2
+    assert plan.count("Bucketed: true") == 1
+    assert plan.count("- Exchange ") == 1
 
 
-def test_a_table_diff_takes_one_shuffle(spark):
-    assert final_plan(migration.table_diff(spark, dataset("sf0.001"))).count("- Exchange ") == 1
+@pytest.mark.parametrize("query", [migration.table_diff, migration.table_diff_float_tolerance])
+def test_a_table_diff_takes_one_shuffle(spark, query):
+    assert final_plan(query(spark, dataset("sf0.001"))).count("- Exchange ") == 1
 
 
 def test_equality_checks_share_one_scan_of_the_copy(spark):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
-        plan = final_plan(migration.tables_equal(spark, dataset("sf0.001")))
+    plan = final_plan(migration.tables_equal(spark, dataset("sf0.001")))
     assert len(scans(plan, "user_pageviews_copy")) == 1
-
-
-@pytest.mark.parametrize("rows, is_broadcast", [(BROADCAST_ROWS, True), (BROADCAST_ROWS + 1, False)])
-def test_only_a_counted_few_rows_are_broadcast(spark, rows, is_broadcast):
-    joined = spark.range(9).join(broadcast_if_small(spark.range(3), rows), "id")
-    assert ("Broadcast" in final_plan(joined)) == is_broadcast

@@ -4,7 +4,7 @@ import pytest
 
 from footfall.equivalent_sql import equivalent_sql
 from footfall.queries import QUERIES
-from tests.support import assert_matches_sql, dataset, settings
+from tests.support import assert_matches_sql, dataset
 
 STATED = {name: query for name, query in QUERIES.items() if equivalent_sql(query)}
 
@@ -16,9 +16,13 @@ def test_on_site_data(spark, query):
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
 
 
-def test_on_awkward_rows_with_shuffled_joins(spark, query, awkward_dataset):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
+def test_on_awkward_rows(spark, query, awkward_dataset):
+    assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_on_awkward_rows_taken_for_huge(spark, query, awkward_dataset):
+    assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
 
 
 def test_on_empty_tables(spark, query, empty_dataset):

@@ -143,6 +143,8 @@ def test_the_continuous_job_equals_one_run_over_all_files(spark, database, tmp_p
         ).awaitTermination()
         assert bag(read_table(spark, tables[1])) == bag(brute_force.merge(stored, emails, july(9)))
 
+    (tmp_path / "inbox").mkdir()
+    run()
     land("1.csv", "a", None)
     land("2.csv", "b", None, "b")
     run()
