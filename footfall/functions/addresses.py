@@ -30,7 +30,8 @@ def spelling_key(email: Column) -> Column:
     """
     bare = F.regexp_replace(F.lower(email), r"[\s\p{Z}\p{M}]", "")
     key = F.translate(bare, "," + "".join(_BASE_LETTERS), "." + "".join(_BASE_LETTERS.values()))
-    return F.nullif(key, F.lit(""))
+    # Most emails are their own key, and one match shows that sooner than the rewriting would.
+    return F.nullif(F.when(email.rlike(r"\A[a-z0-9@._-]*+\z"), email).otherwise(key), F.lit(""))
 
 
 def is_well_formed(email: Column) -> Column:

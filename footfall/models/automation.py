@@ -67,11 +67,11 @@ def score_automation(
 
 def split_traffic(views: DataFrame, scores: DataFrame) -> DataFrame:
     """For each day, the users and views of people beside those of flagged addresses."""
-    flagged = checkpoint(scores.where("is_automated").select("email", "is_automated"))
+    flagged = scores.where("is_automated").select("email", "is_automated")
     visits = views.select("email", "process_date").dropna(subset="email")
     is_person = F.col("is_automated").isNull()
     return (
-        join_lookup(visits, flagged, "email", "left", lookup_rows=flagged.count())
+        join_lookup(visits, flagged, "email", "left")
         .groupBy("email", "is_automated", "process_date")
         .count()
         .groupBy("process_date")

@@ -15,6 +15,7 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import number_rows
 from footfall.session import small_table
 from footfall.sources.dataset import last_day, load
@@ -117,9 +118,10 @@ def _from_long_tail(
         .repartition("email", "run")
         .select("email", F.size("unseen").alias("filled"), F.explode(ranks).alias("rank"))
     )
+    theirs = join_lookup(seen, users.select("email"), "email", "left_semi")
     return (
-        candidates.join(ranked, "rank")
-        .join(seen, ["email", "pages"], "left_anti")
+        join_lookup(candidates, ranked, "rank", "inner", lookup_rows=ranked.count())
+        .join(theirs, ["email", "pages"], "left_anti")
         .withColumn("extra", F.row_number().over(Window.partitionBy("email").orderBy("rank")))
         .where(F.col("extra") <= places)
         .select("email", (F.col("filled") + F.col("extra")).alias("place"), "pages")

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.timeline import collect_days, distinct_days
+from footfall.operators.timeline import collect_days, distinct_days, last_of
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.workspace import checkpoint
@@ -16,14 +16,13 @@ _HABITS = ["views", "active_days", "idle_days"]
 def viewing_habits(views: DataFrame) -> DataFrame:
     """Each user's ``views``, ``active_days``, and ``idle_days`` up to the latest day of all."""
     day, days = F.col("process_date"), distinct_days(views)
-    latest = F.lit(max(days, default=None)).cast("date")
     return (
         views.dropna(subset="email")
         .groupBy("email")
         .agg(
             F.count("*").alias("views"),
             F.size(collect_days(day, days)).alias("active_days"),
-            F.datediff(latest, F.max(day)).alias("idle_days"),
+            F.datediff(last_of(days), F.max(day)).alias("idle_days"),
         )
     )
 

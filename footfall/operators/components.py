@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import column
 from footfall.operators.joins import join_lookup
+from footfall.operators.skew import HotKeys
 from footfall.sources.workspace import checkpoint
 
 # A task holds about this many links in memory at a time, however many it is dealt.
@@ -94,14 +95,14 @@ def _local_stars(edges: DataFrame, seed: int, links_per_chunk: int) -> DataFrame
         if size:
             yield contract(held)
 
-    ranked = edges.withColumns(
-        {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "centre")}
-    )
-    # All links from a node to lower-ranked ones meet in one task. Rebalancing splits a hub's.
+    ranks = {f"{end}_rank": F.xxhash64(F.lit(seed), end) for end in ("node", "centre")}
+    ranked = edges.withColumns(ranks).withColumn("owner", F.greatest(*ranks))
+    # All links from a node to lower-ranked ones meet in one task, unless the node is a hub.
     return (
-        ranked.withColumn("owner", F.greatest("node_rank", "centre_rank"))
-        .hint("rebalance", "owner")
+        HotKeys(ranked, "owner")
+        .salt(ranked)
+        .repartition("owner", "_piece")
         .sortWithinPartitions("owner")
-        .drop("owner")
+        .select(*edges.columns, *ranks)
         .mapInArrow(contract_chunks, edges.schema.toNullable())
     )

@@ -1,7 +1,7 @@
 """Joining a large table, in which one key may hold any share of the rows, with a lookup table.
 
 The lookup has one row per key, or a few. Keys match by plain equality, so nulls match nothing, and
-``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+``how`` is ``inner``, ``left``, ``full``, ``left_semi`` or ``left_anti``.
 """
 
 from collections.abc import Iterable
@@ -11,23 +11,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, all_of, as_names, column
-from footfall.functions.digests import row_hash
 from footfall.operators.skew import HotKeys
+from footfall.sources.workspace import checkpoint
 
 # Lookups are narrow, so this many rows take some tens of megabytes.
 BROADCAST_ROWS = 500_000
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, lookup_rows: int
+    rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, lookup_rows: int | None = None
 ) -> DataFrame:
-    """Broadcast the lookup if ``lookup_rows``, its counted size or a bound on it, is small.
+    """Broadcast the lookup if it is counted to be small; otherwise use :func:`join_evenly`.
 
-    Otherwise both sides are shuffled by :func:`join_evenly`.
+    ``lookup_rows`` is its size, or a bound on it, if the caller knows one. Without that, the
+    lookup is computed once, kept and counted. Left to itself, Spark would only learn the size
+    after it had begun to shuffle the large table.
     """
-    if fits_broadcast(lookup_rows):
-        return rows.join(F.broadcast(lookup), as_names(keys), how)
-    return join_evenly(rows, lookup, keys, how)
+    if lookup_rows is None:
+        lookup = checkpoint(lookup)
+        lookup_rows = lookup.count()
+    if not fits_broadcast(lookup_rows):
+        return join_evenly(rows, lookup, keys, how)
+    keys = as_names(keys)
+    if how != "full":
+        return rows.join(F.broadcast(lookup), keys, how)
+
+    # Spark cannot broadcast a side of a full outer join. The lookup's unmatched rows are found by
+    # a second scan, of the keys alone, which yields no more keys than the lookup has.
+    met = rows.select(*map(column, keys)).join(F.broadcast(lookup), keys, "left_semi").distinct()
+    unmatched = lookup.join(F.broadcast(met), keys, "left_anti")
+    return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
 
 
 def fits_broadcast(rows: int) -> bool:
@@ -36,7 +49,7 @@ def fits_broadcast(rows: int) -> bool:
 
 
 def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> DataFrame:
-    """A join that shares the hot keys of ``rows`` between tasks; ``how`` may also be ``full``.
+    """A join that shares the hot keys of ``rows`` between tasks.
 
     ``rows`` is checked for hot keys at once, so it should be stored rather than costly to compute.
     Without any, this is Spark's plain join, which reuses what partitioning the sides have. With
@@ -47,19 +60,14 @@ def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> Da
     if not hot:
         return rows.join(lookup, keys, how)
 
-    # A random salt could send a row elsewhere when its task is retried, and so lose or double it.
-    # This one stays the same; the input partition spreads rows that are equal throughout.
-    salt = F.pmod(F.xxhash64(row_hash(rows.schema), "_origin"), "_pieces")
-    pieces = hot.mark(rows.withColumn("_origin", F.spark_partition_id()), "_pieces")
-    pieces = pieces.withColumn("_piece", salt).drop("_origin")
-
     can_match = all_of(column(key).isNotNull() for key in keys)
     copies = (
-        hot.mark(lookup, "_copies")
-        .withColumn("_copies", F.when(can_match, F.col("_copies")).otherwise(1))
+        hot.mark(lookup)
+        .withColumn("_copies", F.when(can_match, F.col("_pieces")).otherwise(1))
         .withColumn("_piece", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
+        .drop("_pieces")
     )
-    joined = pieces.join(copies, [*keys, "_piece"], how)
+    joined = hot.salt(rows).join(copies, [*keys, "_piece"], how)
     if how == "full":
         # A hot key was seen in ``rows``, so a copy that met an empty piece is no unmatched row.
         joined = joined.where(F.col("_pieces").isNotNull() | (F.col("_copies") == 1))

@@ -21,7 +21,7 @@ from footfall.functions.merge_rules import (
     take_latest,
 )
 from footfall.functions.numbers import total
-from footfall.operators.joins import join_evenly
+from footfall.operators.joins import join_evenly, join_lookup
 
 Rules = Mapping[str, Rule]
 
@@ -91,12 +91,21 @@ def merge_batch(
 
 
 def merge_summary(
-    history: DataFrame, summary: DataFrame, keys: Names = "email", rules: Rules = IN_RUN_ORDER
+    history: DataFrame,
+    summary: DataFrame,
+    keys: Names = "email",
+    rules: Rules = IN_RUN_ORDER,
+    *,
+    expect_small: bool = False,
 ) -> DataFrame:
-    """Merge a ``summary``, which has one row per non-null key, by one rule for each column."""
+    """Merge a ``summary``, which has one row per non-null key, by one rule for each column.
+
+    See :func:`align` for ``expect_small``.
+    """
     keys = as_names(keys)
     merged = [value.alias(name) for name, value in merged_values(rules).items()]
-    return align(history, summary, keys, rules).select(*map(column, keys), *merged)
+    aligned = align(history, summary, keys, rules, expect_small=expect_small)
+    return aligned.select(*map(column, keys), *merged)
 
 
 def merged_values(rules: Rules) -> dict[str, Column]:
@@ -107,20 +116,29 @@ def merged_values(rules: Rules) -> dict[str, Column]:
     }
 
 
-def align(history: DataFrame, summary: DataFrame, keys: Names, values: Names) -> DataFrame:
+def align(
+    history: DataFrame,
+    summary: DataFrame,
+    keys: Names,
+    values: Names,
+    *,
+    expect_small: bool = False,
+) -> DataFrame:
     """The full outer join of a history and a summary on ``keys``.
 
     Its columns are the keys, ``stored_<name>`` and ``incoming_<name>`` for each of ``values``, and
     the flags ``in_history`` and ``in_batch``.
 
-    The history is shuffled once, or not at all if it is bucketed by the keys, and the summary stays
-    where its aggregation left it. Only if a key floods the history is the join salted.
+    The history is shuffled once, and the summary stays where its aggregation left it. Only if a key
+    floods the history is the join salted. A history that is bucketed by the keys is not shuffled.
+    Nor is it with ``expect_small``, if the summary is then counted to be fit for a broadcast.
     """
     keys, values = as_names(keys), as_names(values)
     stored = _side(history, keys, values, "stored_", "in_history")
     incoming = _side(summary, keys, values, "incoming_", "in_batch")
+    join = join_lookup if expect_small else join_evenly
     flags = {flag: F.col(flag).isNotNull() for flag in ("in_history", "in_batch")}
-    return join_evenly(stored, incoming, keys, "full").withColumns(flags)
+    return join(stored, incoming, keys, "full").withColumns(flags)
 
 
 def _side(rows: DataFrame, keys: list[str], values: list[str], prefix: str, flag: str) -> DataFrame:

@@ -66,7 +66,7 @@ def number_rows_within(
 
     # The hot groups are numbered as one table, and each is then shifted back to start at 1. They
     # are few, which bounds the broadcast.
-    marked, is_hot = hot.mark(rows, "_pieces"), F.col("_pieces") > 1
+    marked, is_hot = hot.mark(rows), F.col("_pieces") > 1
     numbered = number_rows(marked.where(is_hot), name, groups + order_by)
     numbered = numbered.withColumn("_group", F.struct(*map(column, groups)))
     starts = numbered.groupBy("_group").agg(F.min(column(name)).alias("_start"))

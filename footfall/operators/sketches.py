@@ -12,8 +12,9 @@ from footfall.sources.workspace import checkpoint
 # 2^15 registers: at most 32 KiB per sketch, with a standard error of 0.6%.
 _DISTINCT_PRECISION = 15
 
-# A frequent-items sketch with m counters is off by at most 3.5 / m of its rows.
-_FREQUENCY_ERROR = 3.5
+# A frequent-items sketch that tracks m keys is off by at most this number over m, as a share of its
+# rows.
+_FREQUENCY_ERROR = 2.625
 _PARTITIONS_PER_SKETCH = 64
 
 # A key sets one bit in each word of one block. That takes 2 bytes per key, and about one unknown
@@ -61,9 +62,11 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     exact ``total_rows``. No key under half of the share is reported.
 
     Each run of input partitions has its own sketch, so no task merges them all. A sketch may
-    overstate a key by its error, or omit one that holds twice as much; these bounds add up.
+    overstate a key by its error, or omit one that holds twice as much, and these bounds add up over
+    the sketches. So the error is set to an eighth of the share, and the cut two errors below it.
     """
-    counters = F.lit(math.ceil(8 * _FREQUENCY_ERROR / share * 0.75))
+    error = share / 8
+    counters = F.lit(math.ceil(_FREQUENCY_ERROR / error))
     frequent = F.call_function("approx_top_k", column(key), counters, counters)
     sketches = checkpoint(
         rows.where(column(key).isNotNull())
@@ -76,7 +79,7 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
         .groupBy(F.col("item").alias(key))
         .agg(F.sum("count").alias("estimated_rows"))
         .withColumn("total_rows", sketches.agg(F.sum("rows")).scalar())
-        .where(F.col("estimated_rows") >= F.col("total_rows") * (0.75 * share))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * (share - 2 * error))
     )
 
 
@@ -101,6 +104,7 @@ def probe_membership(rows: DataFrame, key: str, membership: DataFrame, name: str
     blocks = F.lit(size.blocks if size else 1)
     bits = _filter_bits(column(key))
     is_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    # The filter's bits do not compress, so Spark can rely on its stored size to choose the join.
     in_block = _filter_block(column(key), blocks) == F.col("block")
     return rows.join(membership, in_block, "left").select(
         *map(column, rows.columns), (column(key).isNotNull() & is_set).eqNullSafe(True).alias(name)

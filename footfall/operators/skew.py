@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, all_of, as_names, column
+from footfall.functions.digests import row_hash
 from footfall.session import shuffle_partitions
 
 # A task is through with this many rows sooner than it would take to share them out.
@@ -54,11 +55,21 @@ class HotKeys:
     def __bool__(self) -> bool:
         return self._hot is not None
 
-    def mark(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add, as ``name``, the number of pieces to cut each row's key into: 1 unless it is hot."""
+    def mark(self, rows: DataFrame) -> DataFrame:
+        """Add the number of ``_pieces`` to cut each row's key into: 1 unless the key is hot."""
         if not self:
-            return rows.withColumn(name, F.lit(1))
+            return rows.withColumn("_pieces", F.lit(1))
         is_hot = all_of(column(key).eqNullSafe(F.col(hot)) for key, hot in self._names.items())
         return rows.join(self._hot, is_hot, "left").select(
-            *map(column, rows.columns), F.coalesce("_pieces", F.lit(1)).alias(name)
+            *map(column, rows.columns), F.coalesce("_pieces", F.lit(1)).alias("_pieces")
         )
+
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """:meth:`mark` the rows, and add the ``_piece``, from 0, that each of them goes to.
+
+        A random salt could send a row elsewhere when its task is retried, and so lose or double
+        it. This one stays the same. The input partition spreads rows that are equal throughout.
+        """
+        marked = self.mark(rows.withColumn("_origin", F.spark_partition_id()))
+        piece = F.pmod(F.xxhash64(row_hash(rows.schema), "_origin"), "_pieces")
+        return marked.withColumn("_piece", piece).drop("_origin")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, as_names, column
+from footfall.functions.dates import date_literal
 from footfall.functions.numbers import total
 
 _WORD_DAYS = 64
@@ -21,6 +22,11 @@ def distinct_days(views: DataFrame, day: Column | str = "process_date") -> list[
     return sorted(value for (value,) in views.select(day).dropna().distinct().collect())
 
 
+def last_of(days: Sequence[datetime.date]) -> Column:
+    """The last of ``days`` as a literal; null if there are none."""
+    return date_literal(days[-1]) if days else F.lit(None).cast("date")
+
+
 def collect_days(day: Column, days: Sequence[datetime.date]) -> Column:
     """An aggregate: a group's distinct values of ``day``, as an ascending array.
 
@@ -32,11 +38,12 @@ def collect_days(day: Column, days: Sequence[datetime.date]) -> Column:
         return F.sort_array(F.collect_set(day))
 
     def present(run: list[datetime.date]) -> Column:
-        start, end = F.lit(run[0]), F.lit(run[-1])
+        start, end = date_literal(run[0]), date_literal(run[-1])
         bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.datediff(day, start))
         word = F.bit_or(F.when(day.between(start, end), bit))
         listed = F.split(F.lit(",".join(map(str, run))), ",").cast("array<date>")
-        return F.filter(listed, lambda one: F.bit_get(word, F.datediff(one, start)) == 1)
+        marked = F.filter(listed, lambda one: F.bit_get(word, F.datediff(one, start)) == 1)
+        return F.when(word.isNotNull(), marked).otherwise(F.array())
 
     return F.concat(*map(present, runs))
 
@@ -46,9 +53,9 @@ def fill_calendar(daily: DataFrame, days: Sequence[datetime.date]) -> DataFrame:
 
     The calendar runs from the first to the last of ``days``. Rows without a date are kept as one.
     """
-    first, length = (days[0], (days[-1] - days[0]).days + 1) if days else (None, 0)
+    length = (days[-1] - days[0]).days + 1 if days else 0
     calendar = daily.sparkSession.range(length, numPartitions=1).select(
-        F.date_add(F.lit(first).cast("date"), F.col("id").cast("int")).alias("process_date")
+        F.date_sub(last_of(days), F.col("id").cast("int")).alias("process_date")
     )
     counts = [name for name in daily.columns if name != "process_date"]
     return (

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import Day, as_process_date
-from footfall.operators.merge import merge_batch, merge_summary, summarize_views
+from footfall.operators.merge import merge_summary, summarize_batch, summarize_views
 from footfall.operators.timeline import distinct_days
 from footfall.sources.catalog import private_table
 from footfall.sources.dataset import last_day, load, table_path
@@ -32,7 +32,8 @@ def update_history(history: PublishedTable, batch: DataFrame, process_date: Day)
     if day in merged_days(history):
         log.warning("%s already includes %s; nothing is merged", history.name, day)
     else:
-        _publish(history, merge_batch(history.read(), batch, day), [day])
+        summary = summarize_batch(batch, day)
+        _publish(history, merge_summary(history.read(), summary, expect_small=True), [day])
     return history.read()
 
 
@@ -40,7 +41,8 @@ def catch_up(history: PublishedTable, views: DataFrame) -> DataFrame:
     """Merge every day of ``views`` that the table lacks, as if day by day; return the table.
 
     However many days were missed, the history is joined and written once: for a user, a series of
-    runs comes down to the sum of their views and their first and last day.
+    runs comes down to the sum of their views and their first and last day. Views that came late
+    for a day that is merged already are not picked up; ``merges.merge_late_views`` takes those.
     """
     days = sorted(set(distinct_days(views)) - merged_days(history))
     if days or history.versions.number == 0:

@@ -70,4 +70,5 @@ def history_as_of(spark: SparkSession, data_dir: str, day: Day | None = None) ->
     """Every user's total as it stood on ``day``; by default, a week before the latest views."""
     history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")
     day = day or last_day(views) - datetime.timedelta(weeks=1)
-    return totals_as_of(running_totals(history, views), day)
+    so_far = views.where(F.col("process_date") <= date_literal(day))
+    return totals_as_of(running_totals(history, so_far), day)

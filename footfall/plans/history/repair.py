@@ -11,7 +11,7 @@ from footfall.operators.components import connected_components
 from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
-from footfall.sources.files import write_snapshot
+from footfall.sources.files import refuse_overwriting, write_snapshot
 from footfall.sources.workspace import checkpoint, new_folder
 
 
@@ -92,6 +92,7 @@ def fold_address_variants(history: DataFrame) -> DataFrame:
 
 def consolidate_history(history: DataFrame, path: str) -> DataFrame:
     """Write the history with its variants folded to ``path``; return it with ``source_rows``."""
+    refuse_overwriting(history, path)
     folded = checkpoint(fold_address_variants(history))
     write_snapshot(folded.select(*schemas.HISTORY.names), path)
     return folded

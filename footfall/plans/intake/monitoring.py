@@ -31,9 +31,8 @@ def find_repeated_batches(views: DataFrame) -> DataFrame:
 
 def without_repeated_batches(views: DataFrame) -> DataFrame:
     """The views of every batch that is not an exact repeat of an earlier one."""
-    repeats = checkpoint(find_repeated_batches(views).where("is_repeat").select("batch_id"))
-    kept = join_lookup(views, repeats, "batch_id", "left_anti", lookup_rows=repeats.count())
-    return kept.select(*views.columns)
+    repeats = find_repeated_batches(views).where("is_repeat").select("batch_id")
+    return join_lookup(views, repeats, "batch_id", "left_anti").select(*views.columns)
 
 
 def measure_redelivery(views: DataFrame, suspect_share: float = 0.9) -> DataFrame:
@@ -87,7 +86,7 @@ def check_daily_volume(views: DataFrame, weeks: int = 4, tolerance: float = 1.5)
         .otherwise("ok")
     )
     return (
-        fill_calendar(views.select(day, F.lit(1).alias("views")), distinct_days(views))
+        fill_calendar(views.groupBy(day).agg(F.count("*").alias("views")), distinct_days(views))
         .withColumn("past", past)
         .withColumn("expected_views", sum(middle) / 2)
         .select(day, actual, expected, verdict.alias("verdict"))

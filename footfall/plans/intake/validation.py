@@ -14,7 +14,7 @@ from footfall.operators.joins import join_lookup
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import checkpoint, new_folder
+from footfall.sources.workspace import new_folder
 
 _HEADER = ",".join(schemas.BATCH.names)
 
@@ -44,9 +44,9 @@ def rejection_reason(line: Column) -> Column:
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor their file's header."""
     filled = lines.where(_is_filled(F.col("line")))
-    headers = checkpoint(filled.groupBy("file_name").agg(F.min("line_no").alias("line_no")))
+    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     # With the line number in the key, a huge file spreads evenly if this join has to shuffle.
-    return join_lookup(filled, headers, headers.columns, "left_anti", lookup_rows=headers.count())
+    return join_lookup(filled, headers, ["file_name", "line_no"], "left_anti")
 
 
 def quarantine_bad_lines(

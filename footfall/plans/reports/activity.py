@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall.functions.dates import week_start
 from footfall.functions.numbers import or_zero, total
 from footfall.operators.joins import union_all
-from footfall.operators.timeline import collect_days, distinct_days, fill_calendar
+from footfall.operators.timeline import collect_days, distinct_days, fill_calendar, last_of
 from footfall.session import small_table
 from footfall.sources.dataset import load
 
@@ -48,7 +48,7 @@ def rolling_users(views: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataFr
     days. The spreading thus multiplies a few rows per day, not the users.
     """
     days = distinct_days(views)
-    until = F.coalesce(F.get("visits", F.col("visit_no") + 1), F.date_add(_last(days), 1))
+    until = F.coalesce(F.get("visits", F.col("visit_no") + 1), F.date_add(last_of(days), 1))
     reach = F.least(F.datediff(until, "visit"), F.lit(max(spans)))
     counts = [
         total(F.when(F.col("age") < span, F.col("count"))).alias(f"users_{span}d") for span in spans
@@ -81,7 +81,7 @@ def cohort_retention(views: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy("cohort_week")
         .agg(F.map_from_entries(F.collect_list(F.struct("visit", "count"))).alias("users"))
     )
-    later_weeks = F.sequence("cohort_week", _last(weeks), F.expr("INTERVAL 7 DAYS"))
+    later_weeks = F.sequence("cohort_week", last_of(weeks), F.expr("INTERVAL 7 DAYS"))
     return (
         cohorts.select("*", F.posexplode(later_weeks).alias("week_no", "week"))
         .select(
@@ -122,7 +122,7 @@ def growth_by_week(views: DataFrame, history: DataFrame) -> DataFrame:
         .groupBy(F.date_add("visit", "shift").alias("week"))
         .agg(*counts, total(F.when(is_carried, users)).alias("churned_users"))
         .withColumn("churned_users", F.col("churned_users") - F.col("retained_users"))
-        .where(F.col("week") <= _last(weeks))
+        .where(F.col("week") <= last_of(weeks))
     )
 
 
@@ -151,10 +151,6 @@ def _visits(
     )
 
 
-def _last(days: list[datetime.date]) -> Column:
-    return F.lit(max(days, default=None)).cast("date")
-
-
 def daily_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's views and its new, returning and known users, day by day."""
     views, history = load(spark, data_dir, "page_views"), load(spark, data_dir, "user_pageviews")

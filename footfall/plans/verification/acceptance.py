@@ -11,9 +11,9 @@ from footfall.functions.dates import as_process_date
 from footfall.operators.compare import diff_tables
 from footfall.operators.merge import merge_batch
 from footfall.settings import required_setting
-from footfall.sources.catalog import Namespace
+from footfall.sources.catalog import Namespace, drop_database_if_empty
 from footfall.sources.files import Options, write_snapshot
-from footfall.sources.manifest import Manifest, load_manifest
+from footfall.sources.manifest import Manifest, load_manifest, unload_manifest
 from footfall.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,7 @@ def check_acceptance(
 
     The manifest's ``process_date`` overrides the one in ``config``. Unless a ``namespace`` is
     given, the tables are loaded into a private one, so that a check never replaces a real table.
+    They are dropped again if the release is accepted, and otherwise stay to be looked into.
     """
     day = as_process_date(
         required_setting("process_date", manifest.config.get("process_date"), config)
@@ -54,7 +55,8 @@ def check_acceptance(
     if unlisted := {table for table, _ in roles} - {entry.table for entry in manifest.entries}:
         raise ValueError(f"the manifest does not list {sorted(unlisted)}")
 
-    loaded = load_manifest(spark, manifest, options, namespace or Namespace.private(spark))
+    trial = namespace or Namespace.private(spark)
+    loaded = load_manifest(spark, manifest, options, trial)
     batch, history, approved = (
         loaded[table] if table in loaded else spark.createDataFrame([], schema)
         for table, schema in roles
@@ -65,5 +67,11 @@ def check_acceptance(
     report = new_folder(spark, "departures")
     departures = write_snapshot(departures, report)
     accepted = departures.isEmpty()
-    log.info("accepted" if accepted else f"rejected; the differing rows are in {report}")
+    if accepted and namespace is None:
+        unload_manifest(spark, manifest, trial)
+        drop_database_if_empty(spark, trial.home)
+    if accepted:
+        log.info("the release is accepted")
+    else:
+        log.warning("the release is rejected; the differing rows are in %s", report)
     return Acceptance(accepted, departures)

@@ -20,6 +20,8 @@ _DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     # Noting the Python line behind each column expression costs several calls to the JVM apiece.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark then removes each checkpoint once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -12,8 +12,8 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.columns import quote
-from footfall.sources.files import OverlapError, write_snapshot
-from footfall.sources.storage import StoragePath, reads_from
+from footfall.sources.files import refuse_overwriting, write_snapshot
+from footfall.sources.storage import StoragePath
 from footfall.sources.workspace import shared_folder, unique_name
 
 
@@ -107,9 +107,8 @@ def save_table(
     """
     spark = rows.sparkSession
     if table_exists(spark, table):
-        location = table_location(spark, table)
-        if location and reads_from(rows, StoragePath(spark, location)):
-            raise OverlapError(f"refusing to replace {table}: the run is reading it")
+        if location := table_location(spark, table):
+            refuse_overwriting(rows, location)
         drop_table(spark, table)
     _create_database_of(spark, table, warehouse)
     statement = _create_statement(table, rows.schema)

@@ -112,12 +112,16 @@ def write_snapshot(rows: DataFrame, path: str, protect: Iterable[str] = ()) -> D
     Spark empties the target before it reads the input, so a target that holds any input file is
     refused. So is one that lies in or around a path in ``protect``.
     """
-    spark = rows.sparkSession
-    if reads_from(rows, StoragePath(spark, path)):
-        raise OverlapError(f"refusing to overwrite {path}: the run is reading it")
-    refuse_overlap(spark, path, protect)
+    refuse_overwriting(rows, path)
+    refuse_overlap(rows.sparkSession, path, protect)
     rows.write.mode("overwrite").parquet(path)
-    return read_snapshot(spark, path, rows.schema)
+    return read_snapshot(rows.sparkSession, path, rows.schema)
+
+
+def refuse_overwriting(rows: DataFrame, path: str) -> None:
+    """Raise :class:`OverlapError` if any file behind ``rows`` lies at or under ``path``."""
+    if reads_from(rows, StoragePath(rows.sparkSession, path)):
+        raise OverlapError(f"refusing to overwrite {path}: the run is reading it")
 
 
 def refuse_overlap(spark: SparkSession, path: str, protect: Iterable[str]) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.joins import join_lookup
 from footfall.sources.workspace import checkpoint
 
 
@@ -26,6 +27,6 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select("file_name", "split", (lines_so_far - F.col("last_position")).alias("shift"))
     )
-    return lines.join(shifts, ["file_name", "split"]).select(
+    return join_lookup(lines, shifts, ["file_name", "split"], "inner").select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )

@@ -40,8 +40,8 @@ def start_snapshot_stream(
     totals = live_history(spark, f"{root}/totals")
 
     def publish(**notes: int) -> None:
-        merged = merge_summary(read_table(spark, user_pageviews_tab), totals.read())
-        snapshot.publish(merged, **notes)
+        history = read_table(spark, user_pageviews_tab)
+        snapshot.publish(merge_summary(history, totals.read()), **notes)
 
     def take_in(batch: DataFrame, micro_batch: int) -> None:
         totals.upsert(_history_rows(batch, date_literal(fixed_date or today(spark))), micro_batch)

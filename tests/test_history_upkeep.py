@@ -2,11 +2,14 @@
 
 import datetime
 
+import pytest
+
 from footfall import schemas
 from footfall.plans.history.erasure import erase_users
 from footfall.plans.history.rebuild import rebuild_history, running_totals, totals_as_of
 from footfall.plans.history.repair import consolidate_history
 from footfall.sources.catalog import read_table
+from footfall.sources.files import OverlapError
 from tests.support import bag, history_of, july, table, view, views_of
 
 
@@ -21,6 +24,8 @@ def test_consolidation_writes_a_history_that_needs_no_more(spark, tmp_path):
     assert written.schema == schemas.HISTORY
     again = consolidate_history(written, f"{tmp_path}/twice")
     assert bag(written) == bag(folded.drop("source_rows")) == bag(again.drop("source_rows"))
+    with pytest.raises(OverlapError):
+        consolidate_history(written, f"{tmp_path}/once")
 
 
 def test_erasure_leaves_no_trace_in_its_output(spark, tmp_path):

@@ -110,11 +110,13 @@ def release(tmp_path, config, approved_schema="user_pageviews") -> Manifest:
 
 def test_a_release_is_accepted_under_the_manifests_date(spark, tmp_path, caplog):
     manifest = release(tmp_path, {"process_date": "2020-07-21"})
+    databases = bag(spark.sql("SHOW DATABASES"))
     with caplog.at_level(logging.INFO, "footfall"):
         verdict = check_acceptance(spark, manifest, {"process_date": "1999-01-01"})
     assert verdict.accepted and verdict.departures.isEmpty()
     assert "accepted" in caplog.messages[-1]
     assert not table_exists(spark, "user_pageviews")
+    assert bag(spark.sql("SHOW DATABASES")) == databases
 
 
 def test_a_rejected_release_lists_its_departures(spark, tmp_path):

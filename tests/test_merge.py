@@ -9,7 +9,7 @@ from footfall import schemas
 from footfall.operators.merge import align, merge_batch, summarize_batch
 from footfall.plans.history.merges import change_feed, merge_late_views, reconcile_merge
 from tests import brute_force
-from tests.support import bag, history_of, july, settings, table, view, views_of
+from tests.support import bag, day, history_of, july, settings, table, view, views_of
 
 D = july(21)
 
@@ -68,6 +68,25 @@ def test_returning_idle_and_new_users(spark, history, batch, ansi):
         assert bag(merged) == bag(SNAPSHOT)
 
 
+def test_a_worked_example_and_its_variations(spark):
+    # Made-up people, under a domain that is reserved for examples.
+    james, mary, john, patricia = map("{}@example.com".format, "james mary john patricia".split())
+    stored = [
+        (james, 10, day("2020-01-01"), day("2020-07-04")),
+        (mary, 100, day("2020-02-04"), day("2020-02-04")),
+        (john, 1, day("2020-03-04"), day("2020-06-04")),
+    ]
+    history = history_of(spark, stored)
+    batch = table(spark, [(james, "home"), (james, "about"), (patricia, "home")], schemas.BATCH)
+
+    snapshot, newcomer = merge_batch(history, batch, D), (patricia, 1, D, D)
+    assert bag(snapshot) == bag([(james, 12, day("2020-01-01"), D), *stored[1:], newcomer])
+    assert bag(merge_batch(history, batch.limit(0), D)) == bag(stored)
+    assert bag(merge_batch(history.limit(0), batch, D)) == bag([(james, 2, D, D), newcomer])
+    replayed = merge_batch(snapshot, batch, D).select("email", "page_view")
+    assert dict(replayed.collect()) == {james: 14, mary: 100, john: 1, patricia: 2}
+
+
 def test_extra_history_columns_are_dropped(history, batch):
     assert bag(merge_batch(history.withColumn("note", history.email), batch, D)) == bag(SNAPSHOT)
 

@@ -1,11 +1,13 @@
 """Properties of the physical plans that matter on large tables."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall.models.segments import viewing_habits
+from footfall.operators import joins
 from footfall.operators.merge import merge_batch
 from footfall.plans.history import merges
 from footfall.plans.history.rebuild import rebuild_history
@@ -35,7 +37,6 @@ def scans(plan: str, table: str) -> list[str]:
         (merges.incremental_merge, "email"),
         (merges.composite_key_merge, "email,pages"),
         (merges.late_safe_merge, "email,process_date"),
-        (merges.snapshot_change_feed, "email,process_date"),
         (merges.merge_reconciliation, "email"),
         (activity.daily_user_activity, "email,process_date"),
         (activity.rolling_active_users, "email,process_date"),
@@ -54,9 +55,14 @@ def test_a_merge_reads_and_shuffles_each_side_once(spark):
     assert plan.count("- Exchange ") == 2
 
 
-def test_the_nightly_batch_is_picked_by_a_pushed_filter(spark):
-    plan = final_plan(merges.snapshot_change_feed(spark, dataset("sf0.001")))
+def test_a_change_feed_scans_one_day_once_and_does_not_shuffle_the_history(spark):
+    with mock.patch.object(joins, "checkpoint", wraps=joins.checkpoint) as checkpoint:
+        feed = merges.snapshot_change_feed(spark, dataset("sf0.001"))
+    steps = [call.args[0] for call in checkpoint.call_args_list] + [feed]
+    plan = "\n".join(map(final_plan, steps))
+    assert scans(plan, "page_views") == ["email,process_date"]
     assert "EqualTo(process_date,2020-07-21)" in plan
+    assert not re.search("Python|NestedLoop|Cartesian|SortMergeJoin|ShuffledHashJoin", plan)
 
 
 @pytest.mark.parametrize(

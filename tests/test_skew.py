@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators.compare import diff_floats
-from footfall.operators.joins import BROADCAST_ROWS, join_evenly, join_lookup
+from footfall.operators.joins import BROADCAST_ROWS, join_lookup
 from footfall.operators.merge import merge_batch
 from footfall.operators.ordering import number_rows, number_rows_within
 from footfall.operators.skew import HotKeys
@@ -45,8 +45,8 @@ def largest_task_share(rows) -> float:
 @pytest.mark.parametrize("hot", ["kiosk", None])
 def test_only_the_flooding_key_is_hot(spark, hot):
     history = flooded_history(spark, hot)
-    marked = HotKeys(history, "email").mark(history, "pieces")
-    assert marked.where("pieces > 1").select("email").distinct().collect() == [(hot,)]
+    marked = HotKeys(history, "email").mark(history)
+    assert marked.where("_pieces > 1").select("email").distinct().collect() == [(hot,)]
     assert not HotKeys(history, "page_view")
 
 
@@ -79,9 +79,10 @@ def test_one_change_is_found_among_the_floats_of_a_flooding_key(spark):
     assert differences.collect() == [(None, 1, "changed", 0.0, -1.0)]
 
 
-@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
-def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
+def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, size):
+    monkeypatch.setattr("footfall.operators.skew.FEW_ROWS", 3)
     pick = random.Random(4).choice
     hot = [("a", 1), ("a", None), (None, None), ("unlisted", 1)]
     rare = [(f"rare{number}", 2) for number in range(30)]
@@ -92,9 +93,10 @@ def test_a_salted_join_gives_the_rows_of_a_plain_one(spark, how):
     keys = ["name", "the.kind"]
 
     assert HotKeys(rows, keys)
-    salted, plain = join_evenly(rows, lookup, keys, how), rows.join(lookup, keys, how)
-    assert salted.dtypes == plain.dtypes
-    assert sorted(map(repr, salted.collect())) == sorted(map(repr, plain.collect()))
+    joined = join_lookup(rows, lookup, keys, how, lookup_rows=size)
+    plain = rows.join(lookup, keys, how)
+    assert joined.dtypes == plain.dtypes
+    assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
 
 
 @pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
