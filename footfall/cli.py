@@ -22,8 +22,8 @@ from footfall.sources.files import read_batch, read_snapshot, write_snapshot
 from footfall.sources.lines import read_numbered_lines
 from footfall.sources.manifest import Manifest, load_manifest, unload_manifest
 from footfall.sources.versions import PublishedTable
-from footfall.sources.workspace import checkpoint
 from footfall.streaming.history import start_snapshot_stream
+from footfall.workspace import checkpoint
 
 Arguments = argparse.Namespace
 
@@ -76,6 +76,12 @@ def _apply_requests(spark: SparkSession, args: Arguments) -> None:
     apply_requests(_history(spark, args), views, requests)
 
 
+def _versions(spark: SparkSession, args: Arguments) -> None:
+    """Show the latest published versions of the history table."""
+    listed = PublishedTable(spark, args.table, args.root).list_versions()
+    _show(listed.orderBy("version", ascending=False))
+
+
 def _roll_back(spark: SparkSession, args: Arguments) -> None:
     """Point the history table at an earlier version, so that the runs since can be made again."""
     PublishedTable(spark, args.table, args.root).roll_back(args.version)
@@ -123,7 +129,7 @@ def _check(spark: SparkSession, args: Arguments) -> int:
 def _compare(spark: SparkSession, args: Arguments) -> int:
     """Show the rows in which two Parquet folders differ."""
     left, right = spark.read.parquet(args.left), spark.read.parquet(args.right)
-    differences = checkpoint(diff_tables(left, right, args.exclude))
+    differences = checkpoint(diff_tables(left, right, args.exclude, expect_equal=True))
     _show(differences)
     return 0 if differences.isEmpty() else 1
 
@@ -183,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         updating.add_argument("--root", required=True, help="folder for its snapshots and records")
         updating.add_argument("--initial-path", help="Parquet folder to start a new table from")
 
+    command("versions", _versions, "--table", "--root")
     roll_back = command("roll-back", _roll_back, "--table", "--root")
     roll_back.add_argument("--version", required=True, type=int, help="0 is the initial snapshot")
 

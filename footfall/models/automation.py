@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import total
 from footfall.operators.joins import join_lookup, union_all
 from footfall.sources.dataset import load
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 # The 90th percentile of a normal distribution lies this many standard deviations above its median.
 _DECILE_DISTANCE = 1.2816

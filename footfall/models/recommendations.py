@@ -19,14 +19,13 @@ from footfall.operators.joins import join_lookup
 from footfall.operators.ordering import number_rows
 from footfall.session import small_table
 from footfall.sources.dataset import last_day, load
-from footfall.sources.workspace import checkpoint, materialize
+from footfall.workspace import checkpoint, materialize
 
 HELD_OUT_DAYS = 7
 
 _REASSIGNMENTS = 2
 _COMMON_TASTE = 0.25
 _RANKS_PER_ROW = 10_000
-_RANKINGS = "label double, ranking array<int>, names array<string>"
 
 
 def recommend_pages(
@@ -39,14 +38,19 @@ def recommend_pages(
     """
     pairs = views.select("email", "pages").dropna()
     seen = materialize(pairs.groupBy("email", "pages").agg(F.count("*").alias("views")))
-    pages = seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
+    pages = checkpoint(
+        seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
+    )
     popular = pages.orderBy(F.desc("users"), "pages").take(modelled_pages)
     if not popular:
         return seen.select("email", F.lit(1).alias("place"), "pages")
 
-    shortlists = checkpoint(_shortlists(_profiles(seen, popular, audiences), popular, places))
-    suggested = shortlists.select("email", F.posexplode("unseen").alias("index", "pages")).select(
-        "email", (F.col("index") + 1).alias("place"), "pages"
+    numbered = _number_pages(views.sparkSession, popular, audiences)
+    shortlists = checkpoint(_shortlists(_profiles(seen, numbered, audiences), popular, places))
+    suggested = (
+        shortlists.select("email", F.posexplode("unseen").alias("index", "page_no"))
+        .join(numbered, "page_no")
+        .select("email", (F.col("index") + 1).alias("place"), "pages")
     )
     short = shortlists.where(F.size("unseen") < places)
     if len(popular) < modelled_pages or short.isEmpty():
@@ -54,18 +58,23 @@ def recommend_pages(
     return suggested.unionByName(_from_long_tail(short, seen, pages, modelled_pages, places))
 
 
-def _profiles(seen: DataFrame, popular: list[Row], audiences: int) -> DataFrame:
-    """One row per user: the popular pages that they saw, by number, and their first audience."""
-    # A view of a top page pulls towards its audience, the more so the less everybody views it.
+def _number_pages(spark: SparkSession, popular: list[Row], audiences: int) -> DataFrame:
+    """The popular pages with their ``page_no``. Being a fixed few, they are marked for broadcast.
+
+    A view of a top page has a ``pull`` towards its audience, the more the less everybody views it.
+    """
     pulls = [
         (page.pages, number, 1 / math.sqrt(page.views) if number < audiences else None)
         for number, page in enumerate(popular)
     ]
-    numbered = small_table(seen.sparkSession, pulls, "pages string, page_no int, pull double")
+    return F.broadcast(small_table(spark, pulls, "pages string, page_no int, pull double"))
+
+
+def _profiles(seen: DataFrame, numbered: DataFrame, audiences: int) -> DataFrame:
+    """One row per user: the popular pages that they saw, by number, and their first audience."""
     favourite = F.max(F.struct((F.col("views") * F.col("pull")).alias("pull"), "page_no"))
-    # ``modelled_pages`` bounds both the broadcast and each user's list.
     return checkpoint(
-        seen.join(F.broadcast(numbered), "pages", "left")
+        seen.join(numbered, "pages", "left")
         .groupBy("email")
         .agg(
             F.collect_list(F.col("page_no").cast("string")).alias("page_nos"),
@@ -77,10 +86,9 @@ def _profiles(seen: DataFrame, popular: list[Row], audiences: int) -> DataFrame:
 
 def _shortlists(profiles: DataFrame, popular: list[Row], places: int) -> DataFrame:
     """Learn the audiences, and give each user their best ``unseen`` pages of the popular ones."""
-    page_nos, names = range(len(popular)), [page.pages for page in popular]
-    members = CountVectorizerModel.from_vocabulary(
-        [str(number) for number in page_nos], inputCol="page_nos", outputCol="features"
-    ).transform(profiles)
+    page_nos = [str(number) for number in range(len(popular))]
+    encoder = CountVectorizerModel.from_vocabulary(page_nos, "page_nos", outputCol="features")
+    members = encoder.transform(profiles)
     for _ in range(_REASSIGNMENTS):
         model = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(members)
         members = model.transform(members.drop("label")).withColumnRenamed("prediction", "label")
@@ -89,15 +97,14 @@ def _shortlists(profiles: DataFrame, popular: list[Row], places: int) -> DataFra
     users = np.array([page.users for page in popular])
     likings = np.exp(model.theta.toArray()) + _COMMON_TASTE * users / users.sum()
     ranked = [
-        (float(audience), np.argsort(-liking, kind="stable").tolist(), names)
+        (float(audience), np.argsort(-liking, kind="stable").tolist())
         for audience, liking in enumerate(likings)
     ]
-    rankings = small_table(profiles.sparkSession, ranked, _RANKINGS)
+    rankings = small_table(profiles.sparkSession, ranked, "label double, ranking array<int>")
     own = F.col("page_nos").cast("array<int>")
     best = F.slice(F.array_except(F.slice("ranking", 1, F.size(own) + places), own), 1, places)
-    unseen = F.transform(best, lambda number: F.col("names")[number])
     return members.join(F.broadcast(rankings), "label").select(
-        "email", "other_pages", unseen.alias("unseen")
+        "email", "other_pages", best.alias("unseen")
     )
 
 
@@ -120,7 +127,7 @@ def _from_long_tail(
     )
     theirs = join_lookup(seen, users.select("email"), "email", "left_semi")
     return (
-        join_lookup(candidates, ranked, "rank", "inner", lookup_rows=ranked.count())
+        join_lookup(candidates, ranked, "rank", "inner", is_stored=True)
         .join(theirs, ["email", "pages"], "left_anti")
         .withColumn("extra", F.row_number().over(Window.partitionBy("email").orderBy("rank")))
         .where(F.col("extra") <= places)

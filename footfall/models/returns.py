@@ -18,7 +18,7 @@ from footfall.functions.numbers import or_zero
 from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.sources.dataset import last_day, load
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 HORIZON_DAYS = 7
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.operators.timeline import collect_days, distinct_days, last_of
 from footfall.session import run_together
 from footfall.sources.dataset import load
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 _HABITS = ["views", "active_days", "idle_days"]
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from footfall.functions.columns import Names, all_of, as_names, column
-from footfall.functions.digests import row_hash
+from footfall.functions.digests import digest, row_hash
 from footfall.functions.numbers import is_close, nan_as_null, total
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import number_rows_within
@@ -21,6 +21,7 @@ RELATIVE_TOLERANCE = 1e-5
 ABSOLUTE_TOLERANCE = 1e-8
 
 _EXAMPLES_SHOWN = 10
+_SLICES = 4096
 
 
 class SchemaMismatch(ValueError):
@@ -47,13 +48,16 @@ def comparable(
     return left, right
 
 
-def diff_tables(left: DataFrame, right: DataFrame, exclude: Names = None) -> DataFrame:
+def diff_tables(
+    left: DataFrame, right: DataFrame, exclude: Names = None, *, expect_equal: bool = False
+) -> DataFrame:
     """Each distinct row that the two sides hold unequally often, with both frequencies.
 
     The frequencies are ``left_rows`` and ``right_rows``. It takes one shuffle, before which copies
-    of a row are already counted together.
+    of a row are already counted together. With ``expect_equal``, a first scan compares the digests
+    of some thousand slices, and only those that differ are shuffled: none, if the tables are equal.
     """
-    counted = _count_sides(*comparable(left, right, exclude))
+    counted = _count_sides(*comparable(left, right, exclude), expect_equal)
     return counted.where(F.col("left_rows") != F.col("right_rows"))
 
 
@@ -79,18 +83,20 @@ def assert_tables_equal(
         sides = (left.select(*keyed), right.select(*keyed))
         differences = diff_floats(*sides, "_others", floats, relative, absolute)
     else:
-        differences = diff_tables(left, right)
+        differences = diff_tables(left, right, expect_equal=True)
     if examples := differences.take(_EXAMPLES_SHOWN):
         raise AssertionError("the tables differ, for example in\n" + "\n".join(map(str, examples)))
 
 
-def equality_checks(left: DataFrame, right: DataFrame, checks: Mapping[str, Names]) -> DataFrame:
+def equality_checks(
+    left: DataFrame, right: DataFrame, checks: Mapping[str, Names], *, expect_equal: bool = False
+) -> DataFrame:
     """One verdict for each named set of excluded columns.
 
     The columns are ``check_name``, ``same_schema``, ``left_only`` and ``right_only`` (rows without
     a partner; null if the schemas differ) and ``is_equal``. The tables are shuffled once for all
     checks: rows that cancel out on more columns do so on fewer, so each check regroups only the
-    differences.
+    differences. See :func:`diff_tables` for ``expect_equal``.
     """
     checks = {name: as_names(exclude) for name, exclude in checks.items()}
     feasible = {
@@ -101,9 +107,7 @@ def equality_checks(left: DataFrame, right: DataFrame, checks: Mapping[str, Name
     verdicts = []
     if feasible:
         unused = set.intersection(*feasible.values())
-        counted = _count_sides(exclude_columns(left, unused), exclude_columns(right, unused))
-        surplus = F.col("left_rows") - F.col("right_rows")
-        differences = counted.where(surplus != 0)
+        differences = diff_tables(left, right, unused, expect_equal=expect_equal)
     for name, exclude in checks.items():
         if name in feasible:
             counts = _unpartnered(differences, exclude_columns(left, exclude).columns)
@@ -236,12 +240,16 @@ def _stack(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _count_sides(left: DataFrame, right: DataFrame) -> DataFrame:
-    is_left = F.col("_is_left")
-    return (
-        _stack(left, right)
-        .groupBy(*map(column, left.columns))
-        .agg(F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows"))
+def _count_sides(left: DataFrame, right: DataFrame, skip_equal_slices: bool = False) -> DataFrame:
+    """Each distinct row with its ``left_rows`` and ``right_rows``."""
+    both, is_left = _stack(left, right), F.col("_is_left")
+    if skip_equal_slices:
+        both = both.withColumn("_slice", F.pmod(row_hash(left.schema, seed=-1), F.lit(_SLICES)))
+        digests = both.groupBy("_slice", is_left).agg(digest(left.schema).alias("_digest"))
+        one_sided = digests.groupBy("_slice", "_digest").count().where(F.col("count") == 1)
+        both = both.join(F.broadcast(one_sided.select("_slice")), "_slice", "left_semi")
+    return both.groupBy(*map(column, left.columns)).agg(
+        F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows")
     )
 
 

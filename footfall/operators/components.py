@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import column
 from footfall.operators.joins import join_lookup
 from footfall.operators.skew import HotKeys
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 # A task holds about this many links in memory at a time, however many it is dealt.
 LINKS_PER_CHUNK = 500_000
@@ -52,7 +52,7 @@ def connected_components(
     resolved = steps.pop()
     while steps:
         later = resolved.toDF("component", "final")
-        nodes = join_lookup(steps.pop(), later, "component", "left", lookup_rows=later.count())
+        nodes = join_lookup(steps.pop(), later, "component", "left", is_stored=True)
         component = F.coalesce("final", "component").alias("component")
         resolved = checkpoint(nodes.select("node", component))
     return resolved

@@ -8,7 +8,7 @@ from footfall.functions.digests import digest
 from footfall.functions.numbers import total
 from footfall.operators.compare import comparable
 from footfall.operators.joins import join_lookup
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 
 def fingerprint(rows: DataFrame, name: str, group: Column) -> DataFrame:
@@ -49,12 +49,11 @@ def recopy_differing_groups(
     group = F.struct(group.alias("value"))
     verdicts = compare_fingerprints(original, copy, "_group", group)
     differing = checkpoint(verdicts.where(~F.col("is_equal")).select("_group"))
-    size = differing.count()
 
     def rows_of(side: DataFrame, recopied: bool) -> DataFrame:
         how = "left_semi" if recopied else "left_anti"
         grouped = side.withColumn("_group", group)
-        chosen = join_lookup(grouped, differing, "_group", how, lookup_rows=size)
+        chosen = join_lookup(grouped, differing, "_group", how, is_stored=True)
         return chosen.drop("_group").withColumn("recopied", F.lit(recopied))
 
     return rows_of(copy, recopied=False).unionByName(rows_of(original, recopied=True))

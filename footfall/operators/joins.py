@@ -11,28 +11,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, all_of, as_names, column
+from footfall.functions.numbers import or_zero, total
 from footfall.operators.skew import HotKeys
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
-# Lookups are narrow, so this many rows take some tens of megabytes.
-BROADCAST_ROWS = 500_000
+BROADCAST_BYTES = 64 * 2**20
+
+# What a hash table needs for a row, and for each of its fields, besides the values themselves.
+_ROW_BYTES = 32
+_FIELD_BYTES = 8
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, lookup_rows: int | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, is_stored: bool = False
 ) -> DataFrame:
-    """Broadcast the lookup if it is counted to be small; otherwise use :func:`join_evenly`.
+    """Broadcast the lookup if it is measured to be small; otherwise use :func:`join_evenly`.
 
-    ``lookup_rows`` is its size, or a bound on it, if the caller knows one. Without that, the
-    lookup is computed once, kept and counted. Left to itself, Spark would only learn the size
-    after it had begun to shuffle the large table.
+    The lookup is read several times, so unless it ``is_stored`` it is first computed and kept.
+    Left to itself, Spark would only learn its size after it had begun to shuffle the large table.
     """
-    if lookup_rows is None:
-        lookup = checkpoint(lookup)
-        lookup_rows = lookup.count()
-    if not fits_broadcast(lookup_rows):
+    keys, lookup = as_names(keys), lookup if is_stored else checkpoint(lookup)
+    if not fits_broadcast(lookup):
         return join_evenly(rows, lookup, keys, how)
-    keys = as_names(keys)
     if how != "full":
         return rows.join(F.broadcast(lookup), keys, how)
 
@@ -43,9 +43,14 @@ def join_lookup(
     return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
 
 
-def fits_broadcast(rows: int) -> bool:
-    """Whether every executor can be sent a narrow table of this many rows."""
-    return rows <= BROADCAST_ROWS
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether every executor can be sent the table, which this scans to add up its bytes.
+
+    Neither a row count nor a file size would do: texts may be long, and they compress well.
+    """
+    lengths = [or_zero(F.octet_length(column(name).cast("string"))) for name in rows.columns]
+    row_bytes = sum(lengths) + _ROW_BYTES + _FIELD_BYTES * len(lengths)
+    return rows.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
 def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> DataFrame:

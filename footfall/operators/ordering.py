@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import Names, as_names, column
 from footfall.operators import skew
 from footfall.session import shuffle_partitions
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 # Spark's rising ids hold the partition's number above this many bits, and the row's below.
 _ROW_BITS = 33

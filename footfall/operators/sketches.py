@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, all_of, as_names, column
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 # 2^15 registers: at most 32 KiB per sketch, with a standard error of 0.6%.
 _DISTINCT_PRECISION = 15

@@ -10,7 +10,7 @@ from footfall.operators.joins import fits_broadcast, join_lookup, union_all
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import checkpoint, new_folder
+from footfall.workspace import checkpoint, new_folder
 
 
 def erase_users(
@@ -30,12 +30,11 @@ def erase_users(
         .groupBy("_address")
         .agg(F.count("*").alias("requests"))
     )
-    size = erased.count()
     address = tidy_address(F.col("email")).alias("_address")
 
     def write_remaining(name: str) -> None:
         rows = tables[name].select("*", address)
-        remaining = join_lookup(rows, erased, "_address", "left_anti", lookup_rows=size)
+        remaining = join_lookup(rows, erased, "_address", "left_anti", is_stored=True)
         write_snapshot(remaining.drop("_address"), f"{output_path}/{name}")
 
     run_together(spark, write_remaining, tables)
@@ -43,7 +42,7 @@ def erase_users(
     # The receipt is a grouping, not a join, so that hot addresses shrink before the shuffle.
     numbered = enumerate(tables.values())
     found = union_all(rows.select(address, F.lit(place).alias("table")) for place, rows in numbered)
-    if fits_broadcast(size):
+    if fits_broadcast(erased):
         found = found.join(F.broadcast(erased), "_address", "left_semi")
     removed = [F.count_if(F.col("table") == place).alias(name) for place, name in enumerate(tables)]
     return (

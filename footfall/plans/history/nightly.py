@@ -16,7 +16,7 @@ from footfall.operators.timeline import distinct_days
 from footfall.sources.catalog import private_table
 from footfall.sources.dataset import last_day, load, table_path
 from footfall.sources.versions import PublishedTable
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

@@ -12,7 +12,7 @@ from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
 from footfall.sources.files import refuse_overwriting, write_snapshot
-from footfall.sources.workspace import checkpoint, new_folder
+from footfall.workspace import checkpoint, new_folder
 
 
 def audit_history(history: DataFrame, process_date: Day) -> DataFrame:

@@ -16,7 +16,7 @@ from footfall.plans.history.nightly import private_history
 from footfall.sources.dataset import load
 from footfall.sources.files import read_snapshot, write_snapshot
 from footfall.sources.versions import PublishedTable
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,7 +44,6 @@ def apply_runs(history: DataFrame, views: DataFrame, runs: DataFrame) -> DataFra
         "turn",
         ["submitted_at", "run_id"],
     )
-    run_count = runs.count()
     dated_turn = F.when(F.col("run_date").isNotNull(), F.col("turn"))
     batches = runs.groupBy("batch_id").agg(
         F.count("*").alias("times_run"),
@@ -58,7 +57,7 @@ def apply_runs(history: DataFrame, views: DataFrame, runs: DataFrame) -> DataFra
     is_anonymous = F.col("email").isNull()
     run_views = views.select("email", "batch_id")
     totals = (
-        join_lookup(run_views, batches, "batch_id", "inner", lookup_rows=run_count)
+        join_lookup(run_views, batches, "batch_id", "inner")
         .groupBy("email", F.when(is_anonymous, F.col("batch_id")).alias("batch_id"))
         .agg(
             F.sum(F.when(is_anonymous, 1).otherwise(F.col("times_run"))).alias("page_view"),
@@ -70,7 +69,7 @@ def apply_runs(history: DataFrame, views: DataFrame, runs: DataFrame) -> DataFra
         name: F.when(is_anonymous, F.col("run_date")).otherwise(F.col(name))
         for name in ("created_date", "last_active")
     }
-    summary = join_lookup(totals, runs, "batch_id", "left", lookup_rows=run_count)
+    summary = join_lookup(totals, runs, "batch_id", "left", is_stored=True)
     return merge_summary(history, summary.withColumns(dates))
 
 
@@ -89,7 +88,7 @@ def count_corrections(views: DataFrame, run_log: DataFrame) -> DataFrame:
     weights = _succeeded(run_log).groupBy("batch_id").agg(F.count("*").alias("times_run"))
     run_views = views.select("email", "batch_id")
     return (
-        join_lookup(run_views, weights, "batch_id", "left", lookup_rows=run_log.count())
+        join_lookup(run_views, weights, "batch_id", "left")
         .groupBy("email")
         .agg(F.count("*").alias("true_views"), total("times_run").alias("counted_views"))
         .withColumn("correction", F.col("true_views") - F.col("counted_views"))

@@ -10,7 +10,7 @@ from footfall import schemas
 from footfall.functions.dates import Day, date_literal, days_late
 from footfall.sources.catalog import private_table, read_table, register_external_table, sql_name
 from footfall.sources.dataset import load
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 _PARTITIONS = ["process_date", "batch_id"]
 

@@ -2,20 +2,27 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
+from pyspark.sql.types import LongType, StringType, StructField
 
 from footfall import schemas
+from footfall.functions.columns import column
 from footfall.functions.parsing import parse_loose_date, parse_strict
+from footfall.operators.joins import union_all
 from footfall.session import run_together, small_table
 from footfall.sources.catalog import Namespace, database_exists_for, read_table, table_exists
-from footfall.sources.files import Options, has_files, read_text_fields
+from footfall.sources.files import Options, has_files, parse_field, read_text_fields
 from footfall.sources.inference import infer_columns
+from footfall.sources.manifest import Manifest
 
 _FOLDER_COLUMNS = (
     "folder string, column_no int, column_name string, data_type string, filled_rows bigint"
 )
+_LOSSES = (
+    "table_name string, column_name string, data_type string, "
+    "filled_fields bigint, lost_fields bigint, example string"
+)
 _INVENTORY = "table_name string, table_exists boolean, database_exists boolean, row_count bigint"
 
 
@@ -58,6 +65,30 @@ def describe_folders(
     return small_table(spark, described, _FOLDER_COLUMNS)
 
 
+def count_losses(
+    spark: SparkSession, manifest: Manifest, options: Options | None = None
+) -> DataFrame:
+    """What loading the manifest's CSV files with their declared types would turn into nulls.
+
+    There is a row for each declared column that is not text. It tells the ``filled_fields``, how
+    many of them are ``lost_fields``, and the lowest lost text as an ``example``.
+    """
+
+    def losses(table: str, field: StructField) -> Column:
+        lost = F.when(parse_field(field, options).isNull(), column(field.name))
+        named = map(F.lit, (table, field.name, field.dataType.simpleString()))
+        counted = F.count(column(field.name)), F.count(lost), F.min(lost)
+        return F.struct(*named, *counted).cast(f"struct<{_LOSSES}>")
+
+    reports = [small_table(spark, [], _LOSSES)]
+    for entry in manifest.entries:
+        if typed := [field for field in entry.schema or () if field.dataType != StringType()]:
+            text = read_text_fields(spark, entry.path, entry.schema.names, options)
+            found = F.array(*[losses(entry.table, field) for field in typed])
+            reports.append(text.select(F.inline(found)))
+    return union_all(reports)
+
+
 def take_inventory(
     spark: SparkSession, tables: Sequence[str], namespace: Namespace = Namespace()
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from footfall.functions.numbers import or_zero, total
 from footfall.operators.joins import join_lookup
 from footfall.operators.timeline import distinct_days, fill_calendar
 from footfall.sources.dataset import load
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 
 def find_repeated_batches(views: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def measure_redelivery(views: DataFrame, suspect_share: float = 0.9) -> DataFram
     earlier = Window.partitionBy(same_view).orderBy(turn).rowsBetween(Window.unboundedPreceding, -1)
     old_copies = F.least("count", or_zero(F.max("count").over(earlier)))
     return (
-        join_lookup(contested, arrivals, "batch_id", "inner", lookup_rows=deliveries.count())
+        join_lookup(contested, arrivals, "batch_id", "inner")
         .groupBy(*same_view, *turn)
         .count()
         .select("batch_id", old_copies.alias("redelivered"))

@@ -7,7 +7,7 @@ from footfall.functions.addresses import spelling_key
 from footfall.functions.numbers import or_zero
 from footfall.operators.joins import join_evenly, union_all
 from footfall.sources.dataset import load
-from footfall.sources.workspace import materialize
+from footfall.workspace import materialize
 
 
 def match_misspelt_addresses(batch: DataFrame, history: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.operators.joins import join_lookup
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 _HEADER = ",".join(schemas.BATCH.names)
 

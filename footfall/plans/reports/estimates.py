@@ -14,7 +14,7 @@ from footfall.operators.sketches import (
 )
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 
 def sketch_days(views: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from footfall.settings import required_setting
 from footfall.sources.catalog import Namespace, drop_database_if_empty
 from footfall.sources.files import Options, write_snapshot
 from footfall.sources.manifest import Manifest, load_manifest, unload_manifest
-from footfall.sources.workspace import new_folder
+from footfall.workspace import new_folder
 
 log = logging.getLogger(__name__)
 

@@ -35,7 +35,7 @@ def canonical_sort(spark: SparkSession, data_dir: str) -> DataFrame:
 def tables_equal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the history equals itself, and its copy when more and more columns are left out."""
     history, copy = _original_and_copy(spark, data_dir, "user_pageviews")
-    control = equality_checks(history, history, {"itself": []})
+    control = equality_checks(history, history, {"itself": []}, expect_equal=True)
     return control.unionByName(equality_checks(history, copy, _CHECKS))
 
 

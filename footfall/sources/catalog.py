@@ -14,7 +14,7 @@ from footfall import schemas
 from footfall.functions.columns import quote
 from footfall.sources.files import refuse_overwriting, write_snapshot
 from footfall.sources.storage import StoragePath
-from footfall.sources.workspace import shared_folder, unique_name
+from footfall.workspace import shared_folder, unique_name
 
 
 @dataclass(frozen=True)

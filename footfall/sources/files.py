@@ -65,7 +65,7 @@ def read_files(
     if file_format == "csv":
         text = read_text_fields(spark, path, schema and schema.names, options)
         fields = schema or infer_schema(text)
-        return text.select(*[_parse_field(field, settings).alias(field.name) for field in fields])
+        return text.select(*[parse_field(field, options).alias(field.name) for field in fields])
     reader = spark.read.format(file_format).options(**_STANDARD_JSON).options(**settings)
     if schema is None:
         return reader.load(path)
@@ -94,6 +94,17 @@ def read_text_fields(
     return reader.schema(text_schema).csv(path).select(*map(column, names))
 
 
+def parse_field(field: StructField, options: Options | None = None) -> Column:
+    """The text column of the field's name as the field's type; null where it cannot be read."""
+    text, (_, settings) = column(field.name), _resolve(options)
+    if isinstance(field.dataType, DateType):
+        return parse_date(text, settings.get("dateformat"))
+    if isinstance(field.dataType, TimestampType | TimestampNTZType):
+        if layout := settings.get("timestampformat"):
+            return F.try_to_timestamp(text, F.lit(layout)).cast(field.dataType)
+    return parse_strict(text, field.dataType)
+
+
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds any file to read at ``path``. A missing path is an error."""
     return bool(spark.read.text(path).inputFiles())
@@ -137,13 +148,3 @@ def _resolve(options: Options | None) -> tuple[str, dict]:
     given = [*TABLE_FILE_OPTIONS.items(), *(options or {}).items()]
     settings = {name.lower(): value for name, value in given}
     return settings.pop("format").lower(), settings
-
-
-def _parse_field(field: StructField, settings: Options) -> Column:
-    text = column(field.name)
-    if isinstance(field.dataType, DateType):
-        return parse_date(text, settings.get("dateformat"))
-    if isinstance(field.dataType, TimestampType | TimestampNTZType):
-        if layout := settings.get("timestampformat"):
-            return F.try_to_timestamp(text, F.lit(layout)).cast(field.dataType)
-    return parse_strict(text, field.dataType)

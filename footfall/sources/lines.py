@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
-from footfall.sources.workspace import checkpoint
+from footfall.workspace import checkpoint
 
 
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from footfall import schemas
+from footfall.session import small_table
 from footfall.sources.catalog import (
     read_table,
     register_external_table,
@@ -122,6 +123,15 @@ class PublishedTable:
         self.versions.commit({**(parts or {}), "snapshot": [folder]}, replaces=self._shown, **notes)
         self._show(folder)
 
+    def list_versions(self) -> DataFrame:
+        """Each published ``version`` with its ``folder`` and the ``last_date`` that it includes."""
+        numbers = range(1, self.versions.number + 1)
+        listed = [
+            (number, *parts["snapshot"], notes.get("last_date"))
+            for number, (parts, notes) in zip(numbers, map(self.versions.record, numbers))
+        ]
+        return small_table(self._spark, listed, "version int, folder string, last_date string")
+
     def roll_back(self, number: int) -> None:
         """Publish version ``number`` again; 0 is the snapshot that the table started from.
 

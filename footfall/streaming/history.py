@@ -11,8 +11,8 @@ from footfall.sources.catalog import read_table, table_location
 from footfall.sources.dataset import load, load_stream
 from footfall.sources.files import Options, has_files, stream_batches
 from footfall.sources.versions import PublishedTable
-from footfall.sources.workspace import new_folder
 from footfall.streaming.sinks import UpsertedTable, is_applied, start
+from footfall.workspace import new_folder
 
 
 def start_snapshot_stream(

@@ -8,8 +8,8 @@ from footfall import schemas
 from footfall.functions.dates import days_late
 from footfall.sources.dataset import load_stream
 from footfall.sources.files import read_snapshot
-from footfall.sources.workspace import new_folder
 from footfall.streaming.sinks import UpsertedTable, start
+from footfall.workspace import new_folder
 
 _PAGE_COUNTS = (
     "process_date date, pages string, views bigint, anonymous_views bigint, "

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.operators.joins import fits_broadcast, union_all
 from footfall.operators.timeline import join_spells
 from footfall.sources.dataset import load, load_stream
-from footfall.sources.workspace import new_folder
 from footfall.streaming.sinks import AppendedTable, UpsertedTable, start
+from footfall.workspace import new_folder
 
 # A user who stays away for longer than this has lapsed.
 LAPSE_DAYS = 7
@@ -29,7 +29,7 @@ def start_new_user_announcements(
 
     def announce(batch: DataFrame, micro_batch: int) -> None:
         known = history.select("email").union(announced.read().select("email"))
-        if fits_broadcast(batch.count()):
+        if fits_broadcast(batch):
             # The usual, small micro-batch thus costs a scan of the known users but no shuffle.
             known = known.join(F.broadcast(batch.distinct()), "email", "left_semi")
         newcomers = (

@@ -2,7 +2,7 @@ import pytest
 
 from footfall.operators import joins, skew, timeline
 from footfall.session import build_session
-from footfall.sources.workspace import unique_name
+from footfall.workspace import unique_name
 from tests.awkward_data import awkward_tables, write_dataset
 from tests.support import settings
 
@@ -13,6 +13,7 @@ def spark(tmp_path_factory):
         "footfall-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "2g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.enabled": "false",
@@ -28,7 +29,7 @@ def spark(tmp_path_factory):
 def nothing_is_small(spark, monkeypatch):
     """Sends tiny tables the ways of huge ones: salted keys, shuffled lookups, a long calendar."""
     monkeypatch.setattr(skew, "FEW_ROWS", 3)
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", -1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(timeline, "MAX_BITMAP_WORDS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield

@@ -1,6 +1,7 @@
 """The command line, run in the tests' own session. The files are made up."""
 
 import json
+import re
 
 import pytest
 
@@ -53,10 +54,12 @@ def test_updating_commands_can_be_repeated(spark, run, database, line):
     assert bag(read_table(spark, f"{database}.live")) == bag(MERGED)
 
 
-def test_a_nightly_run_can_be_rolled_back(spark, run, database):
+def test_a_nightly_run_can_be_rolled_back(spark, run, database, capsys):
     table = "--table db.live --root ~/root"
     batch = "--page-views-path ~/batch --process-date 2020-07-21"
     run(f"nightly {table} --initial-path ~/history {batch}")
+    run(f"versions {table}")
+    assert re.search(r"\|1 .*/root/data/.*\|2020-07-21", capsys.readouterr().out)
     run(f"roll-back {table} --version 0")
     assert bag(read_table(spark, f"{database}.live")) == bag(HISTORY)
 

@@ -16,7 +16,7 @@ from footfall.operators.compare import (
 from footfall.operators.fingerprint import fingerprint, recopy_differing_groups
 from footfall.plans.verification.migration import table_fingerprints
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import bag, table
+from tests.support import bag, final_plan, table
 
 PAIRS = "name string, size long"
 ROWS = [("a", 1), ("a", 1), (None, None), ("", 0)]
@@ -57,6 +57,15 @@ def test_other_schemas_are_not_compared(spark, other):
     )
 
 
+def test_skipping_equal_slices_hides_no_difference(spark):
+    left = spark.range(50_000).select((F.col("id") % 20_000).alias("number"))
+    right = left.where("number <> 7").union(table(spark, [(9,), (9,), (None,)], "number long"))
+    assert bag(diff_tables(left, right, expect_equal=True)) == bag(
+        [(7, 3, 0), (9, 3, 5), (None, 0, 1)]
+    )
+    assert final_plan(diff_tables(left, left, expect_equal=True)).startswith("EmptyRelation")
+
+
 def test_cells_of_any_type_are_compared(spark):
     left = [(1, ["a"], {"x": [1], "y": None}, (1, 2)), (2, None, {"x": None}, None)]
     right = [(1, ["b"], {"y": None, "x": [1]}, (1, 2)), (2, None, {}, (None, None))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.operators.compare import diff_floats
-from footfall.operators.joins import BROADCAST_ROWS, join_lookup
+from footfall.operators.joins import BROADCAST_BYTES, join_lookup
 from footfall.operators.merge import merge_batch
 from footfall.operators.ordering import number_rows, number_rows_within
 from footfall.operators.skew import HotKeys
@@ -79,9 +79,10 @@ def test_one_change_is_found_among_the_floats_of_a_flooding_key(spark):
     assert differences.collect() == [(None, 1, "changed", 0.0, -1.0)]
 
 
-@pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
-def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, size):
+def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, limit):
+    monkeypatch.setattr("footfall.operators.joins.BROADCAST_BYTES", limit)
     monkeypatch.setattr("footfall.operators.skew.FEW_ROWS", 3)
     pick = random.Random(4).choice
     hot = [("a", 1), ("a", None), (None, None), ("unlisted", 1)]
@@ -93,14 +94,17 @@ def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch
     keys = ["name", "the.kind"]
 
     assert HotKeys(rows, keys)
-    joined = join_lookup(rows, lookup, keys, how, lookup_rows=size)
+    joined = join_lookup(rows, lookup, keys, how)
     plain = rows.join(lookup, keys, how)
     assert joined.dtypes == plain.dtypes
     assert sorted(map(repr, joined.collect())) == sorted(map(repr, plain.collect()))
 
 
-@pytest.mark.parametrize("size", [BROADCAST_ROWS, BROADCAST_ROWS + 1])
-def test_only_a_counted_few_rows_are_broadcast(spark, size):
-    joined = join_lookup(spark.range(9), spark.range(3), "id", "inner", lookup_rows=size)
-    assert ("Broadcast" in final_plan(joined)) == (size == BROADCAST_ROWS)
+@pytest.mark.parametrize(
+    "rows, width, is_broadcast", [(3, 1000, True), (3000, 30_000, False), (2_000_000, 0, False)]
+)
+def test_only_what_is_measured_to_be_small_is_broadcast(spark, rows, width, is_broadcast):
+    lookup = spark.range(rows).withColumn("text", F.repeat(F.lit("x"), width))
+    joined = join_lookup(spark.range(-2, 3), lookup, "id", "left_semi", is_stored=True)
+    assert ("Broadcast" in final_plan(joined)) == is_broadcast
     assert bag(joined) == bag([(0,), (1,), (2,)])

@@ -2,7 +2,7 @@ from unittest import mock
 
 import pytest
 
-from footfall.sources.workspace import new_folder, shared_folder
+from footfall.workspace import new_folder, shared_folder
 
 
 def session_without_folder(master: str, configured: str | None = None) -> mock.Mock:
