@@ -216,7 +216,8 @@ def _parser() -> argparse.ArgumentParser:
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
-        named = names.add_parser(name, help=query.__doc__, description=query.__doc__)
+        summary = query.__doc__.partition("\n")[0]
+        named = names.add_parser(name, help=summary, description=query.__doc__)
         named.add_argument("--data-dir", required=True)
         named.add_argument("--output-path", help="write all rows here instead of showing the first")
     return parser

@@ -15,6 +15,7 @@ from footfall.functions.digests import digest, row_hash
 from footfall.functions.numbers import is_close, nan_as_null, total
 from footfall.operators.joins import union_all
 from footfall.operators.ordering import number_rows_within
+from footfall.operators.skew import gather_keys
 
 # Two floats agree if they are apart by no more than the wider of these.
 RELATIVE_TOLERANCE = 1e-5
@@ -57,7 +58,8 @@ def diff_tables(
     of a row are already counted together. With ``expect_equal``, a first scan compares the digests
     of some thousand slices, and only those that differ are shuffled: none, if the tables are equal.
     """
-    counted = _count_sides(*comparable(left, right, exclude), expect_equal)
+    both = _stack(*comparable(left, right, exclude))
+    counted = _count_sides(_differing_slices(both) if expect_equal else both)
     return counted.where(F.col("left_rows") != F.col("right_rows"))
 
 
@@ -149,7 +151,7 @@ def diff_cells(left: DataFrame, right: DataFrame, keys: Names, exclude: Names =
         for place, name in enumerate(values)
     ]
     differing_keys = (
-        _count_sides(left, right)
+        _count_sides(gather_keys(_stack(left, right), keys))
         .groupBy(*map(column, keys))
         .agg(
             F.bool_or(left_rows != right_rows).alias("_differs"),
@@ -240,15 +242,19 @@ def _stack(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def _count_sides(left: DataFrame, right: DataFrame, skip_equal_slices: bool = False) -> DataFrame:
-    """Each distinct row with its ``left_rows`` and ``right_rows``."""
-    both, is_left = _stack(left, right), F.col("_is_left")
-    if skip_equal_slices:
-        both = both.withColumn("_slice", F.pmod(row_hash(left.schema, seed=-1), F.lit(_SLICES)))
-        digests = both.groupBy("_slice", is_left).agg(digest(left.schema).alias("_digest"))
-        one_sided = digests.groupBy("_slice", "_digest").count().where(F.col("count") == 1)
-        both = both.join(F.broadcast(one_sided.select("_slice")), "_slice", "left_semi")
-    return both.groupBy(*map(column, left.columns)).agg(
+def _differing_slices(both: DataFrame) -> DataFrame:
+    """The stacked rows, without the hash slices that have the same digest on either side."""
+    fields = both.drop("_is_left").schema
+    sliced = both.withColumn("_slice", F.pmod(row_hash(fields, seed=-1), F.lit(_SLICES)))
+    digests = sliced.groupBy("_slice", "_is_left").agg(digest(fields).alias("_digest"))
+    one_sided = digests.groupBy("_slice", "_digest").count().where(F.col("count") == 1)
+    return sliced.join(F.broadcast(one_sided), "_slice", "left_semi").drop("_slice")
+
+
+def _count_sides(both: DataFrame) -> DataFrame:
+    """Each distinct one of the stacked rows, with its ``left_rows`` and ``right_rows``."""
+    is_left = F.col("_is_left")
+    return both.groupBy(*map(column, both.drop("_is_left").columns)).agg(
         F.count_if(is_left).alias("left_rows"), F.count_if(~is_left).alias("right_rows")
     )
 

@@ -9,38 +9,41 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from footfall.functions.columns import Names, all_of, as_names, column
 from footfall.functions.numbers import or_zero, total
+from footfall.operators.sketches import filter_blocks, membership_filter, probe_membership
 from footfall.operators.skew import HotKeys
 from footfall.workspace import checkpoint
 
 BROADCAST_BYTES = 64 * 2**20
 
-# What a hash table needs for a row, and for each of its fields, besides the values themselves.
+# What a hash table needs for a row, and for each of its fields, besides texts and nested values.
 _ROW_BYTES = 32
 _FIELD_BYTES = 8
+_FILTER_ROW_BYTES = _ROW_BYTES + 10 * _FIELD_BYTES
+_VARYING_TYPES = (StringType, BinaryType, ArrayType, MapType, StructType)
 
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Names, how: str, *, is_stored: bool = False
 ) -> DataFrame:
-    """Broadcast the lookup if it is measured to be small; otherwise use :func:`join_evenly`.
+    """Join in the way that shuffles the least of ``rows``, going by the lookup's measured size.
+
+    A small lookup is broadcast. Of a larger one, a Bloom filter is, and only the rows that pass it
+    are shuffled. If even that is too large, all rows are, by :func:`join_evenly`.
 
     The lookup is read several times, so unless it ``is_stored`` it is first computed and kept.
     Left to itself, Spark would only learn its size after it had begun to shuffle the large table.
     """
     keys, lookup = as_names(keys), lookup if is_stored else checkpoint(lookup)
-    if not fits_broadcast(lookup):
-        return join_evenly(rows, lookup, keys, how)
-    if how != "full":
-        return rows.join(F.broadcast(lookup), keys, how)
-
-    # Spark cannot broadcast a side of a full outer join. The lookup's unmatched rows are found by
-    # a second scan, of the keys alone, which yields no more keys than the lookup has.
-    met = rows.select(*map(column, keys)).join(F.broadcast(lookup), keys, "left_semi").distinct()
-    unmatched = lookup.join(F.broadcast(met), keys, "left_anti")
-    return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
+    if fits_broadcast(lookup):
+        return _join_broadcast(rows, lookup, keys, how)
+    hash_alike = all(rows.schema[key].dataType == lookup.schema[key].dataType for key in keys)
+    if hash_alike and filter_blocks(lookup.count()) * _FILTER_ROW_BYTES <= BROADCAST_BYTES:
+        return _join_screened(rows, lookup, keys, how)
+    return join_evenly(rows, lookup, keys, how)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -48,8 +51,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
     Neither a row count nor a file size would do: texts may be long, and they compress well.
     """
-    lengths = [or_zero(F.octet_length(column(name).cast("string"))) for name in rows.columns]
-    row_bytes = sum(lengths) + _ROW_BYTES + _FIELD_BYTES * len(lengths)
+    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(rows.columns))
+    for field in rows.schema:
+        if isinstance(field.dataType, _VARYING_TYPES):
+            row_bytes += or_zero(F.octet_length(column(field.name).cast("string")))
     return rows.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES
 
 
@@ -60,8 +65,40 @@ def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> Da
     Without any, this is Spark's plain join, which reuses what partitioning the sides have. With
     some, their rows are salted into pieces and each piece gets a copy of the key's lookup rows.
     """
-    keys = as_names(keys)
-    hot = HotKeys(rows, keys)
+    return _join_shuffled(rows, lookup, as_names(keys), how, HotKeys(rows, keys))
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """The rows of one or more tables, by column name. A column that a table lacks is null there.
+
+    Grouping such a union does the work of a join, and shrinks hot keys before the shuffle.
+    """
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)
+
+
+def _join_broadcast(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    if how != "full":
+        return rows.join(F.broadcast(lookup), keys, how)
+    # Spark cannot broadcast a side of a full outer join. The lookup's unmatched rows are found by
+    # a second scan, of the keys alone, which yields no more keys than the lookup has.
+    met = rows.select(*map(column, keys)).join(F.broadcast(lookup), keys, "left_semi").distinct()
+    unmatched = lookup.join(F.broadcast(met), keys, "left_anti")
+    return union_all([rows.join(F.broadcast(lookup), keys, "left"), unmatched])
+
+
+def _join_screened(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    screen = F.broadcast(checkpoint(membership_filter(lookup, keys)))
+    probed, may_match = probe_membership(rows, keys, screen, "_may_match"), F.col("_may_match")
+    candidates = probed.where(may_match).drop("_may_match")
+    joined = _join_shuffled(candidates, lookup, keys, how, HotKeys(rows, keys))
+    if how in ("inner", "left_semi"):
+        return joined
+    return union_all([joined, probed.where(~may_match).drop("_may_match")])
+
+
+def _join_shuffled(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str, hot: HotKeys
+) -> DataFrame:
     if not hot:
         return rows.join(lookup, keys, how)
 
@@ -77,11 +114,3 @@ def join_evenly(rows: DataFrame, lookup: DataFrame, keys: Names, how: str) -> Da
         # A hot key was seen in ``rows``, so a copy that met an empty piece is no unmatched row.
         joined = joined.where(F.col("_pieces").isNotNull() | (F.col("_copies") == 1))
     return joined.drop("_piece", "_pieces", "_copies")
-
-
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """The rows of one or more tables, by column name. A column that a table lacks is null there.
-
-    Grouping such a union does the work of a join, and shrinks hot keys before the shuffle.
-    """
-    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), tables)

@@ -131,7 +131,8 @@ def align(
 
     The history is shuffled once, and the summary stays where its aggregation left it. Only if a key
     floods the history is the join salted. A history that is bucketed by the keys is not shuffled.
-    Nor is it with ``expect_small``, if the summary is then measured to be fit for a broadcast.
+    With ``expect_small``, the summary is first measured, and if it is small enough, only the stored
+    rows that it may match are shuffled, or none at all.
     """
     keys, values = as_names(keys), as_names(values)
     stored = _side(history, keys, values, "stored_", "in_history")

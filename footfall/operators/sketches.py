@@ -19,7 +19,7 @@ _PARTITIONS_PER_SKETCH = 64
 
 # A key sets one bit in each word of one block. That takes 2 bytes per key, and about one unknown
 # key in a thousand passes for a known one.
-_FILTER_WORDS = [f"word_{place}" for place in range(8)]
+_FILTER_WORDS = [f"_word_{place}" for place in range(8)]
 _KEYS_PER_BLOCK = 32
 
 
@@ -83,41 +83,44 @@ def heavy_hitters(rows: DataFrame, key: str, share: float) -> DataFrame:
     )
 
 
-def membership_filter(rows: DataFrame, key: str) -> DataFrame:
-    """A blocked Bloom filter of the non-null keys, as a table with one row per block.
+def filter_blocks(key_count: int) -> int:
+    """The most rows that a :func:`membership_filter` of this many keys can have."""
+    return key_count // _KEYS_PER_BLOCK + 1
+
+
+def membership_filter(rows: DataFrame, keys: Names) -> DataFrame:
+    """A blocked Bloom filter of the keys without nulls, as a table with one row per block.
 
     Being a table, it is built, stored and probed in parallel and never has to fit one machine.
     """
-    blocks = F.lit(rows.count() // _KEYS_PER_BLOCK + 1).cast("bigint")
-    bits = _filter_bits(column(key))
+    keys = list(map(column, as_names(keys)))
+    blocks = F.lit(filter_blocks(rows.count())).cast("bigint")
     return (
-        rows.where(column(key).isNotNull())
-        .groupBy(_filter_block(column(key), blocks).alias("block"))
-        .agg(*[F.bit_or(bit).alias(word) for word, bit in bits.items()])
-        .withColumn("blocks", blocks)
+        rows.where(all_of(key.isNotNull() for key in keys))
+        .groupBy(_filter_block(keys, blocks).alias("_block"))
+        .agg(*[F.bit_or(bit).alias(word) for word, bit in _filter_bits(keys).items()])
+        .withColumn("_blocks", blocks)
     )
 
 
-def probe_membership(rows: DataFrame, key: str, membership: DataFrame, name: str) -> DataFrame:
+def probe_membership(rows: DataFrame, keys: Names, membership: DataFrame, name: str) -> DataFrame:
     """Add the filter's answer as ``name``: false if the key is surely absent, else true."""
-    size = membership.select("blocks").first()
-    blocks = F.lit(size.blocks if size else 1)
-    bits = _filter_bits(column(key))
-    is_set = all_of(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    keys = list(map(column, as_names(keys)))
+    [blocks] = membership.select("_blocks").first() or [1]
+    are_set = [F.col(word).bitwiseAND(bit) != 0 for word, bit in _filter_bits(keys).items()]
+    passes = all_of([*(key.isNotNull() for key in keys), *are_set]).eqNullSafe(True)
     # The filter's bits do not compress, so Spark can rely on its stored size to choose the join.
-    in_block = _filter_block(column(key), blocks) == F.col("block")
-    return rows.join(membership, in_block, "left").select(
-        *map(column, rows.columns), (column(key).isNotNull() & is_set).eqNullSafe(True).alias(name)
-    )
+    probed = rows.join(membership, _filter_block(keys, F.lit(blocks)) == F.col("_block"), "left")
+    return probed.select(*map(column, rows.columns), passes.alias(name))
 
 
-def _filter_block(key: Column, blocks: Column) -> Column:
-    return F.pmod(F.xxhash64(key), blocks)
+def _filter_block(keys: list[Column], blocks: Column) -> Column:
+    return F.pmod(F.xxhash64(*keys), blocks)
 
 
-def _filter_bits(key: Column) -> dict[str, Column]:
+def _filter_bits(keys: list[Column]) -> dict[str, Column]:
     """The key's bit in each word, chosen by six bits of a second hash."""
-    choices = F.xxhash64(F.lit("bits"), key)
+    choices = F.xxhash64(F.lit("bits"), *keys)
     one = F.lit(1).cast("bigint")
     return {
         word: F.call_function(

@@ -41,7 +41,7 @@ class HotKeys:
         key_rows = F.col("count") / fraction
         found = (
             rows.select(*[column(key).alias(name) for key, name in self._names.items()])
-            .sample(fraction, seed=0)
+            .sample(fraction=fraction, seed=0)
             .groupBy(*self._names.values())
             .count()
             .where(key_rows > max(_HOT_SHARE * task_rows, FEW_ROWS))
@@ -68,8 +68,18 @@ class HotKeys:
         """:meth:`mark` the rows, and add the ``_piece``, from 0, that each of them goes to.
 
         A random salt could send a row elsewhere when its task is retried, and so lose or double
-        it. This one stays the same. The input partition spreads rows that are equal throughout.
+        it. This one stays the same. Rows that are equal throughout are dealt out by their input
+        partition, so a piece gets no more of them than a few tasks of the scan held.
         """
         marked = self.mark(rows.withColumn("_origin", F.spark_partition_id()))
-        piece = F.pmod(F.xxhash64(row_hash(rows.schema), "_origin"), "_pieces")
+        piece = F.pmod(F.pmod(row_hash(rows.schema), "_pieces") + F.col("_origin"), "_pieces")
         return marked.withColumn("_piece", piece).drop("_origin")
+
+
+def gather_keys(rows: DataFrame, keys: Names) -> DataFrame:
+    """Shuffle by ``keys`` once, for several groupings that include them, unless a key is hot.
+
+    This suits tables with few rows per key, which aggregating first would hardly shrink. With a hot
+    key the rows stay where they are, and each grouping shrinks or spreads them in its own shuffle.
+    """
+    return rows if HotKeys(rows, keys) else rows.repartition(*map(column, as_names(keys)))

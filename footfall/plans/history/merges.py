@@ -29,7 +29,7 @@ def change_feed(history: DataFrame, summary: DataFrame) -> DataFrame:
 
     ``change_kind`` is ``insert`` or ``update``. The ``old_`` columns hold the stored values, and
     the history's own columns the new ones. A null count that turns into 0 is an update too.
-    The summary is measured first; if it is small, the history is only scanned and not shuffled.
+    The summary is measured first; if it is small, the idle users are scanned but not shuffled.
     """
     new = merged_values(IN_RUN_ORDER)
     unchanged = all_of(value.eqNullSafe(F.col(f"stored_{name}")) for name, value in new.items())

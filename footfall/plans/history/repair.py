@@ -10,6 +10,7 @@ from footfall.functions.numbers import or_zero, total
 from footfall.operators.components import connected_components
 from footfall.operators.joins import union_all
 from footfall.operators.merge import folded_history_columns
+from footfall.operators.skew import gather_keys
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
 from footfall.sources.files import refuse_overwriting, write_snapshot
 from footfall.workspace import checkpoint, new_folder
@@ -83,9 +84,10 @@ def fold_address_variants(history: DataFrame) -> DataFrame:
     folded into one with a null email.
     """
     return (
-        history.groupBy(*schemas.HISTORY.names)
+        gather_keys(history.withColumn("address", address_key(F.col("email"))), "address")
+        .groupBy("address", *schemas.HISTORY.names)
         .agg(F.count("*").alias("copies"))
-        .groupBy(address_key(F.col("email")).alias("email"))
+        .groupBy(F.col("address").alias("email"))
         .agg(*folded_history_columns(), F.sum("copies").alias("source_rows"))
     )
 

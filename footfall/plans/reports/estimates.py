@@ -50,7 +50,7 @@ def estimate_active_users(daily_sketches: DataFrame) -> DataFrame:
 def store_known_users(history: DataFrame, path: str) -> DataFrame:
     """Write a filter of the history's emails, about 2 bytes per row, to ``path``, and return it."""
     # Rebalancing keeps a small filter in one file, where footers would otherwise outweigh it.
-    return write_snapshot(membership_filter(history, "email").hint("rebalance", "block"), path)
+    return write_snapshot(membership_filter(history, "email").hint("rebalance", "_block"), path)
 
 
 def screen_users(batch: DataFrame, known_users: DataFrame) -> DataFrame:

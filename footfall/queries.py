@@ -1,7 +1,7 @@
 """The ready-made queries by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from footfall.models import automation, recommendations, returns, segments
-from footfall.plans.history import erasure, merges, nightly, rebuild, repair, run_log
+from footfall.plans.history import cutover, erasure, merges, nightly, rebuild, repair, run_log
 from footfall.plans.intake import deliveries, monitoring, spelling, validation
 from footfall.plans.reports import activity, audience, estimates
 from footfall.plans.verification import coverage, migration
@@ -31,6 +31,8 @@ QUERIES = {
         repair.history_consolidation,
         repair.linked_address_merge,
         erasure.user_erasure,
+        cutover.external_history_table,
+        cutover.managed_table_replace,
         validation.csv_quarantine,
         validation.csv_header_audit,
         deliveries.view_archive_load,

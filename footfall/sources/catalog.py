@@ -3,6 +3,7 @@
 Tables are named ``table`` or ``database.table``.
 """
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from footfall.sources.files import refuse_overwriting, write_snapshot
 from footfall.sources.storage import StoragePath
 from footfall.workspace import shared_folder, unique_name
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -141,8 +144,7 @@ def register_external_table(
             statement += f" PARTITIONED BY {_column_list(partition_by)}"
         spark.sql(f"{statement} LOCATION :path", args=location)
         return
-    if _details(spark, table)["Type"] != "EXTERNAL":
-        raise ValueError(f"{table} exists and is not an external table")
+    _require_external(spark, table)
     if spark.table(sql_name(table)).schema.simpleString() != schema.simpleString():
         raise ValueError(f"{table} exists with other columns than {schema.simpleString()}")
     spark.sql(f"ALTER TABLE {sql_name(table)} SET LOCATION :path", args=location)
@@ -151,10 +153,14 @@ def register_external_table(
 def overwrite_external_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace the files in an external table's folder, and return what the table then shows.
 
-    Readers see a gap while this runs; a ``PublishedTable`` avoids that.
+    The old rows cannot be brought back, so their number is logged first. Readers see a gap while
+    this runs; a ``PublishedTable`` avoids both.
     """
-    write_snapshot(rows, table_location(rows.sparkSession, table))
-    return read_table(rows.sparkSession, table)
+    spark = rows.sparkSession
+    _require_external(spark, table)
+    log.info("replacing the %d rows of %s", read_table(spark, table).count(), table)
+    write_snapshot(rows, table_location(spark, table))
+    return read_table(spark, table)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
@@ -184,6 +190,11 @@ def _create_database_of(spark: SparkSession, table: str, warehouse: str | None =
         spark.sql(statement)
 
 
+def _require_external(spark: SparkSession, table: str) -> None:
+    if _details(spark, table).get("Type") != "EXTERNAL":
+        raise ValueError(f"{table} exists and is not an external table")
+
+
 def _create_statement(table: str, schema: StructType) -> str:
     return f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet"
 

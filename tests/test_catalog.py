@@ -44,6 +44,8 @@ def test_registering_never_takes_over_a_different_table(spark, database, tmp_pat
     register_external_table(spark, f"{database}.batch", str(tmp_path), schemas.BATCH)
     with pytest.raises(ValueError, match="not an external table"):
         register_external_table(spark, f"{database}.managed", str(tmp_path))
+    with pytest.raises(ValueError, match="not an external table"):
+        overwrite_external_table(history_of(spark, SECOND), f"{database}.managed")
     with pytest.raises(ValueError, match="other columns"):
         register_external_table(spark, f"{database}.batch", str(tmp_path))
 

@@ -11,6 +11,7 @@ from footfall.operators import joins
 from footfall.operators.merge import merge_batch
 from footfall.plans.history import merges
 from footfall.plans.history.rebuild import rebuild_history
+from footfall.plans.history.repair import fold_address_variants
 from footfall.plans.history.run_log import apply_runs
 from footfall.plans.reports import activity
 from footfall.plans.verification import migration
@@ -97,8 +98,16 @@ def test_a_bucketed_history_is_not_shuffled(spark, database):
     assert plan.count("- Exchange ") == 1
 
 
-@pytest.mark.parametrize("query", [migration.table_diff, migration.table_diff_float_tolerance])
-def test_a_table_diff_takes_one_shuffle(spark, query):
+@pytest.mark.parametrize(
+    "query",
+    [
+        migration.table_diff,
+        migration.keyed_cell_diff,
+        migration.table_diff_float_tolerance,
+        lambda spark, data_dir: fold_address_variants(load(spark, data_dir, "user_pageviews")),
+    ],
+)
+def test_a_diff_or_a_consolidation_takes_one_shuffle(spark, query):
     assert final_plan(query(spark, dataset("sf0.001"))).count("- Exchange ") == 1
 
 

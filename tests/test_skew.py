@@ -1,12 +1,15 @@
 """Hot keys: they are found, they are shared between tasks, and that changes no result."""
 
 import random
+import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.operators.compare import diff_floats
+from footfall.operators import joins, skew
+from footfall.operators.compare import assert_tables_equal, diff_floats
 from footfall.operators.joins import BROADCAST_BYTES, join_lookup
 from footfall.operators.merge import merge_batch
 from footfall.operators.ordering import number_rows, number_rows_within
@@ -50,6 +53,12 @@ def test_only_the_flooding_key_is_hot(spark, hot):
     assert not HotKeys(history, "page_view")
 
 
+def test_a_retried_task_sends_each_row_to_the_same_piece_in_any_order(spark):
+    history = flooded_history(spark, "kiosk")
+    hot = HotKeys(history, "email")
+    assert_tables_equal(hot.salt(history), hot.salt(history.sortWithinPartitions(F.rand())))
+
+
 @pytest.mark.parametrize("hot, identical", [("kiosk", False), ("kiosk", True), (None, False)])
 def test_a_key_that_floods_the_history_is_merged_by_many_tasks(spark, hot, identical):
     history = flooded_history(spark, hot, identical)
@@ -79,11 +88,11 @@ def test_one_change_is_found_among_the_floats_of_a_flooding_key(spark):
     assert differences.collect() == [(None, 1, "changed", 0.0, -1.0)]
 
 
-@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+@pytest.mark.parametrize("limit", [BROADCAST_BYTES, 500, 0], ids=["broadcast", "screen", "salt"])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti", "full"])
-def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, limit):
-    monkeypatch.setattr("footfall.operators.joins.BROADCAST_BYTES", limit)
-    monkeypatch.setattr("footfall.operators.skew.FEW_ROWS", 3)
+def test_every_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch, how, limit):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", limit)
+    monkeypatch.setattr(skew, "FEW_ROWS", 3)
     pick = random.Random(4).choice
     hot = [("a", 1), ("a", None), (None, None), ("unlisted", 1)]
     rare = [(f"rare{number}", 2) for number in range(30)]
@@ -101,10 +110,30 @@ def test_either_way_of_joining_gives_the_rows_of_a_plain_join(spark, monkeypatch
 
 
 @pytest.mark.parametrize(
-    "rows, width, is_broadcast", [(3, 1000, True), (3000, 30_000, False), (2_000_000, 0, False)]
+    "rows, width, fits", [(3, 1000, True), (3000, 30_000, False), (2_000_000, 0, False)]
 )
-def test_only_what_is_measured_to_be_small_is_broadcast(spark, rows, width, is_broadcast):
+def test_only_what_is_measured_to_be_small_is_broadcast(spark, rows, width, fits):
     lookup = spark.range(rows).withColumn("text", F.repeat(F.lit("x"), width))
     joined = join_lookup(spark.range(-2, 3), lookup, "id", "left_semi", is_stored=True)
-    assert ("Broadcast" in final_plan(joined)) == is_broadcast
+    assert bool(re.search("BroadcastHashJoin.*LeftSemi", final_plan(joined))) == fits
     assert bag(joined) == bag([(0,), (1,), (2,)])
+
+
+def test_nothing_is_broadcast_if_even_a_filter_is_too_large(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    joined = join_lookup(spark.range(9), spark.range(1000), "id", "inner")
+    assert "Broadcast" not in final_plan(joined)
+
+
+def test_a_larger_lookup_shuffles_hardly_more_than_the_rows_that_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 100_000)
+    lookup = spark.range(0, ROWS, step=50)
+    with mock.patch.object(joins, "_join_shuffled", wraps=joins._join_shuffled) as shuffle:
+        assert join_lookup(spark.range(ROWS), lookup, "id", "left_anti").count() == 0.98 * ROWS
+    assert shuffle.call_args.args[0].count() < 0.025 * ROWS
+
+
+def test_keys_of_different_widths_still_match(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1000)
+    lookup = spark.range(100).select(F.col("id").cast("int"))
+    assert join_lookup(spark.range(50, 150), lookup, "id", "inner").count() == 50
