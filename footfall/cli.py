@@ -9,15 +9,18 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall import schemas
 from footfall.operators.compare import diff_tables
 from footfall.operators.profile import profile_tables
+from footfall.plans.history.erasure import erase_users
 from footfall.plans.history.nightly import catch_up, update_history
+from footfall.plans.history.rebuild import rebuild_history
 from footfall.plans.history.run_log import apply_requests
 from footfall.plans.history.snapshot_job import run_snapshot_job, run_snapshot_job_today
+from footfall.plans.intake.deliveries import archive_batches
 from footfall.plans.intake.validation import audit_headers, quarantine_bad_lines
 from footfall.plans.verification.acceptance import check_acceptance
 from footfall.queries import QUERIES
 from footfall.session import build_session
 from footfall.settings import read_document
-from footfall.sources.catalog import register_external_table
+from footfall.sources.catalog import read_table, register_external_table
 from footfall.sources.files import read_batch, read_snapshot, write_snapshot
 from footfall.sources.lines import read_numbered_lines
 from footfall.sources.manifest import Manifest, load_manifest, unload_manifest
@@ -66,12 +69,12 @@ def _nightly(spark: SparkSession, args: Arguments) -> None:
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
     """Merge every day of the kept views that the history table lacks."""
-    catch_up(_history(spark, args), read_snapshot(spark, args.views_path, schemas.VIEWS))
+    catch_up(_history(spark, args), _views(spark, args))
 
 
 def _apply_requests(spark: SparkSession, args: Arguments) -> None:
     """Merge each batch that a run log requests into the history table, once."""
-    views = read_snapshot(spark, args.views_path, schemas.VIEWS)
+    views = _views(spark, args)
     requests = read_snapshot(spark, args.run_log_path, schemas.RUN_LOG)
     apply_requests(_history(spark, args), views, requests)
 
@@ -102,6 +105,24 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     _show(audit_headers(lines).where("verdict <> 'ok' OR repeated_headers > 0"))
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep delivered batches in an archive table that is stored by day."""
+    archive_batches(_views(spark, args), args.table, args.root)
+
+
+def _rebuild(spark: SparkSession, args: Arguments) -> None:
+    """Create or replace a history table from nothing but the kept views."""
+    rebuild_history(_views(spark, args), args.table, args.buckets)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Copy Parquet folders without the users who asked to be forgotten, and write a receipt."""
+    changes = read_snapshot(spark, args.changes_path, schemas.ACCOUNT_CHANGES)
+    tables = {name: spark.read.parquet(path) for name, path in args.folder}
+    receipt = erase_users(changes, tables, args.output_path)
+    write_snapshot(receipt, args.receipt_path, [args.output_path, args.changes_path])
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the files that a manifest lists into their tables."""
     _show(profile_tables(spark, load_manifest(spark, _manifest(spark, args), dict(args.option))))
@@ -147,6 +168,12 @@ def _history(spark: SparkSession, args: Arguments) -> PublishedTable:
     return PublishedTable(spark, args.table, args.root, args.initial_path)
 
 
+def _views(spark: SparkSession, args: Arguments) -> DataFrame:
+    if args.views_table:
+        return read_table(spark, args.views_table)
+    return read_snapshot(spark, args.views_path, schemas.VIEWS)
+
+
 def _manifest(spark: SparkSession, args: Arguments) -> Manifest:
     return Manifest.from_document(read_document(spark, args.manifest))
 
@@ -172,6 +199,13 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(option, required=True)
         return added
 
+    def command_on_views(name: str, run: Callable, *required: str) -> argparse.ArgumentParser:
+        added = command(name, run, *required)
+        views = added.add_mutually_exclusive_group(required=True)
+        views.add_argument("--views-path", help="a Parquet folder of parsed views")
+        views.add_argument("--views-table", help="a table of parsed views, such as the archive")
+        return added
+
     snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("--config", help="JSON file with defaults for the options below")
     for option in ("--page-views-path", "--user-pageviews-tab", "--output-path"):
@@ -182,8 +216,8 @@ def _parser() -> argparse.ArgumentParser:
 
     for updating in (
         command("nightly", _nightly, "--page-views-path", "--process-date"),
-        command("catch-up", _catch_up, "--views-path"),
-        command("apply-requests", _apply_requests, "--views-path", "--run-log-path"),
+        command_on_views("catch-up", _catch_up),
+        command_on_views("apply-requests", _apply_requests, "--run-log-path"),
     ):
         updating.add_argument("--table", required=True, help="the history table")
         updating.add_argument("--root", required=True, help="folder for its snapshots and records")
@@ -201,6 +235,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("validate", _validate, "--page-views-path", "--accepted-path", "--quarantine-path")
 
+    command_on_views("archive", _archive, "--table", "--root")
+
+    rebuild = command_on_views("rebuild", _rebuild, "--table")
+    rebuild.add_argument("--buckets", type=int, help="store it in this many buckets by email")
+
+    erase = command("erase", _erase, "--changes-path", "--output-path", "--receipt-path")
+    erase.add_argument("--folder", required=True, **_PAIRS | {"metavar": ("NAME", "PATH")})
+
     load = command("load", _load, "--manifest")
     load.add_argument("--option", help="a reader option for all entries", **_PAIRS)
     command("unload", _unload, "--manifest")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.columns import Names, column
-from footfall.functions.numbers import or_zero, total
+from footfall.functions.numbers import total
 from footfall.operators.compare import comparable
 from footfall.operators.joins import union_all
 from footfall.session import small_table
@@ -21,30 +21,42 @@ def profile_tables(spark: SparkSession, tables: Mapping[str, DataFrame]) -> Data
     The cells of all tables are counted in one aggregation, so the number of stages does not grow
     with the number of tables or columns.
     """
-    listed = [
-        (name, column_no, *described, table_no)
-        for table_no, (name, rows) in enumerate(tables.items())
-        for column_no, described in enumerate(rows.dtypes, start=1)
-    ]
-    listing = small_table(spark, listed, _LISTING)
-    if not listed:
-        return listing.drop("table_no").withColumns(dict.fromkeys(_COUNTS, F.lit(0).cast("bigint")))
-
-    cells = union_all(_cells(rows, table_no) for table_no, rows in enumerate(tables.values()))
-    is_null, place = F.col("is_null"), ["table_no", "column_no"]
+    cells = union_all(
+        [
+            small_table(spark, [], "table_no int, column_no int, is_null boolean"),
+            *[_cells(rows, table_no) for table_no, rows in enumerate(tables.values())],
+        ]
+    )
+    is_null = F.col("is_null")
     counted = (
         cells.groupBy(*map(column, cells.columns))
         .count()
-        .groupBy(*place)
+        .groupBy("table_no", "column_no")
         .agg(
             F.sum("count").alias("row_count"),
             total(F.when(is_null, F.col("count"))).alias("null_count"),
             F.count_if(~is_null).alias("distinct_count"),
         )
     )
-    # ``counted`` has one row per listed column at most, and none for those of an empty table.
-    return listing.join(F.broadcast(counted), place, "left").select(
-        *listing.drop("table_no").columns, *[or_zero(name).alias(name) for name in _COUNTS]
+    return list_columns(spark, tables, counted).fillna(0, _COUNTS)
+
+
+def list_columns(
+    spark: SparkSession, tables: Mapping[str, DataFrame], findings: DataFrame
+) -> DataFrame:
+    """Every column of the named tables with its type, and the ``findings`` about it if it has any.
+
+    Findings are keyed by ``table_no``, from 0, and ``column_no``, from 1. With one row per column
+    at most, they are broadcast.
+    """
+    listed = [
+        (name, column_no, *described, table_no)
+        for table_no, (name, rows) in enumerate(tables.items())
+        for column_no, described in enumerate(rows.dtypes, start=1)
+    ]
+    listing, place = small_table(spark, listed, _LISTING), ["table_no", "column_no"]
+    return listing.join(F.broadcast(findings), place, "left").select(
+        *listing.drop("table_no").columns, *findings.drop(*place).columns
     )
 
 

@@ -1,15 +1,17 @@
 """Keeping every delivered batch by day, so that any day can be rerun."""
 
-import datetime
+import re
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schemas
-from footfall.functions.dates import Day, date_literal, days_late
+from footfall.functions.dates import Day, as_process_date, date_literal, days_late
 from footfall.sources.catalog import private_table, read_table, register_external_table, sql_name
 from footfall.sources.dataset import load
+from footfall.sources.storage import StoragePath
 from footfall.workspace import new_folder
 
 _PARTITIONS = ["process_date", "batch_id"]
@@ -20,7 +22,32 @@ _ARCHIVE = StructType(sorted(schemas.VIEWS, key=lambda field: field.name in _PAR
 # A load may write this many times the files that perfectly ordered input would give.
 _FILES_TOLERATED = 2
 
-_Partition = tuple[datetime.date, int]
+# A file of this name in a batch's folder says that the batch has since come under other days.
+_SUPERSEDED = "_SUPERSEDED"
+
+
+class _Partition(NamedTuple):
+    """The views of one batch on one day."""
+
+    day: str
+    batch_id: int
+
+    @classmethod
+    def parse(cls, path: str) -> "_Partition":
+        """The partition that a path lies in."""
+        day, batch_id = re.findall(r"process_date=([^/]+)/batch_id=(-?\d+)", path)[-1]
+        return cls(day, int(batch_id))
+
+    @property
+    def folder(self) -> str:
+        """Its place under the archive's folder."""
+        return f"process_date={self.day}/batch_id={self.batch_id}"
+
+    @property
+    def spec(self) -> str:
+        """Its name in a statement."""
+        day = as_process_date(self.day)
+        return f"PARTITION (process_date = '{day}', batch_id = '{self.batch_id}')"
 
 
 def archive_batches(views: DataFrame, table: str, path: str) -> DataFrame:
@@ -29,36 +56,21 @@ def archive_batches(views: DataFrame, table: str, path: str) -> DataFrame:
     Each batch has a folder of its own under each of its days, and a load replaces only the
     folders of the batches it brings. So late batches join their day, and a repeated or restarted
     load doubles nothing. If a batch comes again under another date, its old folder leaves the
-    table but stays on storage.
+    table but stays on storage; read the archive through the table, not by its path.
     """
     spark = views.sparkSession
-    # There is one of these per delivery and day, the same as in the catalog's own list.
-    spread = (
-        views.select(*_PARTITIONS, F.spark_partition_id().alias("task"))
-        .groupBy(*_PARTITIONS)
-        .agg(F.count_distinct("task").alias("files"), F.max("task").alias("last_task"))
-        .collect()
-    )
-    loading = {(part.process_date, part.batch_id) for part in spread}
-    if any(None in partition for partition in loading):
-        raise ValueError("every archived view needs a process_date and a batch_id")
+    root = StoragePath(spark, path)
     register_external_table(spark, table, path, _ARCHIVE, _PARTITIONS)
+    loaded = _write_partitions(views, path)
 
-    # Deliveries that follow one another in the input make large files without a shuffle. Mixed
-    # ones would make a file per task and batch; rebalancing gathers them, and splits a huge batch.
-    rows = views.select(*_ARCHIVE.names)
-    tasks = 1 + max((part.last_task for part in spread), default=0)
-    if sum(part.files for part in spread) > _FILES_TOLERATED * (tasks + len(spread)):
-        rows = rows.hint("rebalance", *_PARTITIONS)
-    writer = rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(path)
+    def stored(suffix: str = "") -> set[_Partition]:
+        return set(map(_Partition.parse, root.matches(f"process_date=*/batch_id=*{suffix}")))
 
-    batch_ids = {batch_id for _, batch_id in loading}
-    listed = _listed_partitions(spark, table)
-    if moved := {(day, batch_id) for day, batch_id in listed - loading if batch_id in batch_ids}:
-        spark.sql(f"ALTER TABLE {sql_name(table)} DROP {', '.join(map(_spec, moved))}")
-    if added := loading - listed:
-        spark.sql(f"ALTER TABLE {sql_name(table)} ADD IF NOT EXISTS {' '.join(map(_spec, added))}")
+    current, batch_ids = stored() - stored(f"/{_SUPERSEDED}"), {part.batch_id for part in loaded}
+    moved = {part for part in current - loaded if part.batch_id in batch_ids}
+    for part in moved:
+        (root / part.folder / _SUPERSEDED).create_text("")
+    _list_exactly(spark, table, current - moved)
     return read_table(spark, table)
 
 
@@ -80,17 +92,38 @@ def describe_batches(views: DataFrame) -> DataFrame:
     )
 
 
-def _listed_partitions(spark: SparkSession, table: str) -> set[_Partition]:
-    listed = set()
-    for (folder,) in spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect():
-        day, batch_id = (level.partition("=")[2] for level in folder.split("/"))
-        listed.add((datetime.date.fromisoformat(day), int(batch_id)))
-    return listed
-
+def _write_partitions(views: DataFrame, path: str) -> set[_Partition]:
+    """Replace the folders of the partitions that ``views`` has rows for, and return those."""
+    # There is one of these per delivery and day, the same as in the catalog's own list.
+    spread = (
+        views.select(*_PARTITIONS, F.spark_partition_id().alias("task"))
+        .groupBy(*_PARTITIONS)
+        .agg(F.count_distinct("task").alias("files"), F.max("task").alias("last_task"))
+        .collect()
+    )
+    if any(None in (part.process_date, part.batch_id) for part in spread):
+        raise ValueError("every archived view needs a process_date and a batch_id")
 
-def _spec(partition: _Partition) -> str:
-    day, batch_id = partition
-    return f"PARTITION (process_date = '{day.isoformat()}', batch_id = '{batch_id:d}')"
+    # Deliveries that follow one another in the input make large files without a shuffle. Mixed
+    # ones would make a file per task and batch; rebalancing gathers them, and splits a huge batch.
+    rows = views.select(*_ARCHIVE.names)
+    tasks = 1 + max((part.last_task for part in spread), default=0)
+    if sum(part.files for part in spread) > _FILES_TOLERATED * (tasks + len(spread)):
+        rows = rows.hint("rebalance", *_PARTITIONS)
+    writer = rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").parquet(path)
+    return {_Partition(part.process_date.isoformat(), part.batch_id) for part in spread}
+
+
+def _list_exactly(spark: SparkSession, table: str, partitions: set[_Partition]) -> None:
+    """Make the catalog list these partitions. This also restores an entry that was lost."""
+    name = sql_name(table)
+    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
+    listed = {_Partition.parse(row.partition) for row in shown}
+    if gone := [part.spec for part in listed - partitions]:
+        spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")
+    if added := [part.spec for part in partitions - listed]:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
 
 
 def view_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Bringing exported files in as tables, and reporting what they hold."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +14,9 @@ from footfall.operators.joins import union_all
 from footfall.session import run_together, small_table
 from footfall.sources.catalog import Namespace, database_exists_for, read_table, table_exists
 from footfall.sources.files import Options, has_files, parse_field, read_text_fields
-from footfall.sources.inference import infer_columns
+from footfall.sources.inference import infer_column_types
 from footfall.sources.manifest import Manifest
 
-_FOLDER_COLUMNS = (
-    "folder string, column_no int, column_name string, data_type string, filled_rows bigint"
-)
 _LOSSES = (
     "table_name string, column_name string, data_type string, "
     "filled_fields bigint, lost_fields bigint, example string"
@@ -56,13 +54,8 @@ def describe_folders(
             return read_text_fields(spark, path, options=options)
         return spark.range(0).select()
 
-    inferred = infer_columns(run_together(spark, text_in, folders.values()))
-    described = [
-        (folder, number, found.name, found.data_type.simpleString(), found.filled_rows)
-        for folder, columns in zip(folders, inferred)
-        for number, found in enumerate(columns, start=1)
-    ]
-    return small_table(spark, described, _FOLDER_COLUMNS)
+    tables = dict(zip(folders, run_together(spark, text_in, folders.values())))
+    return infer_column_types(spark, tables).withColumnRenamed("table_name", "folder")
 
 
 def count_losses(
@@ -94,10 +87,11 @@ def take_inventory(
 ) -> DataFrame:
     """For each listed table: whether it and its database exist, and its number of rows."""
 
-    def status(listed: str) -> tuple:
+    def status(listed: str) -> DataFrame:
         table = namespace.resolve(listed)
-        exists = table_exists(spark, table)
-        size = read_table(spark, table).count() if exists else None
-        return (listed, exists, database_exists_for(spark, table), size)
+        if not table_exists(spark, table):
+            missing = (listed, False, database_exists_for(spark, table), None)
+            return small_table(spark, [missing], _INVENTORY)
+        return read_table(spark, table).agg(F.lit(listed), F.lit(True), F.lit(True), F.count("*"))
 
-    return small_table(spark, run_together(spark, status, tables), _INVENTORY)
+    return reduce(DataFrame.union, map(status, tables), small_table(spark, [], _INVENTORY))

@@ -33,6 +33,7 @@ def activity_by_day(views: DataFrame, history: DataFrame) -> DataFrame:
             F.count_if(is_user & (F.col("visit_no") > 0)).alias("returning_users"),
         )
     )
+    # The running sum is over one row per day. It starts with the stored users, on the null day.
     return (
         fill_calendar(union_all([traffic, visitors]), days)
         .withColumn("known_users", F.sum("new_users").over(Window.orderBy(day.asc_nulls_first())))

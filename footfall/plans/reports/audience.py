@@ -35,6 +35,7 @@ def rank_users(views: DataFrame, history: DataFrame, places: int = 100) -> DataF
         .orderBy(*ranking)
         .limit(places)
     )
+    # The window sees only the ``places`` rows that are left.
     return leaders.select(F.row_number().over(Window.orderBy(*ranking)).alias("place"), "*")
 
 

@@ -5,14 +5,12 @@ reader then stores values that the file never held. Here a column only gets a ty
 is written in that type's plain layout.
 """
 
-from collections.abc import Sequence
-from typing import NamedTuple
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
-    DataType,
     DateType,
     DoubleType,
     IntegerType,
@@ -24,8 +22,11 @@ from pyspark.sql.types import (
 )
 
 from footfall.functions.columns import column
+from footfall.functions.numbers import or_zero
 from footfall.functions.parsing import parse_strict
 from footfall.operators.joins import union_all
+from footfall.operators.profile import list_columns
+from footfall.session import small_table
 
 _INT, _BIGINT, _DOUBLE = IntegerType(), LongType(), DoubleType()
 _DATE, _TIMESTAMP = DateType(), TimestampType()
@@ -42,44 +43,41 @@ _CANDIDATES = {
 _BITS = {data_type: 1 << place for place, data_type in enumerate(_CANDIDATES)}
 
 
-class InferredColumn(NamedTuple):
-    """A column of text, the type that fits it, and the number of its non-null values."""
-
-    name: str
-    data_type: DataType
-    filled_rows: int
-
-
-def infer_columns(tables: Sequence[DataFrame]) -> list[list[InferredColumn]]:
-    """The columns of each table of text, in order.
+def infer_column_types(spark: SparkSession, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per column of each named table of text, with its ``data_type`` and ``filled_rows``.
 
     The type is the first of int, bigint, double, date, timestamp and boolean that fits every
     non-null value, or else string. Nothing is sampled, so loading with the result loses no value.
     All tables share one scan, from which each task hands on two numbers per column.
     """
-    cells = [
-        text.select(F.lit(number).alias("table"), F.posexplode(F.array(*map(column, text.columns))))
-        for number, text in enumerate(tables)
-        if text.columns
-    ]
-    found = {}
-    if cells:
-        by_column = union_all(cells).dropna(subset="col").groupBy("table", "pos")
-        findings = by_column.agg(F.bit_and(_fitting_types(F.col("col"))), F.count("*")).collect()
-        found = {(table, place): (_best(fits), filled) for table, place, fits, filled in findings}
-    return [
-        [
-            InferredColumn(name, *found.get((number, place), (StringType(), 0)))
-            for place, name in enumerate(text.columns)
-        ]
-        for number, text in enumerate(tables)
+    cells = [small_table(spark, [], "table_no int, pos int, col string")]
+    for table_no, text in enumerate(tables.values()):
+        values = F.array(*map(column, text.columns)).cast("array<string>")
+        cells.append(text.select(F.lit(table_no).alias("table_no"), F.posexplode(values)))
+    findings = (
+        union_all(cells)
+        .dropna(subset="col")
+        .groupBy("table_no", (F.col("pos") + 1).alias("column_no"))
+        .agg(F.bit_and(_fitting_types(F.col("col"))).alias("fits"), F.count("*").alias("filled"))
+    )
+    fitting = [
+        F.when(F.col("fits").bitwiseAND(bit) != 0, data_type.simpleString())
+        for data_type, bit in _BITS.items()
     ]
+    return list_columns(spark, tables, findings).select(
+        "table_name",
+        "column_no",
+        "column_name",
+        F.coalesce(*fitting, F.lit("string")).alias("data_type"),
+        or_zero("filled").alias("filled_rows"),
+    )
 
 
 def infer_schema(text: DataFrame) -> StructType:
-    """The schema that :func:`infer_columns` finds for one table."""
-    [columns] = infer_columns([text])
-    return StructType([StructField(found.name, found.data_type) for found in columns])
+    """The schema that :func:`infer_column_types` finds for one table."""
+    by_name = {data_type.simpleString(): data_type for data_type in (*_CANDIDATES, StringType())}
+    found = sorted(infer_column_types(text.sparkSession, {"": text}).collect())
+    return StructType([StructField(row.column_name, by_name[row.data_type]) for row in found])
 
 
 def _fitting_types(value: Column) -> Column:
@@ -93,7 +91,3 @@ def _fitting_types(value: Column) -> Column:
         bits = sum(_BITS[fitting] for fitting in (data_type, *wider))
         fits = fits.when(may_fit & parse_strict(value, data_type).isNotNull(), bits)
     return fits.otherwise(0)
-
-
-def _best(fits: int) -> DataType:
-    return next((data_type for data_type, bit in _BITS.items() if fits & bit), StringType())

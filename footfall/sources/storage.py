@@ -1,5 +1,6 @@
 """Small file operations through Hadoop, so that they work on every store Spark can reach."""
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -35,6 +36,12 @@ class StoragePath:
             return []
         return [status.getPath().getName() for status in self._store.listStatus(self._path)]
 
+    def matches(self, pattern: str) -> list[str]:
+        """The paths under this folder that fit a pattern such as ``*/part-*``."""
+        folder = re.sub(r"([][*?{}\\])", r"\\\1", str(self))
+        found = self._store.globStatus(StoragePath(self._spark, f"{folder}/{pattern}")._path)
+        return [status.getPath().toString() for status in found or ()]
+
     def size(self) -> int:
         """The bytes stored under this path."""
         return self._store.getContentSummary(self._path).getLength()

@@ -5,12 +5,23 @@ import re
 
 import pytest
 
+from footfall import schemas
 from footfall.cli import main
 from footfall.equivalent_sql import equivalent_sql
 from footfall.queries import QUERIES
 from footfall.sources.catalog import read_table, table_exists
 from footfall.sources.dataset import table_path
-from tests.support import assert_matches_sql, bag, dataset, history_of, july, write_file
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    dataset,
+    history_of,
+    july,
+    table,
+    view,
+    views_of,
+    write_file,
+)
 
 HISTORY = [("ada@x", 10, july(1), july(4))]
 MERGED = [("ada@x", 11, july(1), july(21)), ("cy", 1, july(21), july(21))]
@@ -55,12 +66,12 @@ def test_updating_commands_can_be_repeated(spark, run, database, line):
 
 
 def test_a_nightly_run_can_be_rolled_back(spark, run, database, capsys):
-    table = "--table db.live --root ~/root"
+    live = "--table db.live --root ~/root"
     batch = "--page-views-path ~/batch --process-date 2020-07-21"
-    run(f"nightly {table} --initial-path ~/history {batch}")
-    run(f"versions {table}")
+    run(f"nightly {live} --initial-path ~/history {batch}")
+    run(f"versions {live}")
     assert re.search(r"\|1 .*/root/data/.*\|2020-07-21", capsys.readouterr().out)
-    run(f"roll-back {table} --version 0")
+    run(f"roll-back {live} --version 0")
     assert bag(read_table(spark, f"{database}.live")) == bag(HISTORY)
 
 
@@ -84,6 +95,25 @@ def test_validate(spark, run, tmp_path, capsys):
     assert spark.read.parquet(f"{tmp_path}/good").collect() == [("ada@x", "home")]
 
 
+def test_a_history_is_rebuilt_from_the_archive(spark, run, database, tmp_path):
+    delivered = [view("a", on=2), view("a", on=5, batch_id=2), view(None)]
+    views_of(spark, delivered).write.parquet(f"{tmp_path}/delivered")
+    run("archive --views-path ~/delivered --table db.archive --root ~/archive")
+    run("rebuild --views-table db.archive --table db.history --buckets 2")
+    assert bag(read_table(spark, f"{database}.history")) == bag(
+        [("a", 2, july(2), july(5)), (None, 1, july(1), july(1))]
+    )
+
+
+def test_erase(spark, run, tmp_path):
+    changes = table(spark, [(1, "erase", "ADA@x", None, None)], schemas.ACCOUNT_CHANGES)
+    changes.write.parquet(f"{tmp_path}/changes")
+    places = "--changes-path ~/changes --output-path ~/new --receipt-path ~/receipt"
+    run(f"erase {places} --folder history ~/history")
+    assert spark.read.parquet(f"{tmp_path}/new/history").isEmpty()
+    assert spark.read.parquet(f"{tmp_path}/receipt").collect() == [("ada@x", 1, 1)]
+
+
 def test_manifest_commands(spark, run, database, tmp_path):
     history = write_file(tmp_path / "stored" / "1.csv", "header", "ada@x,10,2020-07-01,2020-07-04")
     manifest = {

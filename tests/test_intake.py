@@ -13,6 +13,7 @@ from footfall.plans.intake.monitoring import (
 )
 from footfall.plans.intake.spelling import match_misspelt_addresses
 from footfall.plans.intake.validation import quarantine_bad_lines
+from footfall.sources.catalog import drop_table
 from footfall.sources.files import OverlapError
 from footfall.sources.lines import read_numbered_lines
 from tests import brute_force
@@ -76,7 +77,7 @@ def test_loading_a_batch_replaces_it_and_no_other(spark, database, tmp_path):
     name = f"{database}.archive"
 
     def load(rows: list[tuple]):
-        archive = archive_batches(views_of(spark, rows), name, f"{tmp_path}/archive")
+        archive = archive_batches(views_of(spark, rows), name, f"{tmp_path}/the archive")
         return bag(archive.select(*schemas.VIEWS.names))
 
     first = [view("a"), view("a"), view(None, None), view("b", on=2, batch_id=2)]
@@ -86,9 +87,18 @@ def test_loading_a_batch_replaces_it_and_no_other(spark, database, tmp_path):
     assert load(late) == bag(first + late)
     assert load(refiled) == bag(first + refiled)
     assert load(late) == bag(first + late)
+    drop_table(spark, name)
+    assert load(first[-1:]) == bag(first + late)
     assert bag(archived_day(spark, name, july(2)).select("email")) == bag([("b",), ("c",)])
 
 
+def test_a_view_without_a_day_is_not_archived(spark, database, tmp_path):
+    undated = views_of(spark, [view("a"), ("b", "home", None, 1, None)])
+    with pytest.raises(ValueError, match="process_date"):
+        archive_batches(undated, f"{database}.archive", str(tmp_path))
+    assert not list(tmp_path.iterdir())
+
+
 def test_deliveries_that_are_mixed_up_still_make_few_files(spark, database, tmp_path):
     mixed = views_of(spark, [view("a", batch_id=number % 6) for number in range(600)])
     archive = archive_batches(mixed.repartition(12), f"{database}.archive", str(tmp_path))
