@@ -64,7 +64,7 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 def _nightly(spark: SparkSession, args: Arguments) -> None:
     """Merge one day's CSV views into the history table itself, once."""
     batch = read_batch(spark, args.page_views_path)
-    update_history(_history(spark, args), batch, args.process_date)
+    update_history(_history(spark, args), batch, args.process_date, args.buckets)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
@@ -214,8 +214,9 @@ def _parser() -> argparse.ArgumentParser:
     dating.add_argument("--process-date", metavar="YYYY-MM-DD")
     dating.add_argument("--today", action="store_true", help="date the run by the clock")
 
+    nightly = command("nightly", _nightly, "--page-views-path", "--process-date")
     for updating in (
-        command("nightly", _nightly, "--page-views-path", "--process-date"),
+        nightly,
         command_on_views("catch-up", _catch_up),
         command_on_views("apply-requests", _apply_requests, "--run-log-path"),
     ):
@@ -238,7 +239,8 @@ def _parser() -> argparse.ArgumentParser:
     command_on_views("archive", _archive, "--table", "--root")
 
     rebuild = command_on_views("rebuild", _rebuild, "--table")
-    rebuild.add_argument("--buckets", type=int, help="store it in this many buckets by email")
+    for storing in (nightly, rebuild):
+        storing.add_argument("--buckets", type=int, help="store it in this many buckets by email")
 
     erase = command("erase", _erase, "--changes-path", "--output-path", "--receipt-path")
     erase.add_argument("--folder", required=True, **_PAIRS | {"metavar": ("NAME", "PATH")})

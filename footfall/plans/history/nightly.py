@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from footfall.functions.dates import Day, as_process_date
 from footfall.operators.merge import merge_summary, summarize_batch, summarize_views
+from footfall.operators.skew import HotKeys
 from footfall.operators.timeline import distinct_days
-from footfall.sources.catalog import private_table
+from footfall.sources.catalog import Buckets, private_table
 from footfall.sources.dataset import last_day, load, table_path
 from footfall.sources.versions import PublishedTable
 from footfall.workspace import new_folder
@@ -26,14 +27,28 @@ def merged_days(history: PublishedTable) -> set[datetime.date]:
     return set(map(datetime.date.fromisoformat, history.versions.notes.get("merged_dates", ())))
 
 
-def update_history(history: PublishedTable, batch: DataFrame, process_date: Day) -> DataFrame:
-    """Merge one day's batch into the table, unless it holds that day already; return the table."""
+def update_history(
+    history: PublishedTable, batch: DataFrame, process_date: Day, buckets: int | None = None
+) -> DataFrame:
+    """Merge one day's batch into the table, unless it holds that day already; return the table.
+
+    With ``buckets``, snapshots are stored in that many buckets by email. From the second such run
+    on, the history is then never shuffled, however large the batch. A history with a hot email is
+    not bucketed, since one task would have to read all of that email's rows.
+    """
     day = as_process_date(process_date)
     if day in merged_days(history):
         log.warning("%s already includes %s; nothing is merged", history.name, day)
+        return history.read()
+
+    stored, summary = history.read(), summarize_batch(batch, day)
+    layout = Buckets(["email"], buckets) if buckets and not HotKeys(stored, "email") else None
+    if layout and (in_buckets := history.read_buckets(layout)) is not None:
+        snapshot = merge_summary(in_buckets, layout.arrange(summary))
     else:
-        summary = summarize_batch(batch, day)
-        _publish(history, merge_summary(history.read(), summary, expect_small=True), [day])
+        snapshot = merge_summary(stored, summary, expect_small=True)
+        snapshot = layout.arrange(snapshot) if layout else snapshot
+    _publish(history, snapshot, [day], layout)
     return history.read()
 
 
@@ -55,9 +70,15 @@ def catch_up(history: PublishedTable, views: DataFrame) -> DataFrame:
     return history.read()
 
 
-def _publish(history: PublishedTable, snapshot: DataFrame, days: list[datetime.date]) -> None:
+def _publish(
+    history: PublishedTable,
+    snapshot: DataFrame,
+    days: list[datetime.date],
+    buckets: Buckets | None = None,
+) -> None:
     dates = [day.isoformat() for day in sorted(merged_days(history).union(days))]
-    history.publish(snapshot, merged_dates=dates, last_date=max(dates, default=None))
+    notes = {"merged_dates": dates, "last_date": max(dates, default=None)}
+    history.publish(snapshot, buckets=buckets, **notes)
     log.info("published %s with %d more day(s)", history.name, len(days))
 
 

@@ -4,7 +4,8 @@ Tables are named ``table`` or ``database.table``.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -24,9 +25,13 @@ log = logging.getLogger(__name__)
 class Buckets:
     """Stores a table hashed by ``keys``, so that later joins on them need not shuffle it."""
 
-    keys: Sequence[str]
+    keys: list[str]
     count: int
 
+    def arrange(self, rows: DataFrame) -> DataFrame:
+        """The rows with one partition for each bucket."""
+        return rows.repartition(self.count, *map(quote, self.keys))
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -114,13 +119,8 @@ def save_table(
             refuse_overwriting(rows, location)
         drop_table(spark, table)
     _create_database_of(spark, table, warehouse)
-    statement = _create_statement(table, rows.schema)
-    if buckets:
-        keys = _column_list(buckets.keys)
-        statement += f" CLUSTERED BY {keys} SORTED BY {keys} INTO {buckets.count:d} BUCKETS"
-        rows = rows.repartition(buckets.count, *map(quote, buckets.keys))
-    spark.sql(statement)
-    rows.write.insertInto(sql_name(table))
+    spark.sql(_create_statement(table, rows.schema, buckets))
+    (buckets.arrange(rows) if buckets else rows).write.insertInto(sql_name(table))
     return spark.table(sql_name(table))
 
 
@@ -163,6 +163,24 @@ def overwrite_external_table(rows: DataFrame, table: str) -> DataFrame:
     return read_table(spark, table)
 
 
+@contextmanager
+def bucketed_folder(
+    spark: SparkSession, beside: str, path: str, schema: StructType, buckets: Buckets
+) -> Iterator[str]:
+    """A passing external table over ``path``, since Spark knows of buckets only through a table.
+
+    It gives its quoted name, in the database of the table ``beside``. Files that were written
+    through it, and DataFrames that read it, outlast it.
+    """
+    table = unique_name(beside)
+    location = {"path": str(StoragePath(spark, path))}
+    spark.sql(f"{_create_statement(table, schema, buckets)} LOCATION :path", args=location)
+    try:
+        yield sql_name(table)
+    finally:
+        drop_table(spark, table)
+
+
 def drop_table(spark: SparkSession, table: str) -> None:
     """Drop the table if it exists. A managed table's files go with it; an external one's stay."""
     spark.sql(f"DROP TABLE IF EXISTS {sql_name(table)}")
@@ -195,8 +213,11 @@ def _require_external(spark: SparkSession, table: str) -> None:
         raise ValueError(f"{table} exists and is not an external table")
 
 
-def _create_statement(table: str, schema: StructType) -> str:
-    return f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet"
+def _create_statement(table: str, schema: StructType, buckets: Buckets | None = None) -> str:
+    statement = f"CREATE TABLE {sql_name(table)} ({schema.toNullable().toDDL()}) USING parquet"
+    if buckets:
+        statement += f" CLUSTERED BY {_column_list(buckets.keys)} INTO {buckets.count:d} BUCKETS"
+    return statement
 
 
 def _column_list(names: Sequence[str]) -> str:

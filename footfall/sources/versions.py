@@ -6,6 +6,7 @@ record are never read. One job at a time may write under a root folder.
 """
 
 import json
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from pyspark.sql.types import StructType
 from footfall import schemas
 from footfall.session import small_table
 from footfall.sources.catalog import (
+    Buckets,
+    bucketed_folder,
     read_table,
     register_external_table,
     table_exists,
@@ -53,9 +56,13 @@ class Versions:
         """The rows of a part of the latest version; none if there is no such part yet."""
         return self._spark.read.schema(schema).parquet(*self.parts.get(part, ()))
 
+    def new_folder(self) -> str:
+        """A folder for the next version, which counts for nothing until a commit names it."""
+        return self._folders.new(f"{self.number + 1:010d}")
+
     def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder, which counts for nothing until a commit names it."""
-        folder = self._folders.new(f"{self.number + 1:010d}")
+        """Write ``rows`` to a :meth:`new_folder`, and return that."""
+        folder = self.new_folder()
         rows.write.parquet(folder)
         return folder
 
@@ -113,14 +120,35 @@ class PublishedTable:
         """The rows of the latest snapshot, as the catalog shows them."""
         return read_table(self._spark, self.name)
 
-    def publish(self, snapshot: DataFrame, parts: Parts | None = None, **notes: Any) -> None:
+    def read_buckets(self, buckets: Buckets) -> DataFrame | None:
+        """The latest snapshot with a partition per bucket, if it was published in these buckets."""
+        if self.versions.notes.get("buckets") != asdict(buckets):
+            return None
+        with bucketed_folder(self._spark, self.name, self._shown, self._schema, buckets) as table:
+            return self._spark.table(table)
+
+    def publish(
+        self,
+        snapshot: DataFrame,
+        parts: Parts | None = None,
+        buckets: Buckets | None = None,
+        **notes: Any,
+    ) -> None:
         """Make ``snapshot`` the table's content, in one commit with further parts and notes.
 
         The snapshot may be computed from the table itself: it goes to a new folder, and no folder
-        that is being read is ever overwritten.
+        that is being read is ever overwritten. To be stored in ``buckets`` it should be arranged in
+        them, or each task writes a file for every bucket. Other readers see plain Parquet.
         """
-        folder = self.versions.stage(snapshot.select(*self._schema.names).to(self._schema))
-        self.versions.commit({**(parts or {}), "snapshot": [folder]}, replaces=self._shown, **notes)
+        snapshot = snapshot.select(*self._schema.names).to(self._schema)
+        if buckets:
+            folder = self.versions.new_folder()
+            with bucketed_folder(self._spark, self.name, folder, self._schema, buckets) as table:
+                snapshot.write.insertInto(table)
+        else:
+            folder = self.versions.stage(snapshot)
+        notes |= {"replaces": self._shown, "buckets": buckets and asdict(buckets)}
+        self.versions.commit({**(parts or {}), "snapshot": [folder]}, **notes)
         self._show(folder)
 
     def list_versions(self) -> DataFrame:

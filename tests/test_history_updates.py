@@ -14,7 +14,7 @@ from footfall.sources.catalog import drop_table, read_table, register_external_t
 from footfall.sources.files import OverlapError, read_snapshot, write_snapshot
 from footfall.sources.versions import VERSIONS_KEPT, PublishedTable, Versions
 from tests import brute_force
-from tests.support import bag, history_of, july, table, view, views_of
+from tests.support import bag, final_plan, history_of, july, table, view, views_of
 
 HISTORY = [
     ("a", 1, july(-9), july(40)),
@@ -72,6 +72,32 @@ def test_nightly_runs_build_on_each_other_and_count_a_day_once(spark, reopen, vi
     assert bag(read_snapshot(spark, f"{tmp_path}/initial")) == bag(HISTORY)
 
 
+def test_a_bucketed_history_is_merged_where_it_lies(reopen, views):
+    update_history(reopen(), views.where("batch_id = 1"), july(1), buckets=3)
+    history = reopen()
+    with mock.patch.object(history, "publish", wraps=history.publish) as publish:
+        shown = update_history(history, views.where("batch_id = 2"), july(2), buckets=3)
+    assert bag(shown) == after_days(1, 2)
+    assert len(shown.inputFiles()) <= 3
+    plan = final_plan(publish.call_args.args[0])
+    assert "Exchange" not in plan[: plan.index("Bucketed: true")]
+
+
+@pytest.mark.parametrize("layouts", [(3, 3, 3), (3, 5, 5), (3, None, 3)])
+def test_the_buckets_may_change_from_night_to_night(spark, database, reopen, views, layouts):
+    for number, buckets in zip(BATCHES, layouts):
+        update_history(reopen(), views.where(F.col("batch_id") == number), july(number), buckets)
+    assert bag(reopen().read()) == after_days(1, 2, 4)
+    assert [listed.name for listed in spark.catalog.listTables(database)] == ["history"]
+
+
+def test_a_history_with_a_hot_email_is_not_bucketed(reopen, views, monkeypatch):
+    monkeypatch.setattr("footfall.operators.skew.FEW_ROWS", 1)
+    shown = update_history(reopen(), views.where("batch_id = 1"), july(1), buckets=3)
+    assert bag(shown) == after_days(1)
+    assert reopen().versions.notes["buckets"] is None
+
+
 @pytest.mark.parametrize("stop", [(Versions, "commit"), (PublishedTable, "_show")])
 def test_a_stopped_run_leaves_the_old_history_and_is_finished_once(spark, reopen, views, stop):
     history, batch = reopen(), views.where("batch_id = 1")
