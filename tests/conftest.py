@@ -1,10 +1,8 @@
 import pytest
 
-from footfall.operators import joins, skew, timeline
 from footfall.session import build_session
 from footfall.workspace import unique_name
 from tests.awkward_data import awkward_tables, write_dataset
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -25,16 +23,6 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
-def nothing_is_small(spark, monkeypatch):
-    """Sends tiny tables the ways of huge ones: salted keys, shuffled lookups, a long calendar."""
-    monkeypatch.setattr(skew, "FEW_ROWS", 3)
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(timeline, "MAX_BITMAP_WORDS", 0)
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-        yield
-
-
 @pytest.fixture
 def database() -> str:
     """The name of a database that does not exist yet."""

@@ -1,29 +1,47 @@
 """Every ready-made query whose result can be stated exactly, against that statement in DuckDB."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager, nullcontext
+from unittest import mock
+
 import pytest
 
 from footfall.equivalent_sql import equivalent_sql
+from footfall.operators import joins, skew, timeline
 from footfall.queries import QUERIES
-from tests.support import assert_matches_sql, dataset
-
-STATED = {name: query for name, query in QUERIES.items() if equivalent_sql(query)}
+from tests.support import assert_matches_sql, dataset, settings
 
-pytestmark = pytest.mark.parametrize("query", list(STATED.values()), ids=list(STATED))
+STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
-def test_on_site_data(spark, query):
-    data_dir = dataset("sf0.01")
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+@contextmanager
+def taken_for_huge(spark):
+    """Sends tiny tables the ways of huge ones: salted keys, shuffled lookups, a long calendar."""
+    with (
+        mock.patch.object(skew, "FEW_ROWS", 3),
+        mock.patch.object(joins, "BROADCAST_BYTES", -1),
+        mock.patch.object(timeline, "MAX_BITMAP_WORDS", 0),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+    ):
+        yield
 
 
-def test_on_awkward_rows(spark, query, awkward_dataset):
-    assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
+@pytest.fixture(scope="module", params=["site", "awkward", "awkward as if huge", "empty"])
+def comparisons(request, spark, awkward_dataset, empty_dataset) -> dict[str, Future]:
+    """The outcome for each selected query. They run side by side, as one leaves most cores idle."""
+    folders = {"site": dataset("sf0.01"), "empty": empty_dataset}
+    data_dir = folders.get(request.param, awkward_dataset)
+    tests = [test for test in request.session.items if test.module is request.module]
 
+    def compare(query) -> None:
+        assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
 
-@pytest.mark.usefixtures("nothing_is_small")
-def test_on_awkward_rows_taken_for_huge(spark, query, awkward_dataset):
-    assert_matches_sql(query(spark, awkward_dataset), equivalent_sql(query), awkward_dataset)
+    sizing = taken_for_huge(spark) if "huge" in request.param else nullcontext()
+    with sizing, ThreadPoolExecutor(4) as pool:
+        names = sorted({test.callspec.params["name"] for test in tests})
+        return {name: pool.submit(compare, QUERIES[name]) for name in names}
 
 
-def test_on_empty_tables(spark, query, empty_dataset):
-    assert_matches_sql(query(spark, empty_dataset), equivalent_sql(query), empty_dataset)
+@pytest.mark.parametrize("name", STATED)
+def test_a_query_returns_what_its_statement_says(comparisons, name):
+    comparisons[name].result()
