@@ -26,6 +26,10 @@ class StoragePath:
         """Whether there is a file or folder at this path."""
         return self._store.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at this path."""
+        return self.exists() and self._store.getFileStatus(self._path).isFile()
+
     def contains(self, other: "StoragePath") -> bool:
         """Whether ``other`` is this path or lies anywhere under it."""
         return f"{other}/".startswith(str(self).rstrip("/") + "/")
