@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.columns import column
 from footfall.sources.dataset import table_path
+from footfall.sources.storage import StoragePath
 
 TABLES = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -17,11 +18,21 @@ TABLES = {
 }
 
 _FOLDS = 5
+_ROW_GROUP_BYTES = 2**27
+_TASK_BYTES = 2**18
 
 
 def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One table of the corpus in a dataset folder, with its declared schema."""
-    return spark.read.schema(TABLES[table]).parquet(table_path(data_dir, table))
+    """One table of the corpus in a dataset folder, with its declared schema.
+
+    A table in one small file is one row group, which only one task can read. The work on texts
+    outweighs their shuffle, so such a table is dealt out to more cores.
+    """
+    path = table_path(data_dir, table)
+    rows, stored = spark.read.schema(TABLES[table]).parquet(path), StoragePath(spark, path)
+    if not stored.is_file() or not 2 * _TASK_BYTES <= stored.size() <= _ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(spark.sparkContext.defaultParallelism, stored.size() // _TASK_BYTES))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
