@@ -21,6 +21,12 @@ _MEMORY_BYTES = 2**24
 # The library needs some hundred bytes for each token that it returns in one call.
 _CALL_BYTES = 2**17
 
+# One space, and then no white space of any kind.
+_PLAIN_WORD = r"^ [^\pZ\pC]+$"
+
+# The character that stands for a space in a byte-level vocabulary.
+_SPACE_MARK = "Ġ"
+
 
 def can_cut_words(definition: str) -> bool:
     """Whether the tokenizer that a JSON text defines gives the same ids word by word."""
@@ -31,6 +37,8 @@ def can_cut_words(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
+        and settings["model"]["type"] == "BPE"
+        and _SPACE_MARK in settings["model"]["vocab"]
         and not settings["model"].get("dropout")
         and not any(
             set(token["content"]) & set(" \n.,")
@@ -50,6 +58,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._by_word = by_word
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._spaced_ids = np.array([i for token, i in vocabulary.items() if _SPACE_MARK in token])
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -68,17 +78,26 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > _MEMORY_BYTES:
             self._forget()
         places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
-        is_new = places < 0
-        new = words.filter(is_new)
-        places[is_new] = len(self._words) + np.arange(len(new))
-        learned = [self._ask(new[rows]) for rows in block_slices(new, _CALL_BYTES)]
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, *learned])
+        unknown = np.flatnonzero(places < 0)
+        is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), _PLAIN_WORD))
+        is_plain = is_plain & self._by_word
+        for chosen, ask in ((unknown[is_plain], self._ask_as_text), (unknown[~is_plain], self._ask)):
+            new = words.take(chosen)
+            places[chosen] = len(self._words) + np.arange(len(new))
+            learned = [ask(new[rows].to_pylist()) for rows in block_slices(new, _CALL_BYTES)]
+            self._words = pa.concat_arrays([self._words, new])
+            self._ids = pa.concat_arrays([self._ids, *learned])
         return self._ids.take(places)
 
-    def _ask(self, words: pa.Array) -> pa.ListArray:
-        encoded = self._tokenizer.encode_batch_fast(words.to_pylist(), add_special_tokens=False)
-        return pa.array([word.ids for word in encoded], self._ids.type)
+    def _ask(self, texts: list[str]) -> pa.ListArray:
+        encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return pa.array([text.ids for text in encoded], self._ids.type)
+
+    def _ask_as_text(self, plain_words: list[str]) -> pa.ListArray:
+        """One text of many words takes half the time. Its ids divide where a token has a space."""
+        ids = self._ask(["".join(plain_words)]).flatten()
+        starts = np.flatnonzero(np.isin(ids, self._spaced_ids, kind="table"))
+        return pa.ListArray.from_arrays(np.append(starts, len(ids)).astype(np.int32), ids)
 
 
 def _word_ends(data: np.ndarray) -> np.ndarray:
