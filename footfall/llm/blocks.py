@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,9 +68,8 @@ def utf8_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The code points of all texts, and the ``len(texts) + 1`` offsets that divide them."""
-    decoded = texts.to_pylist()
-    points = np.frombuffer("".join(decoded).encode("utf-32-le"), np.uint32)
-    return points, offsets_of(np.fromiter(map(len, decoded), np.int64, len(decoded)))
+    points = np.frombuffer(str(utf8_bytes(texts)[0], "utf-8").encode("utf-32-le"), "<u4")
+    return points, offsets_of(pc.utf8_length(texts).to_numpy())
 
 
 def cut_texts(texts: pa.Array, cut_before: np.ndarray) -> tuple[pa.DictionaryArray, np.ndarray]:

@@ -15,7 +15,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from footfall.llm.blocks import (
     code_points,
@@ -31,7 +30,7 @@ from footfall.llm.blocks import (
 _SPACE_MARK = "▁"
 
 # Larger blocks repeat more of their words.
-_BLOCK_BYTES = 2**22
+_BLOCK_BYTES = 2**21
 
 # A sequence takes as many steps as it has symbols, so a longer one is merged through a heap.
 _LONGEST_IN_ARRAYS = 128
