@@ -18,10 +18,9 @@ from footfall.llm.corpus import packed_row, uniform
 
 _log = logging.getLogger(__name__)
 
-SAMPLE_ROWS = 2_000
+SAMPLE_ROWS = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
-_REPEAT_WORDS = 5
 
 # What a rule takes when all its measures are known.
 _COMPARISON_NANOSECONDS = 50.0
@@ -66,12 +65,12 @@ def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(_WORD))
 
 
-def _repeat_words(words: Column) -> Column:
-    """The words inside windows that occur twice or more."""
-    starts = F.sequence(F.lit(1), F.size(words) - _REPEAT_WORDS + 1)
+def _from(values: Column, skipped: int) -> Column:
+    return F.slice(values, skipped + 1, F.size(values))
+
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", F.slice(words, start, _REPEAT_WORDS))
+def _repeat_words(words: Column) -> Column:
+    """The words inside five-word windows that occur twice or more."""
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(entry: Column, place: Column) -> Column:
@@ -80,20 +79,32 @@ def _repeat_words(words: Column) -> Column:
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 
-    def covered(firsts: Column) -> Column:
+    def covered(starts: Column) -> Column:
         def new_words(start: Column, place: Column) -> Column:
-            return F.least(start - F.get(firsts, place - 1), F.lit(_REPEAT_WORDS))
+            return F.least(start - F.get(starts, place - 1), F.lit(5))
+
+        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda sum_, n: sum_ + n)
 
-        return F.aggregate(F.transform(firsts, new_words), F.lit(0), lambda sum_, n: sum_ + n)
+    def joined(values: Column, skipped: int) -> Column:
+        return _once(values, lambda v: F.zip_with(v, _from(v, skipped), lambda a, b: F.xxhash64(a, b)))
 
-    def entry(start: Column) -> Column:
-        return F.struct(window(start).alias("window"), start.alias("start"))
+    # The last four windows are filled up with nulls, each with another number, and so never repeat.
+    windows = F.arrays_zip(*(_from(words, skipped) for skipped in range(5))).alias("window")
+    numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(words)).alias("start"))
+    exact = _once(_once(F.sort_array(numbered), repeated_starts), covered)
+    # Hashes of two, four and five words. If all differ, so do the windows, and no sort is needed.
+    hashes = joined(joined(joined(words, 1), 2), 1)
+    return F.when(_surplus(hashes) == 0, 0).otherwise(exact).cast("long")
 
-    # Windows with different hashes differ, which spares most texts the sorting of theirs.
-    hashes = F.transform(starts, lambda start: F.xxhash64(window(start)))
-    exact = _once(_once(F.sort_array(F.transform(starts, entry)), repeated_starts), covered)
-    has_none = (F.size(words) <= _REPEAT_WORDS) | (_surplus(hashes) == 0)
-    return F.when(has_none, 0).otherwise(exact).cast("long")
+
+def _stutters(words: Column) -> Column:
+    """The words that equal the next one."""
+    is_repeated = F.zip_with(words, _from(words, 1), lambda word, after: word.eqNullSafe(after))
+    return F.size(F.array_remove(is_repeated, False)).cast("long")
+
+
+def _trailing_ellipses(lines: Column) -> Column:
+    return F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))).cast("long")
 
 
 MEASURES = {
@@ -102,17 +113,15 @@ MEASURES = {
     "n_words": Measure(("words",), lambda words: F.size(words).cast("long")),
     "word_chars": Measure(("words",), lambda words: F.length(F.concat_ws("", words)).cast("long")),
     "n_repeat_words": Measure(("words",), _repeat_words),
+    "n_stutters": Measure(("words",), _stutters),
     "n_lines": Measure(("lines",), lambda lines: F.size(lines).cast("long")),
     "n_dup_lines": Measure(("lines",), _surplus),
+    "n_trailing_ellipses": Measure(("lines",), _trailing_ellipses),
     "n_symbols": _counting(r"[#*$%&|<>]"),
     "n_digits": _counting(r"[0-9]"),
     "n_capitals": _counting(r"\p{Lu}"),
     "n_exclamations": _counting(r"!"),
-    "n_broken_characters": _counting(r"[\x00-\x08\x0E-\x1F�]"),
-    "n_trailing_ellipses": Measure(
-        ("lines",),
-        lambda lines: F.size(F.filter(lines, lambda x: x.endswith("...") | x.endswith("…"))),
-    ),
+    "n_broken_characters": _counting(r"[\x00-\x08\x0E-\x1F\x{FFFD}]"),
 }
 
 
@@ -134,6 +143,7 @@ RULES = (
         ("word_chars", "n_words"),
         lambda chars, n_words: ~chars.between(2 * n_words, 20 * n_words),
     ),
+    _too_many("stutter", "n_stutters", "n_words", 35, at_least=6),
     _too_many("symbols", "n_symbols", "n_words", 10, at_least=4),
     _too_many("digits", "n_digits", "word_chars", 50, at_least=50),
     _too_many("capitals", "n_capitals", "word_chars", 40),
