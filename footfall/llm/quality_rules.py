@@ -21,6 +21,7 @@ _log = logging.getLogger(__name__)
 SAMPLE_ROWS = 1_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
+_WINDOW_WORDS = 5
 
 # What a rule takes when all its measures are known.
 _COMPARISON_NANOSECONDS = 50.0
@@ -51,14 +52,9 @@ def _counting(pattern: str) -> Measure:
     return Measure(("text",), lambda text: F.size(_matches(text, pattern)).cast("long"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even if ``use`` mentions it inside a loop."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _surplus(values: Column) -> Column:
     """How many elements equal an earlier one."""
-    return _once(values, lambda known: F.size(known) - F.size(F.array_distinct(known))).cast("long")
+    return (F.size(values) - F.size(F.array_distinct(values))).cast("long")
 
 
 def _lines(text: Column) -> Column:
@@ -69,32 +65,35 @@ def _from(values: Column, skipped: int) -> Column:
     return F.slice(values, skipped + 1, F.size(values))
 
 
-def _repeat_words(words: Column) -> Column:
-    """The words inside five-word windows that occur twice or more."""
+def _sorted_windows(words: Column) -> Column:
+    """Each ``window`` of words with its ``start``, equal ones side by side; none if all differ."""
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step)["window"] for step in (-1, 1))
-            return (entry["window"] == before) | (entry["window"] == after)
+    def window_hash(word: Column, start: Column) -> Column:
+        return F.xxhash64(word, *(F.get(words, start + n) for n in range(1, _WINDOW_WORDS)))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    # The last few windows are filled up with nulls, each with another number, and so never repeat.
+    windows = F.arrays_zip(*(_from(words, n) for n in range(_WINDOW_WORDS))).alias("window")
+    numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(words)).alias("start"))
+    # Windows with different hashes differ, which spares most texts the sort.
+    all_differ = F.size(F.array_distinct(F.transform(words, window_hash))) == F.size(words)
+    return F.when(all_differ, F.array()).otherwise(F.sort_array(numbered))
 
-    def covered(starts: Column) -> Column:
-        def new_words(start: Column, place: Column) -> Column:
-            return F.least(start - F.get(starts, place - 1), F.lit(5))
 
-        return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda sum_, n: sum_ + n)
+def _repeated_starts(windows: Column) -> Column:
+    def has_twin(entry: Column, place: Column) -> Column:
+        before, after = (F.get(windows, place + step)["window"] for step in (-1, 1))
+        return (entry["window"] == before) | (entry["window"] == after)
 
-    def joined(values: Column, skipped: int) -> Column:
-        return _once(values, lambda v: F.zip_with(v, _from(v, skipped), lambda a, b: F.xxhash64(a, b)))
+    return F.sort_array(F.filter(windows, has_twin)["start"])
 
-    # The last four windows are filled up with nulls, each with another number, and so never repeat.
-    windows = F.arrays_zip(*(_from(words, skipped) for skipped in range(5))).alias("window")
-    numbered = F.arrays_zip(windows, F.sequence(F.lit(1), F.size(words)).alias("start"))
-    exact = _once(_once(F.sort_array(numbered), repeated_starts), covered)
-    # Hashes of two, four and five words. If all differ, so do the windows, and no sort is needed.
-    hashes = joined(joined(joined(words, 1), 2), 1)
-    return F.when(_surplus(hashes) == 0, 0).otherwise(exact).cast("long")
+
+def _covered_words(starts: Column) -> Column:
+    """How many words lie in the windows at some ascending starts."""
+
+    def new_words(start: Column, place: Column) -> Column:
+        return F.least(start - F.get(starts, place - 1), F.lit(_WINDOW_WORDS))
+
+    return F.aggregate(F.transform(starts, new_words), F.lit(0), lambda a, b: a + b).cast("long")
 
 
 def _stutters(words: Column) -> Column:
@@ -112,7 +111,9 @@ MEASURES = {
     "lines": Measure(("text",), _lines),
     "n_words": Measure(("words",), lambda words: F.size(words).cast("long")),
     "word_chars": Measure(("words",), lambda words: F.length(F.concat_ws("", words)).cast("long")),
-    "n_repeat_words": Measure(("words",), _repeat_words),
+    "windows": Measure(("words",), _sorted_windows),
+    "repeated_starts": Measure(("windows",), _repeated_starts),
+    "n_repeat_words": Measure(("repeated_starts",), _covered_words),
     "n_stutters": Measure(("words",), _stutters),
     "n_lines": Measure(("lines",), lambda lines: F.size(lines).cast("long")),
     "n_dup_lines": Measure(("lines",), _surplus),
