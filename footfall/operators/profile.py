@@ -11,6 +11,9 @@ from footfall.operators.compare import comparable
 from footfall.operators.joins import union_all
 from footfall.session import small_table
 
+# The key of a column's metadata that holds its name in the file, if it had to be given another.
+WRITTEN_NAME = "written_name"
+
 _LISTING = "table_name string, column_no int, column_name string, data_type string, table_no int"
 _COUNTS = ("row_count", "null_count", "distinct_count")
 
@@ -50,9 +53,9 @@ def list_columns(
     at most, they are broadcast.
     """
     listed = [
-        (name, column_no, *described, table_no)
+        (name, place, field.metadata.get(WRITTEN_NAME, field.name), data_type, table_no)
         for table_no, (name, rows) in enumerate(tables.items())
-        for column_no, described in enumerate(rows.dtypes, start=1)
+        for place, (field, (_, data_type)) in enumerate(zip(rows.schema, rows.dtypes), start=1)
     ]
     listing, place = small_table(spark, listed, _LISTING), ["table_no", "column_no"]
     return listing.join(F.broadcast(findings), place, "left").select(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
+from footfall.functions.records import is_filled
 from footfall.operators.joins import join_lookup
 from footfall.session import run_together
 from footfall.sources.dataset import load
@@ -43,7 +44,7 @@ def rejection_reason(line: Column) -> Column:
 
 def data_lines(lines: DataFrame) -> DataFrame:
     """The lines that are neither blank nor their file's header."""
-    filled = lines.where(_is_filled(F.col("line")))
+    filled = lines.where(is_filled(F.col("line")))
     headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
     # With the line number in the key, a huge file spreads evenly if this join has to shuffle.
     return join_lookup(filled, headers, ["file_name", "line_no"], "left_anti")
@@ -78,8 +79,8 @@ def audit_headers(lines: DataFrame) -> DataFrame:
     """
     line, header = F.col("line"), F.col("header")
     files = lines.groupBy("file_name").agg(
-        F.min_by(line, F.when(_is_filled(line), F.col("line_no"))).alias("header"),
-        F.count_if(_is_filled(line)).alias("filled_lines"),
+        F.min_by(line, F.when(is_filled(line), F.col("line_no"))).alias("header"),
+        F.count_if(is_filled(line)).alias("filled_lines"),
         F.count_if(line == _HEADER).alias("header_lines"),
     )
     pieces = F.split(F.translate(header, '\N{BYTE ORDER MARK}"', ""), ",")
@@ -112,10 +113,6 @@ def _fields_of_good_line(line: Column) -> list[Column]:
     return [email, F.nullif(page, F.lit(""))]
 
 
-def _is_filled(line: Column) -> Column:
-    return F.trim(line) != ""
-
-
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine that is left by validating the dataset's raw batch."""
     folder = new_folder(spark, "validated_batch")

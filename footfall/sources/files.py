@@ -1,6 +1,7 @@
 """Reading delivered files and writing Parquet snapshots."""
 
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +17,31 @@ from pyspark.sql.types import (
 from footfall import schemas
 from footfall.functions.columns import column
 from footfall.functions.parsing import parse_date, parse_strict
+from footfall.functions.records import Dialect, is_filled, parse_json_line
+from footfall.operators.profile import WRITTEN_NAME
 from footfall.sources.inference import infer_schema
+from footfall.sources.lines import drop_headers, placed_lines, read_filled_lines, with_positions
 from footfall.sources.storage import StoragePath, reads_from
 
 Options = Mapping[str, str | bool | int]
 
-# Comma-separated with a header. As in RFC 4180, a backslash is an ordinary character.
-BATCH_OPTIONS = {"sep": ",", "header": "true", "escape": '"'}
-
-# Files that are loaded as tables also lose the spaces before each field.
-TABLE_FILE_OPTIONS = {"format": "csv", **BATCH_OPTIONS, "ignoreLeadingWhiteSpace": "true"}
+# Comma-separated with a header, and without the spaces before each field. As in RFC 4180, a
+# backslash is an ordinary character.
+TABLE_FILE_OPTIONS = {
+    "format": "csv",
+    "sep": ",",
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "true",
+}
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_BROKEN_RECORD = "_broken_record"
+
+# Spark's options for finding files, as opposed to reading them.
+_LISTING_OPTIONS = (
+    "basepath ignorecorruptfiles ignoremissingfiles modifiedafter modifiedbefore pathglobfilter "
+    "recursivefilelookup"
+).split()
 
 
 class OverlapError(ValueError):
@@ -38,18 +51,24 @@ class OverlapError(ValueError):
 def read_batch(spark: SparkSession, path: str) -> DataFrame:
     """A file or folder of CSV page views.
 
-    Each file's blank lines and its first other line are skipped, whatever that line says. Fields
-    bind by position and keep their case and spaces. Empty and missing fields are null, and extra
-    ones are dropped.
+    Each file's blank lines and its first other line are skipped, whatever that line says. Every
+    remaining line is a view. Fields bind by position and keep their case and spaces. Empty and
+    missing fields are null, and extra ones, however many, are dropped.
     """
-    reader = spark.read.schema(schemas.BATCH).options(**BATCH_OPTIONS)
-    return reader.csv(path).select(*schemas.BATCH.names)
+    return _fields(
+        read_filled_lines(spark, path, skip_headers=True), schemas.BATCH.names, Dialect()
+    )
+
+
+def stream_batch_lines(spark: SparkSession, path: str, options: Options | None = None) -> DataFrame:
+    """The lines of batch files as they land. ``options`` can size the micro-batches."""
+    return placed_lines(spark.readStream.options(**options or {}).text(path))
 
 
-def stream_batches(spark: SparkSession, path: str, options: Options | None = None) -> DataFrame:
-    """The files of :func:`read_batch` as they land. ``options`` can size the micro-batches."""
-    reader = spark.readStream.schema(schemas.BATCH).options(**{**BATCH_OPTIONS, **(options or {})})
-    return reader.csv(path).select(*schemas.BATCH.names)
+def views_in_micro_batch(lines: DataFrame) -> DataFrame:
+    """What :func:`read_batch` would read from a micro-batch of :func:`stream_batch_lines`."""
+    filled = with_positions(lines.where(is_filled(F.col("line"))))
+    return _fields(drop_headers(filled), schemas.BATCH.names, Dialect())
 
 
 def read_files(
@@ -58,8 +77,13 @@ def read_files(
     """Files in any format and dialect, as a table.
 
     ``options`` are Spark's reader options plus ``format``; they override ``TABLE_FILE_OPTIONS``.
-    Without a ``schema`` one is inferred. A CSV field that cannot be read as its type is null and
-    leaves its row intact. A broken JSON line gives a row of nulls.
+    Without a ``schema`` one is inferred. Every CSV or JSON line that is neither blank nor a header
+    gives a row. A CSV field that cannot be read as its type is null and leaves its row intact. A
+    line that is anything but one JSON object gives a row of nulls.
+
+    Files whose records are not plain lines of UTF-8, by the options ``multiLine``, ``lineSep``,
+    ``encoding`` or ``comment``, are left to Spark's own parsers and their ideas of blank and
+    broken.
     """
     file_format, settings = _resolve(options)
     if file_format == "csv":
@@ -67,31 +91,41 @@ def read_files(
         fields = schema or infer_schema(text)
         return text.select(*[parse_field(field, options).alias(field.name) for field in fields])
     reader = spark.read.format(file_format).options(**_STANDARD_JSON).options(**settings)
+    if file_format == "json" and _has_plain_lines(settings):
+        schema = schema or reader.option("mode", "DROPMALFORMED").load(path).schema
+        lines = read_filled_lines(spark, path, skip_headers=False, listing=_listing(settings))
+        standard = {name.lower(): value for name, value in _STANDARD_JSON.items()}
+        record = parse_json_line(F.col("line"), schema, standard | settings)
+        # As a generator's output, the record is parsed once for all its columns.
+        return lines.select(F.inline(F.array(record)))
     if schema is None:
         return reader.load(path)
-    if file_format != "json":
-        return reader.schema(schema).load(path).select(*map(column, schema.names))
-    records = (
-        reader.schema(StructType([*schema.fields, StructField(_BROKEN_RECORD, StringType())]))
-        .option("columnNameOfCorruptRecord", _BROKEN_RECORD)
-        .load(path)
-    )
-    is_whole = F.col(_BROKEN_RECORD).isNull()
-    return records.select(*[F.when(is_whole, column(name)).alias(name) for name in schema.names])
+    return reader.schema(schema).load(path).select(*map(column, schema.names))
 
 
 def read_text_fields(
     spark: SparkSession, path: str, names: list[str] | None = None, options: Options | None = None
 ) -> DataFrame:
-    """CSV files with every column as text. Without ``names``, the header names the columns."""
+    """CSV files with every column as text. Without ``names``, the header names the columns.
+
+    A table cannot have empty or equal names, so such a name gains its column's number. The
+    column's metadata keeps it as written.
+    """
     _, settings = _resolve(options)
-    # An empty field is null even when it is quoted or another null marker is in use.
-    settings.setdefault("emptyvalue", settings.get("nullvalue", ""))
-    reader = spark.read.options(**settings).option("inferSchema", False)
+    if not _has_plain_lines(settings):
+        # An empty field is null even when it is quoted or another null marker is in use.
+        reader = spark.read.option("emptyValue", settings.get("nullvalue", "")).options(**settings)
+        text_schema = names and StructType([StructField(name, StringType()) for name in names])
+        text = reader.csv(path, text_schema or None, inferSchema=False)
+        return text.select(*map(column, names or text.columns))
+
+    dialect, has_header = _dialect(settings), settings["header"] == "true"
+    read_lines = partial(read_filled_lines, spark, path, listing=_listing(settings))
     if not names:
-        return reader.csv(path)
-    text_schema = StructType([StructField(name, StringType()) for name in names])
-    return reader.schema(text_schema).csv(path).select(*map(column, names))
+        fields = F.transform(dialect.split(F.col("line")), lambda field: dialect.value(field))
+        [first] = read_lines(skip_headers=False).select(fields).first() or [[]]
+        names = [(name or "") if has_header else f"_c{place}" for place, name in enumerate(first)]
+    return _fields(read_lines(skip_headers=has_header), names, dialect)
 
 
 def parse_field(field: StructField, options: Options | None = None) -> Column:
@@ -107,7 +141,8 @@ def parse_field(field: StructField, options: Options | None = None) -> Column:
 
 def has_files(spark: SparkSession, path: str) -> bool:
     """Whether Spark finds any file to read at ``path``. A missing path is an error."""
-    return bool(spark.read.text(path).inputFiles())
+    # Asking the Java array for its length spares fetching every name.
+    return len(spark.read.text(path)._jdf.inputFiles()) > 0
 
 
 def read_snapshot(
@@ -143,8 +178,45 @@ def refuse_overlap(spark: SparkSession, path: str, protect: Iterable[str]) -> No
             raise OverlapError(f"refusing to write {target}: it overlaps the input {protected}")
 
 
-def _resolve(options: Options | None) -> tuple[str, dict]:
+def _fields(lines: DataFrame, names: list[str], dialect: Dialect) -> DataFrame:
+    """The leading fields of each ``line``, as text columns."""
+    taken, values = set(), []
+    for place, written in enumerate(names):
+        name = written
+        while not name or name.lower() in taken:
+            name += f"_{place + 1}"
+        taken.add(name.lower())
+        renamed = {"metadata": {WRITTEN_NAME: written}} if name != written else {}
+        values.append(dialect.value(F.get("fields", place)).alias(name, **renamed))
+    return lines.select(dialect.split(F.col("line"), len(names)).alias("fields")).select(*values)
+
+
+def _resolve(options: Options | None) -> tuple[str, dict[str, str]]:
     """The format and the reader options in force. Names are case-insensitive, as in Spark."""
-    given = [*TABLE_FILE_OPTIONS.items(), *(options or {}).items()]
-    settings = {name.lower(): value for name, value in given}
+    settings = {}
+    for name, value in [*TABLE_FILE_OPTIONS.items(), *(options or {}).items()]:
+        is_switch = str(value).lower() in ("true", "false") and name.lower() != "nullvalue"
+        settings[name.lower()] = str(value).lower() if is_switch else str(value)
     return settings.pop("format").lower(), settings
+
+
+def _has_plain_lines(settings: Mapping[str, str]) -> bool:
+    encoding = settings.get("encoding", settings.get("charset", "UTF-8"))
+    is_special = settings.get("multiline") == "true" or settings.keys() & {"linesep", "comment"}
+    return encoding.upper() == "UTF-8" and not is_special
+
+
+def _listing(settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: settings[name] for name in _LISTING_OPTIONS if name in settings}
+
+
+def _dialect(settings: Mapping[str, str]) -> Dialect:
+    quote = settings.get("quote", '"')
+    return Dialect(
+        separator=settings.get("delimiter", settings["sep"]).replace(r"\t", "\t"),
+        quote=quote,
+        escape=settings["escape"] or quote,
+        trim_leading=settings["ignoreleadingwhitespace"] == "true",
+        trim_trailing=settings.get("ignoretrailingwhitespace") == "true",
+        null_marker=settings.get("nullvalue", ""),
+    )

@@ -77,7 +77,8 @@ def infer_schema(text: DataFrame) -> StructType:
     """The schema that :func:`infer_column_types` finds for one table."""
     by_name = {data_type.simpleString(): data_type for data_type in (*_CANDIDATES, StringType())}
     found = sorted(infer_column_types(text.sparkSession, {"": text}).collect())
-    return StructType([StructField(row.column_name, by_name[row.data_type]) for row in found])
+    types = [by_name[row.data_type] for row in found]
+    return StructType(list(map(StructField, text.columns, types)))
 
 
 def _fitting_types(value: Column) -> Column:

@@ -1,26 +1,60 @@
-"""Text files as a table of numbered lines, for checks that must point at a place in a file."""
+"""Text files as tables of lines. Large files are read in splits, and no line is ever shuffled."""
+
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.records import is_filled
 from footfall.operators.joins import join_lookup
 from footfall.workspace import checkpoint
 
+# No line holds a carriage return, so with these options Spark's CSV reader hands lines on whole.
+_WHOLE_LINES = {"sep": "\r", "quote": "\r", "escape": "\r", "header": True}
+
+# That reader takes a line of nothing but such characters for blank.
+_SPACE_OR_CONTROL = r"\A[\x00-\x20]*+\z"
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name``, ``line_no`` (from 1) and ``line`` for every line of the files at ``path``.
 
-    Large files are read in splits. Only the line count of each split is brought together, so no
-    file passes through one task.
+def read_filled_lines(
+    spark: SparkSession, path: str, *, skip_headers: bool, listing: Mapping | None = None
+) -> DataFrame:
+    """Every ``line`` that is not blank, except each file's first such line with ``skip_headers``.
+
+    ``listing`` holds Spark's options for finding files. A byte-order mark at the start of a file is
+    no part of its first line.
+
+    Only Spark's CSV reader can skip a line per file as it scans, but it also skips lines of tabs,
+    and looks for the header in a file's first split alone. A first scan finds the files, usually
+    none, in which that would matter, and only their lines are stored with their places.
     """
-    lines = checkpoint(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line"),
-        )
+    text = spark.read.options(**listing or {}).text(path)
+    lines = placed_lines(text).where(is_filled(F.col("line")))
+    if not skip_headers:
+        return lines.select("line")
+
+    is_overlooked = (F.ltrim("line") < " ") & F.col("line").rlike(_SPACE_OR_CONTROL)
+    odd_files = (
+        lines.groupBy("file_name")
+        .agg((F.bool_or(is_overlooked) | (F.min("split") > 0)).alias("is_odd"))
+        .where("is_odd")
     )
+    scanned = spark.read.options(**listing or {}, **_WHOLE_LINES).csv(path, "line string")
+    if odd_files.isEmpty():
+        return scanned.select("line")
+    odd_files = checkpoint(odd_files)
+    scanned = scanned.select(F.col("_metadata.file_path").alias("file_name"), "line")
+    usual = join_lookup(scanned, odd_files, "file_name", "left_anti", is_stored=True)
+    odd = join_lookup(with_positions(lines), odd_files, "file_name", "left_semi", is_stored=True)
+    return usual.select("line").union(drop_headers(checkpoint(odd)))
+
+
+def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``file_name``, ``line_no`` (from 1) and ``line``, for checks that point at a place in a file.
+
+    Only the line count of each split is brought together, so no file passes through one task.
+    """
+    lines = checkpoint(with_positions(placed_lines(spark.read.text(path))))
     lines_so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
     shifts = (
         lines.groupBy("file_name", "split")
@@ -30,3 +64,28 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     return join_lookup(lines, shifts, ["file_name", "split"], "inner").select(
         "file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line"
     )
+
+
+def placed_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` of a text scan, with its ``file_name`` and the start of its ``split``."""
+    placed = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    return placed.toDF("file_name", "split", "line")
+
+
+def with_positions(lines: DataFrame) -> DataFrame:
+    """Add a ``position`` that no other line has and that rises within a split.
+
+    It depends on how the splits are dealt to tasks, which a checkpoint or a micro-batch fixes.
+    """
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def drop_headers(lines: DataFrame) -> DataFrame:
+    """Each ``line`` but the first of its file, from lines with fixed positions."""
+    headers = (
+        lines.groupBy("file_name", "split")
+        .agg(F.min("position").alias("position"))
+        .groupBy("file_name")
+        .agg(F.min_by("position", "split").alias("position"))
+    )
+    return join_lookup(lines, headers.select("position"), "position", "left_anti").select("line")

@@ -1,9 +1,11 @@
 """The file readers and the snapshot sink. The files are made up, and broken on purpose."""
 
 import datetime
+import re
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.plans.intake.imports import describe_folders, import_loosely_dated_history
@@ -34,6 +36,56 @@ def test_batches_bind_by_position_and_tolerate_ragged_lines(spark, tmp_path):
     )
 
 
+def test_a_line_of_any_width_is_one_view(spark, tmp_path):
+    wide = ["a" + ",x" * 30_000, '"b,c"' + ',"y"' * 30_000, '"' + 'd""' * 30_000 + '",z']
+    folder = write_file(tmp_path / "1.csv", "h" + ",h" * 30_000, *wide)
+    expected = bag([("a", "x"), ("b,c", "y"), ('d"' * 30_000, "z")])
+    assert bag(read_batch(spark, folder)) == expected
+    assert bag(read_files(spark, folder, schemas.BATCH)) == expected
+
+
+def test_only_spaces_make_a_line_blank(spark, tmp_path):
+    write_file(tmp_path / "1.csv", "email,pages", "\t", " \t ", "a,x", "\t")
+    write_file(tmp_path / "2.csv", "\t", "email,pages")
+    write_file(tmp_path / "3.csv", "\N{BYTE ORDER MARK}", "email,pages", "b,x", "\0c,\0")
+    tabs = [("\t", None), (" \t ", None), ("\t", None)]
+    assert bag(read_batch(spark, str(tmp_path))) == bag(
+        [*tabs, ("a", "x"), ("email", "pages"), ("b", "x"), ("\0c", "\0")]
+    )
+
+
+@pytest.mark.parametrize("start", [["header"], ["\t"], [" "] * 3000 + ["header"]])
+def test_a_file_in_many_splits_loses_only_its_header(spark, tmp_path, start):
+    views = [(f"user{number}", "home") for number in range(2000)]
+    folder = write_file(tmp_path / "1.csv", *start, *map(",".join, views))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": 4000}):
+        rows = read_batch(spark, folder)
+        assert bag(rows) == bag(views)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 5
+        assert not re.search("- Exchange |Python", rows._jdf.queryExecution().toString())
+
+
+def test_trimming_takes_off_spaces_but_no_tabs(spark, tmp_path):
+    folder = write_file(tmp_path / "1.csv", "header", "\ta,\t5", '  "b, c",  "6"', '" d"  ,7')
+    rows = read_files(spark, folder, schemas.HISTORY).select("email", "page_view")
+    assert bag(rows) == bag([("\ta", None), ("b, c", 6), (" d", 7)])
+
+
+@pytest.mark.parametrize(
+    "options, line",
+    [
+        ({"sep": "\t"}, '"a|""b"\tc'),
+        ({"sep": "||"}, 'a|"b||c'),
+        ({"sep": "|", "escape": "\\"}, '"a|\\"b"|c'),
+        ({"sep": "|", "quote": "'"}, "'a|\"b'|c"),
+        ({"multiLine": True}, '"a|""b",c'),
+    ],
+)
+def test_other_separators_quotes_and_escapes(spark, tmp_path, options, line):
+    folder = write_file(tmp_path / "1.csv", "header", line)
+    assert read_files(spark, folder, schemas.BATCH, options).collect() == [('a|"b', "c")]
+
+
 def test_an_unreadable_field_is_null_and_spares_its_row(spark, tmp_path):
     lines = ["header", "  a ,  7,  2020-07-01,2020-7-2", "b,12.5,2020-02-30,2020-07-02,extra", "c"]
     folder = write_file(tmp_path / "history.csv", *lines)
@@ -73,6 +125,23 @@ def test_json_lines(spark, tmp_path):
     assert rows.where("email IS NULL").count() == 4
 
 
+def test_a_json_line_must_be_one_object_and_nothing_more(spark, tmp_path):
+    whole = '{"email": "a", "pages": "home"}'
+    endings = [
+        " junk", ",", "}", "]", whole, f",{whole}", f",{whole}]", '{"email": "cu', ',{"x": [1'
+    ]
+    folder = write_file(tmp_path / "1.json", f" {whole}\t", "\t", *(whole + end for end in endings))
+    rows = read_files(spark, folder, schemas.BATCH, {"format": "json"})
+    assert bag(rows) == bag([("a", "home"), *[(None, None)] * (1 + len(endings))])
+
+
+def test_header_names_are_reported_as_written(spark, tmp_path):
+    folder = write_file(tmp_path / "1.csv", "n,N,,m", "1,x,2.5,")
+    described = describe_folders(spark, {"odd": folder}).orderBy("column_no").collect()
+    assert [row.column_name for row in described] == ["n", "N", "", "m"]
+    assert read_files(spark, folder).columns == ["n", "N_2", "_3", "m"]
+
+
 def test_other_formats_bring_their_own_schema(spark, tmp_path):
     history_of(spark, ROWS).write.orc(str(tmp_path / "orc"))
     assert bag(read_files(spark, str(tmp_path / "orc"), options={"format": "orc"})) == bag(ROWS)
