@@ -62,6 +62,13 @@ def summarize_views(views: DataFrame, keys: Names = "email") -> DataFrame:
     )
 
 
+def views_as_history(views: DataFrame, process_date: Day | None = None) -> DataFrame:
+    """Each view as a history row of its own, dated by its own ``process_date`` or the given one."""
+    day = F.col("process_date") if process_date is None else date_literal(process_date)
+    rows = views.select("email", F.lit(1).cast("bigint"), day, day)
+    return rows.toDF("email", "page_view", "created_date", "last_active")
+
+
 def folded_history_columns() -> list[Column]:
     """Aggregates that fold several history rows into one: total views, widest span of dates."""
     return [

@@ -1,18 +1,19 @@
 """Keeping the history current as views arrive."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall import schemas
-from footfall.functions.dates import Day, as_process_date, date_literal, today
-from footfall.operators.merge import folded_history_columns, merge_summary
+from footfall.functions.dates import Day, as_process_date, today
+from footfall.operators.merge import folded_history_columns, merge_summary, views_as_history
+from footfall.session import small_table
 from footfall.sources.catalog import read_table, table_location
 from footfall.sources.dataset import load, load_stream
-from footfall.sources.files import Options, has_files, stream_batches
+from footfall.sources.files import Options, has_files, stream_batch_lines, views_in_micro_batch
 from footfall.sources.versions import PublishedTable
 from footfall.streaming.sinks import UpsertedTable, is_applied, start
-from footfall.workspace import new_folder
+from footfall.workspace import checkpoint, new_folder
 
 
 def start_snapshot_stream(
@@ -28,40 +29,44 @@ def start_snapshot_stream(
     """Run the main job continuously over the CSV files that land in ``page_views_path``.
 
     After each micro-batch, ``snapshot_table`` shows what one run of the main job would make of the
-    history table and all files so far. The stream keeps its own totals per user for that, so the
-    way in which files are grouped leaves no trace, not even among views without an email. Views
-    are dated ``process_date``, or else with the day on which they are picked up.
+    history table and all files so far. Views are dated ``process_date``, or else with the day on
+    which they are picked up.
+
+    Each micro-batch is merged into the last snapshot, whose idle users are copied without a
+    shuffle. Views without an email would add a row each time, so their one row is kept with the
+    version's notes and added anew. The way in which files are grouped thus leaves no trace.
     """
     if snapshot_table.lower() == user_pageviews_tab.lower():
         raise ValueError("the snapshot table must not be the history table that it starts from")
     fixed_date = None if process_date is None else as_process_date(process_date)
     initial_path = table_location(spark, user_pageviews_tab)
     snapshot = PublishedTable(spark, snapshot_table, root, initial_path)
-    totals = live_history(spark, f"{root}/totals")
-
-    def publish(**notes: int) -> None:
-        history = read_table(spark, user_pageviews_tab)
-        snapshot.publish(merge_summary(history, totals.read()), **notes)
-
-    def take_in(batch: DataFrame, micro_batch: int) -> None:
-        totals.upsert(_history_rows(batch, date_literal(fixed_date or today(spark))), micro_batch)
+    is_anonymous = F.col("email").isNull()
+
+    def publish(views: DataFrame, **notes: int) -> None:
+        changes = views_as_history(views, fixed_date or today(spark))
+        noted = small_table(spark, snapshot.versions.notes.get("anonymous", []), "row string")
+        anonymous = noted.select(F.inline(F.array(F.from_json("row", schemas.HISTORY))))
+        summary = checkpoint(_fold(changes.unionByName(anonymous)))
+        notes["anonymous"] = summary.where(is_anonymous).select(F.to_json(F.struct("*"))).collect()
+        unmatchable = read_table(spark, user_pageviews_tab).where(is_anonymous)
+        stored = snapshot.read().where(~is_anonymous).union(unmatchable.select(summary.columns))
+        snapshot.publish(merge_summary(stored, summary, expect_small=True), **notes)
+
+    def take_in(lines: DataFrame, micro_batch: int) -> None:
         if not is_applied(snapshot.versions, micro_batch):
-            publish(micro_batch=micro_batch)
+            publish(views_in_micro_batch(lines), micro_batch=micro_batch)
 
     # Spark runs no micro-batch until a file lands, but even a run over no views zeroes null counts.
     if snapshot.versions.number == 0 and not has_files(spark, page_views_path):
-        publish()
-    files = stream_batches(spark, page_views_path, options)
-    return start(files.writeStream.foreachBatch(take_in), root, every)
+        publish(small_table(spark, [], schemas.BATCH))
+    lines = stream_batch_lines(spark, page_views_path, options)
+    return start(lines.writeStream.foreachBatch(take_in), root, every)
 
 
 def live_history(spark: SparkSession, root: str, initial: DataFrame | None = None) -> UpsertedTable:
     """A history with exactly one row per email, null being an email like any other."""
-
-    def fold(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("email").agg(*folded_history_columns())
-
-    return UpsertedTable(spark, root, schemas.HISTORY, fold, initial)
+    return UpsertedTable(spark, root, schemas.HISTORY, "email", _fold, initial)
 
 
 def start_history_upsert(
@@ -69,13 +74,11 @@ def start_history_upsert(
 ) -> StreamingQuery:
     """Upsert a stream of views into a :func:`live_history` that starts out as ``history``."""
     table = live_history(views.sparkSession, root, history.select(*schemas.HISTORY.names))
-    changes = _history_rows(views, F.col("process_date"))
-    return start(changes.writeStream.foreachBatch(table.upsert), root, every)
+    return start(views_as_history(views).writeStream.foreachBatch(table.upsert), root, every)
 
 
-def _history_rows(views: DataFrame, day: Column) -> DataFrame:
-    """Each view as a history of its own."""
-    return views.select("email", F.lit(1).cast("bigint"), day, day).toDF(*schemas.HISTORY.names)
+def _fold(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("email").agg(*folded_history_columns())
 
 
 def stream_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

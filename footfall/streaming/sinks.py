@@ -3,11 +3,15 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from footfall.functions.columns import Names, as_names, column
+from footfall.operators.joins import join_lookup
 from footfall.sources.storage import StoragePath
 from footfall.sources.versions import Versions
+from footfall.workspace import checkpoint
 
 # A table's folders are gathered together when there are this many.
 MAX_FOLDERS = 100
@@ -60,10 +64,10 @@ class AppendedTable:
 class UpsertedTable:
     """A table that a stream upserts into. It shows the latest commit that this object knows.
 
-    ``combine`` folds rows that belong together into one, and must give the same whether it is
-    applied at once or in stages. That lets an upsert into a large table cost only as much as its
-    changes: they are stored beside the table and combined on reading, until there are enough to
-    be worth a rewrite. Before its first commit the table holds ``initial``, or nothing.
+    ``combine`` folds rows with equal ``keys``, and must give the same whether it is applied at once
+    or in stages. That lets an upsert into a large table cost only as much as its changes: they are
+    stored beside the table and combined on reading, until there are enough to be worth a rewrite.
+    Before its first commit the table holds ``initial``, or nothing.
     """
 
     def __init__(
@@ -71,15 +75,27 @@ class UpsertedTable:
         spark: SparkSession,
         root: str,
         schema: StructType | str,
+        keys: Names,
         combine: Callable[[DataFrame], DataFrame],
         initial: DataFrame | None = None,
     ):
         self._spark, self._schema, self._combine, self._initial = spark, schema, combine, initial
+        self._key_hash = F.xxhash64(*map(column, as_names(keys))).alias("_key_hash")
         self._versions = Versions(spark, root)
 
     def read(self) -> DataFrame:
-        """The table's rows, with all changes so far folded in."""
-        return self._stored() if len(self._folders()) == 1 else self._combine(self._stored())
+        """The table's rows, with all changes so far folded in. Unchanged rows are not shuffled."""
+        if len(self._folders()) <= 1:
+            return self._stored() if self._folders() else self._combine(self._stored())
+        reader, (first, *later) = self._spark.read.schema(self._schema), self._folders()
+        base, changes = reader.parquet(first).select("*", self._key_hash), reader.parquet(*later)
+        # Hashes match null keys too. A row that matches by chance is merely combined with itself.
+        changed = checkpoint(changes.select(self._key_hash).distinct())
+        touched, untouched = (
+            join_lookup(base, changed, "_key_hash", how, is_stored=True).drop("_key_hash")
+            for how in ("left_semi", "left_anti")
+        )
+        return untouched.unionByName(self._combine(touched.unionByName(changes)))
 
     def upsert(self, changes: DataFrame, micro_batch: int) -> None:
         """Fold a micro-batch's rows into the table, unless that has happened already."""

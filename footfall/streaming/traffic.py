@@ -27,7 +27,7 @@ def page_counts(spark: SparkSession, root: str) -> UpsertedTable:
             F.max("last_arrival").alias("last_arrival"),
         )
 
-    return UpsertedTable(spark, root, _PAGE_COUNTS, fold)
+    return UpsertedTable(spark, root, _PAGE_COUNTS, ["process_date", "pages"], fold)
 
 
 def start_page_counts(views: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.joins import fits_broadcast, union_all
+from footfall.operators.joins import join_lookup
 from footfall.operators.timeline import join_spells
 from footfall.sources.dataset import load, load_stream
 from footfall.streaming.sinks import AppendedTable, UpsertedTable, start
-from footfall.workspace import new_folder
+from footfall.workspace import checkpoint, new_folder
 
 # A user who stays away for longer than this has lapsed.
 LAPSE_DAYS = 7
@@ -29,16 +29,11 @@ def start_new_user_announcements(
 
     def announce(batch: DataFrame, micro_batch: int) -> None:
         known = history.select("email").union(announced.read().select("email"))
-        if fits_broadcast(batch):
-            # The usual, small micro-batch thus costs a scan of the known users but no shuffle.
-            known = known.join(F.broadcast(batch.distinct()), "email", "left_semi")
-        newcomers = (
-            union_all([known.withColumn("is_known", F.lit(True)), batch])
-            .groupBy("email")
-            .agg(F.max("is_known").alias("is_known"))
-            .where(F.col("is_known").isNull())
-            .select("email", F.lit(micro_batch).cast("bigint").alias("micro_batch"))
-        )
+        # The known users are scanned, but only those among the micro-batch's users are shuffled.
+        users = checkpoint(batch.distinct())
+        returning = join_lookup(known, users, "email", "left_semi", is_stored=True).distinct()
+        newcomers = users.join(returning, "email", "left_anti")
+        newcomers = newcomers.withColumn("micro_batch", F.lit(micro_batch).cast("bigint"))
         announced.append(newcomers, micro_batch)
 
     return start(views.select("email").dropna().writeStream.foreachBatch(announce), root, every)
@@ -51,7 +46,7 @@ def activity_spells(spark: SparkSession, root: str) -> UpsertedTable:
         alike = rows.groupBy("email", "first_date", "last_date")
         return join_spells(alike.agg(F.sum("views").alias("views")), "email", LAPSE_DAYS)
 
-    return UpsertedTable(spark, root, _SPELLS, fold)
+    return UpsertedTable(spark, root, _SPELLS, "email", fold)
 
 
 def start_activity_spells(views: DataFrame, root: str, every: str | None = None) -> StreamingQuery:

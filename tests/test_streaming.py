@@ -1,6 +1,8 @@
 """The streams, fed in pieces, out of order, and with a stop after every piece."""
 
 import random
+import re
+from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
 
@@ -16,7 +18,18 @@ from footfall.sources.versions import PublishedTable, Versions
 from footfall.streaming import history, sinks, traffic, users
 from tests import brute_force
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, bag, history_of, july, view, views_of, write_file
+from tests.support import (
+    assert_matches_sql,
+    bag,
+    dataset,
+    final_plan,
+    history_of,
+    july,
+    settings,
+    view,
+    views_of,
+    write_file,
+)
 
 
 def forget_last_commit(root: str) -> None:
@@ -157,6 +170,61 @@ def test_the_continuous_job_equals_one_run_over_all_files(spark, database, tmp_p
     run()
 
 
+def is_shuffled(plan: str, marker: str) -> bool:
+    """Whether a scan whose line has ``marker`` is shuffled before a broadcast join thins it."""
+    above, verdicts = [], []
+    for line in plan.splitlines():
+        depth = len(line) - len(line.lstrip(" :+-"))
+        above = [node for node in above if node[0] < depth]
+        if "FileScan" in line and marker in line:
+            steps = re.findall(
+                r"- Exchange |BroadcastHashJoin.*LeftSemi", "\n".join(n for _, n in above)
+            )
+            verdicts.append(steps[-1:] == ["- Exchange "])
+        above.append((depth, line))
+    assert verdicts, f"no scan of {marker}"
+    return any(verdicts)
+
+
+@contextmanager
+def plans_given_to(spark, owner: type, method: str):
+    """The final plans of the rows that a method is called with, as they are for large tables."""
+    plans, original = [], getattr(owner, method)
+
+    def spy(self, rows, *arguments, **notes):
+        plans.append(final_plan(rows))
+        return original(self, rows, *arguments, **notes)
+
+    large = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.maxMetadataStringLength": 1000}
+    with settings(spark, large), mock.patch.object(owner, method, spy):
+        yield plans
+
+
+def test_a_small_micro_batch_does_not_shuffle_the_snapshot(spark, database, tmp_path, root):
+    register_external_table(
+        spark, f"{database}.history", f"{dataset('sf0.001')}/user_pageviews.parquet"
+    )
+    for name in ("1.csv", "2.csv"):
+        inbox = write_file(tmp_path / "inbox" / name, "header", "a,home", "\t", "b" + "," * 30_000)
+    tables = (f"{database}.history", f"{database}.snapshot")
+    with plans_given_to(spark, PublishedTable, "publish") as plans:
+        history.start_snapshot_stream(
+            spark, inbox, *tables, root, july(9), options={"maxFilesPerTrigger": 1}
+        ).awaitTermination()
+    assert not is_shuffled(plans[1], f"{root}/data")
+    added = read_table(spark, tables[1]).where("email IN ('a', 'b', '\t')")
+    assert bag(added) == bag((email, 2, july(9), july(9)) for email in "ab\t")
+
+
+def test_a_small_micro_batch_does_not_shuffle_the_known_users(spark, deliver, root):
+    stored = load(spark, dataset("sf0.001"), "user_pageviews")
+    with plans_given_to(spark, sinks.AppendedTable, "append") as plans:
+        deliver(
+            lambda v: users.start_new_user_announcements(v, stored, root), [view("a")], [view("b")]
+        )
+    assert not is_shuffled(plans[1], "user_pageviews")
+
+
 def test_the_continuous_job_does_not_feed_on_its_own_output(spark, root):
     with pytest.raises(ValueError, match="must not be"):
         history.start_snapshot_stream(spark, "inbox", "site.history", "SITE.history", root)
