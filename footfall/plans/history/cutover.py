@@ -6,6 +6,7 @@ from footfall.sources.catalog import (
     Namespace,
     overwrite_external_table,
     private_table,
+    read_table,
     register_external_table,
     save_table,
 )
@@ -17,11 +18,13 @@ from footfall.workspace import new_folder
 def external_history_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """An external table over the dataset's history, once its folder holds the migrated copy.
 
-    The table shows only its declared columns, though the new files have one more.
+    The table is read once before, so that Spark has the old files listed when they are replaced.
+    It shows only its declared columns, though the new files have one more.
     """
     table, path = private_table(spark, "user_pageviews"), new_folder(spark, "history")
     write_snapshot(load(spark, data_dir, "user_pageviews"), path)
     register_external_table(spark, table, path)
+    read_table(spark, table).first()
     return overwrite_external_table(load(spark, data_dir, "user_pageviews_copy"), table)
 
 

@@ -20,6 +20,9 @@ from footfall.workspace import shared_folder, unique_name
 
 log = logging.getLogger(__name__)
 
+# A file of this name says that ``save_table`` wrote the folder.
+_SAVED_MARK = "_SAVED_TABLE"
+
 
 @dataclass(frozen=True)
 class Buckets:
@@ -110,17 +113,29 @@ def save_table(
 
     If its database is missing, that is created under ``warehouse`` or the session's own.
 
-    The catalog entry is made before any file is written. A run that stops midway therefore leaves
-    no ownerless folder, which Spark would refuse to build the table in on the next attempt.
+    The rows go to a draft table, which takes the name only when it is complete. A save that fails
+    therefore leaves the old table as it was. If the catalog has forgotten a table that an earlier
+    process saved here, its folder is set aside under another name, and is yours to remove.
     """
     spark = rows.sparkSession
-    if table_exists(spark, table):
-        if location := table_location(spark, table):
-            refuse_overwriting(rows, location)
-        drop_table(spark, table)
+    if table_exists(spark, table) and (location := table_location(spark, table)):
+        refuse_overwriting(rows, location)
     _create_database_of(spark, table, warehouse)
-    spark.sql(_create_statement(table, rows.schema, buckets))
-    (buckets.arrange(rows) if buckets else rows).write.insertInto(sql_name(table))
+    draft = unique_name(f"{table}_draft")
+    spark.sql(_create_statement(draft, rows.schema, buckets))
+    try:
+        (buckets.arrange(rows) if buckets else rows).write.insertInto(sql_name(draft))
+        folder = StoragePath(spark, table_location(spark, draft))
+        (folder / _SAVED_MARK).create_text("")
+    except Exception:
+        drop_table(spark, draft)
+        raise
+    drop_table(spark, table)
+    forgotten = folder.parent / table.rpartition(".")[2].lower()
+    if (forgotten / _SAVED_MARK).exists():
+        aside = forgotten.move_to(unique_name(f"{forgotten}_replaced"))
+        log.warning("the catalog had forgotten %s; its old files are now in %s", table, aside)
+    spark.sql(f"ALTER TABLE {sql_name(draft)} RENAME TO {sql_name(table)}")
     return spark.table(sql_name(table))
 
 
@@ -153,12 +168,11 @@ def register_external_table(
 def overwrite_external_table(rows: DataFrame, table: str) -> DataFrame:
     """Replace the files in an external table's folder, and return what the table then shows.
 
-    The old rows cannot be brought back, so their number is logged first. Readers see a gap while
-    this runs; a ``PublishedTable`` avoids both.
+    The old rows cannot be brought back, and readers see a gap while this runs. A ``PublishedTable``
+    avoids both.
     """
     spark = rows.sparkSession
     _require_external(spark, table)
-    log.info("replacing the %d rows of %s", read_table(spark, table).count(), table)
     write_snapshot(rows, table_location(spark, table))
     return read_table(spark, table)
 

@@ -15,6 +15,7 @@ from footfall.sources.catalog import (
     drop_database_if_empty,
     drop_table,
     save_table,
+    table_exists,
 )
 from footfall.sources.files import Options, has_files, read_files
 
@@ -47,6 +48,11 @@ class Manifest:
         if len(set(tables)) < len(tables):
             raise ValueError(f"a manifest may list each table once, not {tables}")
 
+    @property
+    def paths(self) -> list[str]:
+        """Where the entries' files are."""
+        return [entry.path for entry in self.entries]
+
     @classmethod
     def from_document(cls, document: Mapping) -> "Manifest":
         """From JSON such as ``{"data": {table: {"file": ..., "schema": ...}}, "config": {}}``."""
@@ -94,7 +100,9 @@ def unload_manifest(
     simply rerun.
     """
     for entry in manifest.entries:
-        drop_table(spark, namespace.resolve(entry.table))
+        if not table_exists(spark, name := namespace.resolve(entry.table)):
+            log.warning("the catalog has no table %s, so no files are removed for it", name)
+        drop_table(spark, name)
     qualified = [entry.table for entry in manifest.entries if database_of(entry.table)]
     for database in sorted({database_of(namespace.resolve(table)) for table in qualified}):
         drop_database_if_empty(spark, database)

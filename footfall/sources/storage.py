@@ -1,8 +1,8 @@
 """Small file operations through Hadoop, so that they work on every store Spark can reach."""
 
+import bisect
 import re
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +22,11 @@ class StoragePath:
     def __truediv__(self, name: str) -> "StoragePath":
         return StoragePath(self._spark, f"{self}/{name}")
 
+    @property
+    def parent(self) -> "StoragePath":
+        """The folder that this path lies in."""
+        return StoragePath(self._spark, self._path.getParent().toString())
+
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._store.exists(self._path)
@@ -54,6 +59,13 @@ class StoragePath:
         """Create this folder and its parents, unless they exist."""
         self._store.mkdirs(self._path)
 
+    def move_to(self, path: str) -> "StoragePath":
+        """Give this file or folder a path in the same store that nothing has yet, and return it."""
+        target = StoragePath(self._spark, path)
+        if target.exists() or not self._store.rename(self._path, target._path):
+            raise OSError(f"cannot move {self} to {target}")
+        return target
+
     def read_text(self) -> str:
         """The whole of this small UTF-8 file."""
         stream = self._store.open(self._path)
@@ -62,14 +74,18 @@ class StoragePath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
-        """Create this file so that it appears whole or not at all. It must not exist yet."""
-        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
-        stream = self._store.create(draft, False)
+    def write_text(self, text: str) -> None:
+        """Make this text the file's content, in place of any that it had."""
+        stream = self._store.create(self._path, True)
         try:
             stream.write(text.encode("utf-8"))
         finally:
             stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create this file so that it appears whole or not at all. It must not exist yet."""
+        draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
+        StoragePath(self._spark, draft.toString()).write_text(text)
         if self.exists() or not self._store.rename(draft, self._path):
             self._store.delete(draft, False)
             raise FileExistsError(str(self))
@@ -94,11 +110,30 @@ class OwnFolders:
             folder = self._made.pop(name)
             folder._store.delete(folder._path, True)
 
+    def remove_within(self, part: StoragePath) -> None:
+        """Remove a part of a folder that this very object handed out. Any other path is refused."""
+        if not any(folder.contains(part) for folder in self._made.values()):
+            raise ValueError(f"{part} lies in no folder that this run made")
+        part._store.delete(part._path, True)
+
 
 def reads_from(rows: DataFrame, path: StoragePath) -> bool:
     """Whether any file behind ``rows`` is ``path`` or lies under it."""
     if not path.exists():
         return False
-    prefix = str(path).rstrip("/") + "/"
-    files = (unquote(uri).replace(":///", ":/", 1) for uri in rows.inputFiles())
-    return any(f"{file}/".startswith(prefix) for file in files)
+    # The names stay in the JVM, where a binary search looks at a few of them.
+    gateway, listed = rows.sparkSession.sparkContext._gateway, rows._jdf.inputFiles()
+    files = gateway.new_array(gateway.jvm.Object, len(listed))
+    gateway.jvm.System.arraycopy(listed, 0, files, 0, len(listed))
+    gateway.jvm.java.util.Arrays.sort(files)
+
+    def first_from(uri: str) -> str:
+        place = bisect.bisect_left(files, uri)
+        return files[place] if place < len(files) else ""
+
+    # A location without a host is written with one slash or with three.
+    short = path._path.toUri().toString().rstrip("/").replace(":///", ":/", 1)
+    spellings = {short, re.sub("^([^/]*):/(?!/)", r"\1:///", short)}
+    return any(
+        first_from(uri) == uri or first_from(f"{uri}/").startswith(f"{uri}/") for uri in spellings
+    )

@@ -67,10 +67,13 @@ def test_a_table_is_not_replaced_by_a_query_over_itself(spark, database):
     assert bag(saved) == bag(FIRST)
 
 
-def test_a_failed_save_can_be_rerun(spark, database):
+def test_a_failed_save_leaves_the_old_rows_and_can_be_rerun(spark, database):
     table = f"{database}.history"
+    save_table(history_of(spark, FIRST), table)
     failing = history_of(spark, FIRST).withColumn("email", F.raise_error("lost").cast("string"))
     with pytest.raises(Exception, match="lost"):
         save_table(failing, table)
+    assert bag(read_table(spark, table)) == bag(FIRST)
+    assert [listed.name for listed in spark.catalog.listTables(database)] == ["history"]
     Path(table_location(spark, table).removeprefix("file:"), "part-half.parquet").write_text("cut")
     assert bag(save_table(history_of(spark, SECOND), table)) == bag(SECOND)
