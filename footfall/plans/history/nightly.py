@@ -1,19 +1,28 @@
 """Updating the history table day by day, so that each run starts from the one before.
 
-Every snapshot is published together with the list of dates that it includes. A run that is
-repeated, or restarted after a stop, finds its date there and counts nothing twice.
+Every snapshot is published together with the deliveries that it includes, each a process date and
+a batch id. A run that is repeated, or restarted after a stop, finds its deliveries there and counts
+nothing twice. A batch that comes late for a merged day is not among them, and is counted.
 """
 
 import datetime
 import logging
+from collections.abc import Iterable
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.dates import Day, as_process_date
-from footfall.operators.merge import merge_summary, summarize_batch, summarize_views
+from footfall.operators.merge import (
+    IN_ANY_ORDER,
+    IN_RUN_ORDER,
+    Rules,
+    merge_summary,
+    summarize_batch,
+    summarize_views,
+)
 from footfall.operators.skew import HotKeys
-from footfall.operators.timeline import distinct_days
 from footfall.sources.catalog import Buckets, private_table
 from footfall.sources.dataset import last_day, load, table_path
 from footfall.sources.versions import PublishedTable
@@ -22,64 +31,144 @@ from footfall.workspace import new_folder
 log = logging.getLogger(__name__)
 
 
+class Delivery(NamedTuple):
+    """The views of one batch on one day. Without an id, it is the day's regular batch."""
+
+    day: datetime.date
+    batch_id: int | None
+
+
+def list_deliveries(views: DataFrame) -> set[Delivery]:
+    """The deliveries that dated views came in. Traffic makes them larger, not more numerous."""
+    listed = views.select("process_date", "batch_id").dropna(subset="process_date").distinct()
+    return {Delivery(*row) for row in listed.collect()}
+
+
+def is_among(deliveries: Iterable[Delivery]) -> Column:
+    """Whether a view came in one of the deliveries. The part about its day reaches the scan."""
+    days, pairs = set(), []
+    for day, batch_id in deliveries:
+        days.add(day)
+        pairs.append(
+            F.expr(f"struct(DATE '{day}', bigint({'NULL' if batch_id is None else batch_id}))")
+        )
+    is_listed = F.struct("process_date", F.col("batch_id").cast("bigint")).isin(pairs)
+    return F.col("process_date").isin(sorted(days)) & is_listed
+
+
+def merged_deliveries(history: PublishedTable) -> set[Delivery]:
+    """The deliveries that the published history includes."""
+    batches = history.versions.notes.get("merged_batches", {})
+    return {
+        Delivery(day, batch_id)
+        for day in merged_days(history)
+        for batch_id in batches.get(day.isoformat(), [None])
+    }
+
+
 def merged_days(history: PublishedTable) -> set[datetime.date]:
     """The process dates that the published history includes."""
     return set(map(datetime.date.fromisoformat, history.versions.notes.get("merged_dates", ())))
 
 
 def update_history(
-    history: PublishedTable, batch: DataFrame, process_date: Day, buckets: int | None = None
+    history: PublishedTable,
+    batch: DataFrame,
+    process_date: Day,
+    buckets: int | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """Merge one day's batch into the table, unless it holds that day already; return the table.
+    """Merge the deliveries of one day that the table does not hold yet; return the table.
+
+    They are told apart by the batch's ``batch_id`` column, or else by the argument. A further one
+    for a merged day is late: it counts in full, but moves no user's ``last_active`` back.
 
     With ``buckets``, snapshots are stored in that many buckets by email. From the second such run
     on, the history is then never shuffled, however large the batch. A history with a hot email is
     not bucketed, since one task would have to read all of that email's rows.
     """
     day = as_process_date(process_date)
-    if day in merged_days(history):
-        log.warning("%s already includes %s; nothing is merged", history.name, day)
+    batch = batch.withColumn("process_date", F.lit(day))
+    brought = list_deliveries(batch) if "batch_id" in batch.columns else {Delivery(day, batch_id)}
+    pending, is_late = brought - merged_deliveries(history), day in merged_days(history)
+    if "batch_id" in batch.columns:
+        pending = _surely_missing(history, pending)
+    if is_late and not pending:
+        log.warning("%s already includes this batch of %s; nothing is merged", history.name, day)
         return history.read()
 
-    stored, summary = history.read(), summarize_batch(batch, day)
+    fresh = batch if pending == brought else batch.where(is_among(pending))
+    stored, summary = history.read(), summarize_batch(fresh, day)
+    rules = IN_ANY_ORDER if is_late else IN_RUN_ORDER
     layout = Buckets(["email"], buckets) if buckets and not HotKeys(stored, "email") else None
+    if buckets and not layout:
+        log.warning("%s has a hot email, so it is not stored in buckets", history.name)
     if layout and (in_buckets := history.read_buckets(layout)) is not None:
-        snapshot = merge_summary(in_buckets, layout.arrange(summary))
+        snapshot = merge_summary(in_buckets, layout.arrange(summary), rules=rules)
     else:
-        snapshot = merge_summary(stored, summary, expect_small=True)
+        snapshot = merge_summary(stored, summary, rules=rules, expect_small=True)
         snapshot = layout.arrange(snapshot) if layout else snapshot
-    _publish(history, snapshot, [day], layout)
+    publish_merged(history, snapshot, pending, [day], layout)
     return history.read()
 
 
-def catch_up(history: PublishedTable, views: DataFrame) -> DataFrame:
-    """Merge every day of ``views`` that the table lacks, as if day by day; return the table.
+def catch_up(
+    history: PublishedTable, views: DataFrame, late_rules: Rules = IN_ANY_ORDER
+) -> DataFrame:
+    """Merge every delivery of ``views`` that the table lacks, as if day by day; return the table.
 
     However many days were missed, the history is joined and written once: for a user, a series of
-    runs comes down to the sum of their views and their first and last day. Views that came late
-    for a day that is merged already are not picked up; ``merges.merge_late_views`` takes those.
+    runs comes down to the sum of their views and their first and last day. Deliveries that are not
+    newer than the last merged day are late, and are merged before that, by ``late_rules``.
     """
-    days = sorted(set(distinct_days(views)) - merged_days(history))
-    if days or history.versions.number == 0:
+    delivered = list_deliveries(views)
+    pending = _surely_missing(history, delivered - merged_deliveries(history))
+    last_merged = max(merged_days(history), default=None)
+    late = {delivery for delivery in pending if last_merged and delivery.day <= last_merged}
+
+    def merge(deliveries: set[Delivery], rules: Rules, expect_small: bool) -> None:
+        is_dated = F.col("process_date").isNotNull()
+        chosen = is_dated if deliveries == delivered else is_among(deliveries)
         # Null emails never match, so each day's run would have added a row of its own for them.
-        pending = views.where(F.col("process_date").isin(days)).withColumn(
-            "anonymous_on", F.when(F.col("email").isNull(), F.col("process_date"))
+        anonymous_on = F.when(F.col("email").isNull(), F.col("process_date"))
+        summary = summarize_views(
+            views.where(chosen).withColumn("anonymous_on", anonymous_on), ["email", "anonymous_on"]
         )
-        summary = summarize_views(pending, ["email", "anonymous_on"])
-        _publish(history, merge_summary(history.read(), summary), days)
+        snapshot = merge_summary(history.read(), summary, rules=rules, expect_small=expect_small)
+        publish_merged(history, snapshot, deliveries)
+
+    if late and late_rules != IN_RUN_ORDER:
+        merge(late, late_rules, expect_small=True)
+        pending -= late
+    if pending or history.versions.number == 0:
+        merge(pending, IN_RUN_ORDER, expect_small=False)
     return history.read()
 
 
-def _publish(
+def publish_merged(
     history: PublishedTable,
     snapshot: DataFrame,
-    days: list[datetime.date],
+    deliveries: set[Delivery],
+    days: Iterable[datetime.date] = (),
     buckets: Buckets | None = None,
 ) -> None:
-    dates = [day.isoformat() for day in sorted(merged_days(history).union(days))]
-    notes = {"merged_dates": dates, "last_date": max(dates, default=None)}
-    history.publish(snapshot, buckets=buckets, **notes)
-    log.info("published %s with %d more day(s)", history.name, len(days))
+    """Publish a snapshot as including these further deliveries, and ``days`` that may have none."""
+    included = merged_deliveries(history) | deliveries
+    dates = merged_days(history).union(days, (delivery.day for delivery in included))
+    batches = {day.isoformat(): [] for day in sorted(dates)}
+    for day, batch_id in sorted(included, key=str):
+        batches[day.isoformat()].append(batch_id)
+    notes = {"merged_dates": list(batches), "last_date": max(batches, default=None)}
+    history.publish(snapshot, buckets=buckets, merged_batches=batches, **notes)
+    log.info("published %s with %d more deliveries", history.name, len(deliveries))
+
+
+def _surely_missing(history: PublishedTable, unrecorded: set[Delivery]) -> set[Delivery]:
+    """Leave out the days that were merged from a batch without an id: it may be any of theirs."""
+    unnamed = {day for day, batch_id in merged_deliveries(history) if batch_id is None}
+    if doubtful := sorted({str(day) for day, _ in unrecorded if day in unnamed}):
+        log.warning("%s: skipping %s, merged without batch ids", history.name, ", ".join(doubtful))
+    return {delivery for delivery in unrecorded if delivery.day not in unnamed}
 
 
 def private_history(spark: SparkSession, data_dir: str) -> PublishedTable:

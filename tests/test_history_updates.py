@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.plans.history.nightly import catch_up, merged_days, update_history
+from footfall.functions.dates import days_late
+from footfall.plans.history.nightly import catch_up, merged_days, private_history, update_history
+from footfall.plans.history.rollback import repair_history
 from footfall.plans.history.run_log import apply_requests, audit_runs, read_ledger, replay_runs
 from footfall.sources.catalog import drop_table, read_table, register_external_table
+from footfall.sources.dataset import load
 from footfall.sources.files import OverlapError, read_snapshot, write_snapshot
 from footfall.sources.versions import VERSIONS_KEPT, PublishedTable, Versions
 from tests import brute_force
-from tests.support import bag, final_plan, history_of, july, table, view, views_of
+from tests.support import bag, dataset, final_plan, history_of, july, table, view, views_of
 
 HISTORY = [
     ("a", 1, july(-9), july(40)),
@@ -182,6 +185,70 @@ def test_catching_up_can_stop_after_any_day(reopen, views):
     assert reopen().versions.number == 2
 
 
+LATE = [view("a", on=2, batch_id=7, days_late=5), view("d", on=2, batch_id=7, days_late=5)]
+
+
+def named(rows):
+    return bag(rows.dropna(subset="email"))
+
+
+@pytest.mark.parametrize("stop", [(Versions, "commit"), (PublishedTable, "_show")])
+def test_catching_up_counts_late_batches_once(spark, reopen, views, stop):
+    catch_up(reopen(), views)
+    history, everything = reopen(), views_of(spark, [*VIEWS, *LATE, view("b", on=5, batch_id=8)])
+    with stopped_in(*stop):
+        catch_up(history, everything)
+    for _ in range(2):
+        assert named(catch_up(reopen(), everything)) == bag(
+            [
+                ("a", 4, july(-9), july(4)),
+                ("a", 3, july(1), july(4)),
+                ("b", 4, july(1), july(5)),
+                ("c", 2, july(2), july(4)),
+                ("d", 1, july(2), july(2)),
+                ("idle", 0, None, july(-1)),
+            ]
+        )
+
+
+def test_on_time_views_and_then_all_views_count_as_one_pass(spark):
+    views = load(spark, dataset("sf0.01"), "page_views")
+    in_two, in_one = (private_history(spark, dataset("sf0.01")) for _ in range(2))
+    catch_up(in_two, views.where(days_late("process_date", "arrived_at") == 0))
+    totals = [bag(catch_up(h, views).groupBy("email").sum("page_view")) for h in (in_two, in_one)]
+    assert totals[0] == totals[1]
+
+
+def test_the_nightly_run_takes_a_late_batch_by_its_id(spark, reopen, views):
+    catch_up(reopen(), views)
+    whole_day = views_of(spark, [*VIEWS, *LATE]).where(F.col("process_date") == july(2))
+    update_history(reopen(), whole_day, july(2))
+    for batch_id in (7, 8, 8):
+        files = views_of(spark, LATE).select("email", "pages")
+        shown = update_history(reopen(), files, july(2), batch_id=batch_id)
+    assert bag(shown.where("email IN ('a', 'd')")) == bag(
+        [("a", 5, july(-9), july(4)), ("a", 4, july(1), july(4)), ("d", 2, july(2), july(2))]
+    )
+
+
+def test_a_day_that_was_merged_without_ids_is_not_counted_again(reopen, views, caplog):
+    update_history(reopen(), views.where("batch_id = 1").select("email", "pages"), july(1))
+    assert bag(catch_up(reopen(), views)) == after_days(1, 2, 4)
+    assert "skipping 2020-07-01" in caplog.text
+
+
+def test_a_stopped_repair_is_finished_without_counting_twice(reopen, views):
+    update_history(reopen(), views.where("batch_id = 2"), july(2))
+    update_history(reopen(), views.where("batch_id = 2"), july(3))
+    with pytest.raises(ValueError, match="no version"):
+        repair_history(reopen(), views, 9)
+    history = reopen()
+    with stopped_in(PublishedTable, "publish"):
+        repair_history(history, views, 1)
+    assert bag(reopen().read()) == after_days(2)
+    assert bag(repair_history(reopen(), views, 1)) == after_days(2, 1, 4)
+
+
 def test_a_replay_repeats_the_mistakes_of_the_runs(spark, views, tmp_path):
     log = run_log(
         spark,
