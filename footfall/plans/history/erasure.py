@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.addresses import address_key, tidy_address
-from footfall.operators.joins import fits_broadcast, join_lookup, union_all
+from footfall.operators.joins import join_lookup, union_all
 from footfall.session import run_together
 from footfall.sources.dataset import load
 from footfall.sources.files import write_snapshot
@@ -39,11 +39,9 @@ def erase_users(
 
     run_together(spark, write_remaining, tables)
 
-    # The receipt is a grouping, not a join, so that hot addresses shrink before the shuffle.
     numbered = enumerate(tables.values())
     found = union_all(rows.select(address, F.lit(place).alias("table")) for place, rows in numbered)
-    if fits_broadcast(erased):
-        found = found.join(F.broadcast(erased), "_address", "left_semi")
+    found = join_lookup(found, erased, "_address", "left_semi", is_stored=True)
     removed = [F.count_if(F.col("table") == place).alias(name) for place, name in enumerate(tables)]
     return (
         found.unionByName(erased, allowMissingColumns=True)

@@ -71,4 +71,5 @@ def history_as_of(spark: SparkSession, data_dir: str, day: Day | None = None) ->
     history, views = load(spark, data_dir, "user_pageviews"), load(spark, data_dir, "page_views")
     day = day or last_day(views) - datetime.timedelta(weeks=1)
     so_far = views.where(F.col("process_date") <= date_literal(day))
-    return totals_as_of(running_totals(history, so_far), day)
+    gains = history.select("email", "page_view").union(so_far.select("email", F.lit(1)))
+    return gains.dropna(subset="email").groupBy("email").agg(total("page_view").alias("page_view"))

@@ -8,7 +8,7 @@ from footfall.functions.addresses import address_key, is_well_formed, tidy_addre
 from footfall.functions.dates import Day, date_literal
 from footfall.functions.numbers import or_zero, total
 from footfall.operators.components import connected_components
-from footfall.operators.joins import union_all
+from footfall.operators.joins import join_lookup, union_all
 from footfall.operators.merge import folded_history_columns
 from footfall.operators.skew import gather_keys
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
@@ -111,22 +111,28 @@ def fold_renamed_users(history: DataFrame, account_changes: DataFrame) -> DataFr
     adoptions = renames.select(
         F.col("new_email").alias("email"), F.struct("requested_at", "change_id").alias("adopted")
     )
-    linked = (
+    linked = checkpoint(
         people.unionByName(adoptions, allowMissingColumns=True)
         .groupBy("email")
         .agg(F.max("person").alias("person"), F.max("adopted").alias("adopted"))
     )
-    stored = history.dropna(subset="email").groupBy("email").agg(*folded_history_columns())
-    return (
-        stored.join(linked, "email", "full")
-        .groupBy(F.coalesce("person", "email").alias("person"))
+    stored, owners = history.dropna(subset="email"), linked.drop("adopted")
+    unlinked = (
+        join_lookup(stored, owners, "email", "left_anti", is_stored=True)
+        .groupBy("email")
+        .agg(F.lit(1).cast("bigint").alias("addresses"), *folded_history_columns())
+    )
+    owned = join_lookup(stored, owners, "email", "inner", is_stored=True).drop("email")
+    persons = (
+        union_all([linked, owned])
+        .groupBy("person")
         .agg(
             F.max(F.struct("adopted", "email"))["email"].alias("email"),
-            F.count("*").alias("addresses"),
+            F.count("email").alias("addresses"),
             *folded_history_columns(),
         )
-        .drop("person")
     )
+    return unlinked.unionByName(persons.drop("person"))
 
 
 def history_quality_audit(

@@ -10,8 +10,8 @@ from footfall.models.segments import viewing_habits
 from footfall.operators import joins
 from footfall.operators.merge import merge_batch
 from footfall.plans.history import merges
-from footfall.plans.history.rebuild import rebuild_history
-from footfall.plans.history.repair import fold_address_variants
+from footfall.plans.history.rebuild import history_as_of, rebuild_history
+from footfall.plans.history.repair import fold_address_variants, linked_address_merge
 from footfall.plans.history.run_log import apply_runs
 from footfall.plans.reports import activity
 from footfall.plans.verification import migration
@@ -111,6 +111,17 @@ def test_a_diff_or_a_consolidation_takes_one_shuffle(spark, query):
     assert final_plan(query(spark, dataset("sf0.001"))).count("- Exchange ") == 1
 
 
+def test_a_past_day_takes_one_shuffle_and_no_window(spark):
+    plan = final_plan(history_as_of(spark, dataset("sf0.001")))
+    assert plan.count("- Exchange ") == 1 and "Window" not in plan
+
+
+def test_unlinked_users_are_shuffled_once_and_never_sorted(spark):
+    plan = final_plan(linked_address_merge(spark, dataset("sf0.001")))
+    unlinked = plan[: plan.index("LeftAnti")]
+    assert unlinked.count("- Exchange ") == 1 and "Sort" not in unlinked
+
+
 def test_equality_checks_share_one_scan_of_the_copy(spark):
     plan = final_plan(migration.tables_equal(spark, dataset("sf0.001")))
     assert len(scans(plan, "user_pageviews_copy")) == 1
