@@ -7,8 +7,6 @@ from footfall.functions.columns import Names, column
 from footfall.functions.digests import digest
 from footfall.functions.numbers import total
 from footfall.operators.compare import comparable
-from footfall.operators.joins import join_lookup
-from footfall.workspace import checkpoint
 
 
 def fingerprint(rows: DataFrame, name: str, group: Column) -> DataFrame:
@@ -35,25 +33,3 @@ def compare_fingerprints(
         )
         .withColumn("is_equal", F.col("left_digest").eqNullSafe(F.col("right_digest")))
     )
-
-
-def recopy_differing_groups(
-    original: DataFrame, copy: DataFrame, group: Column, exclude: Names = None
-) -> DataFrame:
-    """The copy made equal to the original, by taking again only the groups whose digests differ.
-
-    ``recopied`` tells which rows those are.
-    """
-    original, copy = comparable(original, copy, exclude)
-    # Wrapped in a struct, a null group joins like any other.
-    group = F.struct(group.alias("value"))
-    verdicts = compare_fingerprints(original, copy, "_group", group)
-    differing = checkpoint(verdicts.where(~F.col("is_equal")).select("_group"))
-
-    def rows_of(side: DataFrame, recopied: bool) -> DataFrame:
-        how = "left_semi" if recopied else "left_anti"
-        grouped = side.withColumn("_group", group)
-        chosen = join_lookup(grouped, differing, "_group", how, is_stored=True)
-        return chosen.drop("_group").withColumn("recopied", F.lit(recopied))
-
-    return rows_of(copy, recopied=False).unionByName(rows_of(original, recopied=True))

@@ -9,7 +9,13 @@ from pyspark.sql.types import StructType
 
 from footfall import schemas
 from footfall.functions.dates import Day, as_process_date, date_literal, days_late
-from footfall.sources.catalog import private_table, read_table, register_external_table, sql_name
+from footfall.sources.catalog import (
+    private_table,
+    read_table,
+    register_external_table,
+    sql_name,
+    table_location,
+)
 from footfall.sources.dataset import load
 from footfall.sources.storage import StoragePath
 from footfall.workspace import new_folder
@@ -22,18 +28,18 @@ _ARCHIVE = StructType(sorted(schemas.VIEWS, key=lambda field: field.name in _PAR
 # A load may write this many times the files that perfectly ordered input would give.
 _FILES_TOLERATED = 2
 
-# A file of this name in a batch's folder says that the batch has since come under other days.
+# A file of this name in a batch's folder says that its views are now kept, or counted, elsewhere.
 _SUPERSEDED = "_SUPERSEDED"
 
 
-class _Partition(NamedTuple):
+class Partition(NamedTuple):
     """The views of one batch on one day."""
 
     day: str
     batch_id: int
 
     @classmethod
-    def parse(cls, path: str) -> "_Partition":
+    def parse(cls, path: str) -> "Partition":
         """The partition that a path lies in."""
         day, batch_id = re.findall(r"process_date=([^/]+)/batch_id=(-?\d+)", path)[-1]
         return cls(day, int(batch_id))
@@ -63,17 +69,39 @@ def archive_batches(views: DataFrame, table: str, path: str) -> DataFrame:
     register_external_table(spark, table, path, _ARCHIVE, _PARTITIONS)
     loaded = _write_partitions(views, path)
 
-    def stored(suffix: str = "") -> set[_Partition]:
-        return set(map(_Partition.parse, root.matches(f"process_date=*/batch_id=*{suffix}")))
+    # Only the loaded batches are looked up, unless the catalog has lost its list of the others.
+    is_unlisted = spark.sql(f"SHOW PARTITIONS {sql_name(table)}").isEmpty()
+    batch_ids = {part.batch_id for part in loaded}
+    wanted = "*" if is_unlisted else "{" + ",".join(map(str, batch_ids)) + "}"
 
-    current, batch_ids = stored() - stored(f"/{_SUPERSEDED}"), {part.batch_id for part in loaded}
-    moved = {part for part in current - loaded if part.batch_id in batch_ids}
-    for part in moved:
-        (root / part.folder / _SUPERSEDED).create_text("")
-    _list_exactly(spark, table, current - moved)
+    def stored(suffix: str = "") -> set[Partition]:
+        return set(map(Partition.parse, root.matches(f"process_date=*/batch_id={wanted}{suffix}")))
+
+    found, retired = stored(), stored(f"/{_SUPERSEDED}")
+    moved = {part for part in found - loaded if part.batch_id in batch_ids}
+    retire_partitions(spark, table, moved)
+    if added := [part.spec for part in found - retired - moved]:
+        spark.sql(f"ALTER TABLE {sql_name(table)} ADD IF NOT EXISTS {' '.join(added)}")
     return read_table(spark, table)
 
 
+def listed_partitions(spark: SparkSession, table: str) -> set[Partition]:
+    """The partitions that the archive table shows."""
+    shown = spark.sql(f"SHOW PARTITIONS {sql_name(table)}").collect()
+    return {Partition.parse(row.partition) for row in shown}
+
+
+def retire_partitions(spark: SparkSession, table: str, partitions: set[Partition]) -> None:
+    """Take partitions out of the archive table for good. Their folders stay on storage."""
+    if not partitions:
+        return
+    root = StoragePath(spark, table_location(spark, table))
+    for part in partitions:
+        (root / part.folder / _SUPERSEDED).write_text("")
+    specs = ", ".join(part.spec for part in partitions)
+    spark.sql(f"ALTER TABLE {sql_name(table)} DROP IF EXISTS {specs}")
+
+
 def archived_day(spark: SparkSession, table: str, day: Day) -> DataFrame:
     """All views of one day, late batches included. Only that day's folders are read."""
     return read_table(spark, table).where(F.col("process_date") == date_literal(day))
@@ -92,7 +120,7 @@ def describe_batches(views: DataFrame) -> DataFrame:
     )
 
 
-def _write_partitions(views: DataFrame, path: str) -> set[_Partition]:
+def _write_partitions(views: DataFrame, path: str) -> set[Partition]:
     """Replace the folders of the partitions that ``views`` has rows for, and return those."""
     # There is one of these per delivery and day, the same as in the catalog's own list.
     spread = (
@@ -112,18 +140,7 @@ def _write_partitions(views: DataFrame, path: str) -> set[_Partition]:
         rows = rows.hint("rebalance", *_PARTITIONS)
     writer = rows.write.partitionBy(*_PARTITIONS).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(path)
-    return {_Partition(part.process_date.isoformat(), part.batch_id) for part in spread}
-
-
-def _list_exactly(spark: SparkSession, table: str, partitions: set[_Partition]) -> None:
-    """Make the catalog list these partitions. This also restores an entry that was lost."""
-    name = sql_name(table)
-    shown = spark.sql(f"SHOW PARTITIONS {name}").collect()
-    listed = {_Partition.parse(row.partition) for row in shown}
-    if gone := [part.spec for part in listed - partitions]:
-        spark.sql(f"ALTER TABLE {name} DROP {', '.join(gone)}")
-    if added := [part.spec for part in partitions - listed]:
-        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(added)}")
+    return {Partition(part.process_date.isoformat(), part.batch_id) for part in spread}
 
 
 def view_archive_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Checking the dataset's migrated tables against their originals, from coarse to fine."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.functions.dates import month_start
 from footfall.operators.compare import (
@@ -10,10 +11,12 @@ from footfall.operators.compare import (
     equality_checks,
     unpaired_rows_by_key,
 )
-from footfall.operators.fingerprint import compare_fingerprints, recopy_differing_groups
+from footfall.operators.fingerprint import compare_fingerprints
 from footfall.operators.ordering import number_rows
 from footfall.operators.profile import compare_profiles
+from footfall.plans.verification.recopy import MONTH, read_by_month, recopy_months, store_by_month
 from footfall.sources.dataset import load
+from footfall.workspace import new_folder
 
 # The migration stamps each row that it copies.
 _STAMP = "copied_at"
@@ -51,9 +54,13 @@ def table_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fingerprint_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history's copy once the months with differing digests have been copied again."""
+    """The history's copy, stored by month, once the months that differ have been ``recopied``."""
     history, copy = _original_and_copy(spark, data_dir, "user_pageviews")
-    return recopy_differing_groups(history, copy, month_start("created_date"), _STAMP)
+    path = new_folder(spark, "monthly_copy")
+    store_by_month(copy.drop(_STAMP), path, "created_date")
+    months = recopy_months(history, path, "created_date")
+    repaired = read_by_month(spark, path, history.schema)
+    return repaired.withColumn("recopied", F.col(MONTH).isin(months)).drop(MONTH)
 
 
 def table_diff(spark: SparkSession, data_dir: str) -> DataFrame:

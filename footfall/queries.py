@@ -1,10 +1,19 @@
 """The ready-made queries by name. Each takes ``(spark, data_dir)`` and returns a DataFrame."""
 
 from footfall.models import automation, recommendations, returns, segments
-from footfall.plans.history import cutover, erasure, merges, nightly, rebuild, repair, run_log
-from footfall.plans.intake import deliveries, monitoring, spelling, validation
+from footfall.plans.history import (
+    cutover,
+    erasure,
+    merges,
+    nightly,
+    rebuild,
+    repair,
+    rollback,
+    run_log,
+)
+from footfall.plans.intake import deliveries, expiry, monitoring, spelling, validation
 from footfall.plans.reports import activity, audience, estimates
-from footfall.plans.verification import coverage, migration
+from footfall.plans.verification import coverage, fixtures, migration
 from footfall.streaming import history, traffic, users
 
 QUERIES = {
@@ -23,6 +32,7 @@ QUERIES = {
         run_log.restartable_runs,
         run_log.run_count_corrections,
         run_log.batch_run_audit,
+        rollback.history_rollback,
         rebuild.history_rebuild,
         rebuild.history_versions,
         rebuild.history_as_of,
@@ -36,6 +46,7 @@ QUERIES = {
         validation.csv_quarantine,
         validation.csv_header_audit,
         deliveries.view_archive_load,
+        expiry.view_archive_expiry,
         monitoring.repeated_batch_detection,
         monitoring.redelivered_views,
         monitoring.daily_volume_alerts,
@@ -50,6 +61,7 @@ QUERIES = {
         migration.table_diff_float_tolerance,
         migration.table_diff_nested,
         coverage.merge_case_coverage,
+        fixtures.masked_fixture_export,
         activity.daily_user_activity,
         activity.rolling_active_users,
         activity.weekly_cohort_retention,
