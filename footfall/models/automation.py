@@ -1,8 +1,8 @@
 """Telling crawlers, probes and shared kiosks from people.
 
-There are no labels, so the model learns what a busy person looks like: the middle and the upper
-tail of each signal over all busy addresses. It goes by percentiles, because the machines
-themselves would drag a mean and a variance towards them.
+There are no labels, so the model learns what a person looks like: the middle and the upper tail of
+each signal over all addresses, weighted by how much is known of them. It goes by percentiles,
+because the machines themselves would drag a mean and a variance towards them.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,14 +22,19 @@ _LEAST_SPREAD = 0.2
 # The variance that whole numbers have from being whole; it keeps equal counts off zero.
 _COUNTING_NOISE = 1 / 12
 
+# Anybody does the same on a few days, so the evidence of a habit grows with the square of its days.
+# At about nine days it reaches one.
+_HABIT_NOISE = 60
 
-def score_automation(
-    views: DataFrame, history: DataFrame, min_views: int = 80, threshold: float = 4.5
-) -> DataFrame:
+# An address's weight rises steeply up to this many views, and no further: no machine dominates.
+_FULL_WEIGHT_VIEWS = 100
+
+
+def score_automation(views: DataFrame, history: DataFrame, threshold: float = 4.5) -> DataFrame:
     """One row per user with an ``anomaly_score``, and ``is_automated`` if it exceeds ``threshold``.
 
-    The score is the distance, in standard deviations, by which the address overshoots busy people
-    on five signals. ``main_signal`` names the one that gave a flagged address away:
+    The score is the distance, in standard deviations, by which the address overshoots people on
+    five signals. ``main_signal`` names the one that gave a flagged address away:
 
     - ``daily_volume``: far more views per active day than people manage;
     - ``lifetime_volume``: a stored count that no person reaches;
@@ -37,22 +42,29 @@ def score_automation(
     - ``scattered_pages``: no favourite pages, as with a crawler or an address that many share;
     - ``repeated_page``: the same page over and over, as with a probe.
 
-    Addresses with under ``min_views`` views give too little evidence and score 0.
+    Every address is scored. A signal counts for less the fewer views or days it rests on, so twenty
+    days of fetching one page stand out, and twenty fetches on a single day do not.
     """
     behaviour = checkpoint(_behaviour(views, history))
-    is_busy = F.col("views") >= min_views
+    count, days = F.col("views"), F.col("active_days")
+    habit = F.pow(days - 1, 2) / _HABIT_NOISE
+    # Each signal's value, and its evidence: one over the variance that chance alone gives it.
     signals = {
-        "daily_volume": F.log(F.col("views") / F.col("active_days")),
-        "lifetime_volume": F.log("stored_views"),
-        "steady_pace": -F.log("burstiness"),
-        "scattered_pages": -F.log("same_page_chance"),
-        "repeated_page": F.log("same_page_chance"),
+        "daily_volume": (F.log(count / days), days),
+        "lifetime_volume": (F.log("stored_views"), F.col("stored_views")),
+        "steady_pace": (-F.log("burstiness"), habit),
+        "scattered_pages": (-F.log("same_page_chance"), (count - 1) / 4),
+        "repeated_page": (F.log("same_page_chance"), habit),
     }
-    percentiles = [F.percentile_approx(value, [0.5, 0.9]) for value in signals.values()]
-    usual = behaviour.where(is_busy).agg(*percentiles).first()
-    excesses = dict(zip(signals, map(_excess, signals.values(), usual)))
-
-    score = F.when(is_busy, F.sqrt(sum(F.pow(name, 2) for name in signals))).otherwise(0.0)
+    weight = F.pow(F.least(count, F.lit(_FULL_WEIGHT_VIEWS)), 3).cast("bigint")
+    # Logarithms in hundredths take a few thousand values, which bounds an exact percentile's
+    # memory.
+    usual = behaviour.agg(
+        *[F.percentile(F.round(value, 2), [0.5, 0.9], weight) for value, _ in signals.values()]
+    ).first()
+    excesses = {name: _excess(*signals[name], known) for name, known in zip(signals, usual)}
+
+    score = F.sqrt(sum(F.pow(name, 2) for name in signals))
     ranked = [F.struct(F.col(name).alias("excess"), F.lit(name).alias("name")) for name in signals]
     return behaviour.withColumns(excesses).select(
         "email",
@@ -110,13 +122,17 @@ def _behaviour(views: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def _excess(value: Column, usual: list[float] | None) -> Column:
-    """How many standard deviations above the median ``value`` lies; 0 if below or unknown."""
+def _excess(value: Column, evidence: Column, usual: list[float] | None) -> Column:
+    """How many standard deviations above the median ``value`` lies; 0 if below or unknown.
+
+    The deviation is that between people together with that of chance.
+    """
     if usual is None:
         return F.lit(0.0)
     median, decile = usual
     spread = max((decile - median) / _DECILE_DISTANCE, _LEAST_SPREAD)
-    return F.greatest((value - median) / spread, F.lit(0.0))
+    precision = F.when(evidence > 0, 1 / (spread**2 + 1 / evidence))
+    return F.greatest((value - median) * F.sqrt(precision), F.lit(0.0))
 
 
 def automated_traffic_detection(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,15 @@
 """Suggesting pages that a user has not seen, from what similar users view.
 
 The model is a mixture: each user belongs to an audience, and each audience has its own liking for
-the site's popular pages. Users start in the audience of their favourite top page. Fitting a naive
-Bayes classifier to that and letting it reassign them, a few times over, is hard expectation
-maximization. The work is linear in the views; no two users or pages are ever paired.
+every page. Users start in the audience of their favourite among the top pages. Counting who views
+what and moving each user to the audience that explains their pages best, a few times over, is hard
+expectation maximization. Every user and page takes part, the likings stay a table, and the work is
+linear in the views: no two users or pages are ever paired.
 """
 
 import datetime
-import math
 
-import numpy as np
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from footfall.operators.joins import join_lookup
@@ -24,115 +21,116 @@ from footfall.workspace import checkpoint, materialize
 HELD_OUT_DAYS = 7
 
 _REASSIGNMENTS = 2
-_COMMON_TASTE = 0.25
+
+# An audience is taken to have seen this many more pages, by the common taste. That taste thus
+# decides for a small audience.
+_COMMON_PAGES = 1000.0
+
 _RANKS_PER_ROW = 10_000
 
 
-def recommend_pages(
-    views: DataFrame, places: int = 5, audiences: int = 40, modelled_pages: int = 1024
-) -> DataFrame:
+def recommend_pages(views: DataFrame, places: int = 5, audiences: int = 40) -> DataFrame:
     """Each user's best unseen ``pages``, with their ``place`` from 1. Fewer only if fewer exist.
 
-    An audience ranks the ``modelled_pages`` most popular pages by its own liking, and all others
-    after them by their number of users. A user gets the first unseen pages of that whole ranking.
+    An audience ranks all pages by its liking, and a user gets the first unseen ones of that
+    ranking.
     """
     pairs = views.select("email", "pages").dropna()
     seen = materialize(pairs.groupBy("email", "pages").agg(F.count("*").alias("views")))
-    pages = checkpoint(
-        seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
-    )
-    popular = pages.orderBy(F.desc("users"), "pages").take(modelled_pages)
-    if not popular:
-        return seen.select("email", F.lit(1).alias("place"), "pages")
-
-    numbered = _number_pages(views.sparkSession, popular, audiences)
-    shortlists = checkpoint(_shortlists(_profiles(seen, numbered, audiences), popular, places))
-    suggested = (
-        shortlists.select("email", F.posexplode("unseen").alias("index", "page_no"))
-        .join(numbered, "page_no")
-        .select("email", (F.col("index") + 1).alias("place"), "pages")
+    members = _first_audiences(seen, audiences)
+    for step in range(_REASSIGNMENTS + 1):
+        labelled = join_lookup(seen.drop("views"), members, "email", "inner", is_stored=True)
+        likings = _Likings(labelled, audiences + 1)
+        if step < _REASSIGNMENTS:
+            members = likings.best_audiences()
+    return _first_unseen(members, seen, likings.rankings(), places)
+
+
+def _first_audiences(seen: DataFrame, audiences: int) -> DataFrame:
+    """Each user's ``audience`` to start from. One more is for those who saw no top page."""
+    pages = seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
+    top = pages.orderBy(F.desc("users"), "pages").take(audiences)
+    # A view pulls towards its page's audience, the more the less everybody views that page.
+    pulls = [(page.pages, number, page.views**-0.5) for number, page in enumerate(top)]
+    seeds = small_table(seen.sparkSession, pulls, "pages string, audience int, pull double")
+    # The audience's number is a tiny part of the strength, so that no two tie.
+    favourite = F.max_by("audience", F.expr("views * pull * (1 - audience * 1e-9)"))
+    return checkpoint(
+        seen.join(F.broadcast(seeds), "pages", "left")
+        .groupBy("email")
+        .agg(F.coalesce(favourite, F.lit(audiences)).alias("audience"))
     )
-    short = shortlists.where(F.size("unseen") < places)
-    if len(popular) < modelled_pages or short.isEmpty():
-        return suggested
-    return suggested.unionByName(_from_long_tail(short, seen, pages, modelled_pages, places))
-
-
-def _number_pages(spark: SparkSession, popular: list[Row], audiences: int) -> DataFrame:
-    """The popular pages with their ``page_no``. Being a fixed few, they are marked for broadcast.
-
-    A view of a top page has a ``pull`` towards its audience, the more the less everybody views it.
-    """
-    pulls = [
-        (page.pages, number, 1 / math.sqrt(page.views) if number < audiences else None)
-        for number, page in enumerate(popular)
-    ]
-    return F.broadcast(small_table(spark, pulls, "pages string, page_no int, pull double"))
 
 
-def _profiles(seen: DataFrame, numbered: DataFrame, audiences: int) -> DataFrame:
-    """One row per user: the popular pages that they saw, by number, and their first audience."""
-    favourite = F.max(F.struct((F.col("views") * F.col("pull")).alias("pull"), "page_no"))
-    return checkpoint(
-        seen.join(numbered, "pages", "left")
-        .groupBy("email")
-        .agg(
-            F.collect_list(F.col("page_no").cast("string")).alias("page_nos"),
-            F.count_if(F.col("page_no").isNull()).alias("other_pages"),
-            F.least(favourite["page_no"], F.lit(audiences)).alias("label"),
+class _Likings:
+    """How many ``users`` of each audience saw each page, from pairs with their ``audience``."""
+
+    def __init__(self, labelled: DataFrame, audiences: int):
+        self._labelled, self._audiences = labelled, audiences
+        counts = self._for_each("count_if(audience = {})").alias("users")
+        pages = checkpoint(labelled.groupBy("pages").agg(counts, F.count("*").alias("everybody")))
+        totals = self._for_each("coalesce(sum(users[{}]), 0)")
+        self._count, sizes = pages.agg(F.count("*"), totals).first()
+        self._sizes = F.expr(f"array({', '.join(f'{size + _COMMON_PAGES}D' for size in sizes)})")
+        common = F.col("everybody") * _COMMON_PAGES / max(sum(sizes), 1)
+        self._pages = pages.select("pages", "users", common.alias("common"))
+
+    def best_audiences(self) -> DataFrame:
+        """Each user's likeliest ``audience``, and their number of ``seen_pages``."""
+        logs = self._pages.withColumn("logs", F.transform(self._chances(), lambda x: F.log(x)))
+        # A user's own pages are left out of their audience's counts, or nobody would ever move.
+        own = F.col("users")[F.col("audience")] + F.col("common")
+        fits = self._for_each("sum(logs[{0}]) + if(audience = {0}, sum(without_own), 0)")
+        return checkpoint(
+            join_lookup(self._labelled, logs, "pages", "inner")
+            .withColumn("without_own", F.log1p(-1 / own))
+            .groupBy("email", "audience")
+            .agg(fits.alias("fits"), F.count("*").alias("seen_pages"))
+            .withColumn("audience", F.expr("int(array_position(fits, array_max(fits))) - 1"))
+            .drop("fits")
         )
-    )
 
+    def rankings(self) -> DataFrame:
+        """Each page's ``rank``, from 0, with each ``audience``."""
+        liked = self._pages.select(
+            F.posexplode(self._chances()).alias("audience", "chance"), "pages"
+        )
+        # All rankings are equally long, so one numbering of them all gives the ranks in each.
+        numbered = number_rows(liked.withColumn("chance", -F.col("chance")), "number")
+        rank = (F.col("number") - 1) % max(self._count, 1)
+        return numbered.select("audience", rank.alias("rank"), "pages")
+
+    def _chances(self) -> Column:
+        return F.zip_with(
+            "users", self._sizes, lambda users, size: (users + F.col("common")) / size
+        )
 
-def _shortlists(profiles: DataFrame, popular: list[Row], places: int) -> DataFrame:
-    """Learn the audiences, and give each user their best ``unseen`` pages of the popular ones."""
-    page_nos = [str(number) for number in range(len(popular))]
-    encoder = CountVectorizerModel.from_vocabulary(page_nos, "page_nos", outputCol="features")
-    members = encoder.transform(profiles)
-    for _ in range(_REASSIGNMENTS):
-        model = NaiveBayes(rawPredictionCol="", probabilityCol="").fit(members)
-        members = model.transform(members.drop("label")).withColumnRenamed("prediction", "label")
-
-    # A small audience's likings are nearly flat, so the common taste mostly decides its ranking.
-    users = np.array([page.users for page in popular])
-    likings = np.exp(model.theta.toArray()) + _COMMON_TASTE * users / users.sum()
-    ranked = [
-        (float(audience), np.argsort(-liking, kind="stable").tolist())
-        for audience, liking in enumerate(likings)
-    ]
-    rankings = small_table(profiles.sparkSession, ranked, "label double, ranking array<int>")
-    own = F.col("page_nos").cast("array<int>")
-    best = F.slice(F.array_except(F.slice("ranking", 1, F.size(own) + places), own), 1, places)
-    return members.join(F.broadcast(rankings), "label").select(
-        "email", "other_pages", best.alias("unseen")
-    )
+    def _for_each(self, expression: str) -> Column:
+        return F.expr(f"array({', '.join(map(expression.format, range(self._audiences)))})")
 
 
-def _from_long_tail(
-    users: DataFrame, seen: DataFrame, pages: DataFrame, modelled_pages: int, places: int
+def _first_unseen(
+    members: DataFrame, seen: DataFrame, rankings: DataFrame, places: int
 ) -> DataFrame:
-    """Fill the open places of users who have seen nearly every popular page.
+    """Each user's first unseen pages in the ranking of their audience.
 
-    Someone who saw n of the other pages finds enough unseen ones among the first n + ``places``.
-    Those ranks are dealt out in runs, so that a crawler's millions do not fall to one task.
+    Someone who saw n pages finds enough others among the first n + ``places``. Those ranks are
+    dealt out in runs, so that a crawler's millions do not fall to one task.
     """
-    ranked = number_rows(pages.select(-F.col("users"), "pages").toDF("rarity", "pages"), "rank")
-    last_rank = F.col("other_pages") + modelled_pages + places
-    run_starts = F.sequence(F.lit(modelled_pages + 1), last_rank, F.lit(_RANKS_PER_ROW))
+    last_rank = F.col("seen_pages") + places - 1
+    needed = rankings.where(F.col("rank") <= (members.agg(F.max(last_rank)).first()[0] or 0))
     ranks = F.sequence("run", F.least(F.col("run") + _RANKS_PER_ROW - 1, last_rank))
     candidates = (
-        users.withColumn("run", F.explode(run_starts))
+        members.withColumn("run", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))))
         .repartition("email", "run")
-        .select("email", F.size("unseen").alias("filled"), F.explode(ranks).alias("rank"))
+        .select("email", "audience", F.explode(ranks).alias("rank"))
     )
-    theirs = join_lookup(seen, users.select("email"), "email", "left_semi")
     return (
-        join_lookup(candidates, ranked, "rank", "inner", is_stored=True)
-        .join(theirs, ["email", "pages"], "left_anti")
-        .withColumn("extra", F.row_number().over(Window.partitionBy("email").orderBy("rank")))
-        .where(F.col("extra") <= places)
-        .select("email", (F.col("filled") + F.col("extra")).alias("place"), "pages")
+        join_lookup(candidates, needed, ["audience", "rank"], "inner", is_stored=True)
+        .join(seen, ["email", "pages"], "left_anti")
+        .withColumn("place", F.row_number().over(Window.partitionBy("email").orderBy("rank")))
         .where(F.col("place") <= places)
+        .select("email", "place", "pages")
     )
 
 

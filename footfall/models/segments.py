@@ -44,7 +44,7 @@ def segment_users(views: DataFrame, segments: int = 5, starts: int = 4) -> DataF
     points = habits.withColumn("features", point)
 
     def fit(seed: int) -> KMeansModel:
-        learner = KMeans(k=k, initSteps=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
+        learner = KMeans(k=k, weightCol="users", maxIter=50, tol=5e-3, seed=seed)
         return learner.fit(points)
 
     models = run_together(views.sparkSession, fit, range(starts))
