@@ -12,11 +12,13 @@ from footfall.operators.profile import profile_tables
 from footfall.plans.history.erasure import erase_users
 from footfall.plans.history.nightly import catch_up, update_history
 from footfall.plans.history.rebuild import rebuild_history
+from footfall.plans.history.rollback import repair_history
 from footfall.plans.history.run_log import apply_requests
 from footfall.plans.history.snapshot_job import run_snapshot_job, run_snapshot_job_today
 from footfall.plans.intake.deliveries import archive_batches
 from footfall.plans.intake.validation import audit_headers, quarantine_bad_lines
 from footfall.plans.verification.acceptance import check_acceptance
+from footfall.plans.verification.fixtures import export_fixtures
 from footfall.queries import QUERIES
 from footfall.session import build_session
 from footfall.settings import read_document
@@ -24,10 +26,13 @@ from footfall.sources.catalog import read_table, register_external_table
 from footfall.sources.files import read_batch, read_snapshot, write_snapshot
 from footfall.sources.lines import read_numbered_lines
 from footfall.sources.manifest import Manifest, load_manifest, unload_manifest
+from footfall.sources.storage import StoragePath
 from footfall.sources.versions import PublishedTable
 from footfall.streaming.history import start_snapshot_stream
 from footfall.workspace import checkpoint
 
+log = logging.getLogger(__name__)
+
 Arguments = argparse.Namespace
 
 _ROWS_SHOWN = 100
@@ -64,11 +69,11 @@ def _snapshot(spark: SparkSession, args: Arguments) -> None:
 def _nightly(spark: SparkSession, args: Arguments) -> None:
     """Merge one day's CSV views into the history table itself, once."""
     batch = read_batch(spark, args.page_views_path)
-    update_history(_history(spark, args), batch, args.process_date, args.buckets)
+    update_history(_history(spark, args), batch, args.process_date, args.buckets, args.batch_id)
 
 
 def _catch_up(spark: SparkSession, args: Arguments) -> None:
-    """Merge every day of the kept views that the history table lacks."""
+    """Merge every batch of the kept views that the history table lacks, late ones included."""
     catch_up(_history(spark, args), _views(spark, args))
 
 
@@ -82,7 +87,7 @@ def _apply_requests(spark: SparkSession, args: Arguments) -> None:
 def _versions(spark: SparkSession, args: Arguments) -> None:
     """Show the latest published versions of the history table."""
     listed = PublishedTable(spark, args.table, args.root).list_versions()
-    _show(listed.orderBy("version", ascending=False))
+    _report(listed.orderBy("version", ascending=False), args, args.root)
 
 
 def _roll_back(spark: SparkSession, args: Arguments) -> None:
@@ -90,6 +95,11 @@ def _roll_back(spark: SparkSession, args: Arguments) -> None:
     PublishedTable(spark, args.table, args.root).roll_back(args.version)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Go back to an earlier version of the history table, and merge every batch that it lacks."""
+    repair_history(PublishedTable(spark, args.table, args.root), _views(spark, args), args.version)
+
+
 def _follow(spark: SparkSession, args: Arguments) -> None:
     """Keep a snapshot table current as CSV files land in a folder."""
     tables = (args.user_pageviews_tab, args.snapshot_table)
@@ -102,7 +112,8 @@ def _validate(spark: SparkSession, args: Arguments) -> None:
     """Split raw CSV files into good views and a quarantine, and show files with odd headers."""
     lines = read_numbered_lines(spark, args.page_views_path)
     quarantine_bad_lines(lines, args.accepted_path, args.quarantine_path, [args.page_views_path])
-    _show(audit_headers(lines).where("verdict <> 'ok' OR repeated_headers > 0"))
+    odd = audit_headers(lines).where("verdict <> 'ok' OR repeated_headers > 0")
+    _report(odd, args, args.page_views_path, args.accepted_path, args.quarantine_path)
 
 
 def _archive(spark: SparkSession, args: Arguments) -> None:
@@ -112,6 +123,7 @@ def _archive(spark: SparkSession, args: Arguments) -> None:
 
 def _rebuild(spark: SparkSession, args: Arguments) -> None:
     """Create or replace a history table from nothing but the kept views."""
+    _warn_of_passing_catalog(spark)
     rebuild_history(_views(spark, args), args.table, args.buckets)
 
 
@@ -125,43 +137,51 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Load the files that a manifest lists into their tables."""
-    _show(profile_tables(spark, load_manifest(spark, _manifest(spark, args), dict(args.option))))
+    _warn_of_passing_catalog(spark)
+    manifest = _manifest(spark, args)
+    loaded = load_manifest(spark, manifest, dict(args.option))
+    _report(profile_tables(spark, loaded), args, args.manifest, *manifest.paths)
 
 
 def _unload(spark: SparkSession, args: Arguments) -> None:
     """Drop the tables that a manifest lists, and the databases that this empties."""
+    _warn_of_passing_catalog(spark)
     unload_manifest(spark, _manifest(spark, args))
 
 
 def _check(spark: SparkSession, args: Arguments) -> int:
     """Check that the merge turns a manifest's batch and history into its approved snapshot."""
+    manifest = _manifest(spark, args)
     verdict = check_acceptance(
         spark,
-        _manifest(spark, args),
+        manifest,
         read_document(spark, args.config) if args.config else None,
         batch_table=args.batch_table,
         history_table=args.history_table,
         approved_table=args.approved_table,
     )
-    _show(verdict.departures)
+    _report(verdict.departures, args, args.manifest, *manifest.paths)
     return 0 if verdict.accepted else 1
 
 
+def _export_fixtures(spark: SparkSession, args: Arguments) -> None:
+    """Write views, history and their merge as CSV files for release checks, with masked emails."""
+    views, history = _views(spark, args), read_table(spark, args.user_pageviews_tab)
+    secret = StoragePath(spark, args.secret_path).read_text().strip()
+    export_fixtures(views, history, args.output_path, args.process_date, secret)
+
+
 def _compare(spark: SparkSession, args: Arguments) -> int:
     """Show the rows in which two Parquet folders differ."""
     left, right = spark.read.parquet(args.left), spark.read.parquet(args.right)
     differences = checkpoint(diff_tables(left, right, args.exclude, expect_equal=True))
-    _show(differences)
+    _report(differences, args, args.left, args.right)
     return 0 if differences.isEmpty() else 1
 
 
 def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query on a dataset folder."""
-    rows = QUERIES[args.name](spark, args.data_dir)
-    if args.output_path:
-        write_snapshot(rows, args.output_path, protect=[args.data_dir])
-    else:
-        _show(rows)
+    _report(QUERIES[args.name](spark, args.data_dir), args, args.data_dir)
 
 
 def _history(spark: SparkSession, args: Arguments) -> PublishedTable:
@@ -178,8 +198,17 @@ def _manifest(spark: SparkSession, args: Arguments) -> Manifest:
     return Manifest.from_document(read_document(spark, args.manifest))
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(_ROWS_SHOWN, truncate=False)
+def _report(rows: DataFrame, args: Arguments, *protect: str) -> None:
+    """Write all rows to the output path, or show the first ones if there is none."""
+    if args.output_path:
+        write_snapshot(rows, args.output_path, protect)
+    else:
+        rows.show(_ROWS_SHOWN, truncate=False)
+
+
+def _warn_of_passing_catalog(spark: SparkSession) -> None:
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("the catalog ends with this process; set spark.sql.catalogImplementation=hive")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -206,6 +235,10 @@ def _parser() -> argparse.ArgumentParser:
         views.add_argument("--views-table", help="a table of parsed views, such as the archive")
         return added
 
+    def reporting(added: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added.add_argument("--output-path", help="write all rows here instead of showing the first")
+        return added
+
     snapshot = command("snapshot", _snapshot)
     snapshot.add_argument("--config", help="JSON file with defaults for the options below")
     for option in ("--page-views-path", "--user-pageviews-tab", "--output-path"):
@@ -215,6 +248,9 @@ def _parser() -> argparse.ArgumentParser:
     dating.add_argument("--today", action="store_true", help="date the run by the clock")
 
     nightly = command("nightly", _nightly, "--page-views-path", "--process-date")
+    nightly.add_argument(
+        "--batch-id", type=int, help="tells a late batch from the day's earlier ones"
+    )
     for updating in (
         nightly,
         command_on_views("catch-up", _catch_up),
@@ -224,9 +260,12 @@ def _parser() -> argparse.ArgumentParser:
         updating.add_argument("--root", required=True, help="folder for its snapshots and records")
         updating.add_argument("--initial-path", help="Parquet folder to start a new table from")
 
-    command("versions", _versions, "--table", "--root")
+    reporting(command("versions", _versions, "--table", "--root"))
     roll_back = command("roll-back", _roll_back, "--table", "--root")
-    roll_back.add_argument("--version", required=True, type=int, help="0 is the initial snapshot")
+    for going_back in (roll_back, command_on_views("repair", _repair, "--table", "--root")):
+        going_back.add_argument(
+            "--version", required=True, type=int, help="0 is the first snapshot"
+        )
 
     follow = command("follow", _follow, "--page-views-path", "--user-pageviews-tab")
     follow.add_argument("--snapshot-table", required=True, help="the table to publish")
@@ -234,7 +273,8 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--process-date", help="by default, the day on which a file is picked up")
     follow.add_argument("--every", help="such as '5 minutes'; by default, stop once drained")
 
-    command("validate", _validate, "--page-views-path", "--accepted-path", "--quarantine-path")
+    folders = ("--page-views-path", "--accepted-path", "--quarantine-path")
+    reporting(command("validate", _validate, *folders))
 
     command_on_views("archive", _archive, "--table", "--root")
 
@@ -245,23 +285,26 @@ def _parser() -> argparse.ArgumentParser:
     erase = command("erase", _erase, "--changes-path", "--output-path", "--receipt-path")
     erase.add_argument("--folder", required=True, **_PAIRS | {"metavar": ("NAME", "PATH")})
 
-    load = command("load", _load, "--manifest")
+    load = reporting(command("load", _load, "--manifest"))
     load.add_argument("--option", help="a reader option for all entries", **_PAIRS)
     command("unload", _unload, "--manifest")
 
-    check = command("check", _check, "--manifest")
+    check = reporting(command("check", _check, "--manifest"))
     check.add_argument("--config", help="JSON file with a process_date, if the manifest has none")
     check.add_argument("--batch-table", default="page_views")
     check.add_argument("--history-table", default="user_pageviews")
     check.add_argument("--approved-table", default="approved_snapshot")
 
-    compare = command("compare", _compare, "--left", "--right")
+    settings = ("--user-pageviews-tab", "--output-path", "--process-date")
+    export = command_on_views("export-fixtures", _export_fixtures, *settings)
+    export.add_argument("--secret-path", required=True, help="a file with the secret for masking")
+
+    compare = reporting(command("compare", _compare, "--left", "--right"))
     compare.add_argument("--exclude", nargs="+", metavar="COLUMN")
 
     names = command("query", _query).add_subparsers(dest="name", required=True, metavar="NAME")
     for name, query in QUERIES.items():
         summary = query.__doc__.partition("\n")[0]
-        named = names.add_parser(name, help=summary, description=query.__doc__)
+        named = reporting(names.add_parser(name, help=summary, description=query.__doc__))
         named.add_argument("--data-dir", required=True)
-        named.add_argument("--output-path", help="write all rows here instead of showing the first")
     return parser

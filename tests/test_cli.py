@@ -2,6 +2,9 @@
 
 import json
 import re
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -132,6 +135,33 @@ def test_manifest_commands(spark, run, database, tmp_path):
     assert run(f"check --manifest ~/manifest.json {tables}") == 1
 
 
+def test_a_load_can_be_repeated_by_another_process(spark, tmp_path):
+    entry = {"file": f"{tmp_path}/views", "schema": "page_views"}
+    (tmp_path / "manifest.json").write_text(json.dumps({"data": {"web.Views": entry}}))
+    command = [sys.executable, "-m", "footfall", "--conf", "spark.master", "local[1]"]
+    command += ["--conf", "spark.sql.warehouse.dir", f"{tmp_path}/warehouse"]
+    command += [
+        "load", "--manifest", f"{tmp_path}/manifest.json", f"--output-path={tmp_path}/report"
+    ]
+    for email in ("first", "second"):
+        write_file(tmp_path / "views" / "1.csv", "header", f"{email},home")
+        done = subprocess.run(
+            command, cwd=Path(__file__).parents[1], capture_output=True, timeout=600
+        )
+        assert done.returncode == 0, done.stderr.decode()
+    assert b"ends with this process" in done.stderr
+    stored = spark.read.parquet(f"{tmp_path}/warehouse/web.db/views")
+    assert stored.collect() == [("second", "home")]
+    assert bag(spark.read.parquet(f"{tmp_path}/report").select("row_count")) == bag([(1,), (1,)])
+
+
+def test_a_comparison_can_write_all_its_differences(spark, run, tmp_path):
+    spark.range(500).write.parquet(f"{tmp_path}/left")
+    spark.range(200).write.parquet(f"{tmp_path}/right")
+    assert run("compare --left ~/left --right ~/right --output-path ~/differences") == 1
+    assert spark.read.parquet(f"{tmp_path}/differences").count() == 300
+
+
 def test_queries_run_by_name(spark, run, tmp_path):
     run("query top_users --output-path ~/top --data-dir", dataset("sf0.001"))
     assert spark.read.parquet(f"{tmp_path}/top").count() == 100
