@@ -69,8 +69,9 @@ def test_returning_idle_and_new_users(spark, history, batch, ansi):
 
 
 def test_a_worked_example_and_its_variations(spark):
-    # Made-up people, under a domain that is reserved for examples.
-    james, mary, john, patricia = map("{}@example.com".format, "james mary john patricia".split())
+    # The golden case of the merge. Its people are made up, under a domain reserved for examples.
+    james, mary = "james@example.com", "mary@example.com"
+    john, patricia = "john@example.com", "patricia@example.com"
     stored = [
         (james, 10, day("2020-01-01"), day("2020-07-04")),
         (mary, 100, day("2020-02-04"), day("2020-02-04")),
