@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the dataset folder with the side tables. All but the last return the columns of
-``documents``. Their results are stored between stages, so a lost executor repeats only its own tasks.
+``documents``. Their results are stored between stages, so a lost executor repeats only its own
+tasks.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with ten consecutive words of a benchmark item, or all of a shorter one."""
-    return decontamination.drop_contaminated(docs.select(_COLUMNS), load(spark, sf_dir, "benchmark"))
+    return decontamination.drop_contaminated(
+        docs.select(_COLUMNS), load(spark, sf_dir, "benchmark")
+    )
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -32,7 +32,9 @@ def load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     rows, stored = spark.read.schema(TABLES[table]).parquet(path), StoragePath(spark, path)
     if not stored.is_file() or not 2 * _TASK_BYTES <= stored.size() <= _ROW_GROUP_BYTES:
         return rows
-    return rows.repartition(min(spark.sparkContext.defaultParallelism, stored.size() // _TASK_BYTES))
+    return rows.repartition(
+        min(spark.sparkContext.defaultParallelism, stored.size() // _TASK_BYTES)
+    )
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:

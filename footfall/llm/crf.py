@@ -47,7 +47,8 @@ def fit_chain_model(
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
         weights = scaled * scale
         loss, gradient = negative_log_likelihood(weights, numbers, labels, offsets)
-        return loss + _PENALTY / 2 * np.vdot(weights, weights), (gradient + _PENALTY * weights) * scale
+        penalty = _PENALTY / 2 * np.vdot(weights, weights)
+        return loss + penalty, (gradient + _PENALTY * weights) * scale
 
     weights = _minimize(objective, np.zeros((len(scale), n_labels))) * scale
     emissions[seen] = weights[:-n_labels]
@@ -83,9 +84,9 @@ def negative_log_likelihood(
     loss = np.log(totals).sum() - scores[elements, labels].sum() - np.vdot(taken, transitions)
     excess = forward * backward
     excess[elements, labels] -= 1
-    gradient = np.column_stack(
-        [sum(np.bincount(kind, part, len(weights)) for kind in features) for part in excess.T.copy()]
-    )
+    gradient = np.zeros_like(weights)
+    for label, own in enumerate(excess.T.copy()):
+        gradient[:, label] = sum(np.bincount(kind, own, len(weights)) for kind in features)
     gradient[-n_labels:] = forward[later - 1].T @ (potentials * backward)[later] * moves - taken
     return loss, gradient
 

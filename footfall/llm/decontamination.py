@@ -75,8 +75,9 @@ def find_matches(
     survive inserted and swapped words.
 
     The columns are ``doc`` (as in the index), ``start`` and ``end`` (word positions from 0, the end
-    exclusive), ``item_id``, ``item_start``, ``item_end`` and ``exact``. An item without words matches
-    nothing. Items that share an id are searched one by one, and equal passages are reported once.
+    exclusive), ``item_id``, ``item_start``, ``item_end`` and ``exact``. An item without words
+    matches nothing. Items that share an id are searched one by one, and equal passages are reported
+    once.
     """
     if window_words < 1 or slop < 0:
         raise ValueError("window_words must be positive, and slop not negative")
@@ -157,10 +158,12 @@ def _term(word: Column) -> Column:
 
 
 def _item_words(texts: DataFrame, window_words: int) -> DataFrame:
-    """Each ``term`` of each ``item``, with its ``place`` and the ``width`` of the item's windows."""
+    """Each ``term`` of each ``item``, with its ``place`` and its windows' ``width``."""
     size = F.size(_words(F.col("text")))
     sized = texts.select("item", "text", F.least(size, F.lit(window_words)).alias("width"))
-    words = sized.select("item", "width", F.posexplode(_words(F.col("text"))).alias("place", "word"))
+    words = sized.select(
+        "item", "width", F.posexplode(_words(F.col("text"))).alias("place", "word")
+    )
     return words.select("item", "width", "place", _term(F.col("word")).alias("term"))
 
 
@@ -184,7 +187,7 @@ def _anchor_pairs(postings: DataFrame, words: DataFrame, window_words: int) -> D
 
 
 def _alignments(postings: DataFrame, pairs: DataFrame, nudges: Column) -> DataFrame:
-    """Each ``doc`` and ``shift`` at which both anchors of a pair are found, with the pair's span."""
+    """Each ``doc`` and ``shift`` at which both anchors of a pair are found, with its span."""
     pairs = checkpoint(pairs.withColumn("pair", F.monotonically_increasing_id()))
     # The anchor of a one-word item plays both roles.
     role = F.when(F.size("anchors") == 1, 0b11).otherwise(F.col("number") + 1).cast("byte")
@@ -206,7 +209,7 @@ def _alignments(postings: DataFrame, pairs: DataFrame, nudges: Column) -> DataFr
 def _found_words(
     postings: DataFrame, words: DataFrame, alignments: DataFrame, nudges: Column, window_words: int
 ) -> DataFrame:
-    """The ``position`` of each word of each alignment that the document has at or near its place."""
+    """The ``position`` of each aligned word that the document has at or near its place."""
     places = checkpoint(
         alignments.repartition("item", "doc", "shift")
         .select("item", "doc", "shift", F.explode(F.sequence("first", "last")).alias("place"))

@@ -81,7 +81,8 @@ class Encoder:
         unknown = np.flatnonzero(places < 0)
         is_plain = np.asarray(pc.match_substring_regex(words.take(unknown), _PLAIN_WORD))
         is_plain = is_plain & self._by_word
-        for chosen, ask in ((unknown[is_plain], self._ask_as_text), (unknown[~is_plain], self._ask)):
+        plain, others = unknown[is_plain], unknown[~is_plain]
+        for chosen, ask in ((plain, self._ask_as_text), (others, self._ask)):
             new = words.take(chosen)
             places[chosen] = len(self._words) + np.arange(len(new))
             learned = [ask(new[rows].to_pylist()) for rows in block_slices(new, _CALL_BYTES)]

@@ -7,8 +7,8 @@ from dataclasses import dataclass
 
 _BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt "
-    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend li "
-    "main menu nav ol option p pre section select summary svg table tbody td tfoot th thead tr "
+    "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html label legend "
+    "li main menu nav ol option p pre section select summary svg table tbody td tfoot th thead tr "
     "ul".split()
 )
 
@@ -43,11 +43,11 @@ _TAG_ROLES = {
 # The part of a page that a word in a class, id or role attribute announces.
 ROLE_WORDS = {
     "comments": "comment comments reply replies respond responses discussion disqus",
-    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo",
+    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
     "notice": "notice cookie cookies consent gdpr banner alert popup modal paywall disclaimer",
     "form": "form search login signup subscribe newsletter",
     "sidebar": "sidebar side aside rail widget related recommended popular complementary",
-    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination share social tags toolbar",
+    "menu": "menu nav navbar navigation breadcrumb breadcrumbs pagination share social tags",
     "footer": "footer foot bottom copyright legal contentinfo",
     "header": "header head masthead topbar logo",
     "content": "content article post entry story main body text prose",
@@ -151,7 +151,9 @@ def _roles(inherited: tuple[str, ...], tag: str, attributes: str) -> tuple[str,
     role = _TAG_ROLES.get(tag)
     if attributes and tag not in ("html", "body", "main"):
         named = _named_role(attributes)
-        role = named if role is None or role == "article" and named not in (None, "content") else role
+        # Comments and adverts are often marked up as articles.
+        if role is None or (role == "article" and named not in (None, "content")):
+            role = named
     if role is None:
         return inherited
     return (*(other for other in inherited if other != role), role)

@@ -80,7 +80,9 @@ def fit_block_model(
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chains = [(leaf_blocks(page.as_py()), text.as_py()) for page, text in zip(*batch.columns)]
+            chains = [
+                (leaf_blocks(page.as_py()), text.as_py()) for page, text in zip(*batch.columns)
+            ]
             chains = [chain for chain in chains if len(chain[0]) <= max_blocks]
             features = pa.array([_features(blocks) for blocks, _ in chains], pa.list_(pa.int32()))
             labels = pa.array([_labels(*chain) for chain in chains], pa.list_(pa.int32()))

@@ -155,7 +155,11 @@ def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _bundle(
-    bundles: np.ndarray, grams: np.ndarray, gram_of: np.ndarray, row_of: np.ndarray, counts: np.ndarray
+    bundles: np.ndarray,
+    grams: np.ndarray,
+    gram_of: np.ndarray,
+    row_of: np.ndarray,
+    counts: np.ndarray,
 ) -> None:
     """Add counted n-grams, sorted by ``gram_of``, to their rows of ``bundles``."""
     # Whole weights add up exactly, so a bundle does not depend on what it shares a block with.

@@ -52,7 +52,9 @@ def mix_sources(
     rows = docs.select(_source_key(column(source)), identity, size, packed_row(docs))
     rows = rows.toDF("source", "identity", "size", "row")
     tally = checkpoint(
-        rows.groupBy("source", "identity").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
+        rows.groupBy("source", "identity").agg(
+            F.count("*").alias("rows"), F.sum("size").alias("size")
+        )
     )
     sizes = tally.groupBy("source").agg(F.sum("size").cast("double").alias("size"))
     rates = _repetition_rates(sizes, weights, temperature, epochs)
@@ -117,7 +119,9 @@ def _repetition_rates(
     """The ``rate`` of each source that is in the mix."""
     numbers = [temperature, epochs, *(weights or {}).values()]
     if not temperature or not all(0 <= number < math.inf for number in numbers):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+        raise ValueError(
+            "weights and epochs must not be negative, and temperature must be positive"
+        )
     sizes = checkpoint(sizes.where(F.col("size") > 0))
     total, largest = sizes.agg(F.sum("size"), F.max("size")).first()
     if weights is None:

@@ -66,7 +66,9 @@ class _Page:
     def _passage(self, paragraph: str) -> str:
         """A paragraph, and now and then a heading before it or something else after it."""
         heading = self._kept(self._chance.choice(["h2", "h3"]), 1, 7) if self._happens(0.15) else ""
-        passage = heading + self._kept(paragraph, *self._chance.choice([(1, 8), (8, 40), (30, 120)]))
+        passage = heading + self._kept(
+            paragraph, *self._chance.choice([(1, 8), (8, 40), (30, 120)])
+        )
         if self._happens(0.25):
             outer, inner, longest = self._chance.choice(
                 [
@@ -80,7 +82,9 @@ class _Page:
                     ([], "pre", 20),
                 ]
             )
-            extra = "".join(self._kept(inner, 1, longest) for _ in range(self._chance.randint(1, 4)))
+            extra = "".join(
+                self._kept(inner, 1, longest) for _ in range(self._chance.randint(1, 4))
+            )
             for tag in outer:
                 extra = self._wrap(tag, extra)
             passage += extra
@@ -139,7 +143,8 @@ class _Page:
         is_signed = self._style == "bare" or self._happens(0.6)
         for _ in range(self._chance.randint(1, 4)):
             comment = self._wrap("div", self._text(1, 3, False)) * is_signed
-            comment += self._prose(self._text(3, 70)) + self._wrap("p", self._link("Reply")) * is_signed
+            comment += self._prose(self._text(3, 70))
+            comment += self._wrap("p", self._link("Reply")) * is_signed
             thread += self._part(role, comment) if role else self._wrap("div", comment)
         return self._part("comments", thread)
 

@@ -168,7 +168,7 @@ class _CellJoin:
     def _place(
         self, members: np.ndarray, cell_of: np.ndarray, grid: int
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The members reordered within their cells by a finer grid, and the finer cells' offsets."""
+        """The members reordered within their cells by a finer grid, and that grid's offsets."""
         finer = self._points[members] & np.uint64(grid)
         order = np.lexsort((finer, cell_of))
         return members[order], _run_offsets(cell_of, finer[order])

@@ -54,8 +54,8 @@ def fit_quality_model(
 
     ``features`` are :func:`text_features`. They are read twice, so they should be stored. A null
     ``is_trusted`` is false. Without any trusted row nothing can be learned, and all scores are 0.5.
-    The histogram has the finest grid in which about ``max_cells`` are occupied at most; the coarsest
-    has two cells per feature, and so 4,096 in all.
+    The histogram has the finest grid in which about ``max_cells`` are occupied at most; the
+    coarsest has two cells per feature, and so 4,096 in all.
     """
     points, trusted, unlabelled = _histogram(rows, features, is_trusted, max_cells)
     if not trusted.any():

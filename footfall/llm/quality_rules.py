@@ -103,7 +103,8 @@ def _stutters(words: Column) -> Column:
 
 
 def _trailing_ellipses(lines: Column) -> Column:
-    return F.size(F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))).cast("long")
+    trailing = F.filter(lines, lambda line: line.endswith("...") | line.endswith("…"))
+    return F.size(trailing).cast("long")
 
 
 MEASURES = {
@@ -229,8 +230,8 @@ def apply_rules(
     """Run the rules in the given order. Adds the measures to ``report``, ``rejected_by``, ``kept``.
 
     ``rejected_by`` names the first rule that rejects the row, so unlike ``kept`` it depends on the
-    order. A null text is measured as an empty one, which the usual rules reject as too short. A rule
-    whose condition is null rejects nothing. Each row is judged alone, and nothing is shuffled.
+    order. A null text is measured as an empty one, which the usual rules reject as too short. A
+    rule whose condition is null rejects nothing. Each row is judged alone, and nothing is shuffled.
     """
     rows = docs.select(
         packed_row(docs),

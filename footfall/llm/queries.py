@@ -46,7 +46,9 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = load(spark, data_dir, "pages")
     model = html_extraction.fit_block_model(html_extraction.training_pages(pages))
     extracted = html_extraction.extract_main_text(pages, model)
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars")
+    )
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,8 +56,9 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     index = decontamination.build_index(load(spark, data_dir, "documents"))
     matches = decontamination.find_matches(index, load(spark, data_dir, "benchmark"))
     listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    digest = F.sha2(listed, 256).alias("items_sha256")
     return decontamination.summarize_matches(index, matches).select(
-        "doc_id", "n_words", "n_hit", "n_items", F.sha2(listed, 256).alias("items_sha256"), "contaminated"
+        "doc_id", "n_words", "n_hit", "n_items", digest, "contaminated"
     )
 
 
@@ -95,7 +98,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's fingerprint in hexadecimal, and the smallest ``doc_id`` of its near copies."""
+    """Each document's fingerprint in hexadecimal, and the smallest ``doc_id`` in its group."""
     groups = simhash.near_duplicate_groups(load(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 

@@ -75,7 +75,8 @@ _PLACEHOLDERS = ("None", "null", "true", "str", "${<W4-9>}", "<<w4-9>>", "***")
 
 _SECRET_NAMES = (
     "password passwd pwd pass passphrase db_pass secret secret_key client_secret private_key key "
-    "access_key secret_access_key api_key api-key apiKey token auth_token accessToken auth credential"
+    "access_key secret_access_key api_key api-key apiKey token auth_token accessToken auth "
+    "credential"
 ).split()
 _HARMLESS_NAMES = (
     "name id user host url path version created request_id email region mode class title commit"

@@ -62,7 +62,9 @@ def fit_secret_tagger(
     middle = F.coalesce(F.nullif(F.regexp_instr("text", F.lit(_ANY_BASE)), F.lit(0)), anywhere)
     start = F.greatest(middle - _PASSAGE_CHARACTERS // 3, F.lit(1))
     passages = sample.select(
-        F.substring("text", start, _PASSAGE_CHARACTERS), map_blocks(F.col("text"), file_kinds, "long")
+        F.substring("text", start, _PASSAGE_CHARACTERS), map_blocks(
+            F.col("text"), file_kinds, "long"
+        )
     ).collect()
 
     chance = random.Random(seed)
@@ -84,7 +86,9 @@ def find_secrets(docs: DataFrame, tagger: ChainModel, *, text: str = "text") ->
     kinds may overlap. A null or empty text has none. Nothing is shuffled.
     """
     scan = partial(_scan, tagger=tagger)
-    spans = map_blocks(whole_text(text), scan, "array<struct<kind: string, start: long, end: long>>")
+    spans = map_blocks(
+        whole_text(text), scan, "array<struct<kind: string, start: long, end: long>>"
+    )
     return docs.withColumn("secrets", spans)
 
 

@@ -73,7 +73,9 @@ def drop_near_duplicates(
         column(key).alias("key"),
         text_digest(text).alias("digest"),
     ).alias("key")
-    prints = materialize(docs.select(identity, fingerprint(text, shingle_words).alias("fingerprint")))
+    prints = materialize(
+        docs.select(identity, fingerprint(text, shingle_words).alias("fingerprint"))
+    )
     # Most rows are their group's only one and are not listed here.
     listed = checkpoint(
         _with_leaders(prints, max_distance, CELL_POINTS)
@@ -93,7 +95,7 @@ def drop_near_duplicates(
 
 
 def _with_leaders(prints: DataFrame, max_distance: int, cell_points: int) -> DataFrame:
-    """Add the smallest ``key`` of each row's group as ``leader``, and whether it ``has_company``."""
+    """Add the smallest ``key`` of each row's group as ``leader``, and if it ``has_company``."""
     # Copies shrink to one row here, before any shuffle, however many there are.
     distinct = materialize(
         prints.groupBy("fingerprint").agg(F.min("key").alias("first"), F.count("*").alias("rows"))
