@@ -75,15 +75,20 @@ _MODIFIER = re.compile(r"(?<![\w-])(?:has|with|no|is|tag|category)[-_]\S*")
 class Element:
     """A block-level element. It holds the page's blocks from number ``first`` up to ``stop``.
 
-    ``roles`` are the parts of the page that it and its ancestors announce, the innermost last.
+    ``roles`` are the parts of the page that it and its ancestors announce, the innermost last, each
+    with the innermost element that does so.
     """
 
     tag: str
     parent: "Element | None"
-    roles: tuple[str, ...]
+    roles: dict[str, "Element"]
     first: int
     stop: int = 0
 
+    def holds(self, other: "Element") -> bool:
+        """Whether all blocks of the other element lie in this one."""
+        return self.first <= other.first and other.stop <= self.stop
+
 
 @dataclass(slots=True)
 class Block:
@@ -97,7 +102,7 @@ class Block:
 def leaf_blocks(page: str) -> list[Block]:
     """The blocks with any text, in page order. Scripts, styles and comments have none."""
     blocks, pieces, link_size, in_link = [], [], 0, False
-    current, open_tags = Element("", None, (), 0), Counter()
+    current, open_tags = Element("", None, {}, 0), Counter()
 
     def end_block() -> None:
         nonlocal link_size
@@ -134,7 +139,7 @@ def leaf_blocks(page: str) -> list[Block]:
             while current.tag == "p" or current.tag in _IMPLIED_ENDS.get(tag, ()):
                 close()
             if tag != "hr":
-                current = Element(tag, current, _roles(current.roles, tag, attributes), len(blocks))
+                current = _open(current, tag, attributes, len(blocks))
                 open_tags[tag] += 1
     end_block()
     while current:
@@ -147,16 +152,17 @@ def _decode(text: str) -> str:
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))
 
 
-def _roles(inherited: tuple[str, ...], tag: str, attributes: str) -> tuple[str, ...]:
-    role = _TAG_ROLES.get(tag)
+def _open(parent: Element, tag: str, attributes: str, first: int) -> Element:
+    element, role = Element(tag, parent, parent.roles, first), _TAG_ROLES.get(tag)
     if attributes and tag not in ("html", "body", "main"):
         named = _named_role(attributes)
         # Comments and adverts are often marked up as articles.
         if role is None or (role == "article" and named not in (None, "content")):
             role = named
-    if role is None:
-        return inherited
-    return (*(other for other in inherited if other != role), role)
+    if role:
+        outer = {name: holder for name, holder in parent.roles.items() if name != role}
+        element.roles = outer | {role: element}
+    return element
 
 
 def _named_role(attributes: str) -> str | None:

@@ -1,7 +1,7 @@
 """The main text of web pages, by a linear-chain conditional random field over their leaf blocks.
 
 Each block is labelled as main text or as boilerplate from its ancestors' tags and names, its own
-text, and where it lies relative to the page's densest element. The chain lets a short line in the
+text, and where it lies relative to the page's core of text. The chain lets a short line in the
 middle of an article stay, and a long one in the middle of a footer go.
 """
 
@@ -34,6 +34,11 @@ MAX_TRAINING_BLOCKS = 1_000
 _DIVIDER = "\n\n"
 _MAIN_ROLES = ("article", "main", "content")
 
+# Some sites put a whole page in a form, or in an element with a name like ``content-sidebar-wrap``.
+_WRAPPER_ROLES = ("form", "sidebar", "advert")
+
+_HEADLINE_WEIGHT = 8
+
 _LENGTH_STEPS = (10, 25, 50, 100, 200, 400)
 _LINK_STEPS = (0.01, 0.35, 0.7)
 _CUE = re.compile(
@@ -156,32 +161,35 @@ def _features(blocks: list[Block]) -> list[int]:
     """``_FEATURE_KINDS`` numbers for each block, one block after the other."""
     if not blocks:
         return []
-    asides = [[role for role in block.element.roles if role not in _MAIN_ROLES] for block in blocks]
-    announced = {role for b, aside in zip(blocks, asides) if not aside for role in b.element.roles}
-    page_role = next((role for role in _MAIN_ROLES if role in announced), None)
-    densest = _densest(blocks, asides)
-    around = densest.parent or densest
+    core = _core(blocks)
+    around = _group(core)
+    core_role = next((role for role in _MAIN_ROLES if role in core.roles), None)
+    wrappers = _WRAPPER_ROLES if _has_headline(core, blocks) else ()
 
     names = []
-    for number, (block, aside) in enumerate(zip(blocks, asides)):
+    for number, block in enumerate(blocks):
         element, text = block.element, block.text
-        tag, roles, parent = element.tag, element.roles, element.parent or element
-        side = (number >= densest.first) + (number >= densest.stop)
+        tag, parent = element.tag, element.parent or element
+        # A role that the article itself lies in says nothing against a block.
+        apart = [role for role, holder in element.roles.items() if not holder.holds(core)]
+        asides = [role for role in element.roles if role not in _MAIN_ROLES]
+        asides = [role for role in asides if role in apart or role not in wrappers]
+        is_marked = core_role in element.roles and core_role not in apart
+        side = (number >= core.first) + (number >= core.stop)
         place = f"{side} {around.first <= number < around.stop}"
-        marking = f"{page_role} {page_role in roles}"
         length = bisect.bisect(_LENGTH_STEPS, len(text))
         links = bisect.bisect(_LINK_STEPS, block.link_share)
         has_cue = len(text) <= _LONGEST_WITH_CUE and _CUE.search(text.lower()) is not None
         names += [
-            f"tag {tag}",
-            f"parent {parent.tag} {tag}",
-            f"innermost role {roles[-1:]}",
-            f"outermost aside {aside[:1]}",
-            f"any aside {bool(aside)} {tag == 'h1'}",
-            f"marking {marking} {bool(aside)}",
-            f"headline {tag == 'h1'} {page_role in roles} {place}",
-            f"place {place} {bool(aside)}",
-            f"child of densest {densest in (element, parent)} {page_role is None}",
+            f"tag {tag} {side == 1}",
+            f"parent {parent.tag} {tag} {side == 1}",
+            f"innermost role {apart[-1:]} {side == 1}",
+            f"outermost aside {asides[:1]}",
+            f"any aside {bool(asides)} {tag == 'h1'}",
+            f"marking {core_role} {is_marked} {bool(asides)}",
+            f"headline {tag == 'h1'} {is_marked} {place} {number == core.first - 1}",
+            f"place {side} {bool(asides)}",
+            f"child of the core {core in (element, parent)} {core_role is None}",
             f"length {length}",
             f"links {links}",
             f"links in tag {links} {tag}",
@@ -192,13 +200,37 @@ def _features(blocks: list[Block]) -> list[int]:
     return [numbers[name] for name in names]
 
 
-def _densest(blocks: list[Block], asides: list[list[str]]) -> Element:
-    """The element with the most unlinked text in its children, and less so in theirs."""
+def _core(blocks: list[Block]) -> Element:
+    """The element that is likeliest to be the article: much unlinked text, under a headline."""
     masses = Counter()
-    for block, aside in zip(blocks, asides):
-        mass = len(block.text) * (1 - block.link_share) * (0.01 if aside else 1)
-        parent = block.element.parent or block.element
+    for block in blocks:
+        element, mass = block.element, len(block.text) * (1 - block.link_share)
+        for role in element.roles.keys() - _MAIN_ROLES:
+            mass *= 0.05 if role in _WRAPPER_ROLES else 0.001
+        marked = (element.roles[role] for role in _MAIN_ROLES if role in element.roles)
+        stands_alone = element.stop - element.first > 1 or any(map(element.holds, marked))
+        masses[element if stands_alone else _group(element)] += mass
+    for element, mass in list(masses.items()):
+        masses[_group(element)] += mass / 2
+
+    def merit(element: Element) -> float:
         # Text that lies loose in the body is no sign that the whole body is the article.
-        for holder, share in ((parent, 1), (parent.parent or parent, 0.5)):
-            masses[holder] += mass * share * (0.1 if holder.tag in ("", "html", "body") else 1)
-    return masses.most_common(1)[0][0]
+        is_page = element.stop - element.first == len(blocks) and not element.roles
+        weight = _HEADLINE_WEIGHT if _has_headline(element, blocks) else 1
+        return masses[element] * weight * (0.1 if is_page else 1)
+
+    return max(masses, key=merit)
+
+
+def _group(element: Element) -> Element:
+    """The nearest ancestor that holds more blocks than the element, or else the root."""
+    group = element
+    while group.parent and element.holds(group):
+        group = group.parent
+    return group
+
+
+def _has_headline(element: Element, blocks: list[Block]) -> bool:
+    """Whether the element's first block, or the one before it, is an ``h1``."""
+    nearby = blocks[max(element.first - 1, 0) : element.first + 1]
+    return any(block.element.tag == "h1" for block in nearby)

@@ -29,7 +29,7 @@ def made_up_pages(count: int, seed: int = 0) -> list[tuple[str, str]]:
 class _Page:
     def __init__(self, chance: random.Random, words: list[str]):
         self._chance, self._words = chance, words
-        self._style = chance.choice(["tags", "tags", "names", "names", "bare"])
+        self._style = chance.choice(["tags", "names", "bare"])
         self._main: list[str] = []
 
     def compose(self) -> tuple[str, str]:
@@ -40,12 +40,15 @@ class _Page:
             wrappers = {"tags": "main", "names": 'div id="main"', "bare": "div"}
             middle = self._wrap(wrappers[self._style], middle + self._some(beside, 0.3))
         # Some sites mark their article, but give the rest names that say nothing.
-        if self._happens(0.25):
+        if self._happens(0.35):
             self._style = "bare"
         top = self._some([self._header, self._menu], 0.8)
         top += self._some([self._notice, self._advert, self._sidebar], 0.35)
         bottom = self._some(beside, 0.25) + self._some([self._footer], 0.9)
         body = top + middle + bottom + self._some([self._notice], 0.2)
+        if self._happens(0.1):
+            note, below = self._text(3, 20), self._text(3, 20)
+            body = f"<table><tr><td>{top}<tr><td>{middle}<td>{note}<tr><td>{bottom}{below}</table>"
         return f"<html><body>{body}</body></html>", "\n\n".join(self._main)
 
     def _article(self, has_title: bool) -> str:
@@ -88,7 +91,9 @@ class _Page:
             for tag in outer:
                 extra = self._wrap(tag, extra)
             passage += extra
-        return self._wrap("section", passage) if heading and self._happens(0.4) else passage
+        if self._happens(0.4 if heading else 0.1):
+            return self._wrap(self._chance.choice(["section", "div"]), passage)
+        return passage
 
     def _kept(self, tag: str, fewest: int, most: int) -> str:
         words = self._text(fewest, most, is_sentence=tag[0] != "h" or self._happens(0.3)).split()
@@ -117,7 +122,7 @@ class _Page:
     def _sidebar(self) -> str:
         heading = self._wrap(self._chance.choice(["h2", "h3", "h4"]), self._text(1, 3, False))
         teaser = self._wrap("h3", self._link(self._text(3, 9, False))) + self._blurb()
-        teasers = self._part("content", teaser) * self._chance.choice([0, 0, 2])
+        teasers = self._wrap("article", teaser) * self._chance.choice([0, 0, 2])
         links = self._links(9) if self._style == "bare" or self._happens(0.6) else ""
         return self._part("sidebar", heading + self._some([self._blurb] * 2, 0.4) + teasers + links)
 
@@ -128,7 +133,7 @@ class _Page:
         return self._part("advert", self._prose(text))
 
     def _notice(self) -> str:
-        cue = "We use cookies. " if self._style == "bare" or self._happens(0.4) else ""
+        cue = "We use cookies. " * self._happens(0.4)
         button = "<button>OK</button>" * self._happens(0.5)
         return self._part("notice", self._prose(cue + self._text(4, 40)) + button)
 
@@ -138,14 +143,14 @@ class _Page:
         return self._wrap("form", form) if self._style == "bare" else self._part("form", form)
 
     def _comments(self) -> str:
-        thread = self._wrap("h3", "Comments") if self._style == "bare" or self._happens(0.5) else ""
-        role = self._chance.choice(["comments", "content", None])
-        is_signed = self._style == "bare" or self._happens(0.6)
+        thread = self._wrap("h3", self._chance.choice(["Comments", self._text(0, 2, False)]))
+        tag = self._chance.choice(["article", "div"])
+        is_signed = self._happens(0.5)
         for _ in range(self._chance.randint(1, 4)):
             comment = self._wrap("div", self._text(1, 3, False)) * is_signed
             comment += self._prose(self._text(3, 70))
             comment += self._wrap("p", self._link("Reply")) * is_signed
-            thread += self._part(role, comment) if role else self._wrap("div", comment)
+            thread += self._wrap(tag, comment)
         return self._part("comments", thread)
 
     def _blurb(self) -> str:
