@@ -7,11 +7,13 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
+from footfall.operators import joins, skew, timeline
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -77,6 +79,18 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
             spark.conf.unset(name) if value is None else spark.conf.set(name, value)
 
 
+@contextmanager
+def taken_for_huge(spark):
+    """Sends tiny tables the ways of huge ones: salted keys, shuffled lookups, a long calendar."""
+    with (
+        mock.patch.object(skew, "FEW_ROWS", 3),
+        mock.patch.object(joins, "BROADCAST_BYTES", -1),
+        mock.patch.object(timeline, "MAX_BITMAP_WORDS", 0),
+        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
+    ):
+        yield
+
+
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-process connection with each of the dataset's tables as a view."""
     connection = duckdb.connect()

@@ -1,31 +1,17 @@
 """Every ready-made query whose result can be stated exactly, against that statement in DuckDB."""
 
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager, nullcontext
-from unittest import mock
+from contextlib import nullcontext
 
 import pytest
 
 from footfall.equivalent_sql import equivalent_sql
-from footfall.operators import joins, skew, timeline
 from footfall.queries import QUERIES
-from tests.support import assert_matches_sql, dataset, settings
+from tests.support import assert_matches_sql, dataset, taken_for_huge
 
 STATED = [name for name, query in QUERIES.items() if equivalent_sql(query)]
 
 
-@contextmanager
-def taken_for_huge(spark):
-    """Sends tiny tables the ways of huge ones: salted keys, shuffled lookups, a long calendar."""
-    with (
-        mock.patch.object(skew, "FEW_ROWS", 3),
-        mock.patch.object(joins, "BROADCAST_BYTES", -1),
-        mock.patch.object(timeline, "MAX_BITMAP_WORDS", 0),
-        settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}),
-    ):
-        yield
-
-
 @pytest.fixture(scope="module", params=["site", "awkward", "awkward as if huge", "empty"])
 def comparisons(request, spark, awkward_dataset, empty_dataset) -> dict[str, Future]:
     """The outcome for each selected query. They run side by side, as one leaves most cores idle."""
