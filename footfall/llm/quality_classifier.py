@@ -12,6 +12,7 @@ and the risks are sums over its cells.
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,9 +26,10 @@ MAX_CELLS = 20_000
 _FEATURE_BITS = 10
 _GRID_BITS = (6, 5, 4, 3, 2, 1)
 
-_STEPS = 600
+_REFITS = 3
+_STEPS = 300
 _LEARNING_RATE = 0.3
-_WEIGHT_DECAY = 1e-4
+_WEIGHT_DECAY = 3e-5
 
 # The chance with which a share that is counted in the histogram may exceed its margin of error.
 _ERROR_CHANCE = 0.1
@@ -67,13 +69,14 @@ def fit_quality_model(
     def telling_apart(scores: np.ndarray) -> np.ndarray:
         return mixture * scores - positive * (1 - scores)
 
-    ranking = _descend(points, telling_apart, np.zeros(points.shape[1]))
-    prior = estimate_prior(points @ ranking, trusted, unlabelled)
-
-    def lowering_risk(scores: np.ndarray) -> np.ndarray:
-        return risk_slopes(scores, positive, mixture, prior)
-
-    *weights, bias = _descend(points, lowering_risk, ranking).tolist()
+    # A model that tells trusted from unlabelled text ranks well enough for a first estimate of the
+    # prior. Each classifier that follows ranks more sharply, and so gives a better one.
+    fitted = _descend(points, telling_apart, np.zeros(points.shape[1]))
+    for _ in range(_REFITS):
+        prior = estimate_prior(points @ fitted, trusted, unlabelled)
+        slopes = partial(risk_slopes, positive=positive, mixture=mixture, prior=prior)
+        fitted = _descend(points, slopes, fitted)
+    *weights, bias = fitted.tolist()
     return QualityModel(tuple(weights), bias - float(centre @ weights), prior)
 
 
