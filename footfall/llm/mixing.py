@@ -41,11 +41,11 @@ def mix_sources(
     of the mix is ``epochs`` times that of the corpus. Sizes are bytes of text unless ``size``
     measures them otherwise, in tokens for instance.
 
-    Added are ``repetition_rate``, ``copy_no`` (from 0) and ``shuffle_key``, by which the rows
-    ascend. Null is a source like any other. Null and empty texts have no size, and are repeated at
-    their source's rate; a source of nothing else is left out. Rows that are equal throughout draw
-    once, with their rates added up, and number their copies together. ``docs`` is read twice, so
-    it should be stored.
+    Added are the source's ``target_share`` and ``repetition_rate``, the ``copy_no`` (from 0) and a
+    ``shuffle_key``, by which the rows ascend. Null is a source like any other. Null and empty texts
+    have no size, and are repeated at their source's rate; a source of nothing else is left out.
+    Rows that are equal throughout draw once, with their rates added up, and number their copies
+    together. ``docs`` is read twice, so it should be stored.
     """
     size = F.greatest(F.octet_length(column(text)) if size is None else size, F.lit(0))
     identity = F.xxhash64(F.lit(seed), column(key), column(source), column(text))
@@ -75,6 +75,7 @@ def mix_sources(
 
     count = poisson_quantile(uniform(F.xxhash64("identity", "part")), mean / F.col("parts"))
     added = {
+        "target_share": F.col("share"),
         "repetition_rate": F.col("rate"),
         "copy_no": F.col("copy_no"),
         "shuffle_key": uniform(F.xxhash64("copy_no", "identity")),
@@ -116,7 +117,7 @@ def _source_key(source: Column) -> Column:
 def _repetition_rates(
     sizes: DataFrame, weights: Mapping[str | None, float] | None, temperature: float, epochs: float
 ) -> DataFrame:
-    """The ``rate`` of each source that is in the mix."""
+    """The target ``share`` and the ``rate`` of each source that is in the mix."""
     numbers = [temperature, epochs, *(weights or {}).values()]
     if not temperature or not all(0 <= number < math.inf for number in numbers):
         raise ValueError(
@@ -132,8 +133,9 @@ def _repetition_rates(
         given = given.select(_source_key(F.col("name")).alias("source"), "weight")
         weighed = join_lookup(sizes, given, "source", "inner", is_stored=True)
     total_weight = weighed.agg(F.sum("weight")).first()[0]
-    target = F.col("weight") * (epochs * total / total_weight if total_weight else 0.0)
-    return weighed.select("source", (target / F.col("size")).alias("rate")).where("rate > 0")
+    share = F.col("weight") / (total_weight or 1)
+    rate = share * (epochs * (total or 0)) / F.col("size")
+    return weighed.select("source", share.alias("share"), rate.alias("rate")).where("rate > 0")
 
 
 def _fold_repeats(rows: DataFrame, tally: DataFrame) -> DataFrame:
