@@ -68,7 +68,8 @@ def overlaps(texts: list[str | None], items: list[tuple], width: int = 10) -> li
 
 
 def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
-    assign = r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+    assign = "(password|passwd|secret|token|api_?key)"
+    assign += r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [
         ("assign", re.compile(assign, re.IGNORECASE | re.ASCII), 2, 6),
         ("access", re.compile("AKIA[A-Z0-9]+"), 0, 20),
