@@ -53,14 +53,19 @@ def uniform(hashed: Column) -> Column:
     return F.shiftrightunsigned(hashed, 11) / float(2**53)
 
 
-def bounded_sample(rows: DataFrame, max_rows: int) -> DataFrame:
+def bounded_sample(rows: DataFrame, max_rows: int, *excerpts: Column) -> DataFrame:
     """At most ``max_rows`` distinct rows, picked by a hash of their values from the whole table.
 
-    The pick does not depend on order or partitioning, and a flood of copies counts as one row.
+    The pick does not depend on order or partitioning, and a flood of copies counts as one row. If
+    ``excerpts`` are given, the rows are reduced to them before they come together.
     """
-    rank = uniform(F.xxhash64(*map(column, rows.columns)))
-    share = 2 * max_rows / max(rows.count(), 1)
-    return rows.where(rank < share).distinct().orderBy(rank).limit(max_rows)
+
+    def rank(table: DataFrame) -> Column:
+        return uniform(F.xxhash64(*map(column, table.columns)))
+
+    picked = rows.where(rank(rows) < 2 * max_rows / max(rows.count(), 1))
+    picked = picked.select(*excerpts) if excerpts else picked
+    return picked.distinct().orderBy(rank(picked)).limit(max_rows)
 
 
 def text_digest(text: str) -> Column:

@@ -30,6 +30,7 @@ SAMPLE_PAGES = 200
 MADE_UP_PAGES = 700
 MAX_TRAINING_PAGES = 2_000
 MAX_TRAINING_BLOCKS = 1_000
+MAX_TRAINING_PAGE_BYTES = 2**19
 
 _DIVIDER = "\n\n"
 _MAIN_ROLES = ("article", "main", "content")
@@ -63,7 +64,7 @@ def training_pages(
     Of at most ``sample_pages`` of its pages, those that mark an article are labelled by their
     markup. Made-up pages add the layouts that the sample lacks, above all those that mark nothing.
     """
-    sample = bounded_sample(pages.select(whole_text(html).alias("html")), sample_pages)
+    sample = _sample(pages.select(whole_text(html).alias("html")), sample_pages)
     labelled = sample.withColumn("main_text", map_blocks(F.col("html"), _marked_texts, "string"))
     layouts = small_table(pages.sparkSession, made_up_pages(made_up), labelled.schema.toNullable())
     return checkpoint(labelled.unionByName(layouts))
@@ -80,7 +81,8 @@ def fit_block_model(
     """Train on at most ``max_pages`` labelled pages, of at most ``max_blocks`` blocks each.
 
     A page's label is the text that :func:`extract_main_text` should give. Pages whose label is null
-    are left out. A model that has seen no page keeps no block.
+    are left out, as are those over ``MAX_TRAINING_PAGE_BYTES``. A model that has seen no page keeps
+    no block.
     """
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +98,7 @@ def fit_block_model(
     known = labelled.where(column(main_text).isNotNull())
     known = known.select(whole_text(html), whole_text(main_text)).toDF("html", "main_text")
     table = (
-        bounded_sample(known, max_pages)
+        _sample(known, max_pages)
         .mapInArrow(describe, "features array<int>, labels array<int>")
         .toArrow()
     )
@@ -120,6 +122,13 @@ def extract_main_text(pages: DataFrame, model: ChainModel, *, html: str = "html"
     return pages.withColumn("text", map_blocks(whole_text(html), extract, "string"))
 
 
+def _sample(pages: DataFrame, max_pages: int) -> DataFrame:
+    """Some pages to train on. One that is too large for that is replaced by an empty page."""
+    fits = F.octet_length("html") <= MAX_TRAINING_PAGE_BYTES
+    texts = (F.when(fits, F.col(name)).otherwise("").alias(name) for name in pages.columns)
+    return bounded_sample(pages, max_pages, *texts)
+
+
 def _main_texts(pages: pa.Array, model: ChainModel) -> pa.Array:
     texts, features = [], []
     for page in pages.to_pylist():

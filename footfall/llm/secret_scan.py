@@ -57,14 +57,14 @@ def fit_secret_tagger(
     A passage lies around the document's first base match, if it has one. From an empty table the
     tagger learns the made-up lines alone.
     """
-    sample = bounded_sample(docs.select(whole_text(text).alias("text")), sample_documents)
     anywhere = F.pmod(F.xxhash64("text"), F.length("text") + 1).cast("int")
     middle = F.coalesce(F.nullif(F.regexp_instr("text", F.lit(_ANY_BASE)), F.lit(0)), anywhere)
     start = F.greatest(middle - _PASSAGE_CHARACTERS // 3, F.lit(1))
-    passages = sample.select(
-        F.substring("text", start, _PASSAGE_CHARACTERS), map_blocks(
-            F.col("text"), file_kinds, "long"
-        )
+    passages = bounded_sample(
+        docs.select(whole_text(text).alias("text")),
+        sample_documents,
+        F.substring("text", start, _PASSAGE_CHARACTERS).alias("passage"),
+        map_blocks(F.col("text"), file_kinds, "long").alias("file_kind"),
     ).collect()
 
     chance = random.Random(seed)
