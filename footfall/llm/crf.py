@@ -47,7 +47,7 @@ def fit_chain_model(
     def objective(scaled: np.ndarray) -> tuple[float, np.ndarray]:
         weights = scaled * scale
         loss, gradient = negative_log_likelihood(weights, numbers, labels, offsets)
-        penalty = _PENALTY / 2 * np.vdot(weights, weights)
+        penalty = _PENALTY / 2 * _dot(weights, weights)
         return loss + penalty, (gradient + _PENALTY * weights) * scale
 
     weights = _minimize(objective, np.zeros((len(scale), n_labels))) * scale
@@ -81,7 +81,7 @@ def negative_log_likelihood(
     later = np.flatnonzero(places)
     taken = np.bincount(labels[later - 1] * n_labels + labels[later], minlength=n_labels**2)
     taken = taken.reshape(n_labels, n_labels)
-    loss = np.log(totals).sum() - scores[elements, labels].sum() - np.vdot(taken, transitions)
+    loss = np.log(totals).sum() - scores[elements, labels].sum() - _dot(taken, transitions)
     excess = forward * backward
     excess[elements, labels] -= 1
     gradient = np.zeros_like(weights)
@@ -131,6 +131,11 @@ def viterbi(scores: np.ndarray, transitions: np.ndarray, offsets: np.ndarray) ->
     return labels.T.ravel()[:size]
 
 
+def _dot(one: np.ndarray, other: np.ndarray) -> float:
+    """The inner product, without the threads of NumPy's own, which crawl on a busy machine."""
+    return (one * other).sum()
+
+
 def _minimize(
     objective: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
 ) -> np.ndarray:
@@ -142,12 +147,12 @@ def _minimize(
             break
         direction, shares = -gradient, []
         for move, change in reversed(history):
-            shares.append(np.vdot(move, direction) / np.vdot(move, change))
+            shares.append(_dot(move, direction) / _dot(move, change))
             direction = direction - shares[-1] * change
         move, change = history[-1] if history else (gradient / np.linalg.norm(gradient), gradient)
-        direction = direction * np.vdot(move, change) / np.vdot(change, change)
+        direction = direction * _dot(move, change) / _dot(change, change)
         for (move, change), share in zip(history, reversed(shares)):
-            direction += (share - np.vdot(change, direction) / np.vdot(move, change)) * move
+            direction += (share - _dot(change, direction) / _dot(move, change)) * move
         while not (found := objective(point + direction))[0] <= loss:
             direction /= 2
         if found[0] == loss:

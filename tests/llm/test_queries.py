@@ -18,7 +18,7 @@ from footfall.session import run_together
 from footfall.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, given, prose, write_corpus
-from tests.support import assert_matches_sql, bag, dataset, final_plan
+from tests.support import assert_matches_sql, bag, dataset
 
 PER_DOCUMENT = [
     queries.stored_token_ids,
@@ -81,7 +81,9 @@ def test_empty_tables_give_empty_results(spark, tmp_path):
 def test_a_query_returns_what_its_statement_says(spark, query, awkward):
     for data_dir in (dataset("sf0.01"), awkward):
         assert_matches_sql(rows := query(spark, data_dir), equivalent_sql(query), data_dir)
-    assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", final_plan(rows))
+    assert not re.search(
+        "Python|Arrow|Pandas|Cartesian|NestedLoop", rows._jdf.queryExecution().toString()
+    )
 
 
 def test_stored_ids_and_token_counts_are_the_libraries(spark):
