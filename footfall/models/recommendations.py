@@ -1,10 +1,10 @@
 """Suggesting pages that a user has not seen, from what similar users view.
 
 The model is a mixture: each user belongs to an audience, and each audience has its own liking for
-every page. Users start in the audience of their favourite among the top pages. Counting who views
-what and moving each user to the audience that explains their pages best, a few times over, is hard
-expectation maximization. Every user and page takes part, the likings stay a table, and the work is
-linear in the views: no two users or pages are ever paired.
+every page. Users start in the audience of their favourite among the top pages, and then move to the
+audience that explains their pages best. That is one step of hard expectation maximization; more
+gain next to nothing on held-out views. Every user and page takes part, the likings stay a table,
+and the work is linear in the views: no two users or pages are ever paired.
 """
 
 import datetime
@@ -20,8 +20,6 @@ from footfall.workspace import checkpoint, materialize
 
 HELD_OUT_DAYS = 7
 
-_REASSIGNMENTS = 2
-
 # An audience is taken to have seen this many more pages, by the common taste. That taste thus
 # decides for a small audience.
 _COMMON_PAGES = 1000.0
@@ -37,13 +35,13 @@ def recommend_pages(views: DataFrame, places: int = 5, audiences: int = 40) -> D
     """
     pairs = views.select("email", "pages").dropna()
     seen = materialize(pairs.groupBy("email", "pages").agg(F.count("*").alias("views")))
-    members = _first_audiences(seen, audiences)
-    for step in range(_REASSIGNMENTS + 1):
+
+    def likings_of(members: DataFrame) -> _Likings:
         labelled = join_lookup(seen.drop("views"), members, "email", "inner", is_stored=True)
-        likings = _Likings(labelled, audiences + 1)
-        if step < _REASSIGNMENTS:
-            members = likings.best_audiences()
-    return _first_unseen(members, seen, likings.rankings(), places)
+        return _Likings(labelled, audiences + 1)
+
+    members = likings_of(_first_audiences(seen, audiences)).best_audiences()
+    return _first_unseen(members, seen, likings_of(members).rankings(), places)
 
 
 def _first_audiences(seen: DataFrame, audiences: int) -> DataFrame:
