@@ -7,9 +7,9 @@ around the mean, and most of the corpus would share a few cells.
 
 Points within distance ``d`` differ on at most ``d`` axes. If the axes are dealt into ``d + k``
 groups, such points agree on ``k`` whole groups. So they share a cell in one of the unit grids over
-``k`` groups each, and the range join is a grouping by cell. Spark deals out the cells of the grids
-for ``k = 2``; a task lays finer grids over the remaining axes wherever a cell is still crowded.
-Within a cell the Manhattan distance screens the pairs, and the Hamming distance decides.
+``k`` groups each, and the range join is a grouping by cell. Spark deals out the cells, for a ``k``
+that keeps them small; a task lays finer grids over the remaining axes wherever one is still
+crowded. Within a cell the Manhattan distance screens the pairs, and the Hamming distance decides.
 """
 
 import itertools
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.blocks import owners
+from footfall.llm.blocks import offsets_of, owners
 from footfall.operators.joins import join_lookup
 from footfall.workspace import checkpoint
 
@@ -32,10 +32,15 @@ CELL_POINTS = 2**18
 _AXES = [0b11 << place for place in range(0, 64, 2)]
 _LOW_BITS = 0x5555555555555555
 
-_SHARED_GROUPS = 2
+# More shared groups mean more grids with smaller cells. The fewest are taken that leave about this
+# many points in a cell, given the chance that two unrelated points agree on an axis.
+_SHARED_GROUPS = (2, 3, 4)
+_USUAL_CELL_POINTS = 2**14
+_AGREEMENT = 3 / 8
 
 # Placing a point in a finer grid takes about as long as this many comparisons.
-_PLACING_COST = 24
+_PLACING_COST = 48
+_FIRST_COMPARISONS = 32
 
 
 def spanning_links(
@@ -47,9 +52,14 @@ def spanning_links(
     about one link per member and grid, not one per pair. A cell of more than ``cell_points`` is cut
     into parts, and each pair of parts is a tile that may go to another task.
     """
-    if not 0 <= max_distance <= len(_AXES) - _SHARED_GROUPS:
-        raise ValueError(f"max_distance must be from 0 to {len(_AXES) - _SHARED_GROUPS}")
-    grids = _grids(_AXES, max_distance, _SHARED_GROUPS)
+    if not 0 <= max_distance <= len(_AXES) // 2:
+        raise ValueError(f"max_distance must be from 0 to {len(_AXES) // 2}")
+    count = fingerprints.count()
+    for shared_groups in _SHARED_GROUPS:
+        shared_axes = len(_AXES) * shared_groups / (max_distance + shared_groups)
+        if count * _AGREEMENT**shared_axes <= _USUAL_CELL_POINTS:
+            break
+    grids = _grids(_AXES, max_distance, shared_groups)
     signed = np.array(grids, np.uint64).view(np.int64).tolist()
     placed = fingerprints.select(
         "fingerprint", F.explode(F.array(*(F.lit(g).cast("long") for g in signed))).alias("grid")
@@ -64,7 +74,7 @@ def spanning_links(
     return (
         _with_tiles(placed, cell_points)
         .repartition(*tile)
-        .sortWithinPartitions(*tile)
+        .sortWithinPartitions(*tile, "fingerprint")
         .select(*tile, "fingerprint")
         .mapInArrow(link_tiles, "one long, other long")
     )
@@ -130,6 +140,21 @@ def _run_offsets(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_bound)
 
 
+def _only(
+    members: np.ndarray, cells: np.ndarray, is_wanted: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members and the offsets of the wanted cells."""
+    return members[is_wanted[owners(cells)]], offsets_of(np.diff(cells)[is_wanted])
+
+
+def _gather(
+    members: np.ndarray, cell_of: np.ndarray, keys: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The members with equal keys side by side within each cell, and the offsets of those parts."""
+    order = np.lexsort((members, keys, cell_of))
+    return members[order], _run_offsets(cell_of, keys[order])
+
+
 class _CellJoin:
     """The range join within some cells. It keeps a forest of what is connected, never the pairs."""
 
@@ -149,42 +174,51 @@ class _CellJoin:
 
     def _join(self, members: np.ndarray, cells: np.ndarray, free_axes: list[int]) -> None:
         """Join each cell through finer grids if that saves work, and else directly."""
+        # A few comparisons for each member finish the small cells.
+        self._compare(members, np.arange(len(members)) + 1, cells, _FIRST_COMPARISONS)
+        members, cells = _only(members, cells, np.diff(cells) > _FIRST_COMPARISONS + 1)
         sizes, cell_of = np.diff(cells), owners(cells)
+
+        def pairs_within(parts: np.ndarray) -> np.ndarray:
+            return np.bincount(cell_of[parts[:-1]], np.diff(parts) ** 2 / 2, len(sizes))
+
+        # Members of one tree need not be compared. In a crowd of near copies, a few comparisons
+        # with the next tree merge the two, until hardly any pairs are left.
+        spared = _FIRST_COMPARISONS * len(members)
+        while True:
+            members, trees = _gather(members, cell_of, self._roots(members))
+            if pairs_within(trees).sum() <= spared:
+                break
+            spared = pairs_within(trees).sum() + _FIRST_COMPARISONS * len(members)
+            self._compare(members, trees[1:][owners(trees)], cells, _FIRST_COMPARISONS)
         grids = _grids(free_axes, self._max_distance, 1)
-        is_refined = (sizes > 2 * _PLACING_COST * len(grids)) & all(grids)
+        saving = sizes**2 / 2 - pairs_within(trees) - sizes * _PLACING_COST * len(grids)
+        is_refined = (saving > 0) & all(grids)
         if is_refined.any():
-            crowd, crowd_cell = members[is_refined[cell_of]], cell_of[is_refined[cell_of]]
-            work = sizes * float(_PLACING_COST * len(grids))
-            placings = [self._place(crowd, crowd_cell, grid) for grid in grids]
-            for _, finer in placings:
-                work += np.bincount(crowd_cell[finer[:-1]], np.diff(finer) ** 2 / 2, len(sizes))
-            is_refined &= work < sizes**2 / 2
+            placings = [_gather(members, cell_of, self._points[members] & grid) for grid in grids]
+            is_refined &= saving > sum(pairs_within(finer) for _, finer in placings)
             for grid, (placed, finer) in zip(grids, placings):
-                chosen = is_refined[crowd_cell]
-                remaining = [axis for axis in free_axes if not axis & grid]
-                self._join(placed[chosen], _run_offsets(owners(finer)[chosen]), remaining)
-        self._compare(members, np.where(is_refined, 0, cells[1:])[cell_of])
-
-    def _place(
-        self, members: np.ndarray, cell_of: np.ndarray, grid: int
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The members reordered within their cells by a finer grid, and that grid's offsets."""
-        finer = self._points[members] & np.uint64(grid)
-        order = np.lexsort((finer, cell_of))
-        return members[order], _run_offsets(cell_of, finer[order])
-
-    def _compare(self, members: np.ndarray, cell_ends: np.ndarray) -> None:
-        """Compare each member with the next one in its cell, then with the one after, and so on."""
+                chosen = _only(placed, finer, is_refined[cell_of[finer[:-1]]])
+                self._join(*chosen, [axis for axis in free_axes if not axis & grid])
+        partners = np.where(is_refined[cell_of], len(members), trees[1:][owners(trees)])
+        self._compare(members, partners, cells, len(members))
+
+    def _compare(
+        self, members: np.ndarray, partners: np.ndarray, cells: np.ndarray, count: int
+    ) -> None:
+        """Compare each member with up to ``count`` in its cell, from its partner's place on."""
         points, active = self._points[members], np.arange(len(members))
-        for gap in itertools.count(1):
-            active = active[active + gap < cell_ends[active]]
+        ends = cells[1:][owners(cells)]
+        for _ in range(count):
+            goes_on = partners < ends
+            active, partners, ends = active[goes_on], partners[goes_on], ends[goes_on]
             if not len(active):
                 return
-            manhattan = np.bitwise_count(points[active] ^ points[active + gap])
-            near = active[manhattan <= self._max_distance]
-            one, other = members[near], members[near + gap]
+            is_near = np.bitwise_count(points[active] ^ points[partners]) <= self._max_distance
+            one, other = members[active[is_near]], members[partners[is_near]]
             hamming = np.bitwise_count(self._fingerprints[one] ^ self._fingerprints[other])
             self._unite(one[hamming <= self._max_distance], other[hamming <= self._max_distance])
+            partners += 1
 
     def _unite(self, one: np.ndarray, other: np.ndarray) -> None:
         while len(one):

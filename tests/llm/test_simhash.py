@@ -38,16 +38,21 @@ CROWDING = [bit for bit in range(64) if bit // 2 % 6 >= 2]
 
 
 @pytest.mark.parametrize(
-    "count, free_bits, distance, cell_points",
+    "count, free_bits, distance, cell_points, usual_points",
     [
-        (3000, range(64), 4, 2**18),
-        (3000, CROWDING, 4, 2**18),
-        (1000, CROWDING, 4, 100),
-        (500, range(64), 1, 2**18),
-        (500, range(64), 6, 2**18),
+        (3000, range(64), 4, 2**18, 2**14),
+        (1000, range(64), 4, 2**18, 0),
+        (3000, CROWDING, 4, 2**18, 2**14),
+        (3000, CROWDING[:22], 2, 2**18, 2**14),
+        (1000, CROWDING, 4, 100, 2**14),
+        (500, range(64), 1, 2**18, 2**14),
+        (500, range(64), 6, 2**18, 2**14),
     ],
 )
-def test_the_links_connect_what_all_pairs_connect(spark, count, free_bits, distance, cell_points):
+def test_the_links_connect_what_all_pairs_connect(
+    spark, monkeypatch, count, free_bits, distance, cell_points, usual_points
+):
+    monkeypatch.setattr(popcount_join, "_USUAL_CELL_POINTS", usual_points)
     values = families(count, list(free_bits), seed=count)
     signed = np.array(values, np.uint64).view(np.int64).tolist()
     rows = table(spark, zip(signed), "fingerprint long")
