@@ -2,8 +2,12 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the dataset folder with the side tables. All but the last return the columns of
-``documents``. Their results are stored between stages, so a lost executor repeats only its own
-tasks.
+``documents``, and drop any others. Results are stored between stages, so a lost executor repeats
+only its own tasks.
+
+Texts are read whole, a null text counts as an empty one, and an empty table stays empty. A null
+in another column drops no row. Rows that repeat a ``doc_id`` are each judged by their own text, and
+rows that repeat a text end in the second stage, where all texts without words are one group too.
 """
 
 from pyspark.sql import DataFrame, SparkSession

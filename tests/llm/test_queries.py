@@ -8,17 +8,18 @@ from collections import Counter
 import numpy as np
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from footfall.equivalent_sql import equivalent_sql
 from footfall.llm import queries
-from footfall.llm.corpus import load, tokenizer_file
+from footfall.llm.corpus import TABLES, load, tokenizer_file
 from footfall.session import run_together
 from footfall.workspace import materialize
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, given, prose, write_corpus
-from tests.support import assert_matches_sql, bag, dataset
+from tests.support import assert_matches_sql, bag, dataset, table
 
 PER_DOCUMENT = [
     queries.stored_token_ids,
@@ -163,3 +164,17 @@ def test_each_stage_of_the_pipeline_acts_on_what_the_last_one_kept(spark):
     assert set(mixed) < set(clean) and len(mixed) == pytest.approx(len(clean), rel=0.15)
     in_store = sorted(stored, key=lambda row: row.start)
     assert [row.doc_id for row in in_store] == [row.doc_id for row in mixed]
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_a_stage_takes_awkward_rows_long_texts_and_clashing_columns(spark, awkward, name, stage):
+    rows = [*AWKWARD_DOCUMENTS, (50, prose(100_000, 50), "en", "a", None)]
+    clashing = ["row", "key", "digest", "features", "score", "fingerprint", "rate", "start", "a.b"]
+    docs = table(spark, rows, TABLES["documents"]).withColumns(dict.fromkeys(clashing, F.lit("x")))
+    result = stage(spark, docs, awkward).collect()
+    if name == "token_output":
+        assert [row.doc_id for row in sorted(result, key=lambda row: row.start)] == [
+            row[0] for row in rows
+        ]
+    else:
+        assert result and set(map(tuple, result)) <= set(rows)
