@@ -20,9 +20,23 @@ from footfall.workspace import materialize
 
 _COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 2**22
+
+
+def _use_small_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python a few megabytes at a time, unless it says otherwise.
+
+    The buffers for Spark's usual batches lie outside the heap, and an executor keeps hundreds of
+    megabytes of them. They would then be missing when the index is built, which fills the heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the classifier, fitted to these documents, rejects. Without labels, all stay."""
+    _use_small_batches(spark)
     model = queries.learn_quality(queries.describe_documents(docs), load(spark, sf_dir, "labels"))
     is_good = model.score(text_features("text")) >= queries.QUALITY_THRESHOLD
     return docs.select(_COLUMNS).where(is_good)
@@ -30,6 +44,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each SimHash group: that with the smallest ``doc_id``."""
+    _use_small_batches(spark)
     return simhash.drop_near_duplicates(docs.select(_COLUMNS))
 
 
@@ -51,6 +66,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     The rows keep the order that they are stored in. Sorting by ``doc_id`` would undo the shuffle.
     """
+    _use_small_batches(spark)
     return queries.store_and_report(docs, stored_order())
 
 

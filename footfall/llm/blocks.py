@@ -5,6 +5,9 @@ space. Tasks therefore work block by block. No text is ever cut: one that is lar
 a block of its own, so a task's memory follows the longest text and not the partition.
 """
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -38,10 +41,24 @@ def map_blocks(
         for texts in batches:
             for rows in block_slices(texts, max_bytes, max_rows):
                 yield compute(texts[rows])
+            del texts
+        release_memory()
 
     return by_block(text)
 
 
+def release_memory() -> None:
+    """Hand a finished task's working space back to the machine.
+
+    Spark keeps idle Python workers for later tasks. Their allocators would hold on to all that the
+    task has freed, while a stage that runs in the JVM may need the executor's whole memory.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def block_slices(
     texts: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS
 ) -> Iterator[slice]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.blocks import offsets_of, owners
+from footfall.llm.blocks import offsets_of, owners, release_memory
 from footfall.operators.joins import join_lookup
 from footfall.workspace import checkpoint
 
@@ -69,6 +69,7 @@ def spanning_links(
         for grid, tiles, values in _whole_tiles(batches, cell_points):
             free_axes = [axis for axis in _AXES if not axis & grid]
             yield _CellJoin(values, max_distance).links(tiles, free_axes)
+        release_memory()
 
     tile = ["grid", "cell", "tile"]
     return (

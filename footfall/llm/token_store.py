@@ -27,7 +27,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from tokenizers import Tokenizer
 
 from footfall.functions.columns import column
-from footfall.llm.blocks import block_slices, offsets_of, whole_text
+from footfall.llm.blocks import block_slices, offsets_of, release_memory, whole_text
 from footfall.llm.elias_fano import EliasFano
 from footfall.llm.encoding import Encoder, can_cut_words
 from footfall.session import small_table
@@ -113,6 +113,9 @@ def write_token_store(
                 ended = np.insert(ids.astype(id_type), np.cumsum(lengths), end_id)
                 # A slice of the keys would keep the batch's texts in memory too.
                 yield pa.concat_arrays([batch["key"][rows]]), ended, lengths + 1
+            del batch
+        del encoder
+        release_memory()
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, blocks, written = TaskContext.get().partitionId(), encode(batches), 0
@@ -163,6 +166,7 @@ def read_token_store(
                 for rows in _read_shard(f"{location}/{name}", start.as_py(), keys.values):
                     named = rows.rename_columns([key, *rows.schema.names[1:]])
                     yield named if with_ids else named.drop_columns("ids")
+        release_memory()
 
     fields = StructType.fromDDL(
         "start long, n_tokens long, ids_crc32 long, shard string" + ", ids array<int>" * with_ids
