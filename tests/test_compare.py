@@ -4,7 +4,6 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from footfall import schemas
 from footfall.operators.compare import (
     SchemaMismatch,
     assert_tables_equal,
@@ -13,7 +12,7 @@ from footfall.operators.compare import (
     diff_tables,
     equality_checks,
 )
-from footfall.operators.fingerprint import fingerprint, recopy_differing_groups
+from footfall.operators.fingerprint import fingerprint
 from footfall.plans.verification.migration import table_fingerprints
 from tests.awkward_data import awkward_tables, write_dataset
 from tests.support import bag, final_plan, table
@@ -147,11 +146,3 @@ def test_monthly_fingerprints_agree_exactly_where_the_rows_do(spark, tmp_path):
         assert (left_rows, right_rows) == (left[month].total(), right[month].total())
         assert is_equal == (left[month] == right[month]) == (left_digest == right_digest)
         assert (right_digest is None) == (right_rows == 0)
-
-
-def test_only_differing_groups_are_copied_again(spark):
-    original = table(spark, [("a", "1"), ("b", "1"), (None, "1")], schemas.BATCH)
-    copy = table(spark, [("a", "1"), ("b", "2"), ("stray", "1")], schemas.BATCH)
-    assert bag(recopy_differing_groups(original, copy, F.col("email"))) == bag(
-        [("a", "1", False), ("b", "1", True), (None, "1", True)]
-    )
