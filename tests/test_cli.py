@@ -162,6 +162,21 @@ def test_a_comparison_can_write_all_its_differences(spark, run, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/differences").count() == 300
 
 
+def test_repair_and_fixture_export(spark, run, database, tmp_path):
+    views_of(spark, [view("ada@x", on=21), view("cy", on=21)]).write.parquet(f"{tmp_path}/views")
+    live = "--views-path ~/views --table db.live --root ~/root"
+    run(f"catch-up {live} --initial-path ~/history")
+    run(f"repair {live} --version 0")
+    assert bag(read_table(spark, f"{database}.live")) == bag(MERGED)
+
+    # The secret is made up for the test.
+    write_file(tmp_path / "secret", "made-up")
+    places = "--views-path ~/views --user-pageviews-tab db.live --output-path ~/fixtures"
+    run(f"export-fixtures {places} --process-date 2020-07-22 --secret-path ~/secret")
+    tables = "--batch-table views --history-table history --approved-table expected"
+    assert run(f"check --manifest ~/fixtures/manifest.json {tables}") == 0
+
+
 def test_queries_run_by_name(spark, run, tmp_path):
     run("query top_users --output-path ~/top --data-dir", dataset("sf0.001"))
     assert spark.read.parquet(f"{tmp_path}/top").count() == 100
