@@ -63,7 +63,10 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's base matches by kind and as a digest, and all spans as ``kind:start:end``."""
+    """Each document's base matches by kind and as a digest, and all spans as ``kind:start:end``.
+
+    A base span is the whole match, so that of an assignment starts at its keyword.
+    """
     docs = load(spark, data_dir, "documents")
 
     def of_kinds(*kinds: str) -> Column:
@@ -74,7 +77,8 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(each, ",")
 
     base_kinds = list(secret_scan.BASE_PATTERNS)
-    return secret_scan.find_secrets(docs, secret_scan.fit_secret_tagger(docs)).select(
+    tagger = secret_scan.fit_secret_tagger(docs)
+    return secret_scan.find_secrets(docs, tagger, whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -78,34 +78,37 @@ def fit_secret_tagger(
     return fit_chain_model(chains.features, _labels(block, chains, known), chains.offsets, 3)
 
 
-def find_secrets(docs: DataFrame, tagger: ChainModel, *, text: str = "text") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, tagger: ChainModel, *, text: str = "text", whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``: an array of ``kind``, ``start`` and ``end`` (code points, end exclusive).
 
     It holds every base match, and every ``tagged`` span that is not within one, ordered by start
-    and then by kind as in ``BASE_PATTERNS``. An assignment's span is its value. Spans of different
-    kinds may overlap. A null or empty text has none. Nothing is shuffled.
+    and then by kind as in ``BASE_PATTERNS``. An assignment's span is its value, or with
+    ``whole_matches`` runs from its keyword to the end of the value. Spans of different kinds may
+    overlap. A null or empty text has none. Nothing is shuffled.
     """
-    scan = partial(_scan, tagger=tagger)
+    scan = partial(_scan, tagger=tagger, whole_matches=whole_matches)
     spans = map_blocks(
         whole_text(text), scan, "array<struct<kind: string, start: long, end: long>>"
     )
     return docs.withColumn("secrets", spans)
 
 
-def base_spans(text: str) -> list[tuple[str, int, int]]:
+def base_spans(text: str, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     """For each kind, its leftmost matches that do not overlap, without those that are too short."""
     return [
-        (kind, *match.span(match.lastindex))
+        (kind, *match.span(0 if whole_matches else match.lastindex))
         for kind, (pattern, shortest) in BASE_PATTERNS.items()
         for match in re.finditer(pattern, text, re.ASCII)
         if len(match[match.lastindex]) >= shortest
     ]
 
 
-def _scan(texts: pa.Array, tagger: ChainModel) -> pa.Array:
+def _scan(texts: pa.Array, tagger: ChainModel, whole_matches: bool) -> pa.Array:
     # Arrow's matcher tells in linear time which few texts are worth Python's.
     suspects = np.flatnonzero(pc.match_substring_regex(texts, _ANY_BASE)).tolist()
-    base = {row: base_spans(texts[row].as_py()) for row in suspects}
+    base = {row: base_spans(texts[row].as_py(), whole_matches) for row in suspects}
     tagged = _tag(texts, tagger)
     found = [[]] * len(texts)
     for row in base.keys() | tagged.keys():

@@ -116,12 +116,28 @@ def test_each_page_gives_its_article(spark):
 def test_secrets_are_counted_and_digested(spark):
     rows = run(spark, queries.document_secrets)
     for row, (_, text, *_) in zip(rows, given("documents"), strict=True):
-        spans = brute_force.base_secrets(text)
+        spans = brute_force.base_secrets(text, whole_matches=True)
         kinds, listed = Counter(span[0] for span in spans), [":".join(map(str, s)) for s in spans]
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row[4:] == (brute_force.sha256(listed), ",".join(listed))
 
 
+def test_a_reported_assignment_starts_at_its_keyword(spark, tmp_path):
+    # These credentials are made up for the test.
+    cases = [
+        ("é😀 my_Token: 'abc123'", (1, 0, 0), ["assign:6:20"]),
+        (f"api_key=AKIA{'Z' * 16}", (1, 1, 0), ["assign:0:28", "access:8:28"]),
+        (f"secret={'a' * 24}", (1, 0, 1), ["assign:0:31", "hex:7:31"]),
+        ("password = short", (0, 0, 0), []),
+        (None, (0, 0, 0), []),
+    ]
+    corpus = write_corpus(tmp_path, documents=[(n, case[0]) for n, case in enumerate(cases)])
+    rows = sorted(queries.document_secrets(spark, corpus).collect())
+    for row, (_, counts, spans) in zip(rows, cases, strict=True):
+        assert row[1:5] == (*counts, brute_force.sha256(spans))
+        assert set(spans) <= set(row.spans.split(","))
+
+
 def test_held_out_quality_is_predicted_without_its_labels(spark, tmp_path):
     rows = run(spark, queries.quality_scores)
     held_out = {row.doc_id for row in rows if zlib.crc32(str(row.doc_id).encode()) % 5 == 0}
