@@ -8,12 +8,15 @@ and the work is linear in the views: no two users or pages are ever paired.
 """
 
 import datetime
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import join_lookup
+from footfall.operators.joins import fits_broadcast, join_lookup, union_all
 from footfall.operators.ordering import number_rows
+from footfall.operators.skew import HotKeys, count_copies, task_count
 from footfall.session import small_table
 from footfall.sources.dataset import last_day, load
 from footfall.workspace import checkpoint, materialize
@@ -24,7 +27,7 @@ HELD_OUT_DAYS = 7
 # decides for a small audience.
 _COMMON_PAGES = 1000.0
 
-_RANKS_PER_ROW = 10_000
+_RANKS_PER_ROW = 64
 
 
 def recommend_pages(views: DataFrame, places: int = 5, audiences: int = 40) -> DataFrame:
@@ -33,19 +36,13 @@ def recommend_pages(views: DataFrame, places: int = 5, audiences: int = 40) -> D
     An audience ranks all pages by its liking, and a user gets the first unseen ones of that
     ranking.
     """
-    pairs = views.select("email", "pages").dropna()
-    seen = materialize(pairs.groupBy("email", "pages").agg(F.count("*").alias("views")))
-
-    def likings_of(members: DataFrame) -> _Likings:
-        labelled = join_lookup(seen.drop("views"), members, "email", "inner", is_stored=True)
-        return _Likings(labelled, audiences + 1)
-
-    members = likings_of(_first_audiences(seen, audiences)).best_audiences()
-    return _first_unseen(members, seen, likings_of(members).rankings(), places)
+    seen = materialize(count_copies(views.select("email", "pages").dropna(), "email", "views"))
+    labelled = _Likings(_first_audiences(seen, audiences), audiences + 1).best_audiences()
+    return _first_unseen(labelled, _Likings(labelled, audiences + 1).rankings(places), places)
 
 
 def _first_audiences(seen: DataFrame, audiences: int) -> DataFrame:
-    """Each user's ``audience`` to start from. One more is for those who saw no top page."""
+    """The pairs with their user's first ``audience``. One more is for those who saw no top page."""
     pages = seen.groupBy("pages").agg(F.count("*").alias("users"), F.sum("views").alias("views"))
     top = pages.orderBy(F.desc("users"), "pages").take(audiences)
     # A view pulls towards its page's audience, the more the less everybody views that page.
@@ -53,83 +50,140 @@ def _first_audiences(seen: DataFrame, audiences: int) -> DataFrame:
     seeds = small_table(seen.sparkSession, pulls, "pages string, audience int, pull double")
     # The audience's number is a tiny part of the strength, so that no two tie.
     favourite = F.max_by("audience", F.expr("views * pull * (1 - audience * 1e-9)"))
-    return checkpoint(
-        seen.join(F.broadcast(seeds), "pages", "left")
-        .groupBy("email")
-        .agg(F.coalesce(favourite, F.lit(audiences)).alias("audience"))
+    return materialize(
+        _with_user_totals(seen, seeds, "left", {"favourite": favourite}).select(
+            "email", "pages", F.coalesce("favourite", F.lit(audiences)).alias("audience")
+        )
     )
 
 
+def _with_user_totals(
+    pairs: DataFrame, pages: DataFrame, how: str, totals: dict[str, Column], **terms: Column
+) -> DataFrame:
+    """Add to stored pairs the ``totals``: aggregates over a user's pairs, joined with ``pages``.
+
+    Partial totals for all audiences are many times the size of a pair. So a user's pairs come
+    together first, and only the few users with too many for one task are totalled in parts.
+    ``terms`` are further columns for the totals to use. They are computed after the shuffle too.
+    """
+    ordinary, hot = HotKeys(pairs, "email").split(pairs)
+
+    def joined(rows: DataFrame) -> DataFrame:
+        return join_lookup(rows, pages, "pages", how, is_stored=True)
+
+    def gathered(rows: DataFrame) -> DataFrame:
+        return rows.repartition(task_count(pairs), "email").sortWithinPartitions("email", "pages")
+
+    # A broadcast join leaves rows where they are, so the pages' columns need not be shuffled.
+    together = joined(gathered(ordinary)) if fits_broadcast(pages) else gathered(joined(ordinary))
+    user = Window.partitionBy("email")
+    whole = [total.over(user).alias(name) for name, total in totals.items()]
+    in_parts = [total.alias(name) for name, total in totals.items()]
+    hot_totals = joined(hot).withColumns(terms).groupBy("email").agg(*in_parts)
+    totalled = together.withColumns(terms).select(*pairs.columns, *whole)
+    return totalled.unionByName(hot.join(F.broadcast(hot_totals), "email"))
+
+
 class _Likings:
     """How many ``users`` of each audience saw each page, from pairs with their ``audience``."""
 
     def __init__(self, labelled: DataFrame, audiences: int):
         self._labelled, self._audiences = labelled, audiences
-        counts = self._for_each("count_if(audience = {})").alias("users")
+        counts = self._for_each("int(count_if(audience = {}))").alias("users")
         pages = checkpoint(labelled.groupBy("pages").agg(counts, F.count("*").alias("everybody")))
-        totals = self._for_each("coalesce(sum(users[{}]), 0)")
-        self._count, sizes = pages.agg(F.count("*"), totals).first()
-        self._sizes = F.expr(f"array({', '.join(f'{size + _COMMON_PAGES}D' for size in sizes)})")
+        [sizes] = pages.agg(self._for_each("coalesce(sum(users[{}]), 0)")).first()
+        self._sizes = [size + _COMMON_PAGES for size in sizes]
         common = F.col("everybody") * _COMMON_PAGES / max(sum(sizes), 1)
         self._pages = pages.select("pages", "users", common.alias("common"))
 
     def best_audiences(self) -> DataFrame:
-        """Each user's likeliest ``audience``, and their number of ``seen_pages``."""
-        logs = self._pages.withColumn("logs", F.transform(self._chances(), lambda x: F.log(x)))
+        """The pairs with their user's likeliest ``audience`` and number of ``seen_pages``."""
+        logs = F.transform(self._chances(), lambda chance: F.log(chance))
+        totals = {f"log_{n}": F.expr(f"sum(get(logs, {n}))") for n in range(self._audiences)}
         # A user's own pages are left out of their audience's counts, or nobody would ever move.
         own = F.col("users")[F.col("audience")] + F.col("common")
-        fits = self._for_each("sum(logs[{0}]) + if(audience = {0}, sum(without_own), 0)")
-        return checkpoint(
-            join_lookup(self._labelled, logs, "pages", "inner")
-            .withColumn("without_own", F.log1p(-1 / own))
-            .groupBy("email", "audience")
-            .agg(fits.alias("fits"), F.count("*").alias("seen_pages"))
+        totals |= {"without_own": F.sum(F.log1p(-1 / own)), "seen_pages": F.count("*")}
+        fits = self._for_each("log_{0} + if(audience = {0}, without_own, 0)")
+        return materialize(
+            _with_user_totals(self._labelled, self._pages, "inner", totals, logs=logs)
+            .withColumn("fits", fits)
             .withColumn("audience", F.expr("int(array_position(fits, array_max(fits))) - 1"))
-            .drop("fits")
+            .select("email", "pages", "audience", "seen_pages")
         )
 
-    def rankings(self) -> DataFrame:
-        """Each page's ``rank``, from 0, with each ``audience``."""
-        liked = self._pages.select(
-            F.posexplode(self._chances()).alias("audience", "chance"), "pages"
+    def rankings(self, places: int) -> DataFrame:
+        """Each page's ``rank``, from 0, with each ``audience``, as far down as its members reach.
+
+        Someone with n ``seen_pages`` finds enough others among the first n + ``places``.
+        """
+        liked = (
+            self._pages.select(F.posexplode(self._chances()).alias("audience", "chance"), "pages")
+            .join(F.broadcast(self._least_chances(places)), "audience")
+            .where(F.col("chance") >= F.col("least"))
+            .select("audience", (-F.col("chance")).alias("chance"), "pages", "depth")
         )
-        # All rankings are equally long, so one numbering of them all gives the ranks in each.
-        numbered = number_rows(liked.withColumn("chance", -F.col("chance")), "number")
-        rank = (F.col("number") - 1) % max(self._count, 1)
-        return numbered.select("audience", rank.alias("rank"), "pages")
+        numbered = number_rows(liked, "number")
+        starts = numbered.groupBy("audience").agg(F.min("number").alias("start"))
+        return checkpoint(
+            numbered.join(F.broadcast(starts), "audience")
+            .withColumn("rank", F.col("number") - F.col("start"))
+            .where(F.col("rank") < F.col("depth"))
+            .select("audience", "rank", "pages")
+        )
+
+    def _least_chances(self, places: int) -> DataFrame:
+        """The ``depth`` of each audience's ranking, and the ``least`` chance that can get into it.
+
+        The common taste alone gives that chance to ``depth`` pages. It has few levels: under the
+        square root of twice the number of pairs.
+        """
+        levels = sorted(self._pages.groupBy("common").count().collect(), reverse=True)
+        reached = list(accumulate(count for _, count in levels[:-1]))
+        depths = self._labelled.groupBy("audience").agg(F.max("seen_pages") + places).collect()
+        bounds = [
+            (audience, depth, levels[bisect_left(reached, depth)].common / self._sizes[audience])
+            for audience, depth in depths
+        ]
+        schema = "audience int, depth bigint, least double"
+        return small_table(self._pages.sparkSession, bounds, schema)
 
     def _chances(self) -> Column:
-        return F.zip_with(
-            "users", self._sizes, lambda users, size: (users + F.col("common")) / size
-        )
+        sizes = F.expr(f"array({', '.join(f'{size}D' for size in self._sizes)})")
+        return F.zip_with("users", sizes, lambda users, size: (users + F.col("common")) / size)
 
     def _for_each(self, expression: str) -> Column:
         return F.expr(f"array({', '.join(map(expression.format, range(self._audiences)))})")
 
 
-def _first_unseen(
-    members: DataFrame, seen: DataFrame, rankings: DataFrame, places: int
-) -> DataFrame:
+def _first_unseen(labelled: DataFrame, rankings: DataFrame, places: int) -> DataFrame:
     """Each user's first unseen pages in the ranking of their audience.
 
-    Someone who saw n pages finds enough others among the first n + ``places``. Those ranks are
-    dealt out in runs, so that a crawler's millions do not fall to one task.
+    The ranks that a user saw travel as ``bits``, in rows that ``start`` at every 64th rank. Most
+    users need one such row. Each row yields the first free ranks before the user's next row.
     """
-    last_rank = F.col("seen_pages") + places - 1
-    needed = rankings.where(F.col("rank") <= (members.agg(F.max(last_rank)).first()[0] or 0))
-    ranks = F.sequence("run", F.least(F.col("run") + _RANKS_PER_ROW - 1, last_rank))
-    candidates = (
-        members.withColumn("run", F.explode(F.sequence(F.lit(0), last_rank, F.lit(_RANKS_PER_ROW))))
-        .repartition("email", "run")
-        .select("email", "audience", F.explode(ranks).alias("rank"))
+    rank, start, bits = F.col("rank"), F.col("start"), F.col("bits")
+    taken = (
+        join_lookup(labelled, rankings, ["audience", "pages"], "inner", is_stored=True)
+        .where(rank < F.col("seen_pages") + places)
+        .withColumn("start", rank - rank % _RANKS_PER_ROW)
+        .withColumn("bits", F.expr(f"shiftleft(1L, int(rank % {_RANKS_PER_ROW}))"))
     )
-    return (
-        join_lookup(candidates, needed, ["audience", "rank"], "inner", is_stored=True)
-        .join(seen, ["email", "pages"], "left_anti")
-        .withColumn("place", F.row_number().over(Window.partitionBy("email").orderBy("rank")))
+    everybody = labelled.withColumns({"start": F.lit(0), "bits": F.lit(0)})
+    user = Window.partitionBy("email")
+    last = F.least(F.lead(start).over(user.orderBy(start)) - 1, start + F.bit_count(bits) + places)
+    is_free = F.when(rank - start < _RANKS_PER_ROW, F.getbit(bits, rank - start) == 0)
+    suggested = (
+        union_all([taken, everybody])
+        .groupBy("email", "audience", "start")
+        .agg(F.bit_or(bits).alias("bits"))
+        .withColumn("last", last)
+        .withColumn("rank", F.explode(F.sequence("start", "last")))
+        .where(is_free.otherwise(True))
+        .withColumn("place", F.row_number().over(user.orderBy(rank)))
         .where(F.col("place") <= places)
-        .select("email", "place", "pages")
     )
+    named = join_lookup(suggested, rankings, ["audience", "rank"], "inner", is_stored=True)
+    return named.select("email", "place", "pages")
 
 
 def page_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,9 @@ _SAMPLED_PER_TASK = 200
 # Pieces land on tasks by their hash, so they must be well under a task's size to even out.
 _PIECES_PER_TASK = 16
 
+# A task sorts or groups this many short rows without spilling them.
+ROWS_PER_TASK = 500_000
+
 
 class HotKeys:
     """The hot keys of a table, null ones included. It is false if there are none.
@@ -64,6 +67,11 @@ class HotKeys:
             *map(column, rows.columns), F.coalesce("_pieces", F.lit(1)).alias("_pieces")
         )
 
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the ordinary keys, and those of the hot ones."""
+        marked, is_hot = self.mark(rows), F.col("_pieces") > 1
+        return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
+
     def salt(self, rows: DataFrame) -> DataFrame:
         """:meth:`mark` the rows, and add the ``_piece``, from 0, that each of them goes to.
 
@@ -76,6 +84,11 @@ class HotKeys:
         return marked.withColumn("_piece", piece).drop("_origin")
 
 
+def task_count(rows: DataFrame) -> int:
+    """Enough tasks for the table, which this counts, to use every core and to fit their memory."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+
+
 def gather_keys(rows: DataFrame, keys: Names) -> DataFrame:
     """Shuffle by ``keys`` once, for several groupings that include them, unless a key is hot.
 
@@ -83,3 +96,19 @@ def gather_keys(rows: DataFrame, keys: Names) -> DataFrame:
     key the rows stay where they are, and each grouping shrinks or spreads them in its own shuffle.
     """
     return rows if HotKeys(rows, keys) else rows.repartition(*map(column, as_names(keys)))
+
+
+def count_copies(rows: DataFrame, keys: Names, name: str) -> DataFrame:
+    """The distinct rows of a stored table, each with how often it occurs as the column ``name``.
+
+    The rows of an ordinary key end up side by side, where a long key compresses to almost nothing
+    in files and later shuffles. Those of a hot key are shrunk first and shared between tasks.
+    """
+    columns, by_key = list(map(column, rows.columns)), list(map(column, as_names(keys)))
+
+    def counted(part: DataFrame) -> DataFrame:
+        return part.groupBy(*columns).agg(F.count("*").alias(name))
+
+    ordinary, hot = HotKeys(rows, keys).split(rows)
+    gathered = ordinary.repartition(task_count(rows), *by_key)
+    return counted(gathered).union(counted(hot)).sortWithinPartitions(*by_key, *columns)
