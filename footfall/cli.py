@@ -168,7 +168,7 @@ def _export_fixtures(spark: SparkSession, args: Arguments) -> None:
     """Write views, history and their merge as CSV files for release checks, with masked emails."""
     views, history = _views(spark, args), read_table(spark, args.user_pageviews_tab)
     secret = StoragePath(spark, args.secret_path).read_text().strip()
-    export_fixtures(views, history, args.output_path, args.process_date, secret)
+    export_fixtures(views, history, args.output_path, args.process_date, secret, args.compression)
 
 
 def _compare(spark: SparkSession, args: Arguments) -> int:
@@ -298,6 +298,7 @@ def _parser() -> argparse.ArgumentParser:
     settings = ("--user-pageviews-tab", "--output-path", "--process-date")
     export = command_on_views("export-fixtures", _export_fixtures, *settings)
     export.add_argument("--secret-path", required=True, help="a file with the secret for masking")
+    export.add_argument("--compression", choices=["gzip", "none"], default="gzip")
 
     compare = reporting(command("compare", _compare, "--left", "--right"))
     compare.add_argument("--exclude", nargs="+", metavar="COLUMN")

@@ -9,13 +9,14 @@ from footfall import schemas
 from footfall.functions.dates import Day, as_process_date
 from footfall.operators.joins import union_all
 from footfall.operators.merge import merge_batch
+from footfall.operators.skew import ROWS_PER_TASK, HotKeys, count_copies, task_count
 from footfall.session import run_together
 from footfall.settings import read_document
 from footfall.sources.dataset import DEFAULT_PROCESS_DATE, load
 from footfall.sources.files import read_files, refuse_overwriting
 from footfall.sources.manifest import Manifest
 from footfall.sources.storage import StoragePath
-from footfall.workspace import new_folder
+from footfall.workspace import materialize, new_folder
 
 # Quotes around every field keep its padding from the reader's trimming.
 _LOSSLESS_CSV = {
@@ -28,7 +29,12 @@ _LOSSLESS_CSV = {
 
 
 def export_fixtures(
-    views: DataFrame, history: DataFrame, folder: str, process_date: Day, secret: str
+    views: DataFrame,
+    history: DataFrame,
+    folder: str,
+    process_date: Day,
+    secret: str,
+    compression: str = "gzip",
 ) -> str:
     """Replace the export in ``folder``, and return the path of its manifest.
 
@@ -36,6 +42,9 @@ def export_fixtures(
     email becomes the SHA-256 of the secret followed by it, so the same secret gives the same files.
     The secret is not written, but it is part of the query plans, which Spark's event log keeps.
 
+    Pseudonyms are most of the text. Each file is sorted by them, and a user's views stay together,
+    so the ``compression`` stores a pseudonym about once. With ``none`` the files are plain text.
+
     A manifest load reads every value back as it was, except that an empty page is null and a line
     break in a page is a space.
     """
@@ -44,7 +53,7 @@ def export_fixtures(
         raise ValueError("without a secret, anybody could try out addresses against the pseudonyms")
     pages = F.regexp_replace("pages", r"[\r\n]", " ").alias("pages")
     tables = {
-        "views": (views.select("email", pages), "page_views"),
+        "views": (_by_user(views.select("email", pages), secret), "page_views"),
         "history": (history.select(*schemas.HISTORY.names), "user_pageviews"),
         "expected": (merge_batch(history, views, day), "user_pageviews"),
     }
@@ -54,7 +63,10 @@ def export_fixtures(
     def write(name: str) -> dict[str, str]:
         rows, schema_name = tables[name]
         masked = rows.withColumn("email", F.sha2(F.concat(F.lit(secret), "email"), 256))
-        masked.write.options(**_LOSSLESS_CSV).mode("overwrite").csv(f"{folder}/{name}")
+        writer = masked.sortWithinPartitions(*rows.columns).write.options(**_LOSSLESS_CSV)
+        # A compressed file is read by a single task, so long ones are continued in further files.
+        writer = writer.options(compression=compression, maxRecordsPerFile=ROWS_PER_TASK)
+        writer.mode("overwrite").csv(f"{folder}/{name}")
         return {"file": f"{folder}/{name}", "schema": schema_name}
 
     entries = dict(zip(tables, run_together(spark, write, tables)))
@@ -65,6 +77,16 @@ def export_fixtures(
     return str(manifest)
 
 
+def _by_user(views: DataFrame, secret: str) -> DataFrame:
+    """Bring each user's views to one task, or a hot user's to several.
+
+    The secret takes part, or the number of a file would tell something about its addresses.
+    """
+    salted = HotKeys(views, "email").salt(views)
+    task = F.xxhash64(F.lit(secret), "email", "_piece")
+    return salted.repartition(task_count(views), task).select(*views.columns)
+
+
 def masked_fixture_export(
     spark: SparkSession, data_dir: str, secret: str = "fixture-1"
 ) -> DataFrame:
@@ -79,4 +101,4 @@ def masked_fixture_export(
         read_files(spark, entry.path, entry.schema).select(F.lit(entry.table).alias("folder"), "*")
         for entry in Manifest.from_document(read_document(spark, path)).entries
     )
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+    return count_copies(materialize(rows), "email", "copies")

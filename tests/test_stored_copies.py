@@ -1,5 +1,6 @@
 """Expiring archived views, exporting masked fixtures and mending stored copies."""
 
+import gzip
 import hashlib
 from pathlib import Path
 from unittest import mock
@@ -17,7 +18,7 @@ from footfall.sources.catalog import read_table
 from footfall.sources.files import read_files
 from footfall.sources.manifest import Manifest
 from footfall.sources.storage import OwnFolders, StoragePath
-from tests.support import bag, history_of, july, view, views_of
+from tests.support import bag, history_of, july, taken_for_huge, view, views_of
 
 
 def files_under(folder: Path) -> dict[Path, int]:
@@ -75,12 +76,41 @@ def test_exported_fixtures_pass_the_release_check_and_name_nobody(spark, tmp_pat
         [*((masked, page) for page in pages), (None, None)]
     )
     written = b"".join(file.read_bytes() for file in tmp_path.rglob("*") if file.is_file())
+    written += b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.rglob("*.gz"))
     assert b"ada@x" not in written and secret.encode() not in written
     tables = {"batch_table": "views", "history_table": "history", "approved_table": "expected"}
     manifest = Manifest.from_document(read_document(spark, path))
     assert check_acceptance(spark, manifest, **tables).accepted
 
 
+def test_an_export_takes_a_few_bytes_a_view_and_spreads_a_flooding_user(spark, tmp_path):
+    # The secret is made up for the test.
+    secret = "made-up-secret"
+    rows = [(f"user{n % 2000}", f"page{n % 3}") for n in range(40_000)]
+    rows += [("kiosk", f"page{n % 50}") for n in range(20_000)]
+    views = views_of(spark, [view(*row) for row in rows])
+    with taken_for_huge(spark):
+        export_fixtures(views, history_of(spark, []), str(tmp_path), july(9), secret)
+
+    def masked(email: str) -> str:
+        return hashlib.sha256((secret + email).encode()).hexdigest()
+
+    files = [file.read_bytes() for file in tmp_path.glob("views/part-*")]
+    assert sum(map(len, files)) < 5 * len(rows)
+    assert sum(masked("kiosk").encode() in gzip.decompress(file) for file in files) > 1
+    assert bag(read_files(spark, f"{tmp_path}/views", schemas.BATCH)) == bag(
+        (masked(email), page) for email, page in rows
+    )
+
+
+def test_an_export_can_be_plain_text(spark, tmp_path):
+    # The secret is made up for the test.
+    views, history = views_of(spark, [view(None)]), history_of(spark, [])
+    export_fixtures(views, history, str(tmp_path), july(9), "made-up-secret", compression="none")
+    lines = {line for file in tmp_path.glob("views/*.csv") for line in file.read_text().split()}
+    assert lines == {'"email","pages"', '"","home"'}
+
+
 def test_a_repair_leaves_the_files_of_equal_months_untouched(spark, tmp_path):
     june, undated = ("a", 1, july(-5), None), ("c", 3, None, None)
     original = history_of(spark, [june, ("b", 2, july(5), None), undated])
