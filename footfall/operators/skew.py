@@ -4,8 +4,10 @@ An aggregation shrinks such a key before its shuffle. A join or a window sends a
 rows to one task, and adaptive execution can split neither a full outer join nor a window.
 """
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from footfall.functions.columns import Names, all_of, as_names, column
 from footfall.functions.digests import row_hash
@@ -31,29 +33,35 @@ class HotKeys:
     Making one counts the table and, unless it is small, scans its key columns for a sample of
     fixed size. The sample only decides where rows are sent, never which rows are kept. There are
     at most about two hot keys per shuffle partition, which bounds the broadcasts here.
+
+    A caller that knows the table's ``size`` spares the first scan. One that has ``counts``, a row
+    with the ``count`` of each key, spares the second.
     """
 
-    def __init__(self, rows: DataFrame, keys: Names):
+    def __init__(
+        self, rows: DataFrame, keys: Names, size: int | None = None, counts: DataFrame | None = None
+    ):
         self._names = {key: f"_hot_{place}" for place, key in enumerate(as_names(keys))}
         self._hot = None
-        size = rows.count()
+        size = rows.count() if size is None else size
         if size <= FEW_ROWS:
             return
         task_rows = size / shuffle_partitions(rows.sparkSession)
-        fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
-        key_rows = F.col("count") / fraction
-        found = (
-            rows.select(*[column(key).alias(name) for key, name in self._names.items()])
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*self._names.values())
-            .count()
-            .where(key_rows > max(_HOT_SHARE * task_rows, FEW_ROWS))
+        renamed = [column(key).alias(name) for key, name in self._names.items()]
+        if counts is None:
+            fraction = min(1.0, _SAMPLED_PER_TASK / task_rows)
+            sample = rows.select(*renamed).sample(fraction=fraction, seed=0)
+            counts, key_rows = sample.groupBy(*sample.columns).count(), F.col("count") / fraction
+        else:
+            counts, key_rows = counts.select(*renamed, "count"), F.col("count")
+        self._found = (
+            counts.where(key_rows > max(_HOT_SHARE * task_rows, FEW_ROWS))
             .withColumn("count", F.ceil(key_rows / task_rows * _PIECES_PER_TASK))
             .withColumnRenamed("count", "_pieces")
             .toArrow()
         )
-        if found.num_rows:
-            self._hot = F.broadcast(rows.sparkSession.createDataFrame(found))
+        if self._found.num_rows:
+            self._hot = F.broadcast(rows.sparkSession.createDataFrame(self._found))
 
     def __bool__(self) -> bool:
         return self._hot is not None
@@ -70,7 +78,12 @@ class HotKeys:
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary keys, and those of the hot ones."""
         marked, is_hot = self.mark(rows), F.col("_pieces") > 1
-        return marked.where(~is_hot).drop("_pieces"), marked.where(is_hot).drop("_pieces")
+        hot = marked.where(is_hot)
+        # Unlike the join, a filter reaches the scan, which then skips stretches without a hot key.
+        for key in self._names:
+            if self and rows.schema[key].dataType == StringType():
+                hot = hot.where(self._has_hot_text(key))
+        return marked.where(~is_hot).drop("_pieces"), hot.drop("_pieces")
 
     def salt(self, rows: DataFrame) -> DataFrame:
         """:meth:`mark` the rows, and add the ``_piece``, from 0, that each of them goes to.
@@ -83,10 +96,20 @@ class HotKeys:
         piece = F.pmod(F.pmod(row_hash(rows.schema), "_pieces") + F.col("_origin"), "_pieces")
         return marked.withColumn("_piece", piece).drop("_origin")
 
+    def _has_hot_text(self, key: str) -> Column:
+        """Whether a text column is as in some hot key. Texts go as bytes, in case one is broken."""
+        texts = self._found[self._names[key]].cast(pa.binary())
+        listed = [F.lit(text).cast("string") for text in texts.drop_null().to_pylist()]
+        return column(key).isin(listed) | (column(key).isNull() & F.lit(texts.null_count > 0))
+
 
-def task_count(rows: DataFrame) -> int:
-    """Enough tasks for the table, which this counts, to use every core and to fit their memory."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+def task_count(rows: DataFrame, size: int | None = None) -> int:
+    """Enough tasks for the table to use every core and to fit their memory.
+
+    The table is counted unless its ``size`` is given.
+    """
+    size = rows.count() if size is None else size
+    return max(rows.sparkSession.sparkContext.defaultParallelism, size // ROWS_PER_TASK)
 
 
 def gather_keys(rows: DataFrame, keys: Names) -> DataFrame:
@@ -98,17 +121,19 @@ def gather_keys(rows: DataFrame, keys: Names) -> DataFrame:
     return rows if HotKeys(rows, keys) else rows.repartition(*map(column, as_names(keys)))
 
 
-def count_copies(rows: DataFrame, keys: Names, name: str) -> DataFrame:
+def count_copies(rows: DataFrame, keys: Names, name: str, size: int | None = None) -> DataFrame:
     """The distinct rows of a stored table, each with how often it occurs as the column ``name``.
 
     The rows of an ordinary key end up side by side, where a long key compresses to almost nothing
     in files and later shuffles. Those of a hot key are shrunk first and shared between tasks.
+    The table is counted first unless its ``size`` is given.
     """
+    size = rows.count() if size is None else size
     columns, by_key = list(map(column, rows.columns)), list(map(column, as_names(keys)))
 
     def counted(part: DataFrame) -> DataFrame:
         return part.groupBy(*columns).agg(F.count("*").alias(name))
 
-    ordinary, hot = HotKeys(rows, keys).split(rows)
-    gathered = ordinary.repartition(task_count(rows), *by_key)
+    ordinary, hot = HotKeys(rows, keys, size).split(rows)
+    gathered = ordinary.repartition(task_count(rows, size), *by_key)
     return counted(gathered).union(counted(hot)).sortWithinPartitions(*by_key, *columns)

@@ -2,13 +2,15 @@
 
 import json
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.functions.dates import Day, as_process_date
+from footfall.functions.numbers import total
 from footfall.operators.joins import union_all
-from footfall.operators.merge import merge_batch
+from footfall.operators.merge import merge_batch, summarize_batch
 from footfall.operators.skew import ROWS_PER_TASK, HotKeys, count_copies, task_count
 from footfall.session import run_together
 from footfall.settings import read_document
@@ -52,11 +54,6 @@ def export_fixtures(
     if not secret:
         raise ValueError("without a secret, anybody could try out addresses against the pseudonyms")
     pages = F.regexp_replace("pages", r"[\r\n]", " ").alias("pages")
-    tables = {
-        "views": (_by_user(views.select("email", pages), secret), "page_views"),
-        "history": (history.select(*schemas.HISTORY.names), "user_pageviews"),
-        "expected": (merge_batch(history, views, day), "user_pageviews"),
-    }
     for source in (views, history):
         refuse_overwriting(source, folder)
 
@@ -69,7 +66,17 @@ def export_fixtures(
         writer.mode("overwrite").csv(f"{folder}/{name}")
         return {"file": f"{folder}/{name}", "schema": schema_name}
 
-    entries = dict(zip(tables, run_together(spark, write, tables)))
+    # The merge finds its summary in the cache. A checkpoint would leave the addresses behind.
+    summary = summarize_batch(views, day).persist(StorageLevel.DISK_ONLY)
+    try:
+        tables = {
+            "views": (_by_user(views.select("email", pages), summary, secret), "page_views"),
+            "history": (history.select(*schemas.HISTORY.names), "user_pageviews"),
+            "expected": (merge_batch(history, views, day), "user_pageviews"),
+        }
+        entries = dict(zip(tables, run_together(spark, write, tables)))
+    finally:
+        summary.unpersist()
     manifest = StoragePath(spark, f"{folder}/manifest.json")
     manifest.write_text(
         json.dumps({"data": entries, "config": {"process_date": str(day)}}, indent=2)
@@ -77,14 +84,16 @@ def export_fixtures(
     return str(manifest)
 
 
-def _by_user(views: DataFrame, secret: str) -> DataFrame:
-    """Bring each user's views to one task, or a hot user's to several.
+def _by_user(views: DataFrame, summary: DataFrame, secret: str) -> DataFrame:
+    """Bring each user's views to one task, or a hot user's to several, going by their ``summary``.
 
     The secret takes part, or the number of a file would tell something about its addresses.
     """
-    salted = HotKeys(views, "email").salt(views)
+    counts = summary.select("email", F.col("page_view").alias("count"))
+    size = counts.agg(total("count")).first()[0]
+    salted = HotKeys(views, "email", size, counts).salt(views)
     task = F.xxhash64(F.lit(secret), "email", "_piece")
-    return salted.repartition(task_count(views), task).select(*views.columns)
+    return salted.repartition(task_count(views, size), task).select(*views.columns)
 
 
 def masked_fixture_export(
@@ -101,4 +110,6 @@ def masked_fixture_export(
         read_files(spark, entry.path, entry.schema).select(F.lit(entry.table).alias("folder"), "*")
         for entry in Manifest.from_document(read_document(spark, path)).entries
     )
-    return count_copies(materialize(rows), "email", "copies")
+    written = Observation()
+    stored = materialize(rows.observe(written, F.count("*").alias("size")))
+    return count_copies(stored, "email", "copies", written.get["size"])

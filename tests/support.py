@@ -4,7 +4,7 @@ import datetime
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest import mock
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall import schemas
 from footfall.operators import joins, skew, timeline
+from footfall.workspace import unique_name
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
@@ -67,6 +68,25 @@ def final_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().finalPhysicalPlan().toString()
 
 
+def stage_metrics(spark: SparkSession, action: Callable[[], object]) -> list:
+    """Spark's totals for each stage that ``action`` runs."""
+    context, tag = spark.sparkContext, unique_name("measured")
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scala = context._jsc.sc()
+    scala.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, scala.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return [scala.statusStore().lastStageAttempt(stage) for stage in stages]
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    return sum(stage.inputRecords() for stage in stage_metrics(spark, action))
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -13,8 +13,9 @@ from footfall.operators.compare import assert_tables_equal, diff_floats
 from footfall.operators.joins import BROADCAST_BYTES, join_lookup
 from footfall.operators.merge import merge_batch
 from footfall.operators.ordering import number_rows, number_rows_within
-from footfall.operators.skew import HotKeys
-from tests.support import bag, final_plan, july, settings, table
+from footfall.operators.skew import HotKeys, count_copies
+from footfall.workspace import materialize
+from tests.support import bag, final_plan, july, rows_read, settings, table
 
 TASKS = 24
 ROWS = 600_000
@@ -71,6 +72,31 @@ def test_a_key_that_floods_the_history_is_merged_by_many_tasks(spark, hot, ident
     assert (rows, gained) == ((ROWS + 1, 2 * ROWS // 3 + 2) if hot else (ROWS + 2, 4))
 
 
+@pytest.mark.parametrize("hot", ["kiosk", None])
+def test_counting_copies_rereads_only_the_files_of_a_flooding_key(spark, hot):
+    stored = materialize(flooded_history(spark, hot, identical=True).repartition("email"))
+
+    def count() -> None:
+        copies = count_copies(stored, "email", "copies")
+        assert copies.agg(F.sum("copies"), F.max("copies")).first() == (ROWS, ROWS // 3)
+
+    # The size, the sample and the ordinary keys take a whole scan each.
+    assert 3 * ROWS < rows_read(spark, count) < 3.5 * ROWS
+
+
+@pytest.mark.parametrize("keys", [["name"], ["name", "kind"]])
+def test_splitting_off_hot_keys_loses_no_row(spark, monkeypatch, keys):
+    monkeypatch.setattr(skew, "FEW_ROWS", 3)
+    # The text that is no UTF-8 is made up for the test.
+    flood = [(b"a", 1), (b"", None), (None, 2), (b"\xff", 1)] * 9
+    rare = [(b"b", 1), (b"a ", None)]
+    rows = table(spark, flood + rare, "name binary, kind int")
+    rows = materialize(rows.withColumn("name", F.col("name").cast("string")))
+    parts = HotKeys(rows, keys).split(rows)
+    found = [bag(part.select(F.col("name").cast("binary"), "kind")) for part in parts]
+    assert found == [bag(rare), bag(flood)]
+
+
 def test_a_flooded_table_is_numbered_by_many_tasks(spark):
     history = flooded_history(spark, "kiosk", identical=True)
     assert largest_task_share(number_rows(history, "place")) < 2 / TASKS

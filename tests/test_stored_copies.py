@@ -2,6 +2,7 @@
 
 import gzip
 import hashlib
+from contextlib import nullcontext
 from pathlib import Path
 from unittest import mock
 
@@ -11,14 +12,15 @@ from footfall import schemas
 from footfall.plans.intake import expiry
 from footfall.plans.intake.deliveries import archive_batches
 from footfall.plans.verification.acceptance import check_acceptance
-from footfall.plans.verification.fixtures import export_fixtures
+from footfall.plans.verification.fixtures import export_fixtures, masked_fixture_export
 from footfall.plans.verification.recopy import MONTH, read_by_month, recopy_months, store_by_month
 from footfall.settings import read_document
 from footfall.sources.catalog import read_table
 from footfall.sources.files import read_files
 from footfall.sources.manifest import Manifest
 from footfall.sources.storage import OwnFolders, StoragePath
-from tests.support import bag, history_of, july, taken_for_huge, view, views_of
+from footfall.workspace import materialize
+from tests.support import bag, history_of, july, rows_read, taken_for_huge, view, views_of
 
 
 def files_under(folder: Path) -> dict[Path, int]:
@@ -103,6 +105,46 @@ def test_an_export_takes_a_few_bytes_a_view_and_spreads_a_flooding_user(spark, t
     )
 
 
+def test_an_export_reads_the_views_twice_and_keeps_no_addresses(spark, tmp_path):
+    rows = [view(f"user{n % 500}" if n % 3 else "kiosk") for n in range(6000)]
+    views, history = materialize(views_of(spark, rows)), history_of(spark, [])
+
+    def export() -> None:
+        # The secret is made up for the test.
+        export_fixtures(views, history, str(tmp_path), july(9), "made-up-secret")
+
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with taken_for_huge(spark):
+        assert rows_read(spark, export) // len(rows) == 2
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
+@pytest.mark.parametrize("as_if_huge", [False, True])
+def test_null_empty_and_repeated_rows_are_read_back_from_an_export(spark, tmp_path, as_if_huge):
+    views = [view(None, None)] * 9 + [view("", "")] * 8 + [view("", None), view("ada")]
+    history = [("ada", 1, None, None), (None,) * 4] * 2
+    views_of(spark, views).write.parquet(f"{tmp_path}/page_views.parquet")
+    history_of(spark, history).write.parquet(f"{tmp_path}/user_pageviews.parquet")
+    # The secret is made up for the test.
+    secret, day = "made-up-secret", july(21)
+    with taken_for_huge(spark) if as_if_huge else nullcontext():
+        found = bag(masked_fixture_export(spark, str(tmp_path), secret))
+    empty, ada = (hashlib.sha256((secret + email).encode()).hexdigest() for email in ("", "ada"))
+    assert found == bag(
+        [
+            ("views", None, None, None, None, None, 9),
+            ("views", empty, None, None, None, None, 9),
+            ("views", ada, "home", None, None, None, 1),
+            ("history", ada, None, 1, None, None, 2),
+            ("history", None, None, None, None, None, 2),
+            ("expected", ada, None, 2, day, day, 2),
+            ("expected", None, None, 0, None, None, 2),
+            ("expected", None, None, 9, day, day, 1),
+            ("expected", empty, None, 9, day, day, 1),
+        ]
+    )
+
+
 def test_an_export_can_be_plain_text(spark, tmp_path):
     # The secret is made up for the test.
     views, history = views_of(spark, [view(None)]), history_of(spark, [])
