Build the index of benchmark_overlap without spilling

Symptom: benchmark_overlap spilled 801 MB while indexing 0.51 GB of documents.
Evidence: all of it came from each task sorting its four million postings before the write (369 MB in a task); only the lookup of document ends skipped data thanks to that order.
Fix: write postings as they are made, in 4 MB row groups encoded for document order, and put document ends in files of their own.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 664 -> 512 s, shuffle 0.04 -> 0.04 GB, spill 1.17 -> 0.00 GB, read 1.95 -> 2.07 GB, longest task 29 -> 19 s, peak JVM execution memory of a task 738 -> 176 MB; at 6 GB of input CPU 4714 -> 3120 s, shuffle 0.41 -> 0.42 GB, spill 13.97 -> 0.00 GB, read 19.43 -> 21.14 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 738 -> 211 MB; with hot keys, at 0.6 GB of input CPU 369 -> 295 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.60 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 570 -> 176 MB.

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from footfall.functions.columns import column
 from footfall.llm.corpus import packed_row, text_digest
 from footfall.operators.joins import join_lookup
+from footfall.session import temporary_setting
+from footfall.sources.files import has_files
 from footfall.workspace import checkpoint, new_folder
 
 WINDOW_WORDS = 10
@@ -28,18 +30,29 @@ _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # No word is empty. This term's posting closes each document, and carries its key.
 _END = ""
 
+# A task holds one row group at a time. Without dictionaries, which a vocabulary outgrows, documents
+# and positions are stored as differences and take almost no room.
+_SEGMENT_FORMAT = {
+    "compression": "zstd",
+    "parquet.block.size": 2**22,
+    "parquet.enable.dictionary": False,
+    "parquet.writer.version": "v2",
+}
+
 
 def build_index(
     docs: DataFrame, folder: str | None = None, *, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """Store the postings (``term``, ``doc``, ``position``) of all texts in a new Parquet folder.
 
-    Each task writes a segment for its own documents, with a term's postings side by side, so
-    building shuffles nothing and a frequent term weighs on no one task. Every row gets its own
-    ``doc`` number, so keys may be null or repeat. A null text has no words. To use the index again,
-    read the folder with ``spark.read.parquet``.
+    Each task writes a segment for its own documents as it reads them, so building sorts and
+    shuffles nothing, and a frequent term weighs on no one task. The postings that close documents
+    get files of their own, so listing the documents reads no others. Every row gets its own ``doc``
+    number, so keys may be null or repeat. A null text has no words. To use the index again, read
+    the folder with ``spark.read.parquet``.
     """
-    folder = folder or new_folder(docs.sparkSession, "postings")
+    spark = docs.sparkSession
+    folder = folder or new_folder(spark, "postings")
     numbered = docs.select(F.monotonically_increasing_id(), column(key), column(text))
     words = F.concat(_words(F.col("text")), F.array(F.lit(_END)))
     postings = (
@@ -51,11 +64,16 @@ def build_index(
             "position",
             F.when(F.col("word") == _END, F.col("key")).alias("key"),
         )
-        # A number is sorted by radix, which is several times faster than comparing texts.
-        .sortWithinPartitions(F.hash("term"))
     )
-    postings.write.option("parquet.writer.version", "v2").parquet(folder)
-    return docs.sparkSession.read.schema(postings.schema).parquet(folder)
+    kind = F.when(F.col("term") == _END, "end").otherwise("word")
+    # Spark sorts a task's rows by folder unless it may open more files than there are folders.
+    with temporary_setting(spark, "spark.sql.maxConcurrentOutputFileWriters", 3):
+        writer = postings.withColumn("kind", kind).write.partitionBy("kind")
+        writer.options(**_SEGMENT_FORMAT).parquet(folder)
+    if not has_files(spark, folder):
+        # Without documents, the folder still needs a file that tells its schema.
+        postings.limit(0).write.mode("append").parquet(folder)
+    return spark.read.schema(postings.schema).parquet(folder).drop("kind")
 
 
 def find_matches(
@@ -198,7 +216,7 @@ def _alignments(postings: DataFrame, pairs: DataFrame, nudges: Column) -> DataFr
     )
     intersection = (
         join_lookup(postings, probes, "term", "inner")
-        .groupBy("pair", "doc", F.expr("position - offset").alias("shift"))
+        .groupBy("doc", "pair", F.expr("position - offset").alias("shift"))
         .agg(F.bit_or("role").alias("roles"))
         .where(F.col("roles") == 0b11)
     )
