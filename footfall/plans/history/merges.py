@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.functions.columns import all_of
+from footfall.functions.dates import Day
 from footfall.functions.numbers import total
+from footfall.operators.codes import ShortCodes
 from footfall.operators.merge import (
     IN_ANY_ORDER,
     IN_RUN_ORDER,
@@ -24,6 +27,18 @@ def merge_late_views(history: DataFrame, views: DataFrame) -> DataFrame:
     return merge_summary(history, summarize_views(views), rules=IN_ANY_ORDER)
 
 
+def merge_by_page(history: DataFrame, views: DataFrame, process_date: Day) -> DataFrame:
+    """Merge a batch into a history that is kept per user and page.
+
+    Few views repeat both, so counting them hardly shrinks the shuffle. Most are of the same popular
+    pages, though, and those that are common in the history cross it as short codes.
+    """
+    pages = ShortCodes(history, "pages")
+    keys = [*pages.columns, "email"]
+    merged = merge_batch(pages.shorten(history), pages.shorten(views), process_date, keys)
+    return pages.restore(merged).select(*schemas.PAGE_HISTORY.names)
+
+
 def change_feed(history: DataFrame, summary: DataFrame) -> DataFrame:
     """Only the rows that merging ``summary`` would add or alter, for systems that upsert.
 
@@ -103,7 +118,7 @@ def composite_key_merge(
 ) -> DataFrame:
     """The same merge for the history that is kept per user and page."""
     history, views = load(spark, data_dir, "user_page_history"), load(spark, data_dir, "page_views")
-    return merge_batch(history, views, process_date, keys=["email", "pages"])
+    return merge_by_page(history, views, process_date)
 
 
 def late_safe_merge(spark: SparkSession, data_dir: str) -> DataFrame:
